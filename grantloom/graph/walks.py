@@ -1,0 +1,93 @@
+"""Scores and distances that spread from member to team to member."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from grantloom.graph.network import SHARD_EDGES, Network, both_ways
+from grantloom.graph.overlap import partner_counts
+from grantloom.operators.joins import skew_join, union_all
+from grantloom.sources.scratch import Scratch, materialize
+
+_ITERATIONS_PER_WRITE = 5
+
+
+def inventor_influence(
+    network: Network, iterations: int = 20, damping: float = 0.85, shard_edges: int = SHARD_EDGES
+) -> DataFrame:
+    """Each inventor's ``neighbours``, and their PageRank ``influence`` weighted by shared patents.
+
+    What a member receives from their neighbours equals what all their teams collect, less their
+    own contribution. So an iteration is linear in the seats, however large the teams.
+    """
+    with Scratch(network.seats.sparkSession) as scratch:
+        flows = scratch.save(_flows(network.seats))
+        scores = flows.where("private").select("member", "patents", F.lit(1.0).alias("score"))
+        with both_ways(flows.drop("private"), shard_edges) as (to_teams, to_members):
+            for done in range(1, iterations + 1):
+                pools = (
+                    to_teams.send(scores)
+                    .groupBy("team", "size")
+                    .agg(F.sum(F.col("score") * F.col("gives")).alias("pool"))
+                )
+                received = F.sum(F.col("pool") * F.col("takes"))
+                scores = (
+                    to_members.send(pools)
+                    .groupBy("member", "patents")
+                    .agg((round(1 - damping, 12) + damping * received).alias("score"))
+                )
+                if done % _ITERATIONS_PER_WRITE == 0 and done < iterations:
+                    scores = scratch.save(scores)
+            scores = materialize(scores.drop("patents"))
+    alone = round(1 - damping, 12) if iterations else 1.0
+    connected = scores.join(partner_counts(network.seats), "member")
+    return network.members.join(connected, "member", "left").select(
+        "inventor_id",
+        F.coalesce("partners", F.lit(0)).alias("neighbours"),
+        F.coalesce("score", F.lit(alone)).alias("influence"),
+    )
+
+
+def _flows(seats: DataFrame) -> DataFrame:
+    """Seats with the part of a score that each ``gives`` and the part of the pool it ``takes``.
+
+    Every member also gets a private team from which they take back, negatively, what they put
+    into their real ones. Each iteration then reads the scores once, and plans grow only linearly.
+    """
+    members = seats.groupBy("member", "patents").agg(
+        (1 / F.sum(F.col("size") - 1)).alias("gives"), (-F.count("*")).alias("takes")
+    )
+    real = skew_join(seats, members.select("member", "gives"), "member").withColumns(
+        {"takes": F.lit(1), "private": F.lit(False)}
+    )
+    private = members.withColumns(
+        {"team": F.col("member"), "size": F.lit(1), "private": F.lit(True)}
+    )
+    return real.unionByName(private)
+
+
+def collaboration_distance(network: Network, shard_edges: int = SHARD_EDGES) -> DataFrame:
+    """Each inventor's ``distance`` in steps from the most prolific one; null if none leads there.
+
+    The search goes on level by level until nobody new is found. A neighbour is at most one level
+    back, so each step is checked against the last two levels only.
+    """
+    origin = network.members.orderBy(F.desc("patents"), "inventor_id").limit(1)
+    with (
+        Scratch(network.seats.sparkSession) as scratch,
+        both_ways(network.seats, shard_edges) as (to_teams, to_members),
+    ):
+        level, found = scratch.save_counted(
+            origin.select("member", "patents", F.lit(0).alias("distance"))
+        )
+        levels = [level]
+        while found:
+            teams = to_teams.send(level.withColumn("distance", F.col("distance") + 1)).distinct()
+            level, found = scratch.save_counted(
+                union_all([to_members.send(teams), *levels[-2:]])
+                .groupBy("member", "patents")
+                .agg(F.min("distance").alias("distance"))
+                .where(F.col("distance") == len(levels))
+            )
+            levels.append(level)
+        distances = materialize(union_all(levels).drop("patents"))
+    return network.members.join(distances, "member", "left").select("inventor_id", "distance")
