@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.graph.groups import name_groups
-from grantloom.graph.network import SHARD_EDGES, Network, both_ways
+from grantloom.graph.network import Network
 from grantloom.operators.joins import skew_join
+from grantloom.session import run_each
 from grantloom.sources.scratch import Scratch, materialize
 
+# A node with more edges than this has them spread over several tasks.
+SHARD_EDGES = 10_000
 _ITERATIONS_PER_WRITE = 2
 
 
@@ -26,10 +29,12 @@ def research_communities(
     """
     seats = network.seats
     labels = seats.select("member", "patents", F.col("member").alias("label")).distinct()
-    with (
-        Scratch(seats.sparkSession) as scratch,
-        both_ways(seats, shard_edges) as (to_teams, to_members),
-    ):
+    with Scratch(seats.sparkSession) as scratch:
+        to_teams, to_members = run_each(
+            seats.sparkSession,
+            lambda source: _Adjacency(scratch, seats, *source, shard_edges),
+            [("member", "patents"), ("team", "size")],
+        ).values()
         for done in range(1, iterations + 1):
             ballots = to_teams.send(labels).withColumn("votes", F.lit(1))
             team_labels = _elect(ballots, ["team", "size"], done)
@@ -46,6 +51,37 @@ def research_communities(
     )
 
 
+class _Adjacency:
+    """The edges that leave each node, stored as lists, so that a step joins nodes and not edges.
+
+    A list has about ``shard_edges`` entries at most. A hub's edges are salted into as many lists
+    as its degree asks for, and its value is sent to each of them.
+    """
+
+    def __init__(
+        self, scratch: Scratch, edges: DataFrame, source: str, degree: str, shard_edges: int
+    ):
+        targets = edges.drop(source, degree).columns
+        self._keys = [source, degree]
+        self._shards = F.ceil(F.col(degree) / shard_edges)
+        self._lists, (self._has_hubs,) = scratch.save_measured(
+            edges.groupBy(*self._keys, F.pmod(F.xxhash64(*targets), self._shards).alias("shard")).agg(
+                F.collect_list(F.struct(*targets)).alias("edges")
+            ),
+            F.max("shard") > 0,
+        )
+
+    def send(self, values: DataFrame) -> DataFrame:
+        """Each row of ``values``, which has a source and its degree, on every edge leaving it."""
+        keys = self._keys
+        # Without hubs, values that were just aggregated by node need no second shuffle.
+        if self._has_hubs:
+            values = values.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
+            keys = [*keys, "shard"]
+        carried = [name for name in values.columns if name not in keys]
+        return values.join(self._lists, keys).select(*carried, F.inline("edges"))
+
+
 def _elect(ballots: DataFrame, voter: list[str], iteration: int) -> DataFrame:
     """Per voter, the ``label`` with most ``votes``."""
     # A fraction below 1 from the hash breaks ties. Ranking by one number keeps this a hash aggregate.

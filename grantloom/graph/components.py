@@ -6,12 +6,17 @@ steps on an ever smaller graph (Bögeholz, Brand and Todor, "In-database connect
 analysis", 2020).
 """
 
-from pyspark.sql import DataFrame
+from math import inf
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantloom.graph.kernels import label_components
 from grantloom.operators.joins import skew_join
 from grantloom.sources.scratch import Scratch, materialize
 
+LAST_EDGES = 500_000
+
 
 def star_edges(rows: DataFrame, group: str, node: str) -> DataFrame:
     """Edges from each node of a group to its lowest, which connect it with one edge per node."""
@@ -19,19 +24,19 @@ def star_edges(rows: DataFrame, group: str, node: str) -> DataFrame:
     return skew_join(rows, centres, group).select(node, "other")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
     """``node`` and ``component`` for two columns of node numbers. Self-loops are ignored.
 
-    A component is labelled with one of its nodes.
+    A component is labelled with one of its nodes. Once contraction has left ``last_edges`` edges
+    or fewer, one task finishes them, which saves a long tail of tiny steps.
     """
     with Scratch(edges.sparkSession) as scratch:
-        remaining, count = scratch.save_counted(_simplify(edges.toDF("a", "b")))
-        merges = [_lowest_neighbours(remaining, 0)]
-        while count:
+        remaining = scratch.save(_simplify(edges.toDF("a", "b")))
+        merges, count = [], inf
+        while count > last_edges:
+            merges.append(scratch.save(_lowest_neighbours(remaining, len(merges))))
             remaining, count = scratch.save_counted(_contract(remaining, merges[-1]))
-            if count:
-                merges.append(_lowest_neighbours(remaining, len(merges)))
-        labels = merges.pop()
+        labels = remaining.groupBy().applyInArrow(label_components, "node long, target long")
         for merge in reversed(merges):
             later = labels.toDF("target", "final")
             labels = skew_join(merge, later, "target", "left").select(
@@ -48,7 +53,7 @@ def _simplify(edges: DataFrame) -> DataFrame:
 def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
     """Each ``node`` with the ``target`` that it merges into in this step."""
 
-    def lot(node: str):
+    def lot(node: str) -> Column:
         return F.xxhash64(F.lit(step), node)
 
     lower_end = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))

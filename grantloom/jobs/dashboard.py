@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantloom.errors import GrantloomError
 from grantloom.model import DASHBOARD_YEARS, WAREHOUSE_TABLES, Years
 from grantloom.operators import estimates, leaders, series, shares
 from grantloom.operators.cube import filter_cube
@@ -56,15 +57,25 @@ UNION ALL SELECT 'countries', country, rank, patents FROM {sql.leading_countries
 """
 
 
-def dashboard_views(
-    store: Warehouse, years: Years = DASHBOARD_YEARS, n: int = 15, country: str = ""
-) -> dict[str, DataFrame]:
-    """All that a dashboard shows for one setting of its filters, from the refreshed datasets."""
+def dashboard_view(
+    spark: SparkSession,
+    location: str,
+    view: str = "summary",
+    years: Years = DASHBOARD_YEARS,
+    n: int = 15,
+    country: str = "",
+) -> DataFrame:
+    """One view of the dashboard for a setting of its filters, from the refreshed datasets alone.
+
+    ``location`` is the output of :func:`dashboard_refresh`. The views are summary, trend, period,
+    decades, inventors, inventor_countries, companies, map, country, country_pie and concentration.
+    """
+    store = Warehouse(spark, location)
     yearly = store["dashboard_years"].where(F.col("year").between(*years))
     inventors = store["dashboard_inventors"].where(F.col("rank") <= n)
     companies = store["dashboard_companies"].where(F.col("rank") <= n)
     countries = shares.country_shares(store["dashboard_countries"])
-    return {
+    views = {
         "summary": store["dashboard_summary"],
         "trend": series.mark_peak(series.rolling_average(yearly)),
         "period": series.period_stats(yearly),
@@ -77,6 +88,9 @@ def dashboard_views(
         "country_pie": shares.countries_with_other(countries),
         "concentration": shares.country_concentration(countries),
     }
+    if view not in views:
+        raise GrantloomError(f"There is no view '{view}'. Choose from: {', '.join(views)}.")
+    return views[view]
 
 
 def dashboard_cube(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantloom.graph import communities, groups, walks
+from grantloom.graph import communities, distance, groups, influence
 from grantloom.graph.network import Network
 from grantloom.sources.warehouse import Warehouse
 
@@ -18,12 +18,12 @@ def inventor_networks(spark: SparkSession, location: str) -> DataFrame:
 
 def inventor_influence(spark: SparkSession, location: str, iterations: int = 20) -> DataFrame:
     """Every inventor's influence in the co-inventor network."""
-    return walks.inventor_influence(_co_inventors(spark, location), iterations)
+    return influence.inventor_influence(_co_inventors(spark, location), iterations)
 
 
 def collaboration_distance(spark: SparkSession, location: str) -> DataFrame:
     """How many collaboration steps separate each inventor from the most prolific one."""
-    return walks.collaboration_distance(_co_inventors(spark, location))
+    return distance.collaboration_distance(_co_inventors(spark, location))
 
 
 def research_communities(spark: SparkSession, location: str, iterations: int = 8) -> DataFrame:

@@ -20,6 +20,10 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Iterations and stream batches repeat the same stages. These let them share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than building the plan itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -74,11 +74,11 @@ def read_delimited(
     return select_fields(records, headers, columns, separator, markers).drop("file_name")
 
 
-def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
-    """Overwrite a folder of headered UTF-8 parts. Null and ``''`` both become an empty field."""
+def write_csv(rows: DataFrame, path: str, separator: str = ",", mode: str = "overwrite") -> None:
+    """Write a folder of headered UTF-8 parts. Null and ``''`` both become an empty field."""
     rows.write.csv(
         path,
-        mode="overwrite",
+        mode=mode,
         sep=separator,
         header=True,
         escape='"',

@@ -7,7 +7,7 @@ planner a true size, which is what decides between broadcasting and shuffling it
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from grantloom.errors import GrantloomError
@@ -58,8 +58,15 @@ class Scratch:
         """Compute the frame once and return the stored copy."""
         return _store(self._spark, frame, f"{self._folder.path}/{uuid4().hex}")
 
-    def save_counted(self, frame: DataFrame) -> tuple[DataFrame, int]:
-        """As :meth:`save`, with the number of rows taken from the same pass."""
+    def save_measured(self, frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+        """As :meth:`save`, with the values of some aggregates taken from the same pass."""
         seen = Observation()
-        stored = self.save(frame.observe(seen, F.count("*").alias("rows")))
-        return stored, seen.get["rows"]
+        named = {f"measure_{index}": value for index, value in enumerate(aggregates)}
+        stored = self.save(frame.observe(seen, *(value.alias(n) for n, value in named.items())))
+        measured = seen.get
+        return stored, [measured[name] for name in named]
+
+    def save_counted(self, frame: DataFrame) -> tuple[DataFrame, int]:
+        """As :meth:`save`, with the number of rows."""
+        stored, (rows,) = self.save_measured(frame, F.count("*"))
+        return stored, rows

@@ -1,6 +1,6 @@
 """Exact counts kept current as records arrive, in any order and any batches.
 
-``options`` are those of :class:`grantloom.streaming.feed.Feed`. What has been counted is
+The arguments are those of :class:`grantloom.streaming.feed.Feed`. What has been counted is
 remembered per pair of group and patent, so a large group's state is spread over all partitions.
 """
 
@@ -21,12 +21,18 @@ from grantloom.operators.shares import share_of_list
 from grantloom.plans import fragments as sql
 from grantloom.plans.technology import CATEGORY_SUMMARY_SQL
 from grantloom.sources.warehouse import Update
-from grantloom.streaming.feed import Feed
+from grantloom.streaming.feed import BATCH_BYTES, Feed
 
 
-def stream_weekly_grants(spark: SparkSession, location: str, **options) -> DataFrame:
+def stream_weekly_grants(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """Keep ``weekly_grants`` current: records and distinct patents per week of grant date."""
-    feed = Feed(spark, location, **options)
+    feed = Feed(spark, location, output, interval, batch_bytes)
     grants = (
         with_patent_id(feed.stream("raw_patent"))
         .select(
@@ -58,9 +64,16 @@ WHERE day IS NOT NULL AND id <> '' GROUP BY ALL
 """
 
 
-def stream_company_counts(spark: SparkSession, location: str, n: int = 20, **options) -> DataFrame:
+def stream_company_counts(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    n: int = 20,
+) -> DataFrame:
     """Keep ``company_counts`` and the ``top_companies`` current; return the counts with ranks."""
-    feed = Feed(spark, location, **options)
+    feed = Feed(spark, location, output, interval, batch_bytes)
     companies = feed.source["companies"]
     counts = (
         party_links(feed.stream("relationships"), "company_id")
@@ -91,9 +104,15 @@ FROM {sql.COMPANY_COUNTS} counts LEFT JOIN {sql.leading_companies(20)} USING (co
 """
 
 
-def stream_country_shares(spark: SparkSession, location: str, **options) -> DataFrame:
+def stream_country_shares(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """Keep ``country_shares`` current: each country's patents, and its share of all invented."""
-    feed = Feed(spark, location, **options)
+    feed = Feed(spark, location, output, interval, batch_bytes)
     countries = in_countries(feed.source["inventors"], [UNKNOWN]).select("inventor_id", "country")
     links = party_links(feed.stream("relationships"), "inventor_id")
     located = skew_join(links, countries, "inventor_id", "left").drop("inventor_id")
@@ -120,13 +139,19 @@ def stream_country_shares(spark: SparkSession, location: str, **options) -> Data
 STREAM_COUNTRY_SHARES_SQL = f"SELECT * FROM {sql.COUNTRY_WORLD_SHARES}"
 
 
-def stream_category_summary(spark: SparkSession, location: str, **options) -> DataFrame:
+def stream_category_summary(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """Keep ``category_summary`` current, moving the patents whose primary class changes.
 
     The stream's state holds each patent's first class so far. ``patent_sections`` holds the
     section under which it is counted, from which a move has to be taken off.
     """
-    feed = Feed(spark, location, **options)
+    feed = Feed(spark, location, output, interval, batch_bytes)
     classes = feed.stream("raw_cpc").drop("cpc_class", "cpc_subclass")
     sections = primary_classes(classes).select("patent_id", F.col("cpc_section").alias("section"))
 

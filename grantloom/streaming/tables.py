@@ -1,6 +1,6 @@
 """Clean tables kept current from raw records, in any order and any batches.
 
-``options`` are those of :class:`grantloom.streaming.feed.Feed`. A batch writes only the patents
+The arguments are those of :class:`grantloom.streaming.feed.Feed`. A batch writes only the patents
 that it touches.
 """
 
@@ -12,15 +12,21 @@ from grantloom.jobs.clean import CLEAN_PATENTS_SQL, CLEAN_RELATIONSHIPS_SQL
 from grantloom.operators import cleaning
 from grantloom.operators.joins import skew_join
 from grantloom.sources.warehouse import Update
-from grantloom.streaming.feed import Feed
+from grantloom.streaming.feed import BATCH_BYTES, Feed
 
 
-def stream_clean_patents(spark: SparkSession, location: str, **options) -> DataFrame:
+def stream_clean_patents(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """Keep ``clean_patents`` current. A lower line that arrives later replaces a patent's row.
 
     The stream's state holds each patent's first record so far. Abstracts are a static table.
     """
-    feed = Feed(spark, location, **options)
+    feed = Feed(spark, location, output, interval, batch_bytes)
     raw_abstract = feed.source["raw_abstract"]
 
     def merge(records: DataFrame, update: Update) -> None:
@@ -35,13 +41,19 @@ def stream_clean_patents(spark: SparkSession, location: str, **options) -> DataF
 STREAM_CLEAN_PATENTS_SQL = CLEAN_PATENTS_SQL
 
 
-def stream_relationships(spark: SparkSession, location: str, **options) -> DataFrame:
+def stream_relationships(
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """Keep ``bridge`` current from the inventor and owner streams, whichever side comes first.
 
     A stream-to-stream outer join would need a bound on the lag, and could never take back a
     one-sided row. So mentions are stored, and a patent's rows are replaced when it gets a new one.
     """
-    feed = Feed(spark, location, **options)
+    feed = Feed(spark, location, output, interval, batch_bytes)
     inventors, owners = (
         cleaning.with_patent_id(feed.stream(table)).select(
             strip("patent_id").alias("patent_id"),
