@@ -7,7 +7,7 @@ from grantloom.graph.groups import name_groups
 from grantloom.graph.network import Network
 from grantloom.operators.joins import skew_join
 from grantloom.session import run_each
-from grantloom.sources.scratch import Scratch, materialize
+from grantloom.sources.scratch import Scratch, materialize, materialize_measured
 
 # A node with more edges than this has them spread over several tasks.
 SHARD_EDGES = 10_000
@@ -32,7 +32,7 @@ def research_communities(
     with Scratch(seats.sparkSession) as scratch:
         to_teams, to_members = run_each(
             seats.sparkSession,
-            lambda source: _Adjacency(scratch, seats, *source, shard_edges),
+            lambda source: _Adjacency(seats, *source, shard_edges),
             [("member", "patents"), ("team", "size")],
         ).values()
         for done in range(1, iterations + 1):
@@ -40,8 +40,8 @@ def research_communities(
             team_labels = _elect(ballots, ["team", "size"], done)
             labels = _elect(to_members.send(team_labels), ["member", "patents"], done).drop("votes")
             if done % _ITERATIONS_PER_WRITE == 0 and done < iterations:
-                labels = scratch.save(labels)
-        labels = materialize(labels.drop("patents"))
+                labels = materialize(labels)
+        labels = scratch.keep(labels.drop("patents"))
 
     cohesion = network.members.join(_cohesion(seats, labels), "member")
     return (
@@ -58,24 +58,21 @@ class _Adjacency:
     as its degree asks for, and its value is sent to each of them.
     """
 
-    def __init__(
-        self, scratch: Scratch, edges: DataFrame, source: str, degree: str, shard_edges: int
-    ):
+    def __init__(self, edges: DataFrame, source: str, degree: str, shard_edges: int):
         targets = edges.drop(source, degree).columns
         self._keys = [source, degree]
         self._shards = F.ceil(F.col(degree) / shard_edges)
-        self._lists, (self._has_hubs,) = scratch.save_measured(
-            edges.groupBy(*self._keys, F.pmod(F.xxhash64(*targets), self._shards).alias("shard")).agg(
-                F.collect_list(F.struct(*targets)).alias("edges")
-            ),
-            F.max("shard") > 0,
+        shard = F.pmod(F.xxhash64(*targets), self._shards).alias("shard")
+        lists = edges.groupBy(source, degree, shard).agg(
+            F.collect_list(F.struct(*targets)).alias("edges")
         )
+        self._lists, self._highest_shard = materialize_measured(lists, F.max("shard"))
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each row of ``values``, which has a source and its degree, on every edge leaving it."""
         keys = self._keys
         # Without hubs, values that were just aggregated by node need no second shuffle.
-        if self._has_hubs:
+        if self._highest_shard:
             values = values.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
             keys = [*keys, "shard"]
         carried = [name for name in values.columns if name not in keys]

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from grantloom.graph.kernels import label_components
 from grantloom.operators.joins import skew_join
-from grantloom.sources.scratch import Scratch, materialize
+from grantloom.sources.scratch import Scratch, materialize, materialize_counted
 
-LAST_EDGES = 500_000
+LAST_EDGES = 100_000
 
 
 def star_edges(rows: DataFrame, group: str, node: str) -> DataFrame:
@@ -31,18 +31,18 @@ def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> Data
     or fewer, one task finishes them, which saves a long tail of tiny steps.
     """
     with Scratch(edges.sparkSession) as scratch:
-        remaining = scratch.save(_simplify(edges.toDF("a", "b")))
+        remaining = materialize(_simplify(edges.toDF("a", "b")))
         merges, count = [], inf
         while count > last_edges:
-            merges.append(scratch.save(_lowest_neighbours(remaining, len(merges))))
-            remaining, count = scratch.save_counted(_contract(remaining, merges[-1]))
+            merges.append(materialize(_lowest_neighbours(remaining, len(merges))))
+            remaining, count = materialize_counted(_contract(remaining, merges[-1]))
         labels = remaining.groupBy().applyInArrow(label_components, "node long, target long")
         for merge in reversed(merges):
             later = labels.toDF("target", "final")
             labels = skew_join(merge, later, "target", "left").select(
                 "node", F.coalesce("final", "target")
             )
-        return materialize(labels.toDF("node", "component"))
+        return scratch.keep(labels.toDF("node", "component"))
 
 
 def _simplify(edges: DataFrame) -> DataFrame:

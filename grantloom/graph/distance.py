@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from grantloom.graph.network import Network
 from grantloom.operators.joins import skew_join, union_all
-from grantloom.sources.scratch import Scratch, materialize
+from grantloom.sources.scratch import Scratch, materialize_measured
 
 # A level with at most this many ids is broadcast, which spares the seats a shuffle.
 BROADCAST_IDS = 500_000
@@ -22,14 +22,14 @@ def collaboration_distance(network: Network, broadcast_ids: int = BROADCAST_IDS)
     levels = []
     with Scratch(origin.sparkSession) as scratch:
         while True:
-            level, (patents,) = scratch.save_measured(reached, F.sum("patents"))
+            level, patents = materialize_measured(reached, F.sum("patents"))
             levels.append(level)
             if not patents:
                 break
             # A level's patents bound the number of its members and of their teams alike.
             met = _neighbours(network.seats, level, small=patents <= broadcast_ids)
             reached = _unseen(met, union_all(levels[-2:]))
-        distances = materialize(
+        distances = scratch.keep(
             union_all(
                 level.select("member", F.lit(steps).alias("distance"))
                 for steps, level in enumerate(levels)

@@ -50,15 +50,15 @@ def _scores(seats: DataFrame, iterations: int, damping: float, block_seats: int)
 
     with Scratch(spark) as scratch:
         sides = [("member", "team"), ("team", "member")]
-        packed = run_each(spark, lambda side: scratch.save(_pack(seats, *side, blocks)), sides)
+        packed = run_each(spark, lambda side: materialize(_pack(seats, *side, blocks)), sides)
         members, teams = packed.values()
         inbox = spark.createDataFrame([], kernels.MESSAGE_SCHEMA).limit(0)
         for done in range(1, iterations + 1):
             shares = _deliver(inbox, members, send_shares, kernels.MESSAGE_SCHEMA)
             inbox = _deliver(shares, teams, kernels.send_pools, kernels.MESSAGE_SCHEMA)
             if done % _ITERATIONS_PER_WRITE == 0 and done < iterations:
-                inbox = scratch.save(inbox)
-        return materialize(_deliver(inbox, members, member_scores, "member long, score double"))
+                inbox = materialize(inbox)
+        return scratch.keep(_deliver(inbox, members, member_scores, "member long, score double"))
 
 
 def _pack(seats: DataFrame, own: str, other: str, blocks: int) -> DataFrame:

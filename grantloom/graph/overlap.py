@@ -93,13 +93,15 @@ class _Circles:
         )
         heads = self._members.where(F.col("member") == F.col("circle"))
         self._seats = materialize(skew_join(crowded.select("member", "team"), heads, "member"))
-        met = self._seats.select(
-            "team", F.col("circle").alias("other_circle"), F.col("people").alias("other_people")
-        )
+        as_other = {"other_circle": F.col("circle"), "other_people": F.col("people")}
+        others = self._seats.withColumns(as_other).select("team", *as_other)
+        met = skew_join(self._seats.where(F.col("team") != F.col("anchor")), others, "team")
+        # Per pair of circles, the teams that they share besides the first one's anchor. Each
+        # circle is also listed with itself, so that every circle has a row.
         self._meetings = materialize(
-            skew_join(self._seats.where(F.col("team") != F.col("anchor")), met, "team")
-            .groupBy("circle", "patents", "anchor", "other_circle", "other_people")
-            .agg(F.count("*").alias("meetings"))
+            met.unionByName(heads.withColumns(as_other), allowMissingColumns=True)
+            .groupBy("circle", "patents", "anchor", *as_other)
+            .agg(F.count("team").alias("meetings"))
         )
 
     def add_crowds_shared(self, pairs: DataFrame) -> DataFrame:
@@ -114,16 +116,10 @@ class _Circles:
 
     def partners(self) -> DataFrame:
         """Per ``member``, the distinct ``partners`` on their crowded teams."""
-        beyond = (
-            self._check_anchor(self._meetings)
-            .where(F.col("on_anchor") == 0)
-            .groupBy("circle")
-            .agg(F.sum("other_people").alias("beyond_anchor"))
-        )
-        partners = F.col("anchor_size") - 1 + F.coalesce("beyond_anchor", F.lit(0))
-        return skew_join(self._members, beyond, "circle", "left").select(
-            "member", partners.alias("partners")
-        )
+        off_anchor = F.sum(F.col("other_people") * (1 - F.col("on_anchor")))
+        beyond = self._check_anchor(self._meetings).groupBy("circle").agg(off_anchor.alias("beyond"))
+        partners = F.col("anchor_size") - 1 + F.col("beyond")
+        return skew_join(self._members, beyond, "circle").select("member", partners.alias("partners"))
 
     def ties(self, close: Column) -> DataFrame:
         """Edges for the ties that crowded teams bear out alone.

@@ -45,7 +45,7 @@ def category_analysis(
         "growth": ("emerging_tech_growth.csv", [F.desc("growth_pct"), "category"]),
     }
     with Scratch(spark) as scratch:
-        labels = scratch.save(classify(tables, classes).select("patent_id", "section", "category"))
+        labels = materialize(classify(tables, classes).select("patent_id", "section", "category"))
         analyses = {
             "summary": lambda: categories.category_summary(labels).drop("pie_pct"),
             "trends": lambda: categories.category_trends(labels, patents),
@@ -54,7 +54,7 @@ def category_analysis(
         }
 
         def analyse(name: str) -> DataFrame:
-            result = materialize(analyses[name]())
+            result = scratch.keep(analyses[name]())
             if name in exports:
                 file, order = exports[name]
                 export_csv(result, f"{folder}/{file}", order)

@@ -11,7 +11,7 @@ from grantloom.operators.joins import union_all
 from grantloom.plans import fragments as sql
 from grantloom.plans.rankings import WAREHOUSE_SUMMARY_SQL
 from grantloom.plans.technology import classified
-from grantloom.sources.scratch import output_folder
+from grantloom.sources.scratch import Scratch, output_folder
 from grantloom.sources.warehouse import Warehouse
 
 LONGEST_LIST = 30
@@ -96,9 +96,9 @@ def dashboard_view(
 def dashboard_cube(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Replace the exact counts for every mix of year, country and category, and return them."""
     tables = Warehouse(spark, location)
-    cube = filter_cube(*tables.tables("patents", "inventors", "relationships"), classified(tables))
-    with Warehouse(spark, output_folder(spark, output)).update() as update:
-        return update.replace("dashboard_cube", cube)
+    inputs = [*tables.tables("patents", "inventors", "relationships"), classified(tables)]
+    with Scratch(spark), Warehouse(spark, output_folder(spark, output)).update() as update:
+        return update.replace("dashboard_cube", filter_cube(*inputs))
 
 
 DASHBOARD_CUBE_SQL = f"""

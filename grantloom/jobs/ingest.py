@@ -12,7 +12,7 @@ from grantloom.operators.joins import union_all
 from grantloom.session import run_each
 from grantloom.sources import files
 from grantloom.sources.delimited import read_clean_csv, read_tsv, write_csv
-from grantloom.sources.scratch import Scratch, output_folder
+from grantloom.sources.scratch import Scratch, materialize_counted, output_folder
 from grantloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,10 +42,10 @@ def read_delivery(
 
 def write_clean_files(spark: SparkSession, raw_folder: str, clean_folder: str) -> dict[str, int]:
     """Overwrite the four clean CSV outputs, and return the number of records in each raw file."""
-    raw = read_delivery(spark, raw_folder)
-    with Scratch(spark) as scratch:
+    with Scratch(spark):
+        raw = read_delivery(spark, raw_folder)
         # Each file is parsed once. Cleaning then reads only the columns that it needs.
-        staged = run_each(spark, lambda table: scratch.save_counted(raw[table]), raw)
+        staged = run_each(spark, lambda table: materialize_counted(raw[table]), raw)
         delivery = {table: rows for table, (rows, _) in staged.items()}
 
         def save(table: str) -> None:
@@ -79,8 +79,8 @@ def store_delivery(spark: SparkSession, raw_folder: str, output: str | None = No
     The classification file is optional. Returns each table's number of rows.
     """
     has_classes = files.exists(spark, f"{raw_folder}/{RAW_FILES['raw_cpc']}")
-    raw = read_delivery(spark, raw_folder, RAW_FILES if has_classes else REQUIRED_TABLES)
-    with Warehouse(spark, output_folder(spark, output)).update() as update:
+    with Scratch(spark), Warehouse(spark, output_folder(spark, output)).update() as update:
+        raw = read_delivery(spark, raw_folder, RAW_FILES if has_classes else REQUIRED_TABLES)
         stored = update.replace_all(raw)
     return union_all(
         rows.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))

@@ -12,7 +12,7 @@ from grantloom.operators.numbering import number_rows, row_cap
 from grantloom.operators.quality import column_profile, repeated_primary_keys
 from grantloom.session import run_each
 from grantloom.sources.delimited import read_clean_csv
-from grantloom.sources.scratch import materialize, output_folder
+from grantloom.sources.scratch import Scratch, materialize, output_folder
 from grantloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ def load_tables(
     ``cap``, each table keeps only the first records of its file, which can break links.
     """
     warehouse = Warehouse(spark, location)
-    with warehouse.update() as update:
+    with Scratch(spark), warehouse.update() as update:
 
         def load(table: str) -> None:
             rows = read_clean_csv(spark, clean_file(clean_folder, table), table)

@@ -17,7 +17,7 @@ from grantloom.operators.links import patent_years
 from grantloom.operators.series import yearly_counts
 from grantloom.plans import fragments as sql
 from grantloom.session import run_each
-from grantloom.sources.scratch import materialize
+from grantloom.sources.scratch import Scratch, materialize
 from grantloom.sources.warehouse import Warehouse
 
 
@@ -110,9 +110,9 @@ def replace_patent_links(
 ) -> DataFrame:
     """Give every delivered patent its delivered links only, and return the resulting table."""
     target, raw = _open(spark, location, output, delivery)
-    links = merges.replace_links(target["relationships"], clean.clean_table(raw, "relationships"))
-    with target.update() as update:
-        return update.replace("relationships", links)
+    stored, delivered = target["relationships"], clean.clean_table(raw, "relationships")
+    with Scratch(spark), target.update() as update:
+        return update.replace("relationships", merges.replace_links(stored, delivered))
 
 
 def update_yearly_counts(
@@ -131,10 +131,10 @@ def update_yearly_counts(
             update.replace("yearly_counts", yearly_counts(counted))
             update.note("yearly_counts_started", True)
 
-    moves = materialize(merges.year_moves(target["counted_years"], raw["raw_patent"]))
-    shifted = materialize(merges.shift_yearly_counts(target["yearly_counts"], moves))
-    counts = shifted.select("year", F.col("count_after").alias("patent_count"))
-    with target.update() as update:
+    with Scratch(spark) as scratch, target.update() as update:
+        moves = materialize(merges.year_moves(target["counted_years"], raw["raw_patent"]))
+        shifted = scratch.keep(merges.shift_yearly_counts(target["yearly_counts"], moves))
+        counts = shifted.select("year", F.col("count_after").alias("patent_count"))
         update.upsert("counted_years", moves.drop("old_year"), ["patent_id"])
         update.replace("yearly_counts", counts.where(F.col("patent_count") > 0))
     return shifted

@@ -12,7 +12,7 @@ from grantloom.operators.leaders import row_count
 from grantloom.operators.numbering import row_cap
 from grantloom.operators.quality import broken_links
 from grantloom.session import run_each
-from grantloom.sources.scratch import Scratch, output_folder
+from grantloom.sources.scratch import Scratch, materialize, output_folder
 from grantloom.sources.warehouse import Warehouse
 
 DEFAULT_CAP = 500_000
@@ -21,7 +21,7 @@ TRIAL_CAPS = (DEFAULT_CAP, 1000)
 
 def cut_warehouse(source: Warehouse, location: str, cap: int | None = None) -> DataFrame:
     """Store each table's first ``cap`` rows by key, or all without a cap, and report the cut."""
-    with Warehouse(source.spark, location).update() as update:
+    with Scratch(source.spark), Warehouse(source.spark, location).update() as update:
 
         def cut(table: str) -> DataFrame:
             return update.replace(table, row_cap(source[table], cap, PRIMARY_KEYS[table]))
@@ -88,8 +88,8 @@ def consistent_sample(
     Unlike a row cap, this breaks no link. Returns the chosen patents with their ``link_rows``.
     """
     source = Warehouse(spark, location)
-    with Warehouse(spark, output_folder(spark, output)).update() as update, Scratch(spark) as scratch:
-        chosen = scratch.save(sampling.draw_patents(source["patents"], one_in, seed))
+    with Scratch(spark), Warehouse(spark, output_folder(spark, output)).update() as update:
+        chosen = materialize(sampling.draw_patents(source["patents"], one_in, seed))
         sample = update.replace_all(sampling.patent_subset(source, chosen))
         update.replace_all(sampling.linked_parties(source, sample["relationships"]))
     link_rows = sample["relationships"].groupBy("patent_id").agg(F.count("*").alias("link_rows"))

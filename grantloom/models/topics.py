@@ -41,7 +41,7 @@ def topic_trends(
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     with Scratch(patents.sparkSession) as scratch:
-        documents = scratch.save(counter.transform(texts).drop("words"))
+        documents = materialize(counter.transform(texts).drop("words"))
         model = LDA(
             k=topics,
             maxIter=iterations,
@@ -65,7 +65,7 @@ def topic_trends(
                 F.sum(weight).alias("weight"),
             )
         )
-        return materialize(
+        return scratch.keep(
             yearly.select(
                 "topic",
                 F.get(F.lit(names), F.col("topic")).alias("top_terms"),

@@ -10,17 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.numbers import ratio_half_up
+from grantloom.functions.text import non_empty
 from grantloom.model import UNKNOWN, UNNAMED_COUNTRIES
 from grantloom.operators.joins import skew_join
-from grantloom.operators.links import (
-    country_links,
-    in_countries,
-    only_known,
-    party_links,
-    patent_counts,
-)
+from grantloom.operators.links import country_links, in_countries, party_links, patent_counts
 from grantloom.operators.numbering import number_rows, tile
-from grantloom.operators.ranking import count_ranks, top, total
+from grantloom.operators.ranking import count_ranks, first_of_table, top, total
+from grantloom.sources.scratch import materialize, materialize_counted
 
 
 def row_count(rows: DataFrame) -> Column:
@@ -116,13 +112,22 @@ def patent_details(
 ) -> DataFrame:
     """The ``n`` newest links with a known patent, inventor and company, with their names.
 
-    The links are chosen on ids and years alone. Titles and names are fetched for the winners.
+    The links of the very newest patents nearly always fill the list, and finding those takes no
+    shuffle. Only if they fall short are all links ranked. Either way the choice is made on ids
+    and years alone, and titles and names are fetched for the winners.
     """
-    links = only_known(only_known(relationships, companies, "company_id"), inventors, "inventor_id")
-    dated = skew_join(links, patents.select("patent_id", "year"), "patent_id")
-    newest = top(
-        dated, n, F.desc_nulls_last("year"), "patent_id", "inventor_id", "company_id", "id"
-    )
+    order = [F.desc_nulls_last("year"), "patent_id"]
+
+    def winners(dated_links: DataFrame) -> DataFrame:
+        for key, parties in (("company_id", companies), ("inventor_id", inventors)):
+            dated_links = skew_join(dated_links.where(non_empty(key)), parties.select(key), key)
+        return top(dated_links, n, *order, "inventor_id", "company_id", "id")
+
+    years = patents.select("patent_id", "year")
+    latest = F.broadcast(first_of_table(years, 10 * n, *order))
+    newest, found = materialize_counted(winners(materialize(relationships.join(latest, "patent_id"))))
+    if found < n:
+        newest = winners(skew_join(relationships, years, "patent_id"))
     lookups = {
         "patent_id": patents.select("patent_id", "title"),
         "inventor_id": inventors.withColumnsRenamed(

@@ -33,11 +33,6 @@ def only_known(rows: DataFrame, parties: DataFrame, key: str) -> DataFrame:
     return skew_join(rows.where(non_empty(key)), parties.select(key), key, "left_semi")
 
 
-def known_pairs(relationships: DataFrame, parties: DataFrame, key: str) -> DataFrame:
-    """The distinct pairs of ``patent_id`` and known party."""
-    return only_known(relationships, parties, key).select("patent_id", key).distinct()
-
-
 def patent_counts(parties: DataFrame, relationships: DataFrame, key: str) -> DataFrame:
     """Each known, linked party with its ``patent_count``.
 

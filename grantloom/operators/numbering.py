@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.numbers import quotient
 from grantloom.operators.joins import skew_join
-from grantloom.operators.ranking import sum_before
+from grantloom.operators.ranking import first_of_table, sum_before
 from grantloom.sources.scratch import materialize
 
 # Up to this many rows, a cut is found by merging the best rows of each task.
-SMALL_CAP = 10_000
+SMALL_CAP = 2000
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -62,7 +62,7 @@ def row_cap(rows: DataFrame, cap: int | None, key: str) -> DataFrame:
         return rows
     keys = rows.select(key)
     if cap <= SMALL_CAP:
-        kept = keys.orderBy(key).limit(cap)
+        kept = first_of_table(keys, cap, key)
     elif keys.count() <= cap:
         return rows
     else:

@@ -5,6 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+MAX_SCAN_TASKS = 4000
+
+
+def first_of_table(table: DataFrame, n: int, *order: Column | str) -> DataFrame:
+    """The first ``n`` rows of a stored table.
+
+    One task merges the best rows of all the others, so their number is held down: a scan of a
+    large table could otherwise have millions.
+    """
+    return table.coalesce(MAX_SCAN_TASKS).orderBy(*order).limit(n)
+
 
 def top(rows: DataFrame, n: int, *order: Column | str) -> DataFrame:
     """The first ``n`` rows, led by ``rank`` 1, 2, 3 onward. Each task forwards only its best."""

@@ -1,36 +1,47 @@
 """Networks of inventors who patent together, and of companies that belong together."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grantloom.graph import communities, distance, groups, influence
 from grantloom.graph.network import Network
+from grantloom.sources.scratch import Scratch
 from grantloom.sources.warehouse import Warehouse
 
 
-def _co_inventors(spark: SparkSession, location: str) -> Network:
-    return Network(*Warehouse(spark, location).tables("inventors", "relationships"), "inventor_id")
+def _on_co_inventors(
+    spark: SparkSession, location: str, analysis: Callable[..., DataFrame], *arguments
+) -> DataFrame:
+    """Run an analysis on the co-inventor network, and keep nothing but its result."""
+    tables = Warehouse(spark, location)
+    with Scratch(spark) as scratch:
+        network = Network(tables["inventors"], tables["relationships"], "inventor_id")
+        return scratch.keep(analysis(network, *arguments))
 
 
 def inventor_networks(spark: SparkSession, location: str) -> DataFrame:
     """Inventors grouped into networks that any chain of shared patents connects."""
-    return groups.inventor_networks(_co_inventors(spark, location))
+    return _on_co_inventors(spark, location, groups.inventor_networks)
 
 
 def inventor_influence(spark: SparkSession, location: str, iterations: int = 20) -> DataFrame:
     """Every inventor's influence in the co-inventor network."""
-    return influence.inventor_influence(_co_inventors(spark, location), iterations)
+    return _on_co_inventors(spark, location, influence.inventor_influence, iterations)
 
 
 def collaboration_distance(spark: SparkSession, location: str) -> DataFrame:
     """How many collaboration steps separate each inventor from the most prolific one."""
-    return distance.collaboration_distance(_co_inventors(spark, location))
+    return _on_co_inventors(spark, location, distance.collaboration_distance)
 
 
 def research_communities(spark: SparkSession, location: str, iterations: int = 8) -> DataFrame:
     """The co-inventor networks split into closely collaborating research teams."""
-    return communities.research_communities(_co_inventors(spark, location), iterations)
+    return _on_co_inventors(spark, location, communities.research_communities, iterations)
 
 
 def company_groups(spark: SparkSession, location: str) -> DataFrame:
     """Company ids combined into corporate groups by equal names and close co-ownership."""
-    return groups.company_groups(*Warehouse(spark, location).tables("companies", "relationships"))
+    tables = Warehouse(spark, location)
+    with Scratch(spark) as scratch:
+        return scratch.keep(groups.company_groups(tables["companies"], tables["relationships"]))

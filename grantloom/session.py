@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -15,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins skip their sorts if every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Stream state grows with the data, so it has to live on disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,5 +49,8 @@ def run_each(
     """Run ``action`` for a handful of keys at once, so that their Spark jobs share the cluster."""
     keys = list(keys)
     with ThreadPoolExecutor(max(len(keys), 1)) as pool:
-        running = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
+        running = {
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), key)
+            for key in keys
+        }
     return {key: future.result() for key, future in running.items()}

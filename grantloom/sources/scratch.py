@@ -5,6 +5,7 @@ planner a true size, which is what decides between broadcasting and shuffling it
 """
 
 import tempfile
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from grantloom.errors import GrantloomError
 from grantloom.sources.files import OwnFolder
 
+_innermost: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -20,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise GrantloomError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="grantloom-"))
     return context.getCheckpointDir()
@@ -31,42 +34,50 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return str(chosen) if chosen else f"{shared_folder(spark)}/grantloom-{uuid4().hex}"
 
 
-def _store(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute the frame once and return the stored copy.
 
+    The copy lasts until the end of the enclosing :class:`Scratch` block. Outside of one it stays,
+    because a lazy result may go on reading it.
+    """
+    return _store(frame, _innermost.get())
+
+
+def materialize_measured(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, int | None]:
+    """As :func:`materialize`, with the value of an aggregate taken from the same pass."""
+    seen = Observation()
+    stored = materialize(frame.observe(seen, aggregate.alias("value")))
+    return stored, seen.get["value"]
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute the frame once. The copy stays, because lazy results go on reading it."""
-    return _store(frame.sparkSession, frame, output_folder(frame.sparkSession))
+
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """As :func:`materialize`, with the number of rows."""
+    return materialize_measured(frame, F.count("*"))
 
 
 class Scratch:
-    """Intermediate tables that are removed at the end of a ``with`` block."""
+    """A ``with`` block at whose end everything that was materialized inside it is removed."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = OwnFolder(spark, shared_folder(spark))
+        self.spark = spark
 
     def __enter__(self) -> "Scratch":
+        self.folder = OwnFolder(self.spark, shared_folder(self.spark))
+        self._outer = _innermost.get()
+        _innermost.set(self)
         return self
 
     def __exit__(self, *error) -> None:
-        self._folder.remove()
-
-    def save(self, frame: DataFrame) -> DataFrame:
-        """Compute the frame once and return the stored copy."""
-        return _store(self._spark, frame, f"{self._folder.path}/{uuid4().hex}")
-
-    def save_measured(self, frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
-        """As :meth:`save`, with the values of some aggregates taken from the same pass."""
-        seen = Observation()
-        named = {f"measure_{index}": value for index, value in enumerate(aggregates)}
-        stored = self.save(frame.observe(seen, *(value.alias(n) for n, value in named.items())))
-        measured = seen.get
-        return stored, [measured[name] for name in named]
-
-    def save_counted(self, frame: DataFrame) -> tuple[DataFrame, int]:
-        """As :meth:`save`, with the number of rows."""
-        stored, (rows,) = self.save_measured(frame, F.count("*"))
-        return stored, rows
+        _innermost.set(self._outer)
+        self.folder.remove()
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Materialize a result so that it outlasts this block."""
+        return _store(frame, self._outer)
+
+
+def _store(frame: DataFrame, block: Scratch | None) -> DataFrame:
+    spark = block.spark if block else frame.sparkSession
+    path = f"{block.folder.path}/{uuid4().hex}" if block else output_folder(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

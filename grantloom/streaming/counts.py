@@ -14,14 +14,29 @@ from grantloom.functions.text import strip
 from grantloom.model import UNKNOWN
 from grantloom.operators.categories import primary_classes
 from grantloom.operators.cleaning import with_patent_id
-from grantloom.operators.joins import skew_join, union_all
+from grantloom.operators.joins import skew_join
 from grantloom.operators.links import in_countries, party_links
 from grantloom.operators.ranking import top, total
 from grantloom.operators.shares import share_of_list
 from grantloom.plans import fragments as sql
 from grantloom.plans.technology import CATEGORY_SUMMARY_SQL
+from grantloom.sources.scratch import materialize
 from grantloom.sources.warehouse import Update
-from grantloom.streaming.feed import BATCH_BYTES, Feed
+from grantloom.streaming.feed import BATCH_BYTES, Feed, tally
+
+
+def _with_stored(feed: Feed, table: str, rows: DataFrame) -> DataFrame:
+    """The rows, and the same columns of the table as the last batch left it."""
+    return rows.unionByName(feed.store[table].select(rows.columns)) if table in feed.store else rows
+
+
+def _new_patents(pairs: DataFrame, group: str) -> DataFrame:
+    """A ``patent_count`` of 1 for each pair of group and patent that no earlier batch had."""
+    return tally(pairs).where("is_new").select(group, F.lit(1).alias("patent_count"))
+
+
+def _summed(entries: DataFrame, group: str) -> DataFrame:
+    return entries.groupBy(group).agg(F.sum("patent_count").alias("patent_count"))
 
 
 def stream_weekly_grants(
@@ -41,17 +56,24 @@ def stream_weekly_grants(
         )
         .where(F.col("week_start").isNotNull())
     )
-    records = grants.withColumn("is_record", F.lit(True))
-    patents = grants.dropDuplicates().withColumn("is_record", F.lit(False))
-    weeks = (
-        records.unionByName(patents)
-        .groupBy("week_start")
-        .agg(
-            F.count_if("is_record").alias("records"),
-            F.count_if(~F.col("is_record")).alias("patents"),
+    # Every record also counts under the patent null, which stands for its whole week.
+    whole_week = F.col("patent_id").isNull()
+    tallies = tally(grants.withColumn("patent_id", F.explode(F.array("patent_id", F.lit(None)))))
+
+    def merge(changed: DataFrame, update: Update) -> None:
+        weeks = changed.select(
+            "week_start",
+            F.when(whole_week, F.col("copies")).alias("records"),
+            (F.col("is_new") & ~whole_week).cast("long").alias("patents"),
         )
-    )
-    feed.run(weeks, lambda changed, update: update.upsert("weekly_grants", changed, ["week_start"]))
+        totals = (
+            _with_stored(feed, "weekly_grants", weeks)
+            .groupBy("week_start")
+            .agg(F.max("records").alias("records"), F.sum("patents").alias("patents"))
+        )
+        update.replace("weekly_grants", totals)
+
+    feed.run(tallies, merge)
     return feed.store["weekly_grants"]
 
 
@@ -75,25 +97,24 @@ def stream_company_counts(
     """Keep ``company_counts`` and the ``top_companies`` current; return the counts with ranks."""
     feed = Feed(spark, location, output, interval, batch_bytes)
     companies = feed.source["companies"]
-    counts = (
-        party_links(feed.stream("relationships"), "company_id")
-        .dropDuplicates()
-        .groupBy("company_id")
-        .agg(F.count("*").alias("patent_count"))
-    )
-
-    def merge(changed: DataFrame, update: Update) -> None:
-        contenders = companies.join(changed, "company_id")
-        update.upsert("company_counts", contenders, ["company_id"])
+    holdings = party_links(feed.stream("relationships"), "company_id")
+
+    def merge(gains: DataFrame, update: Update) -> None:
+        changed = _summed(gains, "company_id")
+        if "company_counts" in feed.store:
+            before = feed.store["company_counts"].join(changed, "company_id", "left_semi")
+            changed = _summed(changed.unionByName(before.drop("name")), "company_id")
+        changed = materialize(companies.join(changed, "company_id"))
+        update.upsert("company_counts", changed, ["company_id"])
         # Counts only grow, so each new leader either led before or has just changed.
-        if "top_companies" in feed.store:
-            contenders = contenders.unionByName(feed.store["top_companies"].drop("rank"))
-        latest = contenders.groupBy("company_id", "name").agg(
-            F.max("patent_count").alias("patent_count")
+        contenders = (
+            _with_stored(feed, "top_companies", changed)
+            .groupBy("company_id", "name")
+            .agg(F.max("patent_count").alias("patent_count"))
         )
-        update.replace("top_companies", top(latest, n, F.desc("patent_count"), "company_id"))
+        update.replace("top_companies", top(contenders, n, F.desc("patent_count"), "company_id"))
 
-    feed.run(counts, merge)
+    feed.run(_new_patents(holdings, "company_id"), merge)
     ranks = F.broadcast(feed.store["top_companies"].select("company_id", "rank"))
     return feed.store["company_counts"].join(ranks, "company_id", "left")
 
@@ -118,21 +139,16 @@ def stream_country_shares(
     located = skew_join(links, countries, "inventor_id", "left").drop("inventor_id")
     # Every link also counts under the country null, which stands for the whole world.
     scopes = F.explode(F.array_distinct(F.array("country", F.lit(None))))
-    counts = (
-        feed.relay("located_links", located)
-        .withColumn("country", scopes)
-        .dropDuplicates()
-        .groupBy("country")
-        .agg(F.count("*").alias("patent_count"))
-    )
+    pairs = feed.relay("located_links", located).withColumn("country", scopes)
 
-    def merge(changed: DataFrame, update: Update) -> None:
+    def merge(gains: DataFrame, update: Update) -> None:
+        totals = _summed(_with_stored(feed, "country_counts", gains), "country")
         count, is_world = F.col("patent_count"), F.col("country").isNull()
         share = ratio_half_up(count * 100, total(F.when(is_world, count)), 2)
-        current = update.upsert("country_counts", changed, ["country"])
-        update.replace("country_shares", current.withColumn("share_pct", share).where(~is_world))
+        shares = update.replace("country_counts", totals).withColumn("share_pct", share)
+        update.replace("country_shares", shares.where(~is_world))
 
-    feed.run(counts, merge)
+    feed.run(_new_patents(pairs, "country"), merge)
     return feed.store["country_shares"]
 
 
@@ -156,17 +172,16 @@ def stream_category_summary(
     sections = primary_classes(classes).select("patent_id", F.col("cpc_section").alias("section"))
 
     def merge(changed: DataFrame, update: Update) -> None:
-        entries = [changed.select("section", F.lit(1))]
+        entries = changed.select("section", F.lit(1).alias("patent_count"))
         if "patent_sections" in feed.store:
             counted = feed.store["patent_sections"]
-            moved = counted.join(changed, counted.patent_id.eqNullSafe(changed.patent_id), "left_semi")
-            entries.append(moved.select("section", F.lit(-1)))
-            entries.append(feed.store["category_summary"].select("section", "patent_count"))
+            same_patent = counted.patent_id.eqNullSafe(changed.patent_id)
+            moved = counted.join(changed, same_patent, "left_semi")
+            entries = entries.unionByName(moved.select("section", F.lit(-1).alias("patent_count")))
         summary = (
-            union_all(entry.toDF("section", "patents") for entry in entries)
-            .groupBy("section")
-            .agg(section_category("section").alias("category"), F.sum("patents").alias("patent_count"))
+            _summed(_with_stored(feed, "category_summary", entries), "section")
             .where(F.col("section").isNotNull() & (F.col("patent_count") > 0))
+            .select("section", section_category("section").alias("category"), "patent_count")
             .withColumn("share_pct", share_of_list("patent_count", 2))
         )
         update.replace("category_summary", summary)

@@ -3,18 +3,33 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from grantloom.errors import MissingInputError
 from grantloom.model import SCHEMAS
 from grantloom.sources import files
-from grantloom.sources.scratch import Scratch, output_folder
+from grantloom.sources.scratch import Scratch, materialize, output_folder
 from grantloom.sources.warehouse import Update, Warehouse
 
 # A backlog is worked off in batches of about this size, so a stop loses only so much work.
 BATCH_BYTES = 64 << 30
 
 
+def tally(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a batch, with its ``copies`` so far and whether it ``is_new``.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregate merges them before
+    the shuffle. It keeps the time of a row's first batch, which a replay of that batch repeats.
+    """
+    is_new = F.min("_arrived") == F.current_timestamp()
+    return (
+        stream.withColumn("_arrived", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg(F.count("*").alias("copies"), is_new.alias("is_new"))
+    )
+
+
 class Feed:
     """Files that arrive under ``<location>/<table>.parquet``, and the tables kept from them.
 
@@ -71,9 +86,9 @@ class Feed:
         """
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            with Scratch(self.spark) as scratch:
+            with Scratch(self.spark):
                 # Even a known batch is computed, because that is what commits the stream's state.
-                rows = scratch.save(batch)
+                rows = materialize(batch)
                 if number > self.store.note("last_batch", -1):
                     with self.store.update() as update:
                         apply(rows, update)

@@ -74,11 +74,12 @@ def stream_relationships(
             mentions.where(F.col("side") == side)
             .select("delivered_id", "party_id")
             .toDF("patent_id", side)
+            .distinct()
             for side in ("inventor_id", "company_id")
         )
         update.upsert("bridge", cleaning.bridge(*sides).distinct(), ["patent_id"])
 
-    feed.run(inventors.unionByName(owners).dropDuplicates(), merge)
+    feed.run(inventors.unionByName(owners), merge)
     return feed.store["bridge"]
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from grantloom import Warehouse
 from grantloom.errors import MissingInputError, WriteConflictError
-from grantloom.sources.scratch import Scratch, materialize
+from grantloom.session import run_each
+from grantloom.sources.scratch import Scratch, materialize, materialize_counted
 from grantloom.sources.warehouse import MAX_LAYERS
 from tests.support import assert_same_rows, tuples, write_tables
 
@@ -75,10 +76,12 @@ def test_small_upserts_are_folded_without_rewriting_the_large_layer(spark, tmp_p
 def test_scratch_removes_only_its_own_folder(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({"spark.checkpoint.dir": str(tmp_path)})
-    lasting = materialize(spark.range(3))
     with Scratch(spark) as scratch:
-        _, count = scratch.save_counted(spark.range(5))
-        assert (count, len(list(tmp_path.iterdir()))) == (5, 2)
+        with Scratch(spark) as inner:
+            rows = inner.keep(materialize(spark.range(5)))
+        counted = run_each(spark, lambda n: materialize_counted(rows.limit(n)), [2, 3])
+        assert [count for _, count in counted.values()] == [2, 3]
+        lasting = scratch.keep(counted[3][0])
     (left,) = tmp_path.iterdir()
     assert Path(lasting.inputFiles()[0]).parent.name == left.name
     assert lasting.count() == 3
