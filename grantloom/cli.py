@@ -55,6 +55,7 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one sub-command per function of :func:`commands`."""
     parser = argparse.ArgumentParser(prog="grantloom", description="Patent analytics on Spark.")
+    parser.add_argument("--spark-log", default="ERROR", metavar="LEVEL", help="default: ERROR")
     choices = parser.add_subparsers(required=True, metavar="command")
     for name, function in sorted(commands().items()):
         about = inspect.getdoc(function)
@@ -79,13 +80,15 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
-    function, rows, to_csv, to_parquet = (
-        options.pop(name) for name in ("function", "show", "to_csv", "to_parquet")
+    function, spark_log, rows, to_csv, to_parquet = (
+        options.pop(name) for name in ("function", "spark_log", "show", "to_csv", "to_parquet")
     )
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("grantloom").setLevel(logging.INFO)
     try:
-        result = function(build_session(), **options)
+        spark = build_session()
+        spark.sparkContext.setLogLevel(spark_log)
+        result = function(spark, **options)
         if to_csv:
             write_csv(result, to_csv, mode="error")
         elif to_parquet:

@@ -81,7 +81,7 @@ class _Adjacency:
 
 def _elect(ballots: DataFrame, voter: list[str], iteration: int) -> DataFrame:
     """Per voter, the ``label`` with most ``votes``."""
-    # A fraction below 1 from the hash breaks ties. Ranking by one number keeps this a hash aggregate.
+    # A fraction below 1 breaks ties. Ranking by a single number keeps this a hash aggregate.
     tie_break = F.pmod(F.xxhash64(F.lit(iteration), "label"), 1 << 40) / (1 << 40)
     return (
         ballots.groupBy(*voter, "label")

@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> Data
         merges, count = [], inf
         while count > last_edges:
             merges.append(materialize(_lowest_neighbours(remaining, len(merges))))
-            remaining, count = materialize_counted(_contract(remaining, merges[-1]))
+            remaining, count = materialize_counted(_merge_ends(remaining, merges[-1]))
         labels = remaining.groupBy().applyInArrow(label_components, "node long, target long")
         for merge in reversed(merges):
             later = labels.toDF("target", "final")
@@ -64,7 +64,7 @@ def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _merge_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = skew_join(edges, merge.toDF(end, "target"), end)
         edges = edges.withColumn(end, F.col("target")).drop("target")

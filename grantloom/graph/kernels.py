@@ -75,7 +75,7 @@ def send_pools(layout: pa.Table, inbox: pa.Table) -> pa.Table:
 
 
 def label_components(edges: pa.Table) -> pa.Table:
-    """Each ``node`` of the edges ``a``, ``b`` with the lowest node of its component as ``target``."""
+    """Each ``node`` of the edges ``a``, ``b``, with its component's lowest node as ``target``."""
     nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while (ends[0] != ends[1]).any():
@@ -87,7 +87,9 @@ def label_components(edges: pa.Table) -> pa.Table:
 
 
 def _unpack(layout: pa.Table) -> dict[str, np.ndarray]:
-    return {name: np.frombuffer(layout[name][0].as_buffer(), kind) for name, kind in _ARRAYS.items()}
+    return {
+        name: np.frombuffer(layout[name][0].as_buffer(), kind) for name, kind in _ARRAYS.items()
+    }
 
 
 def _split_memo(inbox: pa.Table) -> tuple[pa.Table, pa.Table]:

@@ -117,9 +117,12 @@ class _Circles:
     def partners(self) -> DataFrame:
         """Per ``member``, the distinct ``partners`` on their crowded teams."""
         off_anchor = F.sum(F.col("other_people") * (1 - F.col("on_anchor")))
-        beyond = self._check_anchor(self._meetings).groupBy("circle").agg(off_anchor.alias("beyond"))
+        met = self._check_anchor(self._meetings)
+        beyond = met.groupBy("circle").agg(off_anchor.alias("beyond"))
         partners = F.col("anchor_size") - 1 + F.col("beyond")
-        return skew_join(self._members, beyond, "circle").select("member", partners.alias("partners"))
+        return skew_join(self._members, beyond, "circle").select(
+            "member", partners.alias("partners")
+        )
 
     def ties(self, close: Column) -> DataFrame:
         """Edges for the ties that crowded teams bear out alone.

@@ -83,7 +83,8 @@ FROM ({technology.CATEGORY_SUMMARY_SQL})
 UNION ALL
 SELECT 'trends', category, year::TEXT, patent_count, NULL FROM ({technology.CATEGORY_TRENDS_SQL})
 UNION ALL
-SELECT 'companies', category, name, link_rows, NULL FROM ({technology.TOP_COMPANIES_BY_CATEGORY_SQL})
+SELECT 'companies', category, name, link_rows, NULL
+FROM ({technology.TOP_COMPANIES_BY_CATEGORY_SQL})
 UNION ALL
 SELECT 'growth', category, unnest(['early', 'recent']), unnest([early_2010_2016, recent_2017_2025]),
        growth_pct

@@ -34,7 +34,8 @@ largest AS (
     SELECT country, sum(patents)::BIGINT AS total FROM cells
     GROUP BY country ORDER BY total DESC, country LIMIT 12),
 grid AS (
-    SELECT *, unnest((SELECT list(DISTINCT decade) FROM cells JOIN largest USING (country))) AS decade
+    SELECT *,
+           unnest((SELECT list(DISTINCT decade) FROM cells JOIN largest USING (country))) AS decade
     FROM largest)
 SELECT country, total, list(decade ORDER BY decade) AS decades,
        list(coalesce(patents, 0) ORDER BY decade) AS patents

@@ -33,7 +33,9 @@ def clean_file(folder: str, table: str) -> str:
     return f"{folder}/clean_{table}.csv"
 
 
-def _clean_and_save(spark: SparkSession, location: str, table: str, output: str | None) -> DataFrame:
+def _clean_and_save(
+    spark: SparkSession, location: str, table: str, output: str | None
+) -> DataFrame:
     # CSV cannot tell null from '', so the caller gets the rows that the file was made from.
     rows = materialize(clean_table(Warehouse(spark, location), table))
     write_csv(rows, clean_file(output_folder(spark, output), table))

@@ -3,6 +3,8 @@
 Each job reads the warehouse at ``location`` and the raw tables at ``delivery``, which defaults
 to the same place. It stores its result at ``output``, where the next merge picks it up, and it
 changes ``location`` only if that is also the ``output``. All tables of one job change at once.
+
+The first merge writes the whole merged table. Later ones write only the rows that they change.
 """
 
 from collections.abc import Sequence
@@ -31,15 +33,15 @@ def _open(
 def _upsert(
     target: Warehouse, delivered: dict[str, DataFrame], placeholders: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
-    """Merge by primary key, log it in ``<table>_changes``, and return the tables with ``change``."""
+    """Merge by key, log it in ``<table>_changes``, and return the tables with ``change``."""
     with target.update() as update:
 
         def merge(table: str) -> DataFrame:
             stored, key = target[table], PRIMARY_KEYS[table]
             compared = merges.compare_delivery(stored, delivered[table], key, placeholders)
             changes = update.replace(f"{table}_changes", compared)
-            merged = update.replace(table, merges.apply_changes(stored, changes, key))
-            return merges.label_changes(merged, changes, key)
+            altered = changes.where(F.col("change") != "unchanged").drop("change")
+            return merges.label_changes(update.upsert(table, altered, key), changes, key)
 
         return run_each(target.spark, merge, delivered)
 
@@ -47,7 +49,7 @@ def _upsert(
 def upsert_patents(
     spark: SparkSession, location: str, output: str | None = None, delivery: str | None = None
 ) -> DataFrame:
-    """Merge delivered patents into the stored ones. A delivered row replaces the stored row whole."""
+    """Merge delivered patents into the stored ones, replacing each stored row whole."""
     target, raw = _open(spark, location, output, delivery)
     delivered = merges.empty_to_null(clean.clean_table(raw, "patents"), "title", "abstract", "type")
     return _upsert(target, {"patents": delivered})["patents"]
@@ -112,7 +114,8 @@ def replace_patent_links(
     target, raw = _open(spark, location, output, delivery)
     stored, delivered = target["relationships"], clean.clean_table(raw, "relationships")
     with Scratch(spark), target.update() as update:
-        return update.replace("relationships", merges.replace_links(stored, delivered))
+        links = merges.delivered_links(stored, delivered)
+        return update.upsert("relationships", links, "patent_id")
 
 
 def update_yearly_counts(
@@ -135,7 +138,7 @@ def update_yearly_counts(
         moves = materialize(merges.year_moves(target["counted_years"], raw["raw_patent"]))
         shifted = scratch.keep(merges.shift_yearly_counts(target["yearly_counts"], moves))
         counts = shifted.select("year", F.col("count_after").alias("patent_count"))
-        update.upsert("counted_years", moves.drop("old_year"), ["patent_id"])
+        update.upsert("counted_years", moves.drop("old_year"), "patent_id")
         update.replace("yearly_counts", counts.where(F.col("patent_count") > 0))
     return shifted
 
@@ -154,3 +157,17 @@ SELECT year, count(patents.patent_id) AS count_before,
 FROM patents FULL JOIN merged USING (patent_id, year)
 WHERE year BETWEEN 1976 AND 2025 GROUP BY year
 """
+
+
+def compact_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    """Rewrite each table that merges have layered as one folder, and list the stored tables.
+
+    No row changes, but queries no longer have to apply the layers, and other tools can read it.
+    """
+    warehouse = Warehouse(spark, location)
+    layered = [name for name, folders in warehouse.folders_in_use().items() if len(folders) > 1]
+    if layered:
+        with warehouse.update() as update:
+            update.replace_all({name: warehouse[name] for name in layered})
+    listing = [(name, folder) for name, (folder,) in warehouse.folders_in_use().items()]
+    return spark.createDataFrame(listing, "table_name string, folder string")

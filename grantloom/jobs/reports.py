@@ -12,6 +12,7 @@ from grantloom.operators.joins import union_all
 from grantloom.plans import fragments as sql
 from grantloom.plans import rankings
 from grantloom.session import run_each
+from grantloom.sources import files
 from grantloom.sources.exports import export_csv, export_json
 from grantloom.sources.scratch import materialize, output_folder
 from grantloom.sources.warehouse import Warehouse
@@ -38,7 +39,9 @@ STATUS_FIGURES = ["total_patents", "total_inventors", "total_companies", "min_ye
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON document that :func:`patent_report` left in a folder."""
-    return spark.read.json(f"{folder}/{REPORT_FILE}", REPORT_SCHEMA, mode="FAILFAST")
+    path = f"{folder}/{REPORT_FILE}"
+    files.require(spark, path)
+    return spark.read.json(path, REPORT_SCHEMA, multiLine=True, mode="FAILFAST")
 
 
 def patent_report(

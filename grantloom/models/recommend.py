@@ -80,7 +80,7 @@ def recommend_subclasses(histories: DataFrame, n: int = 5, cores: int = CORES) -
 def backtest(histories: DataFrame, outcomes: DataFrame, n: int = 5) -> DataFrame:
     """For the model and for popularity alone: how many companies entered a suggested subclass.
 
-    A company is ``judged`` if it has a history and later enters a subclass that only others had.
+    ``entrants`` are the companies with a history that later enter a subclass only others had.
     """
     pair = ["company_id", "cpc_subclass"]
     histories = materialize(histories)
@@ -92,7 +92,7 @@ def backtest(histories: DataFrame, outcomes: DataFrame, n: int = 5) -> DataFrame
     return union_all(
         entries.join(recommend_subclasses(histories, n, cores), pair, "left").agg(
             F.lit(method).alias("method"),
-            F.count_distinct("company_id").alias("judged"),
+            F.count_distinct("company_id").alias("entrants"),
             F.count_distinct(hit).alias("hits"),
         )
         for method, cores in (("model", CORES), ("popularity", 0))
@@ -113,7 +113,7 @@ def _popular_list() -> Column:
 
 
 def _ranked_lists(owned: DataFrame) -> DataFrame:
-    """``list``, ``place``, ``cpc_subclass`` and ``score``. A list has each subclass once at most."""
+    """``list``, ``place``, ``cpc_subclass`` and ``score``. No list has a subclass twice."""
     cores = owned.where("is_core").select("company_id", _core_list().alias("list"), "weight")
     learned = (
         cores.join(owned.select("company_id", "cpc_subclass"), "company_id")
@@ -129,4 +129,5 @@ def _ranked_lists(owned: DataFrame) -> DataFrame:
         holders.withColumn("list", _popular_list()).withColumn("score", support / in_list),
     ]
     best_first = Window.partitionBy("list").orderBy(support.desc(), "cpc_subclass")
-    return materialize(union_all(lists).withColumn("place", F.row_number().over(best_first).cast("long")))
+    place = F.row_number().over(best_first).cast("long")
+    return materialize(union_all(lists).withColumn("place", place))

@@ -73,7 +73,8 @@ def _nearest(segments: list[Row]) -> Column:
 
     def distance(to: Column) -> Column:
         squares = F.zip_with("mix", to.centre, lambda own, mean: (own - mean) * (own - mean))
-        return F.struct(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b), to.segment.alias("id"))
+        squared = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+        return F.struct(squared, to.segment.alias("id"))
 
     listed = json.dumps([{"segment": s.segment, "centre": s.centre} for s in segments])
     centres = F.from_json(F.lit(listed), "array<struct<segment:int,centre:array<double>>>")

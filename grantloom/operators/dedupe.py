@@ -19,18 +19,18 @@ def dedupe_first(rows: DataFrame, keys: Sequence[str], order: str = "line_no") -
     return rows.groupBy(*keys).agg(F.min(order).alias(order), *firsts).select(*rows.columns)
 
 
-def newest_per_key(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+def newest_per_key(layers: Sequence[DataFrame], key: str) -> DataFrame:
     """For each key, all its rows in the last layer that has it. Null is a key like any other."""
     if len(layers) == 1:
         return layers[0]
-    tagged = [
-        layer.withColumns({"_key": F.struct(*keys), "_layer": F.lit(index)})
-        for index, layer in enumerate(layers)
-    ]
-    # The first layer is by far the largest, so only the later ones are aggregated.
-    newest = union_all(tagged[1:]).groupBy("_key").agg(F.max("_layer").alias("_newest"))
-    return (
-        skew_join(union_all(tagged), newest, "_key", "left")
-        .where(F.col("_layer") == F.coalesce("_newest", F.lit(0)))
-        .select(*layers[0].columns)
+    match = {"_key": F.coalesce(F.col(key).cast("string"), F.lit("")), "_null": F.isnull(key)}
+    first, *later = (
+        layer.withColumns({**match, "_layer": F.lit(index)}) for index, layer in enumerate(layers)
     )
+    # The first layer is by far the largest, so it is only ever filtered.
+    changes = union_all(later)
+    newest = changes.groupBy(*match).agg(F.max("_layer").alias("_layer"))
+    if len(later) > 1:
+        changes = skew_join(changes, newest, [*match, "_layer"], "left_semi")
+    untouched = skew_join(first, newest, list(match), "left_anti")
+    return untouched.unionByName(changes).select(layers[0].columns)

@@ -21,7 +21,7 @@ ALL_CATEGORIES = "All"
 def yearly_party_sketches(
     patents: DataFrame, relationships: DataFrame, years: Years = REPORT_YEARS
 ) -> DataFrame:
-    """Per ``year`` and ``party``, a ``sketch`` of the distinct ids linked to that year's patents."""
+    """Per ``year`` and ``party``, a ``sketch`` of the ids linked to that year's patents."""
     sketches = (F.hll_sketch_agg(null_if_empty(f"{p}_id"), SKETCH_BITS).alias(p) for p in PARTIES)
     return (
         skew_join(relationships, patent_years(patents, years), "patent_id")

@@ -125,7 +125,8 @@ def patent_details(
 
     years = patents.select("patent_id", "year")
     latest = F.broadcast(first_of_table(years, 10 * n, *order))
-    newest, found = materialize_counted(winners(materialize(relationships.join(latest, "patent_id"))))
+    latest_links = materialize(relationships.join(latest, "patent_id"))
+    newest, found = materialize_counted(winners(latest_links))
     if found < n:
         newest = winners(skew_join(relationships, years, "patent_id"))
     lookups = {

@@ -44,27 +44,16 @@ def compare_delivery(
     )
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The stored table with the rows of :func:`compare_delivery` in place."""
-    altered = changes.where(F.col("change") != "unchanged").drop("change")
-    return stored.join(altered.select(key), key, "left_anti").unionByName(altered)
-
-
 def label_changes(merged: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """A merged table with each row's ``change``, which is ``kept`` if it was not delivered."""
     return merged.join(changes.select(key, "change"), key, "left").fillna("kept", "change")
 
 
-def replace_links(stored: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Relationships in which every patent of a cleaned bridge has its delivered links only.
-
-    Surviving rows keep their id. Added rows are numbered upward from the highest stored id.
-    """
+def delivered_links(stored: DataFrame, bridge: DataFrame) -> DataFrame:
+    """The distinct rows of a cleaned bridge as relationships, numbered above all stored ids."""
     links = empty_to_null(bridge, "inventor_id", "company_id").distinct()
     highest = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    added = number_rows(links, [], "id").withColumn("id", F.col("id") + highest)
-    surviving = skew_join(stored, added.select("patent_id").distinct(), "patent_id", "left_anti")
-    return added.unionByName(surviving)
+    return number_rows(links, [], "id").withColumn("id", F.col("id") + highest)
 
 
 def year_moves(counted: DataFrame, raw_patent: DataFrame) -> DataFrame:

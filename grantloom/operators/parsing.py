@@ -24,7 +24,7 @@ def _is_data() -> Column:
 
 
 def file_headers(records: DataFrame, required: Sequence[str], separator: str = "\t") -> DataFrame:
-    """Per file: ``header_line``, the ``header`` names, and the required ones that are ``missing``."""
+    """Per file: ``header_line``, the ``header`` names, and the required ones ``missing``."""
     filled_line = F.when(F.length("content") > 0, F.col("line_no"))
     names = F.transform(_fields("header", separator), unquote)
     return (

@@ -14,7 +14,9 @@ from grantloom.operators.ranking import count_ranks, top_per_group, total
 from grantloom.sources.scratch import materialize
 
 
-def portfolio_counts(companies: DataFrame, relationships: DataFrame, labels: DataFrame) -> DataFrame:
+def portfolio_counts(
+    companies: DataFrame, relationships: DataFrame, labels: DataFrame
+) -> DataFrame:
     """Each known company's distinct ``patents`` per label.
 
     ``labels`` has one row per ``patent_id``, and its other columns are grouped on.

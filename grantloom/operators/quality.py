@@ -56,7 +56,7 @@ def _present(parent: DataFrame, key: str) -> DataFrame:
 
 
 def orphan_links(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per foreign key of relationships: the rows checked, and the rows and keys without a parent."""
+    """Per foreign key of the links: the rows checked, and the rows and keys without a parent."""
 
     def orphans(key: str, parent: str) -> DataFrame:
         uses = tables["relationships"].where(non_empty(key)).groupBy(key).count()
@@ -96,7 +96,7 @@ def column_profile(table: str, rows: DataFrame) -> DataFrame:
 
 
 def flagged_records(delivery: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Per raw table, the unchanged records that cleaning would drop or degrade, with ``reasons``."""
+    """Per raw table, the records that cleaning would drop or degrade, with their ``reasons``."""
     first_lines = first_patent_records(delivery["raw_patent"]).select(
         F.col("patent_id").alias("stripped_id"), F.col("line_no").alias("first_line")
     )

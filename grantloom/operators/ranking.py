@@ -37,7 +37,7 @@ def top_per_group(
 
 
 def count_ranks(rows: DataFrame, group: Sequence[str], count: str) -> DataFrame:
-    """Per group and value of ``count``: its ``holders``, ``rank`` and ``dense_rank``, highest first.
+    """Per group and ``count``, from the highest: its ``holders``, ``rank`` and ``dense_rank``.
 
     The window runs over the distinct counts instead of the rows. Counts that sum to N have
     fewer than sqrt(2N) distinct values, so it stays small at any scale.

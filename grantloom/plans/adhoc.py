@@ -44,7 +44,8 @@ def warehouse_sql(
 ) -> DataFrame:
     """Run a parameterised statement; by default, who owns most patents invented in a country."""
     if statement is None:
-        statement, parameters = OWNERS_BY_INVENTOR_COUNTRY, OWNERS_PARAMETERS | dict(parameters or {})
+        statement = OWNERS_BY_INVENTOR_COUNTRY
+        parameters = {**OWNERS_PARAMETERS, **(parameters or {})}
     return run_sql(Warehouse(spark, location), statement, parameters)
 
 

@@ -59,7 +59,8 @@ def yearly(first: int, last: int) -> str:
 
 def ranked(rows: str, order: str, n: int) -> str:
     """A subquery of the first ``n`` rows, led by their ``rank``."""
-    return f"(SELECT row_number() OVER (ORDER BY {order}) AS rank, * FROM {rows} QUALIFY rank <= {n})"
+    return f"""(
+    SELECT row_number() OVER (ORDER BY {order}) AS rank, * FROM {rows} QUALIFY rank <= {n})"""
 
 
 PRIMARY_CLASSES = f"""(
@@ -94,7 +95,8 @@ INVENTOR_COUNTS = f"""(
     FROM {INVENTOR_PATENTS} GROUP BY ALL)"""
 
 COMPANY_COUNTS = f"""(
-    SELECT company_id, name, count(patent_id) AS patent_count FROM {COMPANY_PATENTS} GROUP BY ALL)"""
+    SELECT company_id, name, count(patent_id) AS patent_count
+    FROM {COMPANY_PATENTS} GROUP BY ALL)"""
 
 COUNTRY_COUNTS = f"""(
     SELECT country, count(DISTINCT patent_id) AS patents FROM {LOCATED_PATENTS} GROUP BY country)"""

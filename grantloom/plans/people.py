@@ -62,11 +62,13 @@ WITH mentions AS (
     FROM raw_inventor m JOIN {sql.FIRST_LOCATIONS} l USING (location_id)
     JOIN {sql.FIRST_PATENT_RECORDS} p ON p.stripped_id = {sql.stripped("m.patent_id")}),
 sightings AS (
-    SELECT * FROM mentions WHERE inventor_id IS NOT NULL AND valid_from IS NOT NULL AND country <> ''
+    SELECT * FROM mentions
+    WHERE inventor_id IS NOT NULL AND valid_from IS NOT NULL AND country <> ''
     QUALIFY row_number() OVER (PARTITION BY inventor_id, valid_from ORDER BY line_no) = 1),
 arrivals AS (
     SELECT * FROM sightings
-    QUALIFY country IS DISTINCT FROM lag(country) OVER (PARTITION BY inventor_id ORDER BY valid_from))
+    QUALIFY country IS DISTINCT FROM
+            lag(country) OVER (PARTITION BY inventor_id ORDER BY valid_from))
 SELECT inventor_id, valid_from,
        lead(valid_from) OVER (PARTITION BY inventor_id ORDER BY valid_from) AS valid_to, country
 FROM arrivals

@@ -21,7 +21,8 @@ WITH joint AS (
     SELECT patent_id, patent_id AS joint_id FROM relationships WHERE company_id <> ''
     GROUP BY patent_id HAVING count(DISTINCT company_id) > 1),
 main AS (
-    SELECT company_id, category FROM {sql.COMPANY_PATENTS} JOIN {sql.PRIMARY_CLASSES} USING (patent_id)
+    SELECT company_id, category
+    FROM {sql.COMPANY_PATENTS} JOIN {sql.PRIMARY_CLASSES} USING (patent_id)
     GROUP BY company_id, category
     QUALIFY row_number() OVER (PARTITION BY company_id ORDER BY count(*) DESC, category) = 1)
 SELECT company_id, name, count(DISTINCT patent_id) AS patents,

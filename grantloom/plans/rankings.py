@@ -1,6 +1,7 @@
 """Headline figures, and the leading inventors, companies and countries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantloom.model import WAREHOUSE_TABLES
 from grantloom.operators import leaders
@@ -95,10 +96,11 @@ QUALIFY rank <= 100
 """
 
 
-def above_average_inventors(spark: SparkSession, location: str) -> DataFrame:
-    """All inventors with more patents than the average inventor."""
+def above_average_inventors(spark: SparkSession, location: str, n: int | None = None) -> DataFrame:
+    """All inventors with more patents than the average inventor, or the ``n`` with most."""
     tables = Warehouse(spark, location)
-    return leaders.above_average_inventors(tables["inventors"], tables["relationships"])
+    above = leaders.above_average_inventors(tables["inventors"], tables["relationships"])
+    return above if n is None else above.orderBy(F.desc("patent_count"), "inventor_id").limit(n)
 
 
 ABOVE_AVERAGE_INVENTORS_SQL = f"""
@@ -108,10 +110,14 @@ QUALIFY patent_count > avg(patent_count) OVER ()
 """
 
 
-def inventor_ranks(spark: SparkSession, location: str) -> DataFrame:
-    """Every inventor's rank within their country and worldwide, with a productivity quartile."""
+def inventor_ranks(spark: SparkSession, location: str, n: int | None = None) -> DataFrame:
+    """Every inventor's rank within their country and worldwide, with a productivity quartile.
+
+    With ``n``, only the first rows by country and rank are returned.
+    """
     tables = Warehouse(spark, location)
-    return leaders.inventor_ranks(tables["inventors"], tables["relationships"])
+    ranks = leaders.inventor_ranks(tables["inventors"], tables["relationships"])
+    return ranks if n is None else ranks.orderBy("country", "country_rank", "inventor_id").limit(n)
 
 
 INVENTOR_RANKS_SQL = f"""

@@ -67,7 +67,8 @@ WITH dated AS (
     SELECT year, category FROM {sql.PRIMARY_CLASSES} JOIN patents USING (patent_id)
     WHERE year BETWEEN 1990 AND 2025),
 largest AS (SELECT category FROM dated GROUP BY category ORDER BY count(*) DESC, category LIMIT 6)
-SELECT year, category, count(*) AS patent_count FROM dated JOIN largest USING (category) GROUP BY ALL
+SELECT year, category, count(*) AS patent_count
+FROM dated JOIN largest USING (category) GROUP BY ALL
 """
 
 
@@ -83,7 +84,8 @@ def top_companies_by_category(
 
 TOP_COMPANIES_BY_CATEGORY_SQL = f"""
 WITH links AS (
-    SELECT * FROM relationships JOIN {sql.PRIMARY_CLASSES} USING (patent_id) WHERE company_id <> ''),
+    SELECT * FROM relationships JOIN {sql.PRIMARY_CLASSES} USING (patent_id)
+    WHERE company_id <> ''),
 busiest AS (SELECT category FROM links GROUP BY category ORDER BY count(*) DESC, category LIMIT 5)
 SELECT category, row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, name) AS rank,
        name, count(*) AS link_rows, count(DISTINCT patent_id) AS distinct_patents
@@ -114,7 +116,7 @@ FROM (SELECT category, count(*) FILTER (year <= 2016) AS early,
 
 
 def classification_rollup(spark: SparkSession, location: str) -> DataFrame:
-    """From all classified patents down to section, class and subclass, with shares of the parent."""
+    """Classified patents by section, class and subclass, each with its share of its parent."""
     return categories.classification_rollup(primary_category(spark, location))
 
 
@@ -153,7 +155,8 @@ owned AS (SELECT * FROM dated JOIN relationships USING (patent_id) WHERE company
 entrants AS (
     SELECT cpc_subclass, company_id FROM owned WHERE year > 2016
     EXCEPT SELECT cpc_subclass, company_id FROM owned WHERE year <= 2016)
-SELECT cpc_subclass, count(*) FILTER (year <= 2016) AS early, count(*) FILTER (year > 2016) AS recent,
+SELECT cpc_subclass,
+       count(*) FILTER (year <= 2016) AS early, count(*) FILTER (year > 2016) AS recent,
        (recent - early) / greatest(early, 1) * 100 AS growth_pct,
        (SELECT count(*) FROM entrants e WHERE e.cpc_subclass = dated.cpc_subclass) AS new_companies
 FROM dated GROUP BY cpc_subclass

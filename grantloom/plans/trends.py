@@ -16,7 +16,7 @@ def _yearly(spark: SparkSession, location: str, years: Years) -> DataFrame:
 
 def yearly_counts(spark: SparkSession, location: str, years: Years = REPORT_YEARS) -> DataFrame:
     """Patents granted per year."""
-    return _yearly(spark, location, years).coalesce(1).sortWithinPartitions("year")
+    return _yearly(spark, location, years).orderBy("year")
 
 
 YEARLY_COUNTS_SQL = f"SELECT * FROM {sql.yearly(1976, 2025)}"

@@ -5,30 +5,32 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-DEFAULT_SETTINGS = {
+# These take effect only when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Joins skip their sorts if every partition of one side is measured to be this small.
+    # Iterations and stream batches repeat the same stages. This lets them share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python call site of every column costs more than building the plan itself.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+QUERY_SETTINGS = {
+    # A join skips its sorts if every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Stream state grows with the data, so it has to live on disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Iterations and stream batches repeat the same stages. These let them share compiled code.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column costs more than building the plan itself.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -36,11 +38,17 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the library's defaults, overridden by ``settings``."""
-    conf = SparkConf().setAppName("grantloom")
-    conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    options = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("grantloom").config(map=options)
+    return apply_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Give a running session those query settings that nobody has chosen for it yet."""
+    for name, value in QUERY_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_each(

@@ -1,29 +1,40 @@
 """Files for people and for other tools."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantloom.sources import files
 from grantloom.sources.delimited import QUOTING, write_csv
+from grantloom.sources.scratch import Scratch
 
 UNDATED = "undated"
 
 
+def _write_one_file(spark: SparkSession, path: str, write_one_part: Callable[[str], None]) -> None:
+    with Scratch(spark) as scratch:
+        folder = f"{scratch.folder.path}/export"
+        write_one_part(folder)
+        files.copy_file(spark, files.last_match(spark, f"{folder}/part-*"), path)
+
+
 def export_csv(report: DataFrame, path: str, order: Sequence[Column | str] = ()) -> DataFrame:
-    """Overwrite a folder with one ordered CSV file, and return that file as a table.
+    """Overwrite one ordered CSV file, and return that file as a table.
 
     For top lists and other results of bounded size only. Without an ``order`` the rows keep the
     one they have.
     """
+    spark = report.sparkSession
     rows = report.repartition(1).sortWithinPartitions(*order) if order else report.coalesce(1)
-    write_csv(rows, path)
-    return report.sparkSession.read.csv(path, report.schema, header=True, multiLine=True, **QUOTING)
+    _write_one_file(spark, path, lambda folder: write_csv(rows, folder))
+    return spark.read.csv(path, report.schema, header=True, multiLine=True, **QUOTING)
 
 
 def export_json(document: DataFrame, path: str) -> None:
-    """Overwrite a folder with a one-row frame as a JSON document, keeping nulls and field order."""
-    document.coalesce(1).write.json(path, mode="overwrite", ignoreNullFields=False)
+    """Overwrite one JSON file with a one-row frame, keeping nulls and field order."""
+    writer = document.coalesce(1).write.options(ignoreNullFields=False, pretty=True)
+    _write_one_file(document.sparkSession, path, writer.json)
 
 
 def export_json_by_year(records: DataFrame, path: str) -> DataFrame:

@@ -75,6 +75,18 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     return not system.exists(target) and system.rename(draft, target)
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Write one file's content to ``target``, over what that file held before."""
+    delete_source, overwrite = False, True
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+        *_locate(spark, source),
+        *_locate(spark, target),
+        delete_source,
+        overwrite,
+        spark._jsc.hadoopConfiguration(),
+    )
+
+
 class OwnFolder:
     """A folder made under a new name. It is the only kind of path the library ever removes."""
 

@@ -78,10 +78,12 @@ class Warehouse:
         for name in WAREHOUSE_TABLES:
             self[name].createOrReplaceTempView(name)
 
-    def folders_in_use(self) -> list[str]:
-        """The data folders of the current tables. A retention job may expire all others."""
-        entries = self._manifest["tables"].values()
-        return [f"{self.location}/{layer}" for entry in entries for layer in entry["layers"]]
+    def folders_in_use(self) -> dict[str, list[str]]:
+        """Each stored table's data folders, oldest first. A retention job may expire all others."""
+        return {
+            name: [f"{self.location}/{layer}" for layer in entry["layers"]]
+            for name, entry in self._manifest["tables"].items()
+        }
 
     @contextmanager
     def update(self) -> Iterator["Update"]:
@@ -112,9 +114,9 @@ class Update:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
-        entry = {"schema": rows.schema.jsonValue(), "key": [], "layers": [self._write(name, rows)]}
-        self._tables[name] = entry
-        return _read_layers(self._warehouse, entry, entry["layers"])
+        layers = [self._write(name, rows)]
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "key": None, "layers": layers}
+        return _read_layers(self._warehouse, self._tables[name], layers)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """:meth:`replace` for several tables, written side by side."""
@@ -122,17 +124,20 @@ class Update:
         return run_each(spark, lambda name: self.replace(name, tables[name]), tables)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to what earlier updates at this location left; return the table."""
-        return self.upsert(name, rows, key=())
+        """Add ``rows`` to the table, and return it."""
+        return self.upsert(name, rows, key=None)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: str | None) -> DataFrame:
         """Let ``rows`` take the place of all stored rows with their keys; return the table.
 
-        Only ``rows`` are written, as a layer over those that earlier updates at this location
-        left, so frequent small changes cost what they carry and not what the table holds.
+        A plain or base table is merged into a copy the first time. After that only ``rows`` are
+        written, as a layer on top, so a change costs what it carries and not what the table holds.
         """
-        entry = self._tables.setdefault(name, {"schema": rows.schema.jsonValue(), "layers": []})
-        entry["key"] = list(key)
+        entry = self._tables.get(name)
+        if entry is None or (len(entry["layers"]) > 1 and entry["key"] != key):
+            stored = [self._warehouse[name]] if name in self._warehouse else []
+            return self.replace(name, _overlay([*stored, rows], key))
+        entry["key"] = key
         entry["layers"].append(self._write(name, rows))
         if len(entry["layers"]) > MAX_LAYERS:
             self._fold_layers(name, entry)
@@ -163,4 +168,8 @@ def _read_layers(warehouse: Warehouse, entry: dict, layers: Sequence[str]) -> Da
     frames = [
         reader.parquet(f"{warehouse.location}/{layer}").select(*schema.names) for layer in layers
     ]
-    return newest_per_key(frames, entry["key"]) if entry["key"] else union_all(frames)
+    return _overlay(frames, entry["key"])
+
+
+def _overlay(layers: Sequence[DataFrame], key: str | None) -> DataFrame:
+    return newest_per_key(layers, key) if key else union_all(layers)

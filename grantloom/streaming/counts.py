@@ -105,7 +105,7 @@ def stream_company_counts(
             before = feed.store["company_counts"].join(changed, "company_id", "left_semi")
             changed = _summed(changed.unionByName(before.drop("name")), "company_id")
         changed = materialize(companies.join(changed, "company_id"))
-        update.upsert("company_counts", changed, ["company_id"])
+        update.upsert("company_counts", changed, "company_id")
         # Counts only grow, so each new leader either led before or has just changed.
         contenders = (
             _with_stored(feed, "top_companies", changed)
@@ -185,7 +185,7 @@ def stream_category_summary(
             .withColumn("share_pct", share_of_list("patent_count", 2))
         )
         update.replace("category_summary", summary)
-        update.upsert("patent_sections", changed, ["patent_id"])
+        update.upsert("patent_sections", changed, "patent_id")
 
     feed.run(sections, merge)
     return feed.store["category_summary"]

@@ -32,7 +32,7 @@ def stream_clean_patents(
     def merge(records: DataFrame, update: Update) -> None:
         wanted = records.select(F.col("delivered_id").alias("patent_id"))
         texts = cleaning.first_abstracts(skew_join(raw_abstract, wanted, "patent_id", "left_semi"))
-        update.upsert("clean_patents", cleaning.finish_patents(records, texts), ["patent_id"])
+        update.upsert("clean_patents", cleaning.finish_patents(records, texts), "patent_id")
 
     feed.run(cleaning.first_patent_records(feed.stream("raw_patent")), merge)
     return feed.store["clean_patents"]
@@ -77,7 +77,7 @@ def stream_relationships(
             .distinct()
             for side in ("inventor_id", "company_id")
         )
-        update.upsert("bridge", cleaning.bridge(*sides).distinct(), ["patent_id"])
+        update.upsert("bridge", cleaning.bridge(*sides).distinct(), "patent_id")
 
     feed.run(inventors.unionByName(owners), merge)
     return feed.store["bridge"]

@@ -51,10 +51,10 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
 
 
-def csv_rows(folder: Path) -> list[list[str]]:
-    """The header and all records of a folder of CSV parts, read without Spark."""
+def csv_rows(path: Path) -> list[list[str]]:
+    """The header and all records of a CSV file or a folder of parts, read without Spark."""
     rows: list[list[str]] = []
-    for part in sorted(folder.glob("part-*")):
+    for part in sorted(path.glob("part-*")) if path.is_dir() else [path]:
         with part.open(newline="", encoding="utf-8") as file:
             rows += list(csv.reader(file))[1 if rows else 0 :]
     return rows

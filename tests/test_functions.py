@@ -55,7 +55,7 @@ def test_terms_match_whole_words(check):
 
 
 def test_valid_dates(check):
-    invalid = ["2019-02-30", "2016-08", "20120904", " 2019-01-01", "2019-01-01\n", "219-01-01", None]
+    invalid = ["2019-02-30", "2016-08", "20120904", " 2019-01-01", "2019-01-01\n", "219-1-1", None]
     check(
         dates.valid_date,
         dict.fromkeys([*invalid, "1677-09-21", "2262-04-12"])

@@ -168,7 +168,8 @@ def test_a_lone_origin_reaches_nobody(spark, tmp_path):
 def test_partner_counts_are_exact_wherever_crowds_begin(spark, tangled, crowd):
     network = inventor_network(spark, tangled)
     counts = network.members.join(partner_counts(network.seats, crowd), "member")
-    expected = [(m, len(others)) for m, others in shared_patents(portfolios(tangled)).items() if others]
+    neighbours = shared_patents(portfolios(tangled))
+    expected = [(member, len(others)) for member, others in neighbours.items() if others]
     assert_same_rows(counts.select("inventor_id", "partners"), expected)
 
 
@@ -218,9 +219,8 @@ def test_communities_recover_labs_that_a_hub_and_chance_contacts_connect(spark,
     found = defaultdict(set)
     for row in result:
         found[row.community_id].add(row.inventor_id)
-    assert sorted(sorted(group - {"hub"}) for group in found.values() if group != {"hub"}) == sorted(
-        [*labs, ["loner"]]
-    )
+    without_hub = [sorted(group - {"hub"}) for group in found.values() if group != {"hub"}]
+    assert sorted(without_hub) == sorted([*labs, ["loner"]])
     sharded = communities.research_communities(inventor_network(spark, location), shard_edges=3)
     assert_same_rows(sharded, result)
 
@@ -234,7 +234,8 @@ def test_communities_are_cohesive_and_far_smaller_than_networks(spark, generated
     for member, community, size, cohesion in result:
         own = sum(w for other, w in weights[member].items() if label[other] == community)
         assert (size, label[community]) == (sizes[community], community) and community <= member
-        assert cohesion == (pytest.approx(own / weights[member].total()) if weights[member] else None)
+        strength = weights[member].total()
+        assert cohesion == (pytest.approx(own / strength) if strength else None)
         volume[community] += weights[member].total()
         inside += own
     modularity = inside / volume.total() - sum((v / volume.total()) ** 2 for v in volume.values())

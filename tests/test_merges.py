@@ -31,7 +31,9 @@ def location(tmp_path):
         raw_abstract=[],
         inventors=[("i", None, "US"), ("j", "Jo", "DE")],
         companies=[("c", "Acme")],
-        raw_inventor=numbered([("p", i, first, None, None) for i, first in zip("ijk", [" ", "Jon", None])]),
+        raw_inventor=numbered(
+            ("p", key, first, None, None) for key, first in [("i", " "), ("j", "Jon"), ("k", None)]
+        ),
         raw_location=[],
         raw_assignee=numbered([("p", "c", "UNKNOWN", None, None, None)]),
     )
@@ -51,6 +53,21 @@ def test_patents_are_replaced_whole_and_only_once(spark, location, tmp_path):
     assert Warehouse(spark, location)["patents"].count() == 3
 
 
+def test_a_later_merge_writes_only_its_changes_until_compaction(spark, location, tmp_path):
+    merge.upsert_patents(spark, location, location)
+    correction = numbered([("kept", None, "2003-1-1", "T"), ("same", None, "2000-1-1", "T")])
+    later = write_tables(tmp_path / "later", raw_patent=correction, raw_abstract=[])
+    merged = tuples(merge.upsert_patents(spark, location, location, later).drop("change"))
+    assert len(merged) == 4 and ("kept", "T", None, date(2003, 1, 1), 2003, None) in merged
+    _, layer = Warehouse(spark, location).folders_in_use()["patents"]
+    assert tuples(spark.read.parquet(layer), "patent_id") == [("kept",)]
+
+    folders = dict(merge.compact_warehouse(spark, location).collect())
+    stored = Warehouse(spark, location)["patents"]
+    assert_same_rows(stored, merged)
+    assert_same_rows(spark.read.parquet(folders["patents"]).select(stored.columns), merged)
+
+
 def test_placeholders_never_overwrite_stored_values(spark, location, tmp_path):
     merged = [
         ("inventor", "i", None, "US", "unchanged"),

@@ -1,4 +1,4 @@
-"""Learned results, judged on held-out data and against simple baselines.
+"""Learned results, measured on held-out data and against simple baselines.
 
 The patent texts that the tests build are made up.
 """
@@ -59,7 +59,8 @@ def test_held_out_labels_never_reach_the_model(spark, tmp_path):
 @pytest.mark.parametrize("training", [[], [("1", None, "G")]], ids=["no label", "one label"])
 def test_too_few_labels_still_give_an_answer(spark, tmp_path, training):
     location = write_texts(tmp_path, [*training, ("5", "yarn", "D")])
-    assert tuples(learning.predict_section(spark, location)) == [("5", "D", "G" if training else None)]
+    expected = [("5", "D", "G" if training else None)]
+    assert tuples(learning.predict_section(spark, location)) == expected
 
 
 @pytest.mark.parametrize("tables", ["generated", "awkward"])
@@ -127,16 +128,16 @@ def test_suggestions_beat_popularity_on_later_years(spark):
     holders = Counter(subclass for owned in histories.values() for subclass in owned)
     popular = sorted(holders, key=lambda subclass: (-holders[subclass], subclass))
     suggested = suggestions(spark, location)
-    judged = hits = baseline = 0
+    entrants = hits = baseline = 0
     for company, owned in histories.items():
         entered = (later[company] & holders.keys()) - owned
-        judged += bool(entered)
+        entrants += bool(entered)
         hits += bool(entered.intersection(suggested[company]))
         baseline += bool(entered.intersection([s for s in popular if s not in owned][:5]))
     assert hits > baseline
     assert_same_rows(
         learning.recommendation_backtest(spark, location),
-        [("model", judged, hits), ("popularity", judged, baseline)],
+        [("model", entrants, hits), ("popularity", entrants, baseline)],
     )
 
 
@@ -148,7 +149,8 @@ def test_topics_separate_themes_and_follow_their_years(spark, tmp_path):
         for year, words in themes.items()
         for n in range(300)
     ]
-    patents += [("bare", None, None, None, 2000, None), ("undated", "loom1", None, None, None, None)]
+    patents.append(("bare", None, None, None, 2000, None))
+    patents.append(("undated", "loom1", None, None, None, None))
     result = learning.abstract_topics(spark, write_tables(tmp_path, patents=patents), n=2).collect()
     for year, words in themes.items():
         rows = [row for row in result if row.year == year]

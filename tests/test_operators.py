@@ -25,7 +25,8 @@ def frame(spark):
 
 
 def test_first_row_is_kept_whole_with_its_nulls(frame):
-    rows = frame("line_no key a b", [(9, "k", "late", "x"), (2, "k", None, "y"), (5, None, "z", None)])
+    records = [(9, "k", "late", "x"), (2, "k", None, "y"), (5, None, "z", None)]
+    rows = frame("line_no key a b", records)
     assert_same_rows(
         dedupe_first(rows.repartition(3), ["key"]), [(2, "k", None, "y"), (5, None, "z", None)]
     )
@@ -33,13 +34,13 @@ def test_first_row_is_kept_whole_with_its_nulls(frame):
 
 def test_a_later_layer_replaces_all_rows_of_a_key(frame):
     layers = [
-        [("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)],
+        [("a", 1), ("a", 2), ("b", 3), (None, 4), ("", 5)],
         [("a", 6), ("b", 7)],
         [("b", 8), ("b", 9), (None, 10)],
     ]
     assert_same_rows(
-        newest_per_key([frame("key value", layer) for layer in layers], ["key"]),
-        [("a", 6), ("b", 8), ("b", 9), ("c", 5), (None, 10)],
+        newest_per_key([frame("key value", layer) for layer in layers], "key"),
+        [("a", 6), ("b", 8), ("b", 9), ("", 5), (None, 10)],
     )
 
 

@@ -15,7 +15,11 @@ from tests.support import assert_matches_sql, numbered, read_rows, tuples, write
 
 STREAMS = [
     (tables.stream_clean_patents, tables.STREAM_CLEAN_PATENTS_SQL, ["raw_patent"]),
-    (tables.stream_relationships, tables.STREAM_RELATIONSHIPS_SQL, ["raw_inventor", "raw_assignee"]),
+    (
+        tables.stream_relationships,
+        tables.STREAM_RELATIONSHIPS_SQL,
+        ["raw_inventor", "raw_assignee"],
+    ),
     (counts.stream_weekly_grants, counts.STREAM_WEEKLY_GRANTS_SQL, ["raw_patent"]),
     (counts.stream_company_counts, counts.STREAM_COMPANY_COUNTS_SQL, ["relationships"]),
     (counts.stream_country_shares, counts.STREAM_COUNTRY_SHARES_SQL, ["relationships"]),
@@ -39,7 +43,9 @@ def stop_at_next_update(patch, published: bool):
     patch.setattr(Warehouse, "update", update)
 
 
-@pytest.mark.parametrize(("job", "statement", "streamed"), STREAMS, ids=[s[0].__name__ for s in STREAMS])
+@pytest.mark.parametrize(
+    ("job", "statement", "streamed"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS]
+)
 def test_stream_survives_stops_and_any_order(spark, awkward, tmp_path, job, statement, streamed):
     source = tmp_path / "source"
     shutil.copytree(awkward, source, ignore=lambda *_: [f"{table}.parquet" for table in streamed])

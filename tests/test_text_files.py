@@ -149,7 +149,7 @@ def parsed_files(location):
         text = content.decode(errors="replace")
         fields = csv.reader(io.StringIO(text, newline=""), delimiter="\t")
         files[name] += [(record, text.encode() == content) for record in fields]
-    return {name: (records[0][0] if records else [], records[1:]) for name, records in files.items()}
+    return {name: (rows[0][0] if rows else [], rows[1:]) for name, rows in files.items()}
 
 
 @pytest.mark.parametrize("tables", ["generated", "awkward", "empty"])
@@ -181,7 +181,8 @@ def test_audit_counts_every_kind_of_damage(spark, request, tables):
 def test_refused_files_on_disk_are_reported(spark, tmp_path, caplog):
     loose = tmp_path / "loose"
     loose.mkdir()
-    (loose / "good.tsv").write_text('patent_title\tpatent_id\tpatent_type\tpatent_date\n"a\nb"\t7\n')
+    header = "patent_title\tpatent_id\tpatent_type\tpatent_date"
+    (loose / "good.tsv").write_text(f'{header}\n"a\nb"\t7\n')
     (loose / "bad.tsv").write_text("patent_id\tpatent_title\n8\tc\n")
     rows = read_patent_files(spark, str(loose), str(tmp_path))
     assert tuples(rows) == [("good.tsv", 1, "7", None, None, "a\nb")]

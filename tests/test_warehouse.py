@@ -53,7 +53,8 @@ def test_a_working_copy_leaves_its_base_alone(spark, tmp_path):
     copy = base.working_copy(tmp_path / "copy")
     with copy.update() as update:
         update.replace("companies", copy["companies"].withColumn("name", F.lit("New")))
-    assert [tuples(base["companies"]), tuples(copy["companies"])] == [[("c", "Old")], [("c", "New")]]
+    assert tuples(base["companies"]) == [("c", "Old")]
+    assert tuples(copy["companies"]) == [("c", "New")]
     assert "inventors" in copy and "patents" not in copy
     assert len(list((tmp_path / "base").iterdir())) == 2
 
@@ -63,14 +64,14 @@ def test_small_upserts_are_folded_without_rewriting_the_large_layer(spark, tmp_p
     for step, keys in enumerate([range(20_000), *(range(n, n + 2) for n in range(MAX_LAYERS + 2))]):
         rows = spark.range(keys.start, keys.stop, 1, 1).withColumn("step", F.lit(step))
         with warehouse.update() as update:
-            update.upsert("t", rows, ["id"])
+            update.upsert("t", rows, "id")
         expected |= dict.fromkeys(keys, step)
         if step == 0:
-            (large_layer,) = warehouse.folders_in_use()
+            (large_layer,) = warehouse.folders_in_use()["t"]
     reopened = Warehouse(spark, tmp_path)
     assert_same_rows(reopened["t"], expected.items())
-    assert len(reopened.folders_in_use()) <= MAX_LAYERS
-    assert reopened.folders_in_use()[0] == large_layer
+    assert len(reopened.folders_in_use()["t"]) <= MAX_LAYERS
+    assert reopened.folders_in_use()["t"][0] == large_layer
 
 
 def test_scratch_removes_only_its_own_folder(spark, configure, tmp_path):

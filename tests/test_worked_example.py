@@ -1,5 +1,6 @@
 """From raw files to every kind of result, against figures that were worked out by hand."""
 
+import json
 from datetime import date
 
 import pytest
@@ -155,10 +156,20 @@ def test_ranks_leave_out_blank_countries_only(spark, location):
     )
 
 
+def test_long_lists_can_be_cut(spark, location):
+    ranks = rankings.inventor_ranks(spark, location, n=2)
+    assert tuples(ranks, "country") == [("JP",), ("UNKNOWN",)]
+    assert tuples(rankings.above_average_inventors(spark, location, n=0)) == []
+
+
 def test_companies_by_category_count_rows_and_patents(spark, location):
     assert_same_rows(
         technology.top_companies_by_category(spark, location),
-        [("Other", 1, "Unknown", 1, 1), ("Physics", 1, "Acme", 5, 3), ("Physics", 2, "Bø Ng", 2, 1)],
+        [
+            ("Other", 1, "Unknown", 1, 1),
+            ("Physics", 1, "Acme", 5, 3),
+            ("Physics", 2, "Bø Ng", 2, 1),
+        ],
     )
 
 
@@ -176,13 +187,14 @@ def test_sql_parameters_are_only_ever_data(spark, location):
 def test_report_files_agree_and_are_overwritten(spark, location, tmp_path):
     reports.patent_report(spark, location, str(tmp_path))
     reports.patent_report(spark, location, str(tmp_path), n=2)
-    (document,) = json_rows(tmp_path / "patent_report.json")
+    text = (tmp_path / "patent_report.json").read_text(encoding="utf-8")
+    document = json.loads(text)
     assert list(document) == ["total_patents", *reports.REPORT_LISTS.values()]
     assert document["top_companies"] == [
         {"rank": 1, "name": "Acme", "patent_count": 2},
         {"rank": 2, "name": "Bø Ng", "patent_count": 1},
     ]
-    assert "Bø Ng".encode() in next((tmp_path / "patent_report.json").glob("part-*")).read_bytes()
+    assert "Bø Ng" in text
     for file, name in reports.REPORT_LISTS.items():
         fields = [field for field in document[name][0] if field != "rank"]
         listed = [[str(entry[field]) for field in fields] for entry in document[name]]
@@ -229,7 +241,11 @@ def test_category_analysis_falls_back_to_patent_types(spark, location, tmp_path,
     result = analysis.category_analysis(spark, location, classes=f"{tmp_path}/absent.tsv")
     assert_same_rows(
         result.where("result = 'summary'").drop("result"),
-        [("Utility", "utility", 3, 60.0), ("Design", "design", 1, 20.0), ("Plant", "plant", 1, 20.0)],
+        [
+            ("Utility", "utility", 3, 60.0),
+            ("Design", "design", 1, 20.0),
+            ("Plant", "plant", 1, 20.0),
+        ],
     )
     assert "no class input" in caplog.text
 
