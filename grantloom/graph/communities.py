@@ -11,6 +11,10 @@ from grantloom.sources.scratch import Scratch, materialize, materialize_measured
 
 # A node with more edges than this has them spread over several tasks.
 SHARD_EDGES = 10_000
+# An inventor with more patents, or a team with more inventors, says little about closeness.
+DAMPED_ABOVE = 50
+# Votes are whole numbers, so that their sums do not depend on the order of rows.
+_FULL_VOTE = 1000
 _ITERATIONS_PER_WRITE = 2
 
 
@@ -21,8 +25,8 @@ def research_communities(
 
     Labels spread in turns. A patent takes the label that most of its inventors have, and an
     inventor takes the label with most such backers over all their patents. Repeated work thus
-    outweighs a chance contact, and a hub gets one vote per patent like everyone else, so it
-    cannot pull a whole network together. Ties go by hash, which makes the result repeatable.
+    outweighs a chance contact. The votes of hubs and of huge teams are damped, or they would pull
+    a whole network together. Ties go by hash, which makes the result repeatable.
 
     Cohesion is the part of an inventor's collaborations that stay within their community. It is
     null for those who always work alone.
@@ -36,9 +40,9 @@ def research_communities(
             [("member", "patents"), ("team", "size")],
         ).values()
         for done in range(1, iterations + 1):
-            ballots = to_teams.send(labels).withColumn("votes", F.lit(1))
-            team_labels = _elect(ballots, ["team", "size"], done)
-            labels = _elect(to_members.send(team_labels), ["member", "patents"], done).drop("votes")
+            ballots = _damped(labels.withColumn("votes", F.lit(_FULL_VOTE)), "patents")
+            ballots = _damped(_elect(to_teams.send(ballots), ["team", "size"], done), "size")
+            labels = _elect(to_members.send(ballots), ["member", "patents"], done).drop("votes")
             if done % _ITERATIONS_PER_WRITE == 0 and done < iterations:
                 labels = materialize(labels)
         labels = scratch.keep(labels.drop("patents"))
@@ -79,6 +83,11 @@ class _Adjacency:
         return values.join(self._lists, keys).select(*carried, F.inline("edges"))
 
 
+def _damped(ballots: DataFrame, degree: str) -> DataFrame:
+    weight = F.least(F.lit(1.0), F.pow(DAMPED_ABOVE / F.col(degree), 2))
+    return ballots.withColumn("votes", F.ceil(F.col("votes") * weight))
+
+
 def _elect(ballots: DataFrame, voter: list[str], iteration: int) -> DataFrame:
     """Per voter, the ``label`` with most ``votes``."""
     # A fraction below 1 breaks ties. Ranking by a single number keeps this a hash aggregate.

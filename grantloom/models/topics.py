@@ -15,6 +15,8 @@ from grantloom.sources.scratch import Scratch, materialize
 VOCABULARY_SIZE = 50_000
 # A word in more than this part of all patents is boilerplate and tells no theme from another.
 BOILERPLATE_SHARE = 0.12
+# The training batches add up to one pass over a large corpus, and to several over a small one.
+MIN_BATCH = 2000
 
 _COLUMNS = "topic int, top_terms string, year int, patents bigint, share_pct double"
 
@@ -35,7 +37,8 @@ def topic_trends(
     """
     dated = patents.where(F.col("year").between(*years)).select("year", "title", "abstract")
     texts = with_words(over_all_cores(dated))
-    vocabulary = _vocabulary(texts, dated.count())
+    count = dated.count()
+    vocabulary = _vocabulary(texts, count)
     if not vocabulary:
         return patents.sparkSession.createDataFrame([], _COLUMNS)
 
@@ -45,7 +48,7 @@ def topic_trends(
         model = LDA(
             k=topics,
             maxIter=iterations,
-            subsamplingRate=min(1.0, 2 / iterations),
+            subsamplingRate=min(1.0, max(1 / iterations, MIN_BATCH / count)),
             learningOffset=1.0,
             optimizeDocConcentration=False,
             seed=seed,

@@ -25,12 +25,8 @@ STARTUP_SETTINGS = {
 QUERY_SETTINGS = {
     # A join skips its sorts if every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Stream state grows with the data, so it has to live on disk instead of the executor heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Sketches for this many groups are kept in memory before Spark resorts to sorting its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }
 
 
@@ -40,15 +36,16 @@ def build_session(
     """A session with the library's defaults, overridden by ``settings``."""
     options = {**STARTUP_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("grantloom").config(map=options)
-    return apply_defaults((builder.master(master) if master else builder).getOrCreate())
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark, QUERY_SETTINGS)
+    return spark
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Give a running session those query settings that nobody has chosen for it yet."""
-    for name, value in QUERY_SETTINGS.items():
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give a running session those of the settings that nobody has chosen for it yet."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def run_each(

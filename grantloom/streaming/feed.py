@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from grantloom.errors import MissingInputError
 from grantloom.model import SCHEMAS
+from grantloom.session import apply_defaults
 from grantloom.sources import files
 from grantloom.sources.scratch import Scratch, materialize, output_folder
 from grantloom.sources.warehouse import Update, Warehouse
@@ -15,6 +16,15 @@ from grantloom.sources.warehouse import Update, Warehouse
 # A backlog is worked off in batches of about this size, so a stop loses only so much work.
 BATCH_BYTES = 64 << 30
 
+# Stream state grows with the data, so it has to live on disk instead of the executor heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def tally(stream: DataFrame) -> DataFrame:
     """Each distinct row of a batch, with its ``copies`` so far and whether it ``is_new``.
@@ -48,6 +58,7 @@ class Feed:
         interval: str | None = None,
         batch_bytes: int = BATCH_BYTES,
     ):
+        apply_defaults(spark, STATE_SETTINGS)
         self.spark = spark
         self.source = Warehouse(spark, location)
         self.store = Warehouse(spark, output_folder(spark, output))

@@ -46,6 +46,17 @@ def tangled(tmp_path_factory):
     return write_teams(tmp_path_factory.mktemp("teams"), random_teams(1), names)
 
 
+@pytest.fixture(scope="module")
+def islands(tmp_path_factory):
+    """Many separate little networks, so that a single wrong tie or partner shows."""
+    rng, teams = random.Random(4), []
+    for island in range(150):
+        ids = [f"{island}-{n}" for n in range(rng.randint(4, 10))]
+        teams += [rng.sample(ids, rng.randint(2, len(ids))) for _ in range(rng.randint(1, 5))]
+        teams += [[person] for person in ids for _ in range(rng.choice([0, 5, 6, 7, 9, 10, 20]))]
+    return write_teams(tmp_path_factory.mktemp("islands"), teams)
+
+
 def inventor_network(spark, location):
     return Network(*Warehouse(spark, location).tables("inventors", "relationships"), "inventor_id")
 
@@ -158,17 +169,23 @@ def test_distances_are_the_same_when_levels_are_too_large_to_broadcast(spark, ta
     assert_same_rows(result, brute_force_distances(tangled))
 
 
+def test_distances_follow_a_chain_to_its_end(spark, tmp_path):
+    location = write_teams(tmp_path, [["m0"], *([f"m{n}", f"m{n + 1}"] for n in range(25))])
+    result = networks.collaboration_distance(spark, location)
+    assert_same_rows(result, [(f"m{n}", n) for n in range(26)])
+
+
 def test_a_lone_origin_reaches_nobody(spark, tmp_path):
     location = write_teams(tmp_path, [["a"], ["b", "c"]])
     result = networks.collaboration_distance(spark, location)
     assert_same_rows(result, [("a", 0), ("b", None), ("c", None)])
 
 
-@pytest.mark.parametrize("crowd", [1, 2, 6, 100])
-def test_partner_counts_are_exact_wherever_crowds_begin(spark, tangled, crowd):
-    network = inventor_network(spark, tangled)
+@pytest.mark.parametrize("crowd", [1, 3, 6, 100])
+def test_partner_counts_are_exact_wherever_crowds_begin(spark, islands, crowd):
+    network = inventor_network(spark, islands)
     counts = network.members.join(partner_counts(network.seats, crowd), "member")
-    neighbours = shared_patents(portfolios(tangled))
+    neighbours = shared_patents(portfolios(islands))
     expected = [(member, len(others)) for member, others in neighbours.items() if others]
     assert_same_rows(counts.select("inventor_id", "partners"), expected)
 
@@ -197,24 +214,24 @@ def brute_force_groups(location):
     ]
 
 
-@pytest.mark.parametrize("tables", ["generated", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["generated", "awkward", "tangled", "empty"])
 def test_company_groups(spark, request, tables):
     location = request.getfixturevalue(tables)
     assert_same_rows(networks.company_groups(spark, location), brute_force_groups(location))
 
 
-@pytest.mark.parametrize("crowd", [1, 3, 7])
-def test_company_groups_are_exact_wherever_crowds_begin(spark, tangled, crowd):
-    tables = Warehouse(spark, tangled).tables("companies", "relationships")
-    assert_same_rows(groups.company_groups(*tables, crowd=crowd), brute_force_groups(tangled))
+@pytest.mark.parametrize("crowd", [1, 3, 6])
+def test_company_groups_are_exact_wherever_crowds_begin(spark, islands, crowd):
+    tables = Warehouse(spark, islands).tables("companies", "relationships")
+    assert_same_rows(groups.company_groups(*tables, crowd=crowd), brute_force_groups(islands))
 
 
-def test_communities_recover_labs_that_a_hub_and_chance_contacts_connect(spark, tmp_path):
+def test_communities_recover_labs_despite_a_hub_a_huge_team_and_chance_contacts(spark, tmp_path):
     rng = random.Random(5)
-    labs = [[f"lab{lab}-{n}" for n in range(6)] for lab in range(12)]
+    labs = [[f"lab{lab}-{n}" for n in range(6)] for lab in range(200)]
     teams = [rng.sample(lab, 4) for lab in labs for _ in range(10)]
     teams += [[lab[0], "hub"] for lab in labs] + [[a[1], b[2]] for a, b in zip(labs, labs[1:])]
-    location = write_teams(tmp_path, [*teams, ["loner"]])
+    location = write_teams(tmp_path, [*teams, sum(labs, []), ["loner"]])
     result = networks.research_communities(spark, location).collect()
     found = defaultdict(set)
     for row in result:
