@@ -13,6 +13,7 @@ import sys
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from grantloom import jobs, plans, streaming
@@ -96,7 +97,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         else:
             nested = any(kind.startswith("array<struct") for _, kind in result.dtypes)
             result.show(rows, truncate=False, vertical=nested)
-    except GrantloomError as error:
+    except (GrantloomError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

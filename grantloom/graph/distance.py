@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.graph.network import Network
-from grantloom.operators.joins import skew_join, union_all
+from grantloom.operators.joins import BROADCAST_ROWS, skew_join, union_all
 from grantloom.sources.scratch import Scratch, materialize_measured
 
-# A level with at most this many ids is broadcast, which spares the seats a shuffle.
-BROADCAST_IDS = 500_000
 
-
-def collaboration_distance(network: Network, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+def collaboration_distance(network: Network, broadcast_ids: int = BROADCAST_ROWS) -> DataFrame:
     """Each inventor's ``distance`` in steps from the most prolific one; null if none leads there.
 
     The search goes on level by level until nobody new is found. A neighbour is at most one level
-    back, so each step is checked against the last two levels only.
+    back, so each step is checked against the last two levels only. A level with at most
+    ``broadcast_ids`` patents is broadcast, which spares the seats a shuffle.
     """
     origin = network.members.orderBy(F.desc("patents"), "inventor_id").limit(1)
     reached = origin.select("member", "patents")

@@ -27,7 +27,7 @@ def classify(tables: Warehouse, classes: str | None = None) -> DataFrame:
     if classes and files.exists(tables.spark, classes):
         return categories.primary_category(read_tsv(tables.spark, classes, RAW_COLUMNS["raw_cpc"]))
     if not classes and "raw_cpc" in tables:
-        return categories.primary_category(tables["raw_cpc"])
+        return technology.classified(tables)
     log.warning("There is no class input, so patents are categorised by their type.")
     return categories.type_category(tables["patents"])
 

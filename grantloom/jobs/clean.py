@@ -3,10 +3,9 @@
 Each job overwrites ``clean_<table>.csv`` in its output folder and returns the cleaned rows.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
+from grantloom.model import Tables
 from grantloom.operators import cleaning
 from grantloom.plans import fragments as sql
 from grantloom.plans.delivery import COMPANY_LINKS_SQL, FIRST_ABSTRACTS_SQL, INVENTOR_LINKS_SQL
@@ -22,7 +21,7 @@ _CLEANERS = {
 }
 
 
-def clean_table(delivery: Mapping[str, DataFrame], table: str) -> DataFrame:
+def clean_table(delivery: Tables, table: str) -> DataFrame:
     """The cleaned form of one of the four warehouse tables."""
     cleaner, *inputs = _CLEANERS[table]
     return cleaner(*(delivery[name] for name in inputs))

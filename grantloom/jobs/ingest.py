@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from grantloom.jobs.clean import clean_file, clean_table
 from grantloom.model import RAW_COLUMNS, WAREHOUSE_TABLES
+from grantloom.operators.categories import primary_category
 from grantloom.operators.joins import union_all
 from grantloom.session import run_each
 from grantloom.sources import files
@@ -76,12 +77,15 @@ def ingest_delivery(spark: SparkSession, raw_folder: str, output: str | None = N
 def store_delivery(spark: SparkSession, raw_folder: str, output: str | None = None) -> DataFrame:
     """Store a delivery's files as raw tables, for the checks, merges and class-based queries.
 
-    The classification file is optional. Returns each table's number of rows.
+    The classification file is optional. If it is there, each patent is classified once and for
+    all queries, in ``patent_categories``. Returns each table's number of rows.
     """
     has_classes = files.exists(spark, f"{raw_folder}/{RAW_FILES['raw_cpc']}")
     with Scratch(spark), Warehouse(spark, output_folder(spark, output)).update() as update:
         raw = read_delivery(spark, raw_folder, RAW_FILES if has_classes else REQUIRED_TABLES)
         stored = update.replace_all(raw)
+        if has_classes:
+            stored |= update.replace_all({"patent_categories": primary_category(stored["raw_cpc"])})
     return union_all(
         rows.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
         for table, rows in stored.items()

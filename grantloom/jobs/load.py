@@ -40,6 +40,7 @@ def load_tables(
                 _refuse_repeated_keys(table, update.replace(table, rows))
 
         run_each(spark, load, WAREHOUSE_TABLES)
+        update.note("loads", warehouse.note("loads", 0) + 1)
     warehouse.register_views()
     log.info("The warehouse at %s is ready.", location)
     return warehouse

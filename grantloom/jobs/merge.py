@@ -123,16 +123,17 @@ def update_yearly_counts(
 ) -> DataFrame:
     """Bring the stored ``yearly_counts`` up to date, and return what each year gained and lost.
 
-    The first run counts the stored patents. From then on ``counted_years`` remembers under which
-    year each patent is counted. So a delivery moves a patent once, however often it is applied
-    and whether or not it has been merged into the patents in between.
+    The first run after a load counts the stored patents. From then on ``counted_years`` remembers
+    under which year each patent is counted. So a delivery moves a patent once, however often it
+    is applied and whether or not it has been merged into the patents in between.
     """
     target, raw = _open(spark, location, output, delivery)
-    if not target.note("yearly_counts_started"):
+    load = Warehouse(spark, location).note("loads", 0)
+    if target.note("counted_load") != load:
         with target.update() as update:
             counted = update.replace("counted_years", patent_years(target["patents"], None))
             update.replace("yearly_counts", yearly_counts(counted))
-            update.note("yearly_counts_started", True)
+            update.note("counted_load", load)
 
     with Scratch(spark) as scratch, target.update() as update:
         moves = materialize(merges.year_moves(target["counted_years"], raw["raw_patent"]))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from grantloom.model import RAW_COLUMNS
 from grantloom.operators import parsing
-from grantloom.operators.joins import union_all
-from grantloom.operators.quality import flagged_records
+from grantloom.operators.quality import DELIVERY_KEYS, flagged_lines
 from grantloom.plans import fragments as sql
 from grantloom.sources.delimited import write_csv
 from grantloom.sources.records import read_records
@@ -67,17 +66,15 @@ def quarantine_raw_rows(spark: SparkSession, location: str, output: str | None =
     Stores ``quarantine_<table>`` for each raw table, and ``quarantine_counts``. Returns one row
     per record and reason.
     """
-    flagged = flagged_records(Warehouse(spark, location))
+    delivery = Warehouse(spark, location)
+    flagged = materialize(flagged_lines(delivery))
+    findings = flagged.select("table_name", "line_no", F.explode("reasons").alias("reason"))
+    kept = {"counts": findings.groupBy("table_name", "reason").agg(F.count("*").alias("records"))}
+    for table in DELIVERY_KEYS:
+        reasons = flagged.where(F.col("table_name") == table).drop("table_name")
+        kept[table] = delivery[table].join(reasons, "line_no")
     with Warehouse(spark, output_folder(spark, output)).update() as update:
-        stored = update.replace_all({f"quarantine_{name}": rows for name, rows in flagged.items()})
-        findings = union_all(
-            stored[f"quarantine_{table}"].select(
-                F.lit(table).alias("table_name"), "line_no", F.explode("reasons").alias("reason")
-            )
-            for table in flagged
-        )
-        counts = findings.groupBy("table_name", "reason").agg(F.count("*").alias("records"))
-        update.replace("quarantine_counts", counts)
+        update.replace_all({f"quarantine_{name}": rows for name, rows in kept.items()})
     return findings
 
 

@@ -1,7 +1,17 @@
 """Table layouts and the constants that all jobs share."""
 
+from typing import Protocol
+
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
+
+class Tables(Protocol):
+    """Anything that gives tables by name, such as a dictionary or a warehouse."""
+
+    def __getitem__(self, name: str, /) -> DataFrame: ...
+
+
 Years = tuple[int, int]
 """A first and a last year, both included."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from grantloom.functions.codes import SECTIONS
 from grantloom.models.words import over_all_cores, with_words
+from grantloom.sources.scratch import materialize
 
 HASHED_WORDS = 1 << 17
 SMOOTHING = 0.01
@@ -20,26 +21,30 @@ def predict_sections(patents: DataFrame, categories: DataFrame) -> DataFrame:
     does not end in 0 or 5. It trains in one pass, and its size is fixed by the number of hash
     buckets, so it travels to the texts instead of the texts being shuffled to it.
     """
-    labels = categories.where(F.col("section").isin(*SECTIONS)).select(
+    usable = categories.where(F.col("section").isin(*SECTIONS)).select(
         "patent_id", F.col("section").alias("actual_section")
     )
-    texts = over_all_cores(patents.select("patent_id", "title", "abstract"))
+    labels = materialize(patents.select("patent_id").join(usable, "patent_id", "left"))
     held_out = F.right("patent_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
-    training = texts.where(~held_out).join(labels, "patent_id")
-    wanted = texts.join(labels, "patent_id", "left").where(
-        held_out | F.col("actual_section").isNull()
-    )
+    teaches = F.col("actual_section").isNotNull() & ~held_out
+    training, wanted = labels.where(teaches), labels.where(~teaches)
     sections = sorted(row[0] for row in training.select("actual_section").distinct().collect())
     if len(sections) < 2:
         only = F.lit(sections[0] if sections else None).cast("string")
-        return wanted.select("patent_id", "actual_section", only.alias("predicted_section"))
+        return wanted.withColumn("predicted_section", only)
+
+    def with_features(rows: DataFrame) -> DataFrame:
+        texts = over_all_cores(patents.select("patent_id", "title", "abstract"))
+        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS)
+        return hashing.transform(with_words(texts.join(rows, "patent_id")))
 
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS)
-    label = F.array_position(F.lit(sections), F.col("actual_section")) - 1
-    examples = hashing.transform(with_words(training)).withColumn("label", label)
+    # Stating the number of classes spares the learner a pass to find it.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": len(sections)}}
+    label = (F.array_position(F.lit(sections), F.col("actual_section")) - 1).cast("double")
+    examples = with_features(training).select("features", label.alias("label", metadata=classes))
     model = NaiveBayes(smoothing=SMOOTHING, rawPredictionCol="", probabilityCol="").fit(examples)
     predicted = F.get(F.lit(sections), F.col("prediction").cast("int"))
-    return model.transform(hashing.transform(with_words(wanted))).select(
+    return model.transform(with_features(wanted)).select(
         "patent_id", "actual_section", predicted.alias("predicted_section")
     )
 

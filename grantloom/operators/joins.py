@@ -6,6 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Ask for a broadcast of short rows if a measured bound on their number is small enough."""
+    return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"

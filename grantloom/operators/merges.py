@@ -12,6 +12,7 @@ from grantloom.operators.cleaning import first_patent_records
 from grantloom.operators.joins import skew_join, union_all
 from grantloom.operators.links import party_links
 from grantloom.operators.numbering import number_rows
+from grantloom.sources.scratch import materialize
 
 
 def empty_to_null(rows: DataFrame, *columns: str) -> DataFrame:
@@ -90,22 +91,26 @@ def shift_yearly_counts(
 
 
 def ownership_changes(raw_assignee: DataFrame, relationships: DataFrame) -> DataFrame:
-    """Owners ``gained`` or ``lost`` by patents that have one in both delivery and warehouse."""
-    delivered = raw_assignee.select(
-        strip("patent_id").alias("patent_id"),
-        F.col("assignee_id").alias("company_id"),
-        F.lit(True).alias("is_delivered"),
-    ).where(non_empty("patent_id") & non_empty("company_id"))
-    stored = party_links(relationships, "company_id").withColumn("is_delivered", F.lit(False))
-    owners = delivered.unionByName(stored)
-    sides = [
-        F.some("is_delivered").alias("delivered"),
-        F.some(~F.col("is_delivered")).alias("stored"),
-    ]
-    on_both = F.col("delivered") & F.col("stored")
-    comparable = owners.groupBy("patent_id").agg(*sides).where(on_both).select("patent_id")
-    one_sided = owners.groupBy("patent_id", "company_id").agg(*sides).where(~on_both)
-    change = F.when(F.col("delivered"), "gained").otherwise("lost")
-    return skew_join(one_sided, comparable, "patent_id", "left_semi").select(
-        "patent_id", "company_id", change.alias("change")
+    """Owners ``gained`` or ``lost`` by patents that have one in both delivery and warehouse.
+
+    The links are narrowed to the delivered patents first, so the work follows the delivery.
+    """
+    owners = raw_assignee.select(strip("patent_id"), "assignee_id").toDF("patent_id", "company_id")
+    delivered = party_links(owners, "company_id").where(non_empty("patent_id"))
+
+    def on_patents_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+        patents = other.select("patent_id").distinct()
+        return skew_join(rows, patents, "patent_id", "left_semi").distinct()
+
+    before = materialize(on_patents_of(party_links(relationships, "company_id"), delivered))
+    after = on_patents_of(delivered, before)
+    return (
+        before.withColumn("stored", F.lit(True))
+        .join(after.withColumn("delivered", F.lit(True)), ["patent_id", "company_id"], "full")
+        .where(F.isnull("stored") | F.isnull("delivered"))
+        .select(
+            "patent_id",
+            "company_id",
+            F.when(F.col("delivered"), "gained").otherwise("lost").alias("change"),
+        )
     )

@@ -1,13 +1,11 @@
 """Checks on deliveries and on the warehouse. They report problems and change nothing."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.dates import valid_date
 from grantloom.functions.text import is_blank, non_empty, strip
-from grantloom.model import FOREIGN_KEYS, PRIMARY_KEYS
+from grantloom.model import FOREIGN_KEYS, PRIMARY_KEYS, Tables
 from grantloom.operators.cleaning import clean_locations, first_patent_records
 from grantloom.operators.joins import skew_join, union_all
 
@@ -20,7 +18,7 @@ DELIVERY_KEYS = {
 }
 
 
-def duplicate_keys(delivery: Mapping[str, DataFrame]) -> DataFrame:
+def duplicate_keys(delivery: Tables) -> DataFrame:
     """Keys that stand on several records of a raw table, and in how many differing ``versions``."""
 
     def repeats(table: str, key: str) -> DataFrame:
@@ -55,7 +53,7 @@ def _present(parent: DataFrame, key: str) -> DataFrame:
     return parent.select(key, F.lit(True).alias(f"{key}_found"))
 
 
-def orphan_links(tables: Mapping[str, DataFrame]) -> DataFrame:
+def orphan_links(tables: Tables) -> DataFrame:
     """Per foreign key of the links: the rows checked, and the rows and keys without a parent."""
 
     def orphans(key: str, parent: str) -> DataFrame:
@@ -71,7 +69,7 @@ def orphan_links(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(orphans(key, parent) for key, parent in FOREIGN_KEYS.items())
 
 
-def broken_links(tables: Mapping[str, DataFrame]) -> DataFrame:
+def broken_links(tables: Tables) -> DataFrame:
     """The relationships rows with at least one non-empty id that its own table lacks."""
     links, broken = tables["relationships"], F.lit(False)
     for key, parent in FOREIGN_KEYS.items():
@@ -95,8 +93,11 @@ def column_profile(table: str, rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def flagged_records(delivery: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Per raw table, the records that cleaning would drop or degrade, with their ``reasons``."""
+def flagged_lines(delivery: Tables) -> DataFrame:
+    """``table_name``, ``line_no`` and ``reasons`` of what cleaning would drop or degrade.
+
+    Only ids and dates are read, so no title or abstract passes through the joins.
+    """
     first_lines = first_patent_records(delivery["raw_patent"]).select(
         F.col("patent_id").alias("stripped_id"), F.col("line_no").alias("first_line")
     )
@@ -112,10 +113,10 @@ def flagged_records(delivery: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         faults = _faults(table)
         reasons = F.array(*(F.when(fault, reason) for reason, fault in faults.items()))
         return records.where(F.greatest(F.lit(False), *faults.values())).select(
-            *delivery[table].columns, F.array_compact(reasons).alias("reasons")
+            F.lit(table).alias("table_name"), "line_no", F.array_compact(reasons).alias("reasons")
         )
 
-    return {table: flag(table) for table in DELIVERY_KEYS}
+    return union_all(flag(table) for table in DELIVERY_KEYS)
 
 
 def _faults(table: str) -> dict[str, Column]:

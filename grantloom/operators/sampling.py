@@ -1,16 +1,17 @@
 """Trial warehouses: a random part of the patents, with everything that they link to."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantloom.functions.numbers import quotient
+from grantloom.model import Tables
 from grantloom.operators.joins import skew_join
 from grantloom.operators.links import party_links
 from grantloom.operators.ranking import sum_before, total
 
 _SLICE_BITS = 12
+# Stands for the null year in join keys. No integer year is this large.
+_NO_YEAR = 1 << 32
 
 
 def draw_patents(patents: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
@@ -23,7 +24,7 @@ def draw_patents(patents: DataFrame, one_in: int = 10, seed: int = 0) -> DataFra
     lots = patents.select(
         "patent_id",
         "year",
-        F.coalesce(F.col("year").cast("long"), F.lit(1 << 32)).alias("stratum"),
+        F.coalesce(F.col("year").cast("long"), F.lit(_NO_YEAR)).alias("stratum"),
         F.xxhash64(F.lit(seed), "patent_id").alias("lot"),
     ).withColumn("slice", F.shiftright("lot", 64 - _SLICE_BITS))
     cell = ["stratum", "slice"]
@@ -39,7 +40,7 @@ def draw_patents(patents: DataFrame, one_in: int = 10, seed: int = 0) -> DataFra
     return entrants.where(fits).unionByName(ranked.drop("place")).select("patent_id", "year")
 
 
-def patent_subset(tables: Mapping[str, DataFrame], chosen: DataFrame) -> dict[str, DataFrame]:
+def patent_subset(tables: Tables, chosen: DataFrame) -> dict[str, DataFrame]:
     """The chosen patents and all their relationships rows."""
     ids = chosen.select("patent_id")
     return {
@@ -48,7 +49,7 @@ def patent_subset(tables: Mapping[str, DataFrame], chosen: DataFrame) -> dict[st
     }
 
 
-def linked_parties(tables: Mapping[str, DataFrame], links: DataFrame) -> dict[str, DataFrame]:
+def linked_parties(tables: Tables, links: DataFrame) -> dict[str, DataFrame]:
     """Exactly the inventors and companies that the links name."""
     return {
         name: tables[name].join(party_links(links, key).select(key).distinct(), key, "left_semi")

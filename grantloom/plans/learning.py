@@ -8,7 +8,7 @@ from grantloom.model import Years
 from grantloom.models import forecast, recommend, sections, segments, topics
 from grantloom.plans import fragments as sql
 from grantloom.plans.technology import classified
-from grantloom.sources.scratch import materialize
+from grantloom.sources.scratch import Scratch
 from grantloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -17,7 +17,8 @@ log = logging.getLogger(__name__)
 def predict_section(spark: SparkSession, location: str) -> DataFrame:
     """A technology section for unclassified patents, from their text. Logs held-out accuracy."""
     tables = Warehouse(spark, location)
-    predictions = materialize(sections.predict_sections(tables["patents"], classified(tables)))
+    with Scratch(spark) as scratch:
+        predictions = scratch.keep(sections.predict_sections(tables["patents"], classified(tables)))
     held_out, correct, accuracy = sections.section_accuracy(predictions).first()
     if held_out:
         log.info("Held-out accuracy is %.4f: %d of %d patents.", accuracy, correct, held_out)

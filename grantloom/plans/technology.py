@@ -9,7 +9,9 @@ from grantloom.sources.warehouse import Warehouse
 
 
 def classified(tables: Warehouse) -> DataFrame:
-    """The primary category of each patent in the warehouse's classification records."""
+    """Each patent's primary category: as stored with the class records, or worked out from them."""
+    if "patent_categories" in tables:
+        return tables["patent_categories"]
     return categories.primary_category(tables["raw_cpc"])
 
 

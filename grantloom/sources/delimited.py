@@ -12,6 +12,7 @@ from grantloom.errors import MissingColumnError
 from grantloom.functions.dates import year_number
 from grantloom.functions.text import MISSING_MARKERS, null_if_missing
 from grantloom.model import SCHEMAS
+from grantloom.operators.joins import broadcast_if_few
 from grantloom.operators.parsing import file_headers, select_fields
 from grantloom.sources import files
 from grantloom.sources.records import read_records
@@ -61,7 +62,7 @@ def read_delimited(
     if largest <= whole_file_bytes and distinct_names:
         rows = _read_whole_files(spark, path, header, separator)
         if count > 1:
-            rows = _order_across_parts(rows, parts)
+            rows = _order_across_parts(rows, parts, count)
         places = {name: F.col(f"field_{index}") for index, name in enumerate(header)}
         absent = F.lit(None).cast("string")
         fields = (null_if_missing(places.get(c, absent), markers).alias(c) for c in columns)
@@ -137,10 +138,13 @@ def _read_whole_files(
     )
 
 
-def _order_across_parts(rows: DataFrame, parts: DataFrame) -> DataFrame:
-    # One short row per file: less than the listing that Spark already holds in memory.
+def _order_across_parts(rows: DataFrame, parts: DataFrame, count: int) -> DataFrame:
+    """Put each part's place in name order into the high bits of ``line_no``.
+
+    As an outer join to distinct names, this drops out of plans that never use ``line_no``.
+    """
     place = F.row_number().over(Window.orderBy("file_name")).cast("long") - 1
-    starts = parts.select("file_name", F.shiftleft(place, _ROW_BITS).alias("part_start"))
-    return rows.join(F.broadcast(starts), "file_name").withColumn(
-        "line_no", F.col("part_start") + F.col("line_no")
+    starts = parts.select("file_name").distinct().withColumn("start", F.shiftleft(place, _ROW_BITS))
+    return rows.join(broadcast_if_few(starts, count), "file_name", "left").withColumn(
+        "line_no", F.col("start") + F.col("line_no")
     )

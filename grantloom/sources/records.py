@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from grantloom.functions.fields import ends_inside_quotes
+from grantloom.operators.joins import broadcast_if_few
 from grantloom.operators.ranking import sum_before
 from grantloom.sources import files
-from grantloom.sources.scratch import materialize
+from grantloom.sources.scratch import materialize, materialize_counted
 
 _SPLIT = ["file_name", "split_start"]
 
@@ -25,8 +26,7 @@ def read_records(spark: SparkSession, path: str, separator: str = "\t") -> DataF
     files.require(spark, path)
     lines = materialize(_read_lines(spark, path, separator))
     chained = _chain_quotes(lines.drop("text"), Window.partitionBy(_SPLIT).orderBy("row_id"))
-    # One row for each split of the input.
-    splits = F.broadcast(materialize(_summarize_splits(chained)))
+    splits = broadcast_if_few(*materialize_counted(_summarize_splits(chained)))
     pieces = materialize(_record_pieces(chained.join(splits, _SPLIT)))
 
     numbered = lines.join(splits, _SPLIT).select(

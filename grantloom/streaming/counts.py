@@ -73,7 +73,7 @@ def stream_weekly_grants(
         )
         update.replace("weekly_grants", totals)
 
-    feed.run(tallies, merge)
+    feed.run("weekly_grants", tallies, merge)
     return feed.store["weekly_grants"]
 
 
@@ -114,7 +114,7 @@ def stream_company_counts(
         )
         update.replace("top_companies", top(contenders, n, F.desc("patent_count"), "company_id"))
 
-    feed.run(_new_patents(holdings, "company_id"), merge)
+    feed.run("company_counts", _new_patents(holdings, "company_id"), merge)
     ranks = F.broadcast(feed.store["top_companies"].select("company_id", "rank"))
     return feed.store["company_counts"].join(ranks, "company_id", "left")
 
@@ -148,7 +148,7 @@ def stream_country_shares(
         shares = update.replace("country_counts", totals).withColumn("share_pct", share)
         update.replace("country_shares", shares.where(~is_world))
 
-    feed.run(_new_patents(pairs, "country"), merge)
+    feed.run("country_shares", _new_patents(pairs, "country"), merge)
     return feed.store["country_shares"]
 
 
@@ -187,7 +187,7 @@ def stream_category_summary(
         update.replace("category_summary", summary)
         update.upsert("patent_sections", changed, "patent_id")
 
-    feed.run(sections, merge)
+    feed.run("category_summary", sections, merge)
     return feed.store["category_summary"]
 
 

@@ -89,32 +89,39 @@ class Feed:
         reader = self.spark.readStream.schema(stream.schema)
         return reader.option("maxBytesPerTrigger", self._batch_bytes).parquet(path)
 
-    def run(self, stream: DataFrame, apply: Callable[[DataFrame, Update], object]) -> None:
+    def run(self, name: str, stream: DataFrame, apply: Callable[[DataFrame, Update], None]) -> None:
         """Call ``apply`` with each batch and an update of the store.
 
         The update is published together with the batch's number. If the job stops before Spark
         has recorded the batch, it comes again and is recognised.
         """
+        applied = f"last_batch_of_{name}"
+        started = self.store.note(applied) is not None
+        if started and not files.exists(self.spark, self._checkpoint(name)):
+            raise MissingInputError(f"{self._checkpoint(name)} is gone. Start with a new output.")
 
         def on_batch(batch: DataFrame, number: int) -> None:
             with Scratch(self.spark):
                 # Even a known batch is computed, because that is what commits the stream's state.
                 rows = materialize(batch)
-                if number > self.store.note("last_batch", -1):
+                if number > self.store.note(applied, -1):
                     with self.store.update() as update:
                         apply(rows, update)
-                        update.note("last_batch", number)
+                        update.note(applied, number)
 
-        self._start(stream.writeStream.outputMode("update").foreachBatch(on_batch), "main")
+        self._start(stream.writeStream.outputMode("update").foreachBatch(on_batch), name)
         self._await()
-        if self.store.note("last_batch") is None:
-            with self.store.update() as update:
+        if self.store.note(applied) is None:
+            # No file has arrived yet, so the tables start out empty.
+            with Scratch(self.spark), self.store.update() as update:
                 apply(self.spark.createDataFrame([], stream.schema), update)
 
+    def _checkpoint(self, name: str) -> str:
+        return f"{self.store.location}/checkpoints/{name}"
+
     def _start(self, writer: DataStreamWriter, name: str) -> None:
-        checkpoint = f"{self.store.location}/checkpoints/{name}"
-        query = writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start()
-        self._running.append(query)
+        writer = writer.option("checkpointLocation", self._checkpoint(name))
+        self._running.append(writer.trigger(**self._trigger).start())
 
     def _await(self) -> None:
         """Wait until one of the running queries ends or fails, and then stop the others."""

@@ -34,7 +34,7 @@ def stream_clean_patents(
         texts = cleaning.first_abstracts(skew_join(raw_abstract, wanted, "patent_id", "left_semi"))
         update.upsert("clean_patents", cleaning.finish_patents(records, texts), "patent_id")
 
-    feed.run(cleaning.first_patent_records(feed.stream("raw_patent")), merge)
+    feed.run("clean_patents", cleaning.first_patent_records(feed.stream("raw_patent")), merge)
     return feed.store["clean_patents"]
 
 
@@ -79,7 +79,7 @@ def stream_relationships(
         )
         update.upsert("bridge", cleaning.bridge(*sides).distinct(), "patent_id")
 
-    feed.run(inventors.unionByName(owners), merge)
+    feed.run("bridge", inventors.unionByName(owners), merge)
     return feed.store["bridge"]
 
 

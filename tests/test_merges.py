@@ -7,6 +7,7 @@ import pytest
 from grantloom import Warehouse
 from grantloom.jobs import merge
 from grantloom.jobs.clean import CLEAN_RELATIONSHIPS_SQL
+from grantloom.jobs.load import load_tables
 from grantloom.operators import merges
 from grantloom.plans.trends import yearly_counts
 from tests.support import assert_same_rows, duckdb_rows, numbered, read_rows, tuples, write_tables
@@ -105,6 +106,9 @@ def test_yearly_counts_follow_deliveries_and_count_each_once(spark, location, tm
     recount = tuples(yearly_counts(spark, location))
     assert_same_rows(Warehouse(spark, location)["yearly_counts"], recount)
 
+    load_tables(spark, f"{tmp_path}/no_clean_files", location)
+    assert_same_rows(update(later), [(2003, 0, 1, 0, 1)])
+
 
 @pytest.mark.parametrize("tables", ["generated", "awkward", "empty"])
 def test_links_of_delivered_patents_are_replaced(spark, request, tmp_path, tables):

@@ -67,7 +67,20 @@ def test_stream_survives_stops_and_any_order(spark, awkward, tmp_path, job, stat
             stop_at_next_update(patch, published)
             run()
     assert_matches_sql(run(), awkward, statement)
-    assert Warehouse(spark, tmp_path / "output").note("last_batch") >= PARTS - 1
+    for checkpoint in (tmp_path / "output" / "checkpoints").iterdir():
+        assert (checkpoint / "commits" / str(PARTS - 1)).exists()
+
+
+def test_streams_can_take_turns_on_one_output_but_not_lose_their_checkpoint(
+    spark, awkward, tmp_path
+):
+    output, restored = tmp_path / "output", tmp_path / "restored"
+    counts.stream_weekly_grants(spark, awkward, output)
+    summary = counts.stream_category_summary(spark, awkward, output)
+    assert_matches_sql(summary, awkward, counts.STREAM_CATEGORY_SUMMARY_SQL)
+    shutil.copytree(output, restored, ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(MissingInputError, match="is gone"):
+        counts.stream_weekly_grants(spark, awkward, restored)
 
 
 def test_a_one_sided_row_is_withdrawn_when_the_other_side_arrives(spark, tmp_path):
