@@ -4,33 +4,33 @@ A field that starts with a double quote runs to the closing quote, and may hold
 breaks and doubled quotes. Anywhere else a quote is ordinary text, and so is every backslash.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The repetitions are possessive, so that a very long value needs neither stack nor backtracking.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-
-
-def _escaped(separator: str) -> str:
-    return rf"\x{{{ord(separator):x}}}"
+# Nothing is given back once matched, so a very long value needs neither stack nor backtracking.
+_QUOTED_TEXT = r'(?>[^"]*)(?:""(?>[^"]*))*+'
 
 
 def split_fields(record: Column, separator: str) -> Column:
     """The record's fields as an array, with their quotes still on."""
-    gap = _escaped(separator)
-    field = rf'{gap}((?:"{_QUOTED_TEXT}")?[^{gap}]*+)'
+    gap = re.escape(separator)
+    field = rf'{gap}((?:"{_QUOTED_TEXT}")?[^{gap}]*)'
     quoted = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(field), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, gap))
 
 
 def unquote(field: Column) -> Column:
     """The value that a field stands for."""
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    raw = field.cast("binary")
+    inner = raw.substr(F.lit(2), F.length(raw) - 2).cast("string")
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def ends_inside_quotes(text: Column, separator: str) -> Column:
     """Whether the text, read from the start of a field, leaves a quoted value open."""
-    gap = _escaped(separator)
-    closed_field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^{gap}]*+'
+    gap = re.escape(separator)
+    closed_field = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?>[^{gap}]*)'
     return ~text.rlike(rf"\A{closed_field}(?:{gap}{closed_field})*+\z")

@@ -69,6 +69,11 @@ def null_if_empty(text: Column | str) -> Column:
     return null_if_missing(text, markers=())
 
 
+def short_form(text: Column | str) -> Column:
+    """A stand-in for comparing texts in a shuffle: long ones become their SHA-256 digest."""
+    return F.when(F.octet_length(text) < 64, as_column(text)).otherwise(F.sha2(text, 256))
+
+
 def full_name(first: Column | str, last: Column | str) -> Column:
     """First and last name, stripped and joined by a space; null if both are blank."""
     return null_if_empty(F.trim(F.concat_ws(" ", strip(first), strip(last))))

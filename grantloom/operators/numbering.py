@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grantloom.functions.numbers import quotient
 from grantloom.operators.joins import broadcast_if_few, skew_join
 from grantloom.operators.ranking import first_of_table, sum_before
-from grantloom.sources.scratch import materialize_measured
+from grantloom.sources.scratch import materialize_counted, materialize_measured
 
 # Up to this many rows, a cut is found by merging the best rows of each task.
 SMALL_CAP = 2000
@@ -55,15 +55,22 @@ def tile(position: Column, rows: Column, tiles: int) -> Column:
 def row_cap(rows: DataFrame, cap: int | None, key: str) -> DataFrame:
     """The first ``cap`` rows in the order of a unique, non-null ``key``; all rows without a cap.
 
-    Only the keys are sorted. The table itself is filtered by the last key that fits.
+    The table is never sorted. It is filtered by the last key that fits.
     """
-    if cap is None:
+    if cap is None or (cap > SMALL_CAP and rows.count() <= cap):
         return rows
-    keys = rows.select(key)
+    return rows.where(F.col(key) <= _last_key_within(rows.select(key), cap, key))
+
+
+def _last_key_within(keys: DataFrame, cap: int, key: str) -> Column:
+    """The highest of the ``cap`` lowest keys, exactly."""
     if cap <= SMALL_CAP:
-        kept = first_of_table(keys, cap, key)
-    elif keys.count() <= cap:
-        return rows
+        lowest = first_of_table(keys, cap, key)
     else:
-        kept = number_rows(keys, [key], "_position").where(F.col("_position") == cap)
-    return rows.where(F.col(key) <= F.lit(kept.agg(F.max(key)).first()[0]))
+        # A sample suggests a bound with about twice the cap below it. If it proves to hold the
+        # cap, only those keys are sorted; otherwise all are.
+        bound = _last_key_within(keys.sample(SMALL_CAP / (2 * cap), seed=0), SMALL_CAP, key)
+        near, count = materialize_counted(keys.where(F.col(key) <= bound))
+        numbered = number_rows(near if count >= cap else keys, [key], "_position")
+        lowest = numbered.where(F.col("_position") <= cap)
+    return F.lit(lowest.agg(F.max(key)).first()[0])

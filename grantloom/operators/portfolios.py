@@ -8,10 +8,10 @@ from grantloom.functions.numbers import percent
 from grantloom.functions.text import non_empty
 from grantloom.model import REPORT_YEARS, Years
 from grantloom.operators.categories import patent_subclasses
-from grantloom.operators.joins import skew_join
+from grantloom.operators.joins import broadcast_if_few, skew_join
 from grantloom.operators.links import country_links, party_links, patent_years
 from grantloom.operators.ranking import count_ranks, top_per_group, total
-from grantloom.sources.scratch import materialize
+from grantloom.sources.scratch import materialize, materialize_counted
 
 
 def portfolio_counts(
@@ -136,8 +136,11 @@ def nearest_competitors(
     vectors = materialize(counts.withColumns(measures).where(F.col("size") >= min_size))
     sizes = vectors.select("company_id", "size").distinct()
     chosen = F.broadcast(sizes.orderBy(F.desc("size"), "company_id").limit(largest))
-    leaders = vectors.join(chosen, "company_id", "left_semi")
-    rivals = vectors.select(
+    leaders, rows = materialize_counted(vectors.join(chosen, "company_id", "left_semi"))
+    # With each rival in one task, products are summed and ranked before anything is shuffled.
+    # The number of tasks is fixed, because Spark would size them by the rows before the join.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rivals = vectors.repartition(tasks, "company_id").select(
         "cpc_subclass",
         F.col("company_id").alias("competitor_id"),
         F.col("patents").alias("rival_patents"),
@@ -145,7 +148,7 @@ def nearest_competitors(
     )
     dot_product = F.sum(F.col("patents").cast("double") * F.col("rival_patents"))
     similar = (
-        skew_join(rivals, leaders, "cpc_subclass")
+        skew_join(rivals, broadcast_if_few(leaders, rows), "cpc_subclass")
         .where(F.col("company_id") != F.col("competitor_id"))
         .groupBy("company_id", "competitor_id")
         .agg((dot_product / F.max(F.col("length") * F.col("rival_length"))).alias("similarity"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.dates import valid_date
-from grantloom.functions.text import is_blank, non_empty, strip
+from grantloom.functions.text import is_blank, non_empty, short_form, strip
 from grantloom.model import FOREIGN_KEYS, PRIMARY_KEYS, Tables
 from grantloom.operators.cleaning import clean_locations, first_patent_records
 from grantloom.operators.joins import skew_join, union_all
@@ -23,12 +23,9 @@ def duplicate_keys(delivery: Tables) -> DataFrame:
 
     def repeats(table: str, key: str) -> DataFrame:
         rows = delivery[table].where(F.col(key).isNotNull())
-        if "patent_abstract" in rows.columns:
-            # Abstracts are most of a delivery's bytes, so their digests travel in their place.
-            rows = rows.withColumn("patent_abstract", F.sha2("patent_abstract", 256))
         content = [name for name in rows.columns if name not in ("line_no", "patent_id", key)]
         return (
-            rows.groupBy(key, *content)
+            rows.groupBy(key, *(short_form(name).alias(name) for name in content))
             .agg(F.count("*").alias("n"), F.min("line_no").alias("first_line"))
             .groupBy(F.lit(table).alias("table_name"), F.col(key).alias("key_value"))
             .agg(
@@ -90,7 +87,9 @@ def column_profile(table: str, rows: DataFrame) -> DataFrame:
         )
         for name in rows.columns
     )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    texts = {name: short_form(name) for name, kind in rows.dtypes if kind == "string"}
+    measured = rows.withColumns(texts).agg(F.array(*profiles).alias("profiles"))
+    return measured.select(F.inline("profiles"))
 
 
 def flagged_lines(delivery: Tables) -> DataFrame:

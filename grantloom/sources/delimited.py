@@ -69,7 +69,7 @@ def read_delimited(
         return rows.select("line_no", *fields)
 
     records = read_records(spark, path, separator)
-    headers = materialize(file_headers(records, required, separator))
+    headers = materialize(file_headers(records.where("split_start = 0"), required, separator))
     if refused := headers.where(F.size("missing") > 0).first():
         _refuse_missing(f"{path}/{refused.file_name}", refused.missing)
     return select_fields(records, headers, columns, separator, markers).drop("file_name")

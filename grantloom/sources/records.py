@@ -22,6 +22,7 @@ def read_records(spark: SparkSession, path: str, separator: str = "\t") -> DataF
     """``line_no``, ``file_name`` and the bytes ``content`` of each record in a file or folder.
 
     ``line_no`` is the line on which the record starts, counted through the files in name order.
+    ``split_start`` is the byte at which the piece of the file with that line begins.
     """
     files.require(spark, path)
     lines = materialize(_read_lines(spark, path, separator))
@@ -30,18 +31,22 @@ def read_records(spark: SparkSession, path: str, separator: str = "\t") -> DataF
     pieces = materialize(_record_pieces(chained.join(splits, _SPLIT)))
 
     numbered = lines.join(splits, _SPLIT).select(
-        (F.col("row_id") + F.col("line_offset")).alias("line_no"), "file_name", "row_id", "text"
+        (F.col("row_id") + F.col("line_offset")).alias("line_no"), *_SPLIT, "row_id", "text"
     )
     whole = numbered.join(pieces, "row_id", "left_anti").drop("row_id")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
     rejoined = (
         numbered.join(pieces, "row_id")
         .groupBy("file_name", "record")
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["text"], "\n").alias("text"))
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.min("split_start").alias("split_start"),
+            F.array_join(in_order["text"], "\n").alias("text"),
+        )
         .drop("record")
     )
     return whole.unionByName(rejoined).select(
-        "line_no", "file_name", _without_carriage_return(F.col("text")).alias("content")
+        "line_no", *_SPLIT, _without_carriage_return(F.col("text")).alias("content")
     )
 
 

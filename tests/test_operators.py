@@ -73,7 +73,7 @@ def test_numbering_restarts_in_each_group(lopsided):
     )
 
 
-@pytest.mark.parametrize("cap", [None, 0, 1, 7, 1500, 2000, 2001])
+@pytest.mark.parametrize("cap", [None, 0, 1, 7, 300, 1500, 1999, 2000, 2001])
 def test_row_cap_keeps_the_lowest_keys(lopsided, monkeypatch, cap):
     monkeypatch.setattr(numbering, "SMALL_CAP", 100)
     rows, table = lopsided
