@@ -7,7 +7,7 @@ from grantloom.graph.groups import name_groups
 from grantloom.graph.network import Network
 from grantloom.operators.joins import skew_join
 from grantloom.session import run_each
-from grantloom.sources.scratch import Scratch, materialize, materialize_measured
+from grantloom.sources.scratch import Scratch, materialize
 
 # A node with more edges than this has them spread over several tasks.
 SHARD_EDGES = 10_000
@@ -70,13 +70,14 @@ class _Adjacency:
         lists = edges.groupBy(source, degree, shard).agg(
             F.collect_list(F.struct(*targets)).alias("edges")
         )
-        self._lists, self._highest_shard = materialize_measured(lists, F.max("shard"))
+        self._lists = materialize(lists)
+        self._has_hubs = not self._lists.where(F.col(degree) > shard_edges).isEmpty()
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each row of ``values``, which has a source and its degree, on every edge leaving it."""
         keys = self._keys
         # Without hubs, values that were just aggregated by node need no second shuffle.
-        if self._highest_shard:
+        if self._has_hubs:
             values = values.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
             keys = [*keys, "shard"]
         carried = [name for name in values.columns if name not in keys]

@@ -1,38 +1,52 @@
 """Breadth-first search from member to team to member."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantloom.graph.kernels import search_rest
 from grantloom.graph.network import Network
 from grantloom.operators.joins import BROADCAST_ROWS, skew_join, union_all
-from grantloom.sources.scratch import Scratch, materialize_measured
+from grantloom.sources.scratch import Scratch, materialize, materialize_counted
+
+LEVELS_PER_TRIM = 12
+LAST_SEATS = 100_000
 
 
-def collaboration_distance(network: Network, broadcast_ids: int = BROADCAST_ROWS) -> DataFrame:
+def collaboration_distance(
+    network: Network, broadcast_ids: int = BROADCAST_ROWS, last_seats: int = LAST_SEATS
+) -> DataFrame:
     """Each inventor's ``distance`` in steps from the most prolific one; null if none leads there.
 
     The search goes on level by level until nobody new is found. A neighbour is at most one level
     back, so each step is checked against the last two levels only. A level with at most
     ``broadcast_ids`` patents is broadcast, which spares the seats a shuffle.
+
+    Networks end in long thin chains. So the seats left behind are dropped from time to time, and
+    once no more than ``last_seats`` remain, one task follows the chains to their ends.
     """
     origin = network.members.orderBy(F.desc("patents"), "inventor_id").limit(1)
-    reached = origin.select("member", "patents")
-    levels = []
+    seats, reached = network.seats, origin.select("member", "patents")
+    levels, found = [], []
     with Scratch(origin.sparkSession) as scratch:
-        while True:
-            level, patents = materialize_measured(reached, F.sum("patents"))
+        for steps in itertools.count():
+            level = materialize(reached)
+            (patents,) = level.agg(F.sum("patents")).first()
             levels.append(level)
+            found.append(level.select("member", F.lit(steps).alias("distance")))
             if not patents:
                 break
-            # A level's patents bound the number of its members and of their teams alike.
-            met = _neighbours(network.seats, level, small=patents <= broadcast_ids)
+            if steps and steps % LEVELS_PER_TRIM == 0:
+                behind = union_all(levels[-LEVELS_PER_TRIM - 1 : -1])
+                seats, left = materialize_counted(skew_join(seats, behind, "member", "left_anti"))
+                if left <= last_seats:
+                    rest = seats.join(found[-1], "member", "left").groupBy()
+                    found.append(rest.applyInArrow(search_rest, "member long, distance int"))
+                    break
+            met = _neighbours(seats, level, small=patents <= broadcast_ids)
             reached = _unseen(met, union_all(levels[-2:]))
-        distances = scratch.keep(
-            union_all(
-                level.select("member", F.lit(steps).alias("distance"))
-                for steps, level in enumerate(levels)
-            )
-        )
+        distances = scratch.keep(union_all(found))
     return network.members.join(distances, "member", "left").select("inventor_id", "distance")
 
 

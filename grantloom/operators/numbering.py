@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grantloom.functions.numbers import quotient
 from grantloom.operators.joins import broadcast_if_few, skew_join
 from grantloom.operators.ranking import first_of_table, sum_before
-from grantloom.sources.scratch import materialize_counted, materialize_measured
+from grantloom.sources.scratch import materialize, materialize_counted
 
 # Up to this many rows, a cut is found by merging the best rows of each task.
 SMALL_CAP = 2000
@@ -23,10 +23,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """
     ordered = rows.orderBy(*order) if order else rows
     stamps = {"_range": F.spark_partition_id(), "_stamp": F.monotonically_increasing_id()}
-    stamped, last_range = materialize_measured(ordered.withColumns(stamps), F.max("_range"))
+    stamped = materialize(ordered.withColumns(stamps))
     ranges = stamped.groupBy("_range").agg(F.count("*").alias("_n"), F.min("_stamp").alias("_low"))
     shift = sum_before("_n", Window.orderBy("_range")) - F.col("_low") + 1
-    shifts = broadcast_if_few(ranges.withColumn("_shift", shift), (last_range or 0) + 1)
+    shifts = broadcast_if_few(ranges.withColumn("_shift", shift), len(stamped.inputFiles()))
     number = F.col("_stamp") + F.col("_shift")
     return stamped.join(shifts, "_range").select(number.alias(name), *rows.columns)
 

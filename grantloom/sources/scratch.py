@@ -8,8 +8,7 @@ import tempfile
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from grantloom.errors import GrantloomError
 from grantloom.sources.files import OwnFolder
@@ -43,16 +42,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _store(frame, _innermost.get())
 
 
-def materialize_measured(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, int | None]:
-    """As :func:`materialize`, with the value of an aggregate taken from the same pass."""
-    seen = Observation()
-    stored = materialize(frame.observe(seen, aggregate.alias("value")))
-    return stored, seen.get["value"]
-
-
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """As :func:`materialize`, with the number of rows."""
-    return materialize_measured(frame, F.count("*"))
+    """As :func:`materialize`, with the number of rows, which the files' footers hold."""
+    stored = materialize(frame)
+    return stored, stored.count()
 
 
 class Scratch:

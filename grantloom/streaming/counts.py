@@ -94,7 +94,10 @@ def stream_company_counts(
     batch_bytes: int = BATCH_BYTES,
     n: int = 20,
 ) -> DataFrame:
-    """Keep ``company_counts`` and the ``top_companies`` current; return the counts with ranks."""
+    """Keep ``company_counts`` and the ``top_companies`` current; return the counts with ranks.
+
+    Companies are a static table: links to an id that it lacks when they arrive are not counted.
+    """
     feed = Feed(spark, location, output, interval, batch_bytes)
     companies = feed.source["companies"]
     holdings = party_links(feed.stream("relationships"), "company_id")
@@ -109,8 +112,8 @@ def stream_company_counts(
         # Counts only grow, so each new leader either led before or has just changed.
         contenders = (
             _with_stored(feed, "top_companies", changed)
-            .groupBy("company_id", "name")
-            .agg(F.max("patent_count").alias("patent_count"))
+            .groupBy("company_id")
+            .agg(*(F.max_by(name, "patent_count").alias(name) for name in ("name", "patent_count")))
         )
         update.replace("top_companies", top(contenders, n, F.desc("patent_count"), "company_id"))
 

@@ -170,9 +170,17 @@ def test_distances_are_the_same_when_levels_are_too_large_to_broadcast(spark, ta
 
 
 def test_distances_follow_a_chain_to_its_end(spark, tmp_path):
-    location = write_teams(tmp_path, [["m0"], *([f"m{n}", f"m{n + 1}"] for n in range(25))])
+    location = write_teams(tmp_path, [["m0"], *([f"m{n}", f"m{n + 1}"] for n in range(5000))])
     result = networks.collaboration_distance(spark, location)
-    assert_same_rows(result, [(f"m{n}", n) for n in range(26)])
+    assert_same_rows(result, [(f"m{n}", n) for n in range(5001)])
+
+
+@pytest.mark.parametrize("last_seats", [0, distance.LAST_SEATS])
+def test_distances_are_the_same_when_seats_are_trimmed(spark, generated, monkeypatch, last_seats):
+    monkeypatch.setattr(distance, "LEVELS_PER_TRIM", 2)
+    network = inventor_network(spark, generated)
+    result = distance.collaboration_distance(network, last_seats=last_seats)
+    assert_same_rows(result, brute_force_distances(generated))
 
 
 def test_a_lone_origin_reaches_nobody(spark, tmp_path):
