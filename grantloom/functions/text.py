@@ -37,6 +37,9 @@ MISSING_MARKERS = (
 
 WORD_CHARACTERS = r"\p{L}\p{Nd}"
 
+# Legal forms that end a company's name, in lower case and without their dots.
+LEGAL_FORMS = "ab ag bv co company corp corporation gmbh inc kk limited llc ltd nv plc sa".split()
+
 
 def as_column(value: Column | str) -> Column:
     """The column itself, or the column of that name."""
@@ -79,6 +82,13 @@ def full_name(first: Column | str, last: Column | str) -> Column:
     return null_if_empty(F.trim(F.concat_ws(" ", strip(first), strip(last))))
 
 
+def company_name_key(name: Column | str) -> Column:
+    """The name without its case, punctuation and closing legal forms."""
+    dotless = F.replace(F.lower(name), F.lit("."))
+    words = F.trim(F.regexp_replace(dotless, f"[^{WORD_CHARACTERS}]+", " "))
+    return F.regexp_replace(words, rf"(?: (?:{'|'.join(LEGAL_FORMS)})\b)++\z", "")
+
+
 def title_case(text: Column | str) -> Column:
     """Start each run of letters with a capital, also after hyphens and digits."""
 

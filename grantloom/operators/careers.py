@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantloom.functions.dates import valid_date
+from grantloom.functions.numbers import percent
 from grantloom.functions.text import non_empty, strip
 from grantloom.graph.network import Network
 from grantloom.graph.overlap import partner_counts
@@ -14,7 +15,7 @@ from grantloom.model import REPORT_YEARS, Years
 from grantloom.operators.cleaning import first_patent_records, location_countries
 from grantloom.operators.dedupe import dedupe_first
 from grantloom.operators.joins import skew_join
-from grantloom.operators.links import only_known, patent_years
+from grantloom.operators.links import only_known, party_links, patent_years
 
 
 def inventor_careers(
@@ -105,3 +106,24 @@ def inventor_country_history(
             "country",
         )
     )
+
+
+def inventor_cohorts(
+    patents: DataFrame, inventors: DataFrame, relationships: DataFrame, years: Years = REPORT_YEARS
+) -> DataFrame:
+    """Per year of a first patent: how many of that ``cohort`` are ``active`` in each later year."""
+    links = party_links(relationships, "inventor_id")
+    active = (
+        skew_join(links, patent_years(patents, years), "patent_id")
+        .select("inventor_id", "year")
+        .distinct()
+        .join(inventors.select("inventor_id"), "inventor_id")
+    )
+    # Everyone is active in their first year, so a cohort's highest count is its size.
+    size = F.max("active").over(Window.partitionBy("cohort"))
+    return (
+        active.withColumn("cohort", F.min("year").over(Window.partitionBy("inventor_id")))
+        .groupBy("cohort", "year")
+        .agg(F.count("*").alias("active"))
+        .withColumn("active_pct", percent("active", size))
+    )

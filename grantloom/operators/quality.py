@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.dates import valid_date
-from grantloom.functions.text import is_blank, non_empty, short_form, strip
-from grantloom.model import FOREIGN_KEYS, PRIMARY_KEYS, Tables
+from grantloom.functions.text import company_name_key, is_blank, non_empty, short_form, strip
+from grantloom.model import FOREIGN_KEYS, PRIMARY_KEYS, UNKNOWN, Tables
 from grantloom.operators.cleaning import clean_locations, first_patent_records
 from grantloom.operators.joins import skew_join, union_all
+from grantloom.operators.links import only_known, party_links
 
 DELIVERY_KEYS = {
     "raw_patent": "patent_id",
@@ -133,3 +134,33 @@ def _faults(table: str) -> dict[str, Column]:
         "raw_location": no_key,
         "raw_assignee": no_patent_id | no_key | unknown_patent,
     }[table]
+
+
+def yearly_coverage(tables: Tables, categories: DataFrame) -> DataFrame:
+    """Per ``year``, null included: the patents, and how many have each kind of detail."""
+    patents = tables["patents"].withColumn("abstract", ~is_blank("abstract"))
+    details = {"class": categories}
+    for party, table in (("inventor", "inventors"), ("company", "companies")):
+        details[party] = only_known(tables["relationships"], tables[table], f"{party}_id")
+    for name, rows in details.items():
+        having = rows.select("patent_id", F.lit(True).alias(name)).distinct()
+        patents = patents.join(having, "patent_id", "left")
+    counts = (F.count_if(name).alias(f"with_{name}") for name in ("abstract", *details))
+    return patents.groupBy("year").agg(F.count("*").alias("patents"), *counts)
+
+
+def company_name_variants(companies: DataFrame, relationships: DataFrame) -> DataFrame:
+    """Names that several ids share up to case, punctuation and legal form, with their patents."""
+    key = company_name_key("name")
+    named = companies.where(non_empty("company_id")).withColumn("name_key", key)
+    shared = (
+        named.groupBy("name_key")
+        .agg(F.count("*").alias("companies"), F.count_distinct("name").alias("spellings"))
+        .where((F.col("companies") > 1) & ~F.col("name_key").isin("", UNKNOWN.lower()))
+    )
+    held = (
+        skew_join(party_links(relationships, "company_id"), named, "company_id")
+        .groupBy("name_key")
+        .agg(F.count_distinct("patent_id").alias("patents"))
+    )
+    return shared.join(held, "name_key", "left").fillna(0, "patents")

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantloom.functions.text import LEGAL_FORMS
 from grantloom.model import FOREIGN_KEYS, RAW_COLUMNS
 from grantloom.operators import merges, quality
 from grantloom.operators.numbering import number_rows
 from grantloom.plans import fragments as sql
+from grantloom.plans.technology import classified
 from grantloom.sources.warehouse import Warehouse
 
 
@@ -74,3 +76,45 @@ UNION ALL
 SELECT *, 'lost' FROM (FROM stored EXCEPT FROM delivered)
 WHERE patent_id IN (SELECT patent_id FROM delivered)
 """
+
+
+def yearly_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """How many of each year's patents have an abstract, a class, a known inventor and an owner.
+
+    A partial load skews trends and shares without any error. It shows here as a drop.
+    """
+    tables = Warehouse(spark, location)
+    return quality.yearly_coverage(tables, classified(tables))
+
+
+def _among(rows: str) -> str:
+    return f"count(*) FILTER (patent_id IN (SELECT patent_id FROM {rows}))"
+
+
+YEARLY_COVERAGE_SQL = f"""
+SELECT year, count(*) AS patents,
+       count(*) FILTER ({sql.stripped("abstract")} <> '') AS with_abstract,
+       {_among(sql.PRIMARY_CLASSES)} AS with_class,
+       {_among(sql.INVENTOR_PATENTS)} AS with_inventor,
+       {_among(sql.COMPANY_PATENTS)} AS with_company
+FROM patents GROUP BY year
+"""
+
+
+def company_name_variants(spark: SparkSession, location: str) -> DataFrame:
+    """Owners whose patents the rankings split over several ids or spellings of one name."""
+    tables = Warehouse(spark, location)
+    return quality.company_name_variants(tables["companies"], tables["relationships"])
+
+
+COMPANY_NAME_VARIANTS_SQL = rf"""
+WITH named AS (
+    SELECT *, regexp_extract_all(replace(lower(name), '.', ''), '[\pL\p{{Nd}}]+') AS words,
+           regexp_replace(array_to_string(words, ' '), '( ({"|".join(LEGAL_FORMS)}))+$', '')
+               AS name_key
+    FROM companies WHERE company_id <> '')
+SELECT name_key, count(DISTINCT company_id) AS companies, count(DISTINCT name) AS spellings,
+       count(DISTINCT patent_id) AS patents
+FROM named LEFT JOIN relationships USING (company_id)
+WHERE name_key NOT IN ('', 'unknown') GROUP BY name_key HAVING count(DISTINCT company_id) > 1
+"""

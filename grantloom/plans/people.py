@@ -73,3 +73,19 @@ SELECT inventor_id, valid_from,
        lead(valid_from) OVER (PARTITION BY inventor_id ORDER BY valid_from) AS valid_to, country
 FROM arrivals
 """
+
+
+def inventor_cohorts(spark: SparkSession, location: str) -> DataFrame:
+    """How many inventors begin in each year, and how many of them keep patenting."""
+    tables = Warehouse(spark, location).tables("patents", "inventors", "relationships")
+    return careers.inventor_cohorts(*tables)
+
+
+INVENTOR_COHORTS_SQL = f"""
+WITH dated AS (SELECT * FROM {sql.INVENTOR_PATENTS} JOIN {sql.REPORTED_PATENTS} USING (patent_id)),
+starts AS (
+    SELECT inventor_id, min(year) AS cohort, count(*) OVER (PARTITION BY min(year)) AS size
+    FROM dated GROUP BY inventor_id)
+SELECT cohort, year, count(DISTINCT inventor_id) AS active, active / size * 100 AS active_pct
+FROM dated JOIN starts USING (inventor_id) GROUP BY cohort, year, size
+"""

@@ -40,6 +40,14 @@ def test_title_case_follows_runs_of_letters(check):
     check(text.title_case, {sample: sample.title() for sample in samples})
 
 
+def test_company_names_lose_case_punctuation_and_legal_forms(check):
+    check(
+        text.company_name_key,
+        dict.fromkeys(["Acme Works Co., Ltd.", " ACME-WORKS S.A.", "acme works"], "acme works")
+        | {"Co Op Cocoa": "co op cocoa", "Inc.": "inc", "...": "", None: None},
+    )
+
+
 def test_terms_match_whole_words(check):
     check(
         lambda value: text.mentioned_terms(value, ["battery", "drone"]),
