@@ -25,6 +25,9 @@ STARTUP_SETTINGS = {
 QUERY_SETTINGS = {
     # A join skips its sorts if every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Rows of one key compress so well that their bytes understate the work. Split them earlier.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Sketches for this many groups are kept in memory before Spark resorts to sorting its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }

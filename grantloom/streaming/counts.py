@@ -22,7 +22,7 @@ from grantloom.plans import fragments as sql
 from grantloom.plans.technology import CATEGORY_SUMMARY_SQL
 from grantloom.sources.scratch import materialize
 from grantloom.sources.warehouse import Update
-from grantloom.streaming.feed import BATCH_BYTES, Feed, tally
+from grantloom.streaming.feed import BATCH_BYTES, Feed, new_firsts, tally
 
 
 def _with_stored(feed: Feed, table: str, rows: DataFrame) -> DataFrame:
@@ -171,8 +171,8 @@ def stream_category_summary(
     section under which it is counted, from which a move has to be taken off.
     """
     feed = Feed(spark, location, output, interval, batch_bytes)
-    classes = feed.stream("raw_cpc").drop("cpc_class", "cpc_subclass")
-    sections = primary_classes(classes).select("patent_id", F.col("cpc_section").alias("section"))
+    classes = new_firsts(feed.stream("raw_cpc").drop("cpc_class", "cpc_subclass"), primary_classes)
+    sections = classes.select("patent_id", F.col("cpc_section").alias("section"))
 
     def merge(changed: DataFrame, update: Update) -> None:
         entries = changed.select("section", F.lit(1).alias("patent_count"))

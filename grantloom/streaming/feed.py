@@ -40,6 +40,12 @@ def tally(stream: DataFrame) -> DataFrame:
     )
 
 
+def new_firsts(stream: DataFrame, keep_first: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The first record of each key, in those batches that bring a new or a lower line for it."""
+    firsts = keep_first(stream.withColumn("_arrived", F.current_timestamp()))
+    return firsts.where(F.col("_arrived") == F.current_timestamp()).drop("_arrived")
+
+
 class Feed:
     """Files that arrive under ``<location>/<table>.parquet``, and the tables kept from them.
 

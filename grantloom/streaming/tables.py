@@ -12,7 +12,7 @@ from grantloom.jobs.clean import CLEAN_PATENTS_SQL, CLEAN_RELATIONSHIPS_SQL
 from grantloom.operators import cleaning
 from grantloom.operators.joins import skew_join
 from grantloom.sources.warehouse import Update
-from grantloom.streaming.feed import BATCH_BYTES, Feed
+from grantloom.streaming.feed import BATCH_BYTES, Feed, new_firsts
 
 
 def stream_clean_patents(
@@ -34,7 +34,8 @@ def stream_clean_patents(
         texts = cleaning.first_abstracts(skew_join(raw_abstract, wanted, "patent_id", "left_semi"))
         update.upsert("clean_patents", cleaning.finish_patents(records, texts), "patent_id")
 
-    feed.run("clean_patents", cleaning.first_patent_records(feed.stream("raw_patent")), merge)
+    firsts = new_firsts(feed.stream("raw_patent"), cleaning.first_patent_records)
+    feed.run("clean_patents", firsts, merge)
     return feed.store["clean_patents"]
 
 

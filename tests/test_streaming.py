@@ -83,6 +83,17 @@ def test_streams_can_take_turns_on_one_output_but_not_lose_their_checkpoint(
         counts.stream_weekly_grants(spark, awkward, restored)
 
 
+def test_only_a_lower_line_rewrites_a_patent(spark, tmp_path):
+    write_rows(tmp_path / "raw_abstract.parquet", "raw_abstract", [])
+    for part, lines in enumerate([{"P1": 5, "P2": 6}, {"P1": 1, "P2": 9}]):
+        rows = [(line, patent, None, None, f"line {line}") for patent, line in lines.items()]
+        write_rows(tmp_path / "raw_patent.parquet" / f"{part}.parquet", "raw_patent", rows)
+        result = tables.stream_clean_patents(spark, tmp_path, tmp_path / "output")
+    assert sorted(tuples(result, "patent_id", "title")) == [("P1", "line 1"), ("P2", "line 6")]
+    newest = Warehouse(spark, tmp_path / "output").folders_in_use()["clean_patents"][-1]
+    assert tuples(spark.read.parquet(newest), "patent_id") == [("P1",)]
+
+
 def test_a_one_sided_row_is_withdrawn_when_the_other_side_arrives(spark, tmp_path):
     def run():
         return tuples(tables.stream_relationships(spark, str(tmp_path), f"{tmp_path}/output"))

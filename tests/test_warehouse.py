@@ -1,14 +1,15 @@
 """Stored tables change together or not at all, and scratch data stays in the shared folder."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from grantloom import Warehouse
-from grantloom.errors import MissingInputError, WriteConflictError
+from grantloom.errors import GrantloomError, MissingInputError, WriteConflictError
 from grantloom.session import run_each
-from grantloom.sources.scratch import Scratch, materialize, materialize_counted
+from grantloom.sources.scratch import Scratch, materialize, materialize_counted, shared_folder
 from grantloom.sources.warehouse import MAX_LAYERS
 from tests.support import assert_same_rows, tuples, write_tables
 
@@ -74,6 +75,14 @@ def test_small_upserts_are_folded_without_rewriting_the_large_layer(spark, tmp_p
     assert reopened.folders_in_use()["t"][0] == large_layer
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(GrantloomError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(named) == "hdfs:///shared"
+
+
 def test_scratch_removes_only_its_own_folder(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({"spark.checkpoint.dir": str(tmp_path)})
