@@ -34,9 +34,8 @@ class Network:
             .groupBy("patent_id", key, *patent_columns)
             .agg(F.min("id").alias("link"))
         )
-        self.members = self.pairs.groupBy(key).agg(
-            F.min("link").alias("member"), F.count("*").alias("patents")
-        )
+        numbers = [F.min("link").alias("member"), F.count("*").alias("patents")]
+        self.members = materialize(self.pairs.groupBy(key).agg(*numbers))
         teams = (
             self.pairs.groupBy("patent_id")
             .agg(F.min("link").alias("team"), F.count("*").alias("size"))

@@ -26,21 +26,20 @@ def inventor_careers(
     network = Network(inventors, dated, "inventor_id", patent_columns=["year"])
     # Consecutive years keep the same distance to their place in the inventor's list of years.
     run = F.col("year") - F.row_number().over(Window.partitionBy("inventor_id").orderBy("year"))
-    streak = F.count("*").over(Window.partitionBy("inventor_id", "run"))
-    careers = (
+    sums = [F.min("member").alias("member"), F.sum("patents").alias("patents")]
+    runs = (
         network.pairs.groupBy("inventor_id", "year")
-        .agg(F.count("*").alias("patents"), F.min("link").alias("link"))
+        .agg(F.min("link").alias("member"), F.count("*").alias("patents"))
         .withColumn("run", run)
-        .withColumn("streak", streak)
-        .groupBy("inventor_id")
-        .agg(
-            F.min("link").alias("member"),
-            F.sum("patents").alias("patents"),
-            F.min("year").alias("first_year"),
-            F.max("year").alias("last_year"),
-            F.count("*").alias("active_years"),
-            F.max("streak").alias("longest_streak"),
-        )
+        .groupBy("inventor_id", "run")
+        .agg(*sums, F.min("year").alias("start"), F.count("*").alias("length"))
+    )
+    careers = runs.groupBy("inventor_id").agg(
+        *sums,
+        F.min("start").alias("first_year"),
+        F.max(F.col("start") + F.col("length") - 1).cast("int").alias("last_year"),
+        F.sum("length").alias("active_years"),
+        F.max("length").alias("longest_streak"),
     )
     return (
         careers.join(partner_counts(network.seats), "member", "left")
