@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from grantloom.cli import commands
+from grantloom.session import run_each
 from tests.support import assert_matches_sql
 
 COMMANDS = commands()
@@ -15,11 +16,18 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["generated", "awkward", "empty"])
+@pytest.fixture(scope="module")
+def sessions(spark, generated, awkward, empty):
+    """A session for each location, so that all three can be checked at once."""
+    return {location: spark.newSession() for location in (generated, awkward, empty)}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, name, tables):
-    location = request.getfixturevalue(tables)
-    assert_matches_sql(COMMANDS[name](spark, location), location, STATEMENTS[name])
+def test_query_matches_its_sql(spark, sessions, name):
+    def check(location):
+        assert_matches_sql(COMMANDS[name](sessions[location], location), location, STATEMENTS[name])
+
+    run_each(spark, check, sessions)
 
 
 def test_no_statement_is_left_without_a_query():
