@@ -77,8 +77,9 @@ def ingest_delivery(spark: SparkSession, raw_folder: str, output: str | None = N
 def store_delivery(spark: SparkSession, raw_folder: str, output: str | None = None) -> DataFrame:
     """Store a delivery's files as raw tables, for the checks, merges and class-based queries.
 
-    The classification file is optional. If it is there, each patent is classified once and for
-    all queries, in ``patent_categories``. Returns each table's number of rows.
+    They replace any raw tables at ``output``. The classification file is optional. If it is
+    there, each patent is classified once for all queries, in ``patent_categories``. Returns each
+    table's number of rows.
     """
     has_classes = files.exists(spark, f"{raw_folder}/{RAW_FILES['raw_cpc']}")
     with Scratch(spark), Warehouse(spark, output_folder(spark, output)).update() as update:
