@@ -1,4 +1,4 @@
-"""The NumPy steps that run inside tasks, each on one piece of a graph of bounded size."""
+"""The Python steps that run inside tasks, each on one piece of a graph of bounded size."""
 
 import sys
 from collections import defaultdict
@@ -10,7 +10,10 @@ from pyspark import cloudpickle
 # These functions travel with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The arrays of a block. Each is stored as the raw bytes of one column.
+# The arrays of a block, as grantloom.graph.influence lays them out. Each is stored as raw bytes.
+# Per node: its number, its seats, and its strength, the co-members summed over its teams.
+# Per wire end: the index of its node and of its wire.
+# Per peer block: its number, and where its wires start in the block's sorted wires.
 _ARRAYS = {
     "nodes": np.int64,
     "seats": np.float64,

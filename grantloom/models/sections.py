@@ -19,7 +19,7 @@ def predict_sections(patents: DataFrame, categories: DataFrame) -> DataFrame:
 
     A multinomial naive Bayes model over hashed words learns from the labelled patents whose id
     does not end in 0 or 5. It trains in one pass, and its size is fixed by the number of hash
-    buckets, so it travels to the texts instead of the texts being shuffled to it.
+    buckets, so each task holds all of it and words are never shuffled one by one.
     """
     usable = categories.where(F.col("section").isin(*SECTIONS)).select(
         "patent_id", F.col("section").alias("actual_section")

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know table layouts, never locations."""
+"""Transformations from DataFrames to DataFrames. They know table layouts, never locations.
+
+Most are lazy. Those that need a costly intermediate result more than once store it when they are
+called, through :func:`grantloom.sources.scratch.materialize`.
+"""
