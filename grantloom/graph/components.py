@@ -1,22 +1,17 @@
 """Connected components by randomised contraction.
 
-In each step every node merges into the neighbour, or itself, with the lowest hash. That removes
-a fixed share of the nodes in expectation, so even a long chain takes a logarithmic number of
-steps on an ever smaller graph (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020).
+In each step every node merges into the neighbour, or itself, that comes first in some order. A
+random order removes a fixed share of the nodes in expectation, so even a long chain takes a
+logarithmic number of steps on an ever smaller graph (Bögeholz, Brand and Todor, "In-database
+connected component analysis", 2020).
 """
 
-from math import inf
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.graph.kernels import label_components
-from grantloom.operators.joins import skew_join
+from grantloom.operators.joins import broadcast_if_few, skew_join
 from grantloom.sources.scratch import Scratch, materialize, materialize_counted
 
-LAST_EDGES = 100_000
-
 
 def star_edges(rows: DataFrame, group: str, node: str) -> DataFrame:
     """Edges from each node of a group to its lowest, which connect it with one edge per node."""
@@ -24,24 +19,26 @@ def star_edges(rows: DataFrame, group: str, node: str) -> DataFrame:
     return skew_join(rows, centres, group).select(node, "other")
 
 
-def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for two columns of node numbers. Self-loops are ignored.
 
-    A component is labelled with one of its nodes. Once contraction has left ``last_edges`` edges
-    or fewer, one task finishes them, which saves a long tail of tiny steps.
+    A component is labelled with one of its nodes. The graph is contracted until no edge is left.
+    An order is kept while it halves the edges, because large merged nodes come early in it and
+    take in all their neighbours at once. The first order is that of the numbers themselves.
     """
     with Scratch(edges.sparkSession) as scratch:
-        remaining = materialize(_simplify(edges.toDF("a", "b")))
-        merges, count = [], inf
-        while count > last_edges:
-            merges.append(materialize(_lowest_neighbours(remaining, len(merges))))
-            remaining, count = materialize_counted(_merge_ends(remaining, merges[-1]))
-        labels = remaining.groupBy().applyInArrow(label_components, "node long, target long")
-        for merge in reversed(merges):
-            later = labels.toDF("target", "final")
-            labels = skew_join(merge, later, "target", "left").select(
-                "node", F.coalesce("final", "target")
-            )
+        remaining, count = materialize_counted(_simplify(edges.toDF("a", "b")))
+        merges, order = [], 0
+        while before := count:
+            merges.append((materialize(_first_neighbours(remaining, order)), 2 * count))
+            merged = _merge_ends(remaining, broadcast_if_few(*merges[-1]))
+            remaining, count = materialize_counted(merged)
+            order += 2 * count > before
+        labels, nodes = merges.pop() if merges else (remaining, 0)
+        for merge, more_nodes in reversed(merges):
+            later = broadcast_if_few(labels.toDF("target", "final"), nodes)
+            joined = skew_join(merge, later, "target", "left")
+            labels, nodes = joined.select("node", F.coalesce("final", "target")), more_nodes
         return scratch.keep(labels.toDF("node", "component"))
 
 
@@ -50,11 +47,11 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    """Each ``node`` with the ``target`` that it merges into in this step."""
+def _first_neighbours(edges: DataFrame, order: int) -> DataFrame:
+    """Each ``node`` with the ``target`` that it merges into under the numbered order."""
 
     def lot(node: str) -> Column:
-        return F.xxhash64(F.lit(step), node)
+        return F.xxhash64(F.lit(order), node) if order else F.col(node)
 
     lower_end = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
     return (

@@ -78,18 +78,6 @@ def send_pools(layout: pa.Table, inbox: pa.Table) -> pa.Table:
     return pa.concat_tables([memo, _scatter(layout, block, _gather(block, shares))])
 
 
-def label_components(edges: pa.Table) -> pa.Table:
-    """Each ``node`` of the edges ``a``, ``b``, with its component's lowest node as ``target``."""
-    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-        ends = root[ends]
-    return pa.table({"node": nodes, "target": nodes[root]})
-
-
 def search_rest(seats: pa.Table) -> pa.Table:
     """``member`` and ``distance`` of all whom the seats with a ``distance`` still lead to."""
     teams, rosters, distances = defaultdict(list), defaultdict(list), {}

@@ -121,7 +121,7 @@ def test_a_long_chain_is_one_network(spark, tmp_path):
 
 def test_contraction_alone_finds_all_components(spark):
     chains = spark.range(400).where("id % 100 != 99").selectExpr("id", "id + 1")
-    labels = dict(connected_components(chains, last_edges=0).collect())
+    labels = dict(connected_components(chains).collect())
     assert sorted(labels) == list(range(400))
     assert all(label == labels[node // 100 * 100] for node, label in labels.items())
     assert all(label // 100 == node // 100 for node, label in labels.items())
