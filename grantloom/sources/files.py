@@ -5,7 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantloom.errors import MissingInputError
+from grantloom.errors import GrantloomError, MissingInputError
 
 
 def _locate(spark: SparkSession, path: str):
@@ -19,6 +19,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path's full address, with the scheme of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder, and return its full address. One that holds anything is refused."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    if len(system.listStatus(location)):
+        raise GrantloomError(f"{path} is not empty. Choose a new folder.")
+    return qualified(spark, path)
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     system, location = _locate(spark, path)
