@@ -145,8 +145,9 @@ def _validate(turns: DataFrame, template: ChatTemplate, block_turns: int) -> Dat
         )
     )
 
-    # A run of the machine has a ``state``, null after a forbidden turn, and has ``passed`` turns.
+    # A run of the machine has a ``state``, empty after a forbidden turn, and has ``passed`` turns.
     def run(state: Column, passed: Column | int = 0) -> Column:
+        state = F.coalesce(state, F.lit(""))
         return F.struct(state.alias("state"), F.lit(passed).cast("long").alias("passed"))
 
     def take_turn(so_far: Column, turn: Column) -> Column:
