@@ -18,8 +18,8 @@ from grantloom.llm.words import WordCache, find_words
 # A task should encode about this much text, so that most words are already in its cache.
 TASK_BYTES = 96 * MB
 ENCODE_BYTES = 2 * MB
-# The library's results are large objects, so only this many are held at a time.
-_TEXTS_PER_CALL = 4096
+# A call to the library costs about as much as a word, so new words go there in groups.
+_WORDS_PER_CALL = 48
 # Tells tokenizers that ignore white space from those that encode it or merge across it.
 _PROBE = " Of the  in\tthe\nit 's 1 2\r\n. , e \N{COMBINING ACUTE ACCENT} \x0b\x0c日 本 "
 
@@ -50,15 +50,15 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._words = WordCache(self._encode_each)
+        self._words = WordCache(self._encode_words)
         probe = from_binary(pa.array([_PROBE]))
-        alike = np.array_equal(self._encode_by_word(*probe)[0], self._encode_each(*probe)[0])
+        alike = np.array_equal(self._encode_by_word(*probe)[0], self._encode_whole(*probe)[0])
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._by_word = alike and all(token.content.split() == [token.content] for token in added)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, as little-endian unsigned 32-bit numbers. Null is empty text."""
-        encode = self._encode_by_word if self._by_word else self._encode_each
+        encode = self._encode_by_word if self._by_word else self._encode_whole
         ids, offsets = encode(*from_binary(texts))
         ended = np.insert(ids, offsets[1:], self._end_id).astype("<u4")
         return ended, offsets + np.arange(len(offsets))
@@ -68,13 +68,22 @@ class DocumentEncoder:
         ids, id_offsets = self._words.encode(data, starts, ends)
         return ids, id_offsets[word_offsets]
 
-    def _encode_each(self, data: np.ndarray, offsets: np.ndarray) -> Ragged:
-        texts = to_binary(data, offsets).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        rows = [
-            encoding.ids
-            for at in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[at : at + _TEXTS_PER_CALL], add_special_tokens=False
-            )
-        ]
+    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> Ragged:
+        words, ids, token_starts, before = _strings(data, offsets), [], [], 0
+        for at in range(0, len(words), _WORDS_PER_CALL):
+            group = " ".join(words[at : at + _WORDS_PER_CALL])
+            encoding = self._tokenizer.encode(group, add_special_tokens=False)
+            ids += encoding.ids
+            token_starts += [before + start for start, _ in encoding.offsets]
+            before += len(group) + 1
+        word_starts = offsets_of([len(word) + 1 for word in words])
+        return np.array(ids, np.int32), np.searchsorted(token_starts, word_starts)
+
+    def _encode_whole(self, data: np.ndarray, offsets: np.ndarray) -> Ragged:
+        texts = _strings(data, offsets)
+        rows = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         return np.fromiter(chain.from_iterable(rows), np.int32), offsets_of(list(map(len, rows)))
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> list[str]:
+    return to_binary(data, offsets).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()

@@ -59,14 +59,13 @@ def hash_words(texts: ArrowColumn, lower: bool) -> Ragged:
 
 
 class WordCache:
-    """Remembers the token ids of words, so that a task encodes each distinct word about once.
+    """Remembers the token ids of words, so that a task encodes each distinct word once.
 
-    ``encode`` turns the bytes of words into their ids, both as ragged arrays. The cache starts
-    afresh when it is full, which keeps it below 100 MB.
+    ``encode`` turns the bytes of words into their ids, both as ragged arrays. The cache is a hash
+    table with linear probing. It starts afresh when it is half full, which keeps it near 80 MB.
     """
 
-    SLOT_BITS = 22
-    MAX_WORDS = 1 << 21
+    SLOTS = 1 << 22
     MAX_IDS = 1 << 23
 
     def __init__(self, encode: Callable[[np.ndarray, np.ndarray], Ragged]):
@@ -75,29 +74,46 @@ class WordCache:
 
     def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:
         """The ids of each of these non-empty spans of ``data``."""
-        if len(self._hashes) > self.MAX_WORDS or len(self._ids) > self.MAX_IDS:
+        if 2 * len(self._hashes) >= self.SLOTS or len(self._ids) > self.MAX_IDS:
             self._clear()
-        hashes = hash_spans(data, starts, ends)
-        slots = (hashes >> (64 - self.SLOT_BITS)).view(np.int64)
-        entries = self._entry_of[slots].astype(np.int64)
+        hashes = hash_spans(data, starts, ends).view(np.int64)
+        entries = self._find(hashes)
 
-        missed = np.flatnonzero(self._hashes[entries] != hashes)
+        missed = np.flatnonzero(entries == 0)
         new, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        entries[missed] = len(self._hashes) + which
         first = missed[first]
         places, word_offsets = ranges(starts[first], ends[first] - starts[first])
-        ids, id_offsets = self._encode(data[places], word_offsets)
-        self._entry_of[slots[missed]] = entries[missed] = len(self._hashes) + which
-        self._hashes = np.concatenate([self._hashes, new])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + id_offsets[1:]])
-        self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
+        self._add(new, *self._encode(data[places], word_offsets))
 
         begins = self._offsets[entries]
         places, offsets = ranges(begins, self._offsets[1:][entries] - begins)
         return self._ids[places], offsets
 
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        entries = self._entry_of[hashes & (self.SLOTS - 1)].astype(np.int64)
+        probing, step = np.flatnonzero(self._hashes[entries] != hashes), 0
+        while len(probing := probing[entries[probing] != 0]):
+            step += 1
+            entries[probing] = self._entry_of[(hashes[probing] + step) & (self.SLOTS - 1)]
+            probing = probing[self._hashes[entries[probing]] != hashes[probing]]
+        return entries
+
+    def _add(self, hashes: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> None:
+        known = len(self._hashes)
+        self._hashes = np.concatenate([self._hashes, hashes])
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
+        self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
+        waiting, step = np.arange(known, min(len(self._hashes), self.SLOTS // 2)), 0
+        while len(waiting):
+            slots = (self._hashes[waiting] + step) & (self.SLOTS - 1)
+            free = self._entry_of[slots] == 0
+            self._entry_of[slots[free]] = waiting[free]
+            waiting, step = waiting[self._entry_of[slots] != waiting], step + 1
+
     def _clear(self) -> None:
         # Free slots point to entry 0, which stands for no word.
-        self._entry_of = np.zeros(1 << self.SLOT_BITS, np.int32)
-        self._hashes = np.zeros(1, np.uint64)
+        self._entry_of = np.zeros(self.SLOTS, np.int32)
+        self._hashes = np.zeros(1, np.int64)
         self._offsets = np.zeros(2, np.int64)
         self._ids = np.empty(0, np.int32)
