@@ -1,14 +1,14 @@
 """Packing documents into training windows by Karmarkar-Karp multiway differencing.
 
-A document is cut only where it is longer than a window. The pieces are dealt into groups of
-bounded size, and each group is partitioned on its own (Karmarkar and Karp, "The differencing
-method of set partitioning", 1982).
+A document that is longer than a window is cut into full windows and a rest. The pieces are dealt
+into groups of bounded size, and each group is partitioned on its own (Karmarkar and Karp, "The
+differencing method of set partitioning", 1982), with more windows for as long as one overflows.
 """
 
 import heapq
 from bisect import insort
 from collections.abc import Iterator
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.llm import corpus
-from grantloom.llm.arrays import offsets_of, ranges, row_numbers, to_binary
+from grantloom.llm.arrays import from_binary, offsets_of, ranges, row_numbers, to_binary
 from grantloom.llm.batches import text_batches
 from grantloom.llm.tokens import ENCODE_BYTES, TASK_BYTES, DocumentEncoder, share_vocabulary
 
@@ -28,6 +28,7 @@ def pack_documents(
     vocabulary: str,
     end_id: int,
     capacity: int = 2048,
+    extra_windows: float = 0.005,
     group_pieces: int = 2048,
 ) -> DataFrame:
     """Encode each ``text`` with a vocabulary file and place its pieces in windows.
@@ -37,6 +38,10 @@ def pack_documents(
     but not consecutive) and ``offset`` (its place there, without gaps from 0). No window holds
     more than ``capacity`` ids, and a task packs about ``group_pieces`` pieces at most at a time.
 
+    To keep pieces whole, a group may use ``extra_windows`` more than the fewest possible, as a
+    share. What overflows even then is cut off and packed into further windows. With 1, no piece
+    is cut in practice, at a few percent of padding.
+
     Every document ends with ``end_id``, so a null or empty text is a piece of one id. A very
     long text fills whole windows, and only its rest shares one. Pieces of equal length are taken
     by ``doc_id`` and ``start``, so the result does not depend on partitioning. Rows without an
@@ -55,7 +60,7 @@ def pack_documents(
             yield _cut(batch["doc_id"], *encoder.encode(batch["text"]), capacity)
 
     def place(key: tuple, pieces: pa.Table) -> pa.Table:
-        return _place(pieces.drop_columns("group"), key[0].as_py() << 32, capacity)
+        return _place(pieces.drop_columns("group"), key[0].as_py() << 32, capacity, extra_windows)
 
     return (
         docs.coalesce(corpus.parts_for(spark, size, TASK_BYTES))
@@ -78,15 +83,15 @@ def assemble_windows(pieces: DataFrame) -> DataFrame:
     )
 
 
-def fit_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """The window of each length, in as few windows as differencing can keep within capacity."""
-    count = ceil(lengths.sum() / capacity)
+def fit_windows(lengths: np.ndarray, capacity: int, extra_windows: float = inf) -> np.ndarray:
+    """The window of each length. The count rises until none overflows or the extra ones run out."""
+    count = fewest = ceil(lengths.sum() / capacity)
     while True:
         windows = difference(lengths.tolist(), count)
         excess = _relieve(lengths, windows, capacity)
-        if not excess:
+        if not excess or count - fewest >= fewest * extra_windows:
             return windows
-        count += ceil(excess / capacity)
+        count += 1
 
 
 def difference(lengths: list[int], count: int) -> np.ndarray:
@@ -116,17 +121,17 @@ def difference(lengths: list[int], count: int) -> np.ndarray:
 
 
 def _relieve(lengths: np.ndarray, windows: np.ndarray, capacity: int) -> int:
-    """Let each overfull window swap one piece for a shorter one, and return the excess left.
-
-    Differencing leaves loads about one short document apart. This saves most of that padding.
-    """
+    """Let overfull windows swap pieces for shorter ones, and return the excess that is left."""
     room = capacity - np.bincount(windows, lengths).astype(np.int64)
     for window in np.argsort(room, kind="stable")[: np.count_nonzero(room < 0)]:
-        own = np.flatnonzero(windows == window)
-        relief = lengths[own, None] - lengths
-        possible = np.flatnonzero((relief >= -room[window]) & (relief <= room[windows]))
-        if len(possible):
-            row, other = divmod(possible[relief.take(possible).argmin()], len(lengths))
+        while room[window] < 0:
+            own = np.flatnonzero(windows == window)
+            relief = lengths[own, None] - lengths
+            swaps = np.flatnonzero((relief > 0) & (relief <= room[windows]))
+            if not len(swaps):
+                break
+            closest = swaps[np.abs(relief.take(swaps) + room[window]).argmin()]
+            row, other = divmod(closest, len(lengths))
             room[window] += relief[row, other]
             room[windows[other]] -= relief[row, other]
             windows[own[row]], windows[other] = windows[other], window
@@ -149,16 +154,37 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int)
     )
 
 
-def _place(pieces: pa.Table, first_window: int, capacity: int) -> pa.Table:
-    order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-    pieces = pieces.sort_by(order)
-    lengths = pieces["length"].to_numpy()
-    full = np.count_nonzero(lengths == capacity)
-    windows = np.concatenate([np.arange(full), full + fit_windows(lengths[full:], capacity)])
-    by_window = np.argsort(windows, kind="stable")
-    windows, before = windows[by_window], offsets_of(lengths[by_window])[:-1]
-    return (
-        pieces.take(by_window)
-        .append_column("sequence_id", pa.array(first_window + windows))
-        .append_column("offset", pa.array(before - before[np.searchsorted(windows, windows)]))
-    )
+def _place(pieces: pa.Table, first_window: int, capacity: int, extra_windows: float) -> pa.Table:
+    placed = []
+    while len(pieces):
+        order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
+        pieces = pieces.sort_by(order)
+        lengths = pieces["length"].to_numpy()
+        full = np.count_nonzero(lengths == capacity)
+        shared = full + fit_windows(lengths[full:], capacity, extra_windows)
+        windows = first_window + np.concatenate([np.arange(full), shared])
+
+        by_window = np.argsort(windows, kind="stable")
+        windows, before = windows[by_window], offsets_of(lengths[by_window])[:-1]
+        offsets = before - before[np.searchsorted(windows, windows)]
+        heads, tails = _split(pieces.take(by_window), (capacity - offsets).clip(0))
+        heads = heads.append_column("sequence_id", [windows]).append_column("offset", [offsets])
+        placed.append(heads.filter(offsets < capacity))
+        pieces, first_window = tails.filter(tails["length"].to_numpy() > 0), windows[-1] + 1
+    return pa.concat_tables(placed)
+
+
+def _split(pieces: pa.Table, room: np.ndarray) -> tuple[pa.Table, pa.Table]:
+    """Of each piece, the part that fits its room, and the rest. Either may be empty."""
+    ids, bounds = from_binary(pieces["ids"], "<u4")
+    fitting = np.minimum(np.diff(bounds), room)
+    bounds = np.insert(bounds, np.arange(1, len(bounds)), bounds[:-1] + fitting)
+    parts = to_binary(ids, bounds)
+
+    def part(which: int) -> pa.Table:
+        rows = np.arange(which, len(parts), 2)
+        start = pieces["start"].to_numpy() + which * fitting
+        changed = {"start": start, "length": np.diff(bounds)[rows], "ids": parts.take(rows)}
+        return pa.table(dict(zip(pieces.column_names, pieces.columns)) | changed)
+
+    return part(0), part(1)
