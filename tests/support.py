@@ -18,6 +18,8 @@ from grantloom.model import SCHEMAS
 
 def data_folder(scale: str) -> str:
     """The folder of the generated tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -69,11 +71,9 @@ def json_rows(folder: Path) -> list[dict]:
 def run_duckdb(location: str, statement: str) -> pa.Table:
     """The result of SQL over the tables at a location."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(location) / f"{table}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for path in Path(location).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
