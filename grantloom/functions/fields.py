@@ -22,10 +22,11 @@ def split_fields(record: Column, separator: str) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The value that a field stands for."""
+    """The value that a field stands for. One that goes on after its closing quote is unchanged."""
     raw = field.cast("binary")
     inner = raw.substr(F.lit(2), F.length(raw) - 2).cast("string")
-    is_quoted = field.startswith('"') & field.endswith('"')
+    stray_quote = F.replace(inner, F.lit('""')).contains('"')
+    is_quoted = field.startswith('"') & field.endswith('"') & ~stray_quote & (field != '"')
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 

@@ -62,24 +62,21 @@ def ingest_delivery(spark: SparkSession, raw_folder: str, output: str | None = N
     folder = output_folder(spark, output)
     read_counts = write_clean_files(spark, raw_folder, folder)
 
-    def saved(table: str) -> DataFrame:
-        rows = read_clean_csv(spark, clean_file(folder, table), table)
-        return rows.agg(F.lit("saved"), F.lit(table), F.count("*"))
+    def count_saved(table: str) -> int:
+        return read_clean_csv(spark, clean_file(folder, table), table).count()
 
-    read = [
-        spark.range(1, numPartitions=1).select(F.lit("read"), F.lit(table), F.lit(count))
-        for table, count in read_counts.items()
-    ]
-    lines = [*read, *run_each(spark, saved, WAREHOUSE_TABLES).values()]
-    return union_all(line.toDF("stage", "dataset", "row_count") for line in lines)
+    with Scratch(spark):
+        counts = {"read": read_counts, "saved": run_each(spark, count_saved, WAREHOUSE_TABLES)}
+    lines = [(stage, *line) for stage, tables in counts.items() for line in tables.items()]
+    return spark.createDataFrame(lines, "stage string, dataset string, row_count long")
 
 
 def store_delivery(spark: SparkSession, raw_folder: str, output: str | None = None) -> DataFrame:
     """Store a delivery's files as raw tables, for the checks, merges and class-based queries.
 
-    They replace any raw tables at ``output``. The classification file is optional. If it is
-    there, each patent is classified once for all queries, in ``patent_categories``. Returns each
-    table's number of rows.
+    They replace any raw tables at ``output``, so a partial delivery goes into a folder of its own
+    and is merged from there. The classification file is optional. If it is there, each patent is
+    classified once for all queries, in ``patent_categories``. Returns each table's number of rows.
     """
     has_classes = files.exists(spark, f"{raw_folder}/{RAW_FILES['raw_cpc']}")
     with Scratch(spark), Warehouse(spark, output_folder(spark, output)).update() as update:

@@ -54,16 +54,14 @@ def select_fields(
     accepted = headers.where(F.size("missing") == 0).select(
         "file_name", "header_line", places.alias("places")
     )
-    values = F.transform("places", lambda place: unquote(F.get("fields", place)))
     named = [
-        null_if_missing(F.get("values", index), markers).alias(name)
+        null_if_missing(unquote(F.get("fields", F.get("places", index))), markers).alias(name)
         for index, name in enumerate(columns)
     ]
     return (
         skew_join(records, accepted, "file_name")
         .where(_is_data())
         .withColumn("fields", _fields("content", separator))
-        .withColumn("values", values)
         .select("file_name", "line_no", *named)
     )
 

@@ -1,12 +1,11 @@
 """Headered text files: raw tab-separated input, and the clean CSV handed from job to job."""
 
-import csv
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField
 
 from grantloom.errors import MissingColumnError
 from grantloom.functions.dates import year_number
@@ -20,15 +19,6 @@ from grantloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# The largest file that one task may read whole. Larger ones are cut into records in parallel.
-WHOLE_FILE_BYTES = 1 << 30
-
-# Standard CSV quoting. Without the second option the reader takes U+0000 for an escape.
-QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-# The low bits of monotonically_increasing_id(), which count the rows of one task.
-_ROW_BITS = 33
-
 
 def read_tsv(spark: SparkSession, path: str, columns: Sequence[str], **options) -> DataFrame:
     """:func:`read_delimited` for tab-separated files."""
@@ -43,35 +33,23 @@ def read_delimited(
     *,
     optional: Sequence[str] = (),
     markers: Sequence[str] = MISSING_MARKERS,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Read a UTF-8 file, or a folder of parts with one header, as ``line_no`` and text columns.
+    """Read a UTF-8 file, or a folder of headered parts, as ``line_no`` and text columns.
 
-    ``line_no`` follows record order, through parts in name order, and may have gaps. Columns are
-    found by exact header name, and absent ``optional`` ones are null. Short records are padded,
-    surplus fields are ignored, invalid bytes become U+FFFD, and empty fields and ``markers``
-    become null.
+    Records end with LF or CRLF, also mixed, and quoted text is left as it is. ``line_no`` follows
+    record order, through parts in name order, and may have gaps. Columns are found by exact header
+    name in each part, and absent ``optional`` ones are null. Short records are padded, surplus
+    fields are ignored, invalid bytes become U+FFFD, and empty fields and ``markers`` become null.
     """
-    parts = files.data_files(spark, path)
-    count, largest, first_path = parts.agg(F.count("*"), F.max("bytes"), F.min("path")).first()
-    header = _read_header(spark, first_path, separator) if count else []
     required = [name for name in columns if name not in optional]
-    _refuse_missing(path, [name for name in required if name not in header])
-
-    distinct_names = len({name.lower() for name in header if name}) == len(header)
-    if largest <= whole_file_bytes and distinct_names:
-        rows = _read_whole_files(spark, path, header, separator)
-        if count > 1:
-            rows = _order_across_parts(rows, parts, count)
-        places = {name: F.col(f"field_{index}") for index, name in enumerate(header)}
-        absent = F.lit(None).cast("string")
-        fields = (null_if_missing(places.get(c, absent), markers).alias(c) for c in columns)
-        return rows.select("line_no", *fields)
-
     records = read_records(spark, path, separator)
-    headers = materialize(file_headers(records.where("split_start = 0"), required, separator))
-    if refused := headers.where(F.size("missing") > 0).first():
-        _refuse_missing(f"{path}/{refused.file_name}", refused.missing)
+    headers = materialize(file_headers(records.where("is_first"), required, separator))
+    lacking = F.when(F.size("missing") > 0, F.struct("file_name", "missing"))
+    count, refused = headers.agg(F.count("*"), F.min(lacking)).first()
+    if refused or not count:
+        name, missing = refused or ("its data", required)
+        raise MissingColumnError(f"At {path}, the header of {name} lacks: {', '.join(missing)}.")
+    headers = broadcast_if_few(headers, count)
     return select_fields(records, headers, columns, separator, markers).drop("file_name")
 
 
@@ -112,39 +90,3 @@ def _typed(field: StructField) -> Column:
     if field.dataType == DateType():
         return F.col(field.name).try_cast("date")
     return F.col(field.name)
-
-
-def _refuse_missing(path: str, missing: Sequence[str]) -> None:
-    if missing:
-        raise MissingColumnError(f"The header of {path} lacks: {', '.join(missing)}.")
-
-
-def _read_header(spark: SparkSession, path: str, separator: str) -> list[str]:
-    first = spark.read.text(path).where(F.col("value") != "").first()
-    return next(csv.reader([first.value], delimiter=separator)) if first else []
-
-
-def _read_whole_files(
-    spark: SparkSession, path: str, header: Sequence[str], separator: str
-) -> DataFrame:
-    schema = StructType([StructField(name, StringType()) for name in header])
-    # enforceSchema=False fails on a part with another header, where the default would misread it.
-    rows = spark.read.csv(
-        path, schema, sep=separator, header=True, enforceSchema=False, multiLine=True, **QUOTING
-    )
-    row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    return rows.select("_metadata.file_name", row_in_task + 1, "*").toDF(
-        "file_name", "line_no", *(f"field_{index}" for index in range(len(header)))
-    )
-
-
-def _order_across_parts(rows: DataFrame, parts: DataFrame, count: int) -> DataFrame:
-    """Put each part's place in name order into the high bits of ``line_no``.
-
-    As an outer join to distinct names, this drops out of plans that never use ``line_no``.
-    """
-    place = F.row_number().over(Window.orderBy("file_name")).cast("long") - 1
-    starts = parts.select("file_name").distinct().withColumn("start", F.shiftleft(place, _ROW_BITS))
-    return rows.join(broadcast_if_few(starts, count), "file_name", "left").withColumn(
-        "line_no", F.col("start") + F.col("line_no")
-    )

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantloom.sources import files
-from grantloom.sources.delimited import QUOTING, write_csv
+from grantloom.sources.delimited import write_csv
 from grantloom.sources.scratch import Scratch
 
 UNDATED = "undated"
 
+# The format that write_csv gives. Without the second option the reader takes U+0000 for an escape.
+_OWN_FORMAT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+
 
 def _write_one_file(spark: SparkSession, path: str, write_one_part: Callable[[str], None]) -> None:
     with Scratch(spark) as scratch:
@@ -28,7 +31,7 @@ def export_csv(report: DataFrame, path: str, order: Sequence[Column | str] = ())
     spark = report.sparkSession
     rows = report.repartition(1).sortWithinPartitions(*order) if order else report.coalesce(1)
     _write_one_file(spark, path, lambda folder: write_csv(rows, folder))
-    return spark.read.csv(path, report.schema, header=True, multiLine=True, **QUOTING)
+    return spark.read.csv(path, report.schema, header=True, multiLine=True, **_OWN_FORMAT)
 
 
 def export_json(document: DataFrame, path: str) -> None:

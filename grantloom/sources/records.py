@@ -1,19 +1,24 @@
 """Cut delimited files of any size into records, in parallel, although values hold line breaks.
 
-Spark's CSV reader either splits a file at every line break or gives all of it to one task. Here
-a file is read as plain lines. Each line notes whether it would end inside a quoted value, once
-for starting outside one and once for starting inside. Chaining these notes within each split,
-and then from split to split, tells which line breaks really end a record.
+A record ends at a line feed outside quotes, with or without a carriage return before it. Spark's
+CSV reader either splits a file at every line break or gives all of it to one task. Here a file is
+read as plain lines, and each split is followed twice: as if it started outside a quoted value, and
+as if inside. Chaining the outcomes from split to split tells which of the two is true. Only that
+small table travels, and only the lines of records that span several are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from grantloom.errors import GrantloomError
 from grantloom.functions.fields import ends_inside_quotes
 from grantloom.operators.joins import broadcast_if_few
 from grantloom.operators.ranking import sum_before
-from grantloom.sources import files
-from grantloom.sources.scratch import materialize, materialize_counted
+from grantloom.sources import files, quote_states
+from grantloom.sources.scratch import materialize
+
+# A record of more bytes is taken for a quote that was never closed.
+LONGEST_RECORD = 256 << 20
 
 _SPLIT = ["file_name", "split_start"]
 
@@ -22,109 +27,96 @@ def read_records(spark: SparkSession, path: str, separator: str = "\t") -> DataF
     """``line_no``, ``file_name`` and the bytes ``content`` of each record in a file or folder.
 
     ``line_no`` is the line on which the record starts, counted through the files in name order.
-    ``split_start`` is the byte at which the piece of the file with that line begins.
+    ``is_first`` marks the first record of each file that is not empty.
     """
     files.require(spark, path)
     lines = materialize(_read_lines(spark, path, separator))
-    chained = _chain_quotes(lines.drop("text"), Window.partitionBy(_SPLIT).orderBy("row_id"))
-    splits = broadcast_if_few(*materialize_counted(_summarize_splits(chained)))
-    pieces = materialize(_record_pieces(chained.join(splits, _SPLIT)))
-
-    numbered = lines.join(splits, _SPLIT).select(
-        (F.col("row_id") + F.col("line_offset")).alias("line_no"), *_SPLIT, "row_id", "text"
+    splits = materialize(_summarize_splits(lines))
+    overlong = F.when(F.col("open_bytes") > LONGEST_RECORD, F.col("file_name"))
+    count, unclosed = splits.agg(F.count("*"), F.min(overlong)).first()
+    if unclosed:
+        raise GrantloomError(f"A quote in {unclosed} is not closed within {LONGEST_RECORD} bytes.")
+
+    numbered = lines.join(broadcast_if_few(splits, count), _SPLIT).select(
+        (F.col("row_id") + F.col("line_offset")).alias("line_no"),
+        "file_name",
+        "first_filled",
+        "text",
+        (F.col("records_before") + _true_state()["ended"]).alias("record"),
     )
-    whole = numbered.join(pieces, "row_id", "left_anti").drop("row_id")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
     rejoined = (
-        numbered.join(pieces, "row_id")
-        .groupBy("file_name", "record")
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.min("split_start").alias("split_start"),
-            F.array_join(in_order["text"], "\n").alias("text"),
-        )
-        .drop("record")
-    )
-    return whole.unionByName(rejoined).select(
-        "line_no", *_SPLIT, _without_carriage_return(F.col("text")).alias("content")
+        numbered.where(F.col("record").isNotNull())
+        .groupBy("file_name", "first_filled", "record")
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["text"], "\n").alias("text"))
     )
+    content = _without_carriage_return(F.col("text")).alias("content")
+    is_first = (F.col("line_no") == F.col("first_filled")).alias("is_first")
+    whole = numbered.where(F.col("record").isNull())
+    return whole.unionByName(rejoined).select("line_no", "file_name", content, is_first)
 
 
 def _read_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    text = F.col("value")
+    text = F.col("text")
     unquoted = ~text.contains('"')
-    return spark.read.text(path, lineSep="\n").select(
-        "_metadata.file_name",
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-        text.alias("text"),
-        (~unquoted & ends_inside_quotes(text, separator)).alias("from_outside"),
-        (unquoted | ends_inside_quotes(F.concat(F.lit('"'), text), separator)).alias("from_inside"),
+    from_outside = ~unquoted & ends_inside_quotes(text, separator)
+    from_inside = unquoted | ends_inside_quotes(F.concat(F.lit('"'), text), separator)
+    follow = F.arrow_udf(quote_states.follow_splits, quote_states.STATES)
+    return (
+        spark.read.text(path, lineSep="\n")
+        .select("_metadata.file_name", "_metadata.file_block_start", "value")
+        .toDF(*_SPLIT, "text")
+        .withColumn("row_id", F.monotonically_increasing_id())
+        .withColumn("states", follow(F.xxhash64(*_SPLIT), from_outside, from_inside))
+        .select(*_SPLIT, "row_id", text, text.isin("", "\r").alias("empty"), "states.*")
     )
 
 
-def _chain_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn each step's own outcomes into those of all steps of its window up to it.
+def _true_state() -> Column:
+    return F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
 
-    A step keeps the state, flips it, or settles it whatever it was. So the state is the one last
-    settled, or else the one at the start, flipped once for each flipping step since.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    outside, inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
-    settled = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far)
-    return (
-        steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
-        .withColumns(
-            {
-                "from_outside": F.coalesce(settled, F.lit(False)) != flipped,
-                "from_inside": F.coalesce(settled, F.lit(True)) != flipped,
-            }
-        )
-        .drop("flipped")
-    )
 
+def _summarize_splits(lines: DataFrame) -> DataFrame:
+    """Per split: whether it starts inside quotes, and how many lines and records precede it.
 
-def _summarize_splits(chained: DataFrame) -> DataFrame:
-    """Per split: whether it starts inside quotes, and how many lines and records precede it."""
-    splits = chained.groupBy(_SPLIT).agg(
+    A split keeps the state, flips it, or settles it whatever it was. So the state is the one last
+    settled, or else outside, flipped once for each flipping split since.
+    """
+    splits = lines.groupBy(_SPLIT).agg(
         F.min("row_id").alias("first_row_id"),
+        F.min(F.when(~F.col("empty"), F.col("row_id"))).alias("first_filled"),
         F.count("*").alias("lines"),
-        F.count_if(~F.col("from_outside")).alias("ends_from_outside"),
-        F.count_if(~F.col("from_inside")).alias("ends_from_inside"),
-        F.max_by("from_outside", "row_id").alias("from_outside"),
-        F.max_by("from_inside", "row_id").alias("from_inside"),
+        *(
+            F.struct(
+                F.max_by(f"{start}.open", "row_id").alias("open"),
+                F.count_if(~F.col(f"{start}.open")).alias("ended"),
+            ).alias(start)
+            for start in ("if_outside", "if_inside")
+        ),
     )
-    in_file = Window.partitionBy("file_name").orderBy("split_start")
-    ends = F.when(F.col("starts_inside"), F.col("ends_from_inside")).otherwise(
-        F.col("ends_from_outside")
-    )
-    lines_before = sum_before("lines", Window.orderBy(*_SPLIT))
+    file = Window.partitionBy("file_name")
+    in_file = file.orderBy("split_start")
+    outside, inside, flipped = F.col("if_outside.open"), F.col("if_inside.open"), F.col("flipped")
+    settled = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(in_file)
+    line_offset = sum_before("lines", Window.orderBy(*_SPLIT)) - F.col("first_row_id") + 1
+    record_start = F.min("split_start").over(Window.partitionBy("file_name", "records_before"))
     return (
-        _chain_quotes(splits, in_file)
-        .withColumn("starts_inside", F.lag("from_outside", 1, False).over(in_file))
+        splits.withColumn("line_offset", line_offset)
+        .withColumn("flipped", F.count_if(outside & ~inside).over(in_file) % 2 == 1)
+        .withColumn("ends_inside", F.coalesce(settled, F.lit(False)) != flipped)
+        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_file))
+        .withColumn("records_before", sum_before(_true_state()["ended"], in_file))
         .select(
             *_SPLIT,
             "starts_inside",
-            sum_before(ends, in_file).alias("records_before"),
-            (lines_before - F.col("first_row_id") + 1).alias("line_offset"),
+            "records_before",
+            "line_offset",
+            F.min(F.col("first_filled") + F.col("line_offset")).over(file).alias("first_filled"),
+            (F.col("split_start") - record_start).alias("open_bytes"),
         )
     )
 
 
-def _record_pieces(lines: DataFrame) -> DataFrame:
-    """``row_id`` and ``record`` of the lines that are only part of a record."""
-    in_split = Window.partitionBy(_SPLIT).orderBy("row_id")
-    starts_inside = F.col("starts_inside")
-    goes_on = F.when(starts_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
-    continues = F.coalesce(F.lag(goes_on).over(in_split), starts_inside)
-    record = F.col("records_before") + sum_before((~goes_on).cast("int"), in_split)
-    return (
-        lines.select("row_id", record.alias("record"), (goes_on | continues).alias("partial"))
-        .where("partial")
-        .drop("partial")
-    )
-
-
 def _without_carriage_return(text: Column) -> Column:
     raw = text.cast("binary")
     return raw.substr(F.lit(1), F.length(raw) - text.endswith("\r").cast("int"))

@@ -13,21 +13,22 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from grantloom.errors import MissingColumnError, MissingInputError
+from grantloom.errors import GrantloomError, MissingColumnError, MissingInputError
 from grantloom.functions.text import MISSING_MARKERS
 from grantloom.jobs.clean import patents_csv_round_trip
+from grantloom.jobs.load import load_tables
 from grantloom.jobs.validate import PATENT_COLUMNS, patent_file_audit, read_patent_files
-from grantloom.sources.delimited import WHOLE_FILE_BYTES, read_clean_csv, read_tsv
+from grantloom.sources.delimited import read_clean_csv, read_tsv
 from grantloom.sources.records import read_records
 from tests.support import assert_same_rows, csv_rows, read_rows, tuples
 
 
-@pytest.fixture(params=[WHOLE_FILE_BYTES, 0], ids=["whole", "split"])
-def read(spark, request):
-    """Read columns of a tab-separated file in record order, each of the two ways."""
+@pytest.fixture
+def read(spark):
+    """Read columns of a tab-separated file in record order."""
 
     def run(path, *columns, **options):
-        rows = read_tsv(spark, str(path), columns, whole_file_bytes=request.param, **options)
+        rows = read_tsv(spark, str(path), columns, **options)
         return tuples(rows.orderBy("line_no"), *columns)
 
     return run
@@ -60,6 +61,50 @@ def test_byte_order_mark_and_windows_line_ends(read, tmp_path):
     assert read(tmp_path / "f.tsv", "a", "b") == [("1", "2"), ("3", "4")]
 
 
+@pytest.mark.parametrize(
+    ("content", "expected"),
+    [
+        (b"a\tb\r\n1\tx\n2\ty\n3\tz\r\n", [("1", "x"), ("2", "y"), ("3", "z")]),
+        (b"a\tb\n" + b"1\tx\r\n" * 50 + b"1\tx\n" * 50, [("1", "x")] * 100),
+        (b'a\tb\r\n1\t"x\r\ny"\r\n2\t"z\r"\r\n', [("1", "x\r\ny"), ("2", "z\r")]),
+        (b'\n\r\na\tb\n1\t"Smart" and "Safe"\n', [("1", '"Smart" and "Safe"')]),
+    ],
+    ids=["mixed", "changing", "quoted", "stray quotes"],
+)
+def test_line_ends_may_be_mixed_and_quoted_text_is_left_alone(read, tmp_path, content, expected):
+    (tmp_path / "f.tsv").write_bytes(content)
+    assert read(tmp_path / "f.tsv", "a", "b") == expected
+
+
+def test_each_part_is_read_by_its_own_header(read, tmp_path):
+    (tmp_path / "1.tsv").write_text("a\tb\n1\t2\n")
+    (tmp_path / "2.tsv").write_text("b\ta\n4\t3\n")
+    assert read(tmp_path, "a", "b") == [("1", "2"), ("3", "4")]
+
+
+def test_line_breaks_from_a_standard_writer_survive_a_load(spark, tmp_path):
+    with (tmp_path / "clean_companies.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("company_id", "name"), ("c", "x\r\ny")])
+    loaded = load_tables(spark, str(tmp_path), f"{tmp_path}/warehouse")
+    assert tuples(loaded["companies"]) == [("c", "x\r\ny")]
+
+
+def test_only_records_of_several_lines_are_shuffled(spark, configure, tmp_path, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    (tmp_path / "f.tsv").write_text("a\n1\n")
+    read_tsv(spark, str(tmp_path / "f.tsv"), ["a"]).explain()
+    (shuffle,) = (line for line in capsys.readouterr().out.splitlines() if "- Exchange" in line)
+    assert "record#" in shuffle
+
+
+def test_a_quote_that_is_never_closed_is_refused(read, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    monkeypatch.setattr("grantloom.sources.records.LONGEST_RECORD", 1000)
+    (tmp_path / "f.tsv").write_text('a\n"open\n' + "line\n" * 1000)
+    with pytest.raises(GrantloomError, match="quote in f.tsv"):
+        read(tmp_path / "f.tsv", "a")
+
+
 def test_compressed_file(read, tmp_path):
     (tmp_path / "f.tsv.gz").write_bytes(gzip.compress(b'a\tb\n1\t"2\n2"\n'))
     assert read(tmp_path / "f.tsv.gz", "b") == [("2\n2",)]
@@ -100,6 +145,7 @@ def test_very_long_values_are_read_whole(read, tmp_path):
 
 def test_random_records_keep_their_order_across_splits_and_parts(read, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "257", "spark.sql.files.openCostInBytes": "1"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rng = random.Random(3)
     pieces = ["a", "é", " ", "\t", '"', "\n", "\n", "\r\n", "\\", "\0"]
 
@@ -131,8 +177,8 @@ def test_clean_csv_is_typed_tolerantly(spark, tmp_path):
         "year,patent_id,title,abstract,filing_date\n2018.0,1,None, a ,2018-03-01\njunk,2,t,,soon\n"
     )
     assert tuples(read_clean_csv(spark, str(tmp_path / "p.csv"), "patents")) == [
-        (1, "1", None, " a ", date(2018, 3, 1), 2018, None),
-        (2, "2", "t", None, None, None, None),
+        (2, "1", None, " a ", date(2018, 3, 1), 2018, None),
+        (3, "2", "t", None, None, None, None),
     ]
 
 
