@@ -1,37 +1,61 @@
 """Small stored datasets from which a dashboard answers without touching the warehouse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantloom.errors import GrantloomError
-from grantloom.model import DASHBOARD_YEARS, WAREHOUSE_TABLES, Years
+from grantloom.errors import GrantloomError, MissingInputError
+from grantloom.model import DASHBOARD_YEARS, REPORT_YEARS, WAREHOUSE_TABLES, Years
 from grantloom.operators import estimates, leaders, series, shares
 from grantloom.operators.cube import filter_cube
 from grantloom.operators.joins import union_all
 from grantloom.plans import fragments as sql
 from grantloom.plans.rankings import WAREHOUSE_SUMMARY_SQL
 from grantloom.plans.technology import classified
+from grantloom.session import run_each
 from grantloom.sources.scratch import Scratch, output_folder
 from grantloom.sources.warehouse import Warehouse
 
 LONGEST_LIST = 30
-
-
-def dashboard_refresh(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Replace the dashboard's five datasets at once, and return their rows as read back."""
-    patents, inventors, companies, links = Warehouse(spark, location).tables(*WAREHOUSE_TABLES)
-    panels = {
-        "summary": leaders.summary(patents, inventors, companies),
-        "years": series.yearly_counts(patents),
-        "inventors": leaders.top_inventors(inventors, links, LONGEST_LIST),
-        "companies": leaders.top_companies(companies, links, LONGEST_LIST),
-        "countries": leaders.country_counts(inventors, links, LONGEST_LIST),
+# So many inventors are measured against the leader.
+MEASURED_INVENTORS = 12
+
+# Each view with the column that tells its rows apart, if it can have several.
+VIEW_KEYS = {
+    "warehouse_summary": None,
+    "rolling_average": "year",
+    "period_stats": None,
+    "decade_average": "decade",
+    "inventor_leaderboard": "rank",
+    "top_inventor_countries": "country",
+    "company_shares": "rank",
+    "country_shares": "rank",
+    "country_profile": "rank",
+    "countries_with_other": "rank",
+    "country_concentration": None,
+}
+# Named settings of the years, the length of the top lists and the selected country.
+PRESETS = {
+    "default": (DASHBOARD_YEARS, 15, ""),
+    "wide": (REPORT_YEARS, 30, "DEU"),
+    "narrow": ((1998, 1998), 5, "ZZ"),
+}
+
+
+def dashboard_datasets(tables: Warehouse) -> dict[str, DataFrame]:
+    """The five datasets of a warehouse, under the names by which they are stored."""
+    patents, inventors, companies, links = tables.tables(*WAREHOUSE_TABLES)
+    return {
+        "dashboard_summary": leaders.summary(patents, inventors, companies),
+        "dashboard_years": series.yearly_counts(patents),
+        "dashboard_inventors": leaders.top_inventors(inventors, links, LONGEST_LIST),
+        "dashboard_companies": leaders.top_companies(companies, links, LONGEST_LIST),
+        "dashboard_countries": leaders.country_counts(inventors, links, LONGEST_LIST),
     }
-    store = Warehouse(spark, output_folder(spark, output))
-    with store.update() as update:
-        update.replace_all({f"dashboard_{panel}": rows for panel, rows in panels.items()})
 
-    stored = {panel: store[f"dashboard_{panel}"] for panel in panels}
+
+def dashboard_figures(datasets: dict[str, DataFrame]) -> DataFrame:
+    """The five datasets as rows of ``panel``, ``item``, ``rank`` and ``value``."""
+    stored = {name.removeprefix("dashboard_"): rows for name, rows in datasets.items()}
     stored["summary"] = stored["summary"].unpivot([], None, "item", "value")
     columns = {
         "summary": ("item", F.lit(None), "value"),
@@ -46,6 +70,13 @@ def dashboard_refresh(spark: SparkSession, location: str, output: str | None = N
     )
 
 
+def dashboard_refresh(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Replace the dashboard's five datasets at once, and return their rows as read back."""
+    datasets = dashboard_datasets(Warehouse(spark, location))
+    with Warehouse(spark, output_folder(spark, output)).update() as update:
+        return dashboard_figures(update.replace_all(datasets))
+
+
 DASHBOARD_REFRESH_SQL = f"""
 SELECT 'summary' AS panel, item, NULL::BIGINT AS rank, value
 FROM (SELECT COLUMNS(*)::BIGINT FROM ({WAREHOUSE_SUMMARY_SQL}))
@@ -57,40 +88,85 @@ UNION ALL SELECT 'countries', country, rank, patents FROM {sql.leading_countries
 """
 
 
+def views(store: Warehouse, years: Years, n: int, country: str = "") -> dict[str, DataFrame]:
+    """All views of the dashboard for a setting of its filters, each as a table of its own."""
+    if not 1 <= n <= LONGEST_LIST or not REPORT_YEARS[0] <= years[0] <= years[1] <= REPORT_YEARS[1]:
+        raise GrantloomError(f"Choose years within {REPORT_YEARS}, and n up to {LONGEST_LIST}.")
+    if "dashboard_summary" not in store:
+        raise MissingInputError(f"{store.location} has no datasets. Run dashboard_refresh first.")
+    # The datasets have a few dozen rows. In one partition they need no shuffle.
+    summary, yearly, inventors, companies, countries = (
+        store[f"dashboard_{panel}"].coalesce(1)
+        for panel in ("summary", "years", "inventors", "companies", "countries")
+    )
+    yearly = yearly.where(F.col("year").between(*years))
+    inventors, companies = (rows.where(F.col("rank") <= n) for rows in (inventors, companies))
+    countries = shares.country_shares(countries)
+    measured = {"pct_of_leader": F.when(F.col("rank") <= MEASURED_INVENTORS, F.col("pct_of_leader"))}
+    active = {"active_countries": summary.select("total_countries").scalar()}
+    return {
+        "warehouse_summary": summary,
+        "rolling_average": series.mark_peak(series.rolling_average(yearly)),
+        "period_stats": series.period_stats(yearly),
+        "decade_average": series.decade_average(yearly),
+        "inventor_leaderboard": shares.inventor_leaderboard(inventors).withColumns(measured),
+        "top_inventor_countries": shares.top_inventor_countries(inventors),
+        "company_shares": shares.company_shares(companies),
+        "country_shares": shares.country_iso(countries),
+        "country_profile": shares.country_profile(countries, [country]).drop("selection"),
+        "countries_with_other": shares.countries_with_other(countries),
+        "country_concentration": shares.country_concentration(countries).withColumns(active),
+    }
+
+
 def dashboard_view(
     spark: SparkSession,
     location: str,
-    view: str = "summary",
     years: Years = DASHBOARD_YEARS,
     n: int = 15,
     country: str = "",
+    view: str | None = None,
 ) -> DataFrame:
-    """One view of the dashboard for a setting of its filters, from the refreshed datasets alone.
+    """Answer a setting of the dashboard's filters from the refreshed datasets alone.
 
-    ``location`` is the output of :func:`dashboard_refresh`. The views are summary, trend, period,
-    decades, inventors, inventor_countries, companies, map, country, country_pie and concentration.
+    ``location`` is the output of :func:`dashboard_refresh`. The result has one row per cell of
+    all views: ``view``, ``item`` (the row's key), ``field``, and ``number_value`` or
+    ``text_value``. With ``view``, it is that one view as an ordinary table.
     """
-    store = Warehouse(spark, location)
-    yearly = store["dashboard_years"].where(F.col("year").between(*years))
-    inventors = store["dashboard_inventors"].where(F.col("rank") <= n)
-    companies = store["dashboard_companies"].where(F.col("rank") <= n)
-    countries = shares.country_shares(store["dashboard_countries"])
-    views = {
-        "summary": store["dashboard_summary"],
-        "trend": series.mark_peak(series.rolling_average(yearly)),
-        "period": series.period_stats(yearly),
-        "decades": series.decade_average(yearly),
-        "inventors": shares.inventor_leaderboard(inventors),
-        "inventor_countries": shares.top_inventor_countries(inventors),
-        "companies": shares.company_shares(companies),
-        "map": shares.country_iso(countries),
-        "country": shares.country_profile(countries, [country]),
-        "country_pie": shares.countries_with_other(countries),
-        "concentration": shares.country_concentration(countries),
-    }
-    if view not in views:
-        raise GrantloomError(f"There is no view '{view}'. Choose from: {', '.join(views)}.")
-    return views[view]
+    tables = views(Warehouse(spark, location), years, n, country)
+    if view is None:
+        return union_all(rows.select(_cells(name, rows)) for name, rows in tables.items())
+    if view not in tables:
+        raise GrantloomError(f"There is no view '{view}'. Choose from: {', '.join(tables)}.")
+    return tables[view]
+
+
+def _cells(view: str, rows: DataFrame) -> Column:
+    key = VIEW_KEYS[view]
+    cells = (
+        F.struct(
+            F.lit(view).alias("view"),
+            (F.col(key).cast("string") if key else F.lit("")).alias("item"),
+            F.lit(name).alias("field"),
+            F.lit(None if kind == "string" else F.col(name)).cast("double").alias("number_value"),
+            F.lit(F.col(name) if kind == "string" else None).cast("string").alias("text_value"),
+        )
+        for name, kind in rows.dtypes
+        if name != key
+    )
+    return F.inline(F.array(*cells))
+
+
+def dashboard_presets(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Refresh the dashboard's datasets, and answer each of its named settings from them."""
+    folder = output_folder(spark, output)
+    dashboard_refresh(spark, location, folder)
+
+    def answer(setting: str) -> DataFrame:
+        cells = dashboard_view(spark, folder, *PRESETS[setting])
+        return cells.select(F.lit(setting).alias("setting"), "*")
+
+    return union_all(run_each(spark, answer, PRESETS).values())
 
 
 def dashboard_cube(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantloom.errors import DuplicateKeyError
 from grantloom.jobs.clean import clean_file
+from grantloom.jobs.merge import recount_years
 from grantloom.model import WAREHOUSE_TABLES
 from grantloom.operators.joins import union_all
 from grantloom.operators.numbering import number_rows, row_cap
@@ -27,7 +28,7 @@ def load_tables(
     ``cap``, each table keeps only the first records of its file, which can break links.
     """
     warehouse = Warehouse(spark, location)
-    with Scratch(spark), warehouse.update() as update:
+    with Scratch(spark), warehouse.update(keep_previous=False) as update:
 
         def load(table: str) -> None:
             rows = read_clean_csv(spark, clean_file(clean_folder, table), table)
@@ -40,7 +41,8 @@ def load_tables(
                 _refuse_repeated_keys(table, update.replace(table, rows))
 
         run_each(spark, load, WAREHOUSE_TABLES)
-        update.note("loads", warehouse.note("loads", 0) + 1)
+        if "yearly_counts" in warehouse:
+            recount_years(update)
     warehouse.register_views()
     log.info("The warehouse at %s is ready.", location)
     return warehouse

@@ -4,7 +4,7 @@ Each job reads the warehouse at ``location`` and the raw tables at ``delivery``,
 to the same place. It stores its result at ``output``, where the next merge picks it up, and it
 changes ``location`` only if that is also the ``output``. All tables of one job change at once.
 
-The first merge writes the whole merged table. Later ones write only the rows that they change.
+The first merge writes the whole merged table. Later ones rewrite the partitions that they touch.
 """
 
 from collections.abc import Sequence
@@ -13,46 +13,81 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantloom.jobs import clean
-from grantloom.model import NO_LOCATION, PRIMARY_KEYS, UNKNOWN
+from grantloom.model import NO_LOCATION, PRIMARY_KEYS, RAW_COLUMNS, UNKNOWN, Tables
 from grantloom.operators import merges
+from grantloom.operators.categories import primary_category
 from grantloom.operators.links import patent_years
 from grantloom.operators.series import yearly_counts
 from grantloom.plans import fragments as sql
+from grantloom.plans.technology import classified
 from grantloom.session import run_each
+from grantloom.sources import files
+from grantloom.sources.delimited import read_tsv
 from grantloom.sources.scratch import Scratch, materialize
-from grantloom.sources.warehouse import Warehouse
+from grantloom.sources.warehouse import Update, Warehouse
 
 
-def _open(
+def open_merge(
     spark: SparkSession, location: str, output: str | None, delivery: str | None
 ) -> tuple[Warehouse, Warehouse]:
+    """The warehouse that a merge changes, and the tables of its delivery."""
     source = Warehouse(spark, location)
     return source.working_copy(output), Warehouse(spark, delivery) if delivery else source
 
 
 def _upsert(
-    target: Warehouse, delivered: dict[str, DataFrame], placeholders: Sequence[str] = ()
-) -> dict[str, DataFrame]:
-    """Merge by key, log it in ``<table>_changes``, and return the tables with ``change``."""
-    with target.update() as update:
+    update: Update, table: str, delivered: DataFrame, placeholders: Sequence[str] = ()
+) -> DataFrame:
+    """Merge by key, log it in ``<table>_changes``, and return the table with ``change``."""
+    key = PRIMARY_KEYS[table]
+    compared = merges.compare_delivery(update.tables[table], delivered, key, placeholders)
+    changes = update.replace(f"{table}_changes", compared)
+    altered = changes.where(F.col("change") != "unchanged").drop("change")
+    return merges.label_changes(update.upsert(table, altered, key), changes, key)
+
+
+def recount_years(update: Update) -> None:
+    """Make the stored ``yearly_counts`` those of the patents as the update leaves them."""
+    update.replace("yearly_counts", yearly_counts(update.tables["patents"]))
+
+
+def merge_patents(update: Update, raw: Tables) -> DataFrame:
+    """The step of :func:`upsert_patents`. Yearly counts, if they are kept, follow at once."""
+    delivered = merges.empty_to_null(clean.clean_table(raw, "patents"), "title", "abstract", "type")
+    merged = _upsert(update, "patents", delivered)
+    if "yearly_counts" in update.tables:
+        recount_years(update)
+    return merged
+
 
-        def merge(table: str) -> DataFrame:
-            stored, key = target[table], PRIMARY_KEYS[table]
-            compared = merges.compare_delivery(stored, delivered[table], key, placeholders)
-            changes = update.replace(f"{table}_changes", compared)
-            altered = changes.where(F.col("change") != "unchanged").drop("change")
-            return merges.label_changes(update.upsert(table, altered, key), changes, key)
+def merge_parties(update: Update, raw: Tables) -> dict[str, DataFrame]:
+    """The step of :func:`upsert_parties`."""
 
-        return run_each(target.spark, merge, delivered)
+    def merge(table: str) -> DataFrame:
+        return _upsert(update, table, clean.clean_table(raw, table), (UNKNOWN, NO_LOCATION))
+
+    return run_each(update.tables.spark, merge, ("inventors", "companies"))
+
+
+def merge_links(update: Update, raw: Tables) -> DataFrame:
+    """The step of :func:`replace_patent_links`."""
+    stored, delivered = update.tables["relationships"], clean.clean_table(raw, "relationships")
+    return update.upsert("relationships", merges.delivered_links(stored, delivered), "patent_id")
+
+
+def merge_classes(update: Update, raw: Tables) -> DataFrame:
+    """The step of :func:`replace_patent_classes`. Returns the new ``patent_categories``."""
+    merged = update.upsert("raw_cpc", raw["raw_cpc"], "patent_id")
+    return update.replace("patent_categories", primary_category(merged))
 
 
 def upsert_patents(
     spark: SparkSession, location: str, output: str | None = None, delivery: str | None = None
 ) -> DataFrame:
     """Merge delivered patents into the stored ones, replacing each stored row whole."""
-    target, raw = _open(spark, location, output, delivery)
-    delivered = merges.empty_to_null(clean.clean_table(raw, "patents"), "title", "abstract", "type")
-    return _upsert(target, {"patents": delivered})["patents"]
+    target, raw = open_merge(spark, location, output, delivery)
+    with target.update() as update:
+        return merge_patents(update, raw)
 
 
 UPSERT_PATENTS_SQL = f"""
@@ -72,9 +107,9 @@ def upsert_parties(
     spark: SparkSession, location: str, output: str | None = None, delivery: str | None = None
 ) -> DataFrame:
     """Merge delivered inventors and companies. A placeholder never overwrites a stored value."""
-    target, raw = _open(spark, location, output, delivery)
-    delivered = {table: clean.clean_table(raw, table) for table in ("inventors", "companies")}
-    merged = _upsert(target, delivered, placeholders=(UNKNOWN, NO_LOCATION))
+    target, raw = open_merge(spark, location, output, delivery)
+    with target.update() as update:
+        merged = merge_parties(update, raw)
     inventors, companies = (
         merged[table]
         .withColumnRenamed(PRIMARY_KEYS[table], "party_id")
@@ -111,11 +146,26 @@ def replace_patent_links(
     spark: SparkSession, location: str, output: str | None = None, delivery: str | None = None
 ) -> DataFrame:
     """Give every delivered patent its delivered links only, and return the resulting table."""
-    target, raw = _open(spark, location, output, delivery)
-    stored, delivered = target["relationships"], clean.clean_table(raw, "relationships")
+    target, raw = open_merge(spark, location, output, delivery)
     with Scratch(spark), target.update() as update:
-        links = merges.delivered_links(stored, delivered)
-        return update.upsert("relationships", links, "patent_id")
+        return merge_links(update, raw)
+
+
+def replace_patent_classes(
+    spark: SparkSession, location: str, output: str | None = None, delivery: str | None = None
+) -> DataFrame:
+    """Give every delivered patent its delivered classes only, and return how its category moved.
+
+    Here ``delivery`` may also be a tab-separated class file. Patents that it does not name keep
+    their classes, and the category queries see the result at once.
+    """
+    target, raw = open_merge(spark, location, output, delivery)
+    if delivery and "raw_cpc" not in raw:
+        raw = {"raw_cpc": materialize(read_tsv(spark, delivery, RAW_COLUMNS["raw_cpc"]))}
+    none_yet = primary_category(raw["raw_cpc"].limit(0))
+    before = classified(target) if "raw_cpc" in target else none_yet
+    with target.update() as update:
+        return merges.class_changes(before, merge_classes(update, raw), raw["raw_cpc"])
 
 
 def update_yearly_counts(
@@ -123,17 +173,16 @@ def update_yearly_counts(
 ) -> DataFrame:
     """Bring the stored ``yearly_counts`` up to date, and return what each year gained and lost.
 
-    The first run after a load counts the stored patents. From then on ``counted_years`` remembers
-    under which year each patent is counted. So a delivery moves a patent once, however often it
-    is applied and whether or not it has been merged into the patents in between.
+    ``counted_years`` remembers under which year each patent is counted, so a delivery moves a
+    patent once, however often it is applied before it is merged. Whenever a load or a merge has
+    changed the stored patents, the count starts afresh from them.
     """
-    target, raw = _open(spark, location, output, delivery)
-    load = Warehouse(spark, location).note("loads", 0)
-    if target.note("counted_load") != load:
+    target, raw = open_merge(spark, location, output, delivery)
+    if target.note("counted_patents") != target.version_of("patents"):
         with target.update() as update:
-            counted = update.replace("counted_years", patent_years(target["patents"], None))
-            update.replace("yearly_counts", yearly_counts(counted))
-            update.note("counted_load", load)
+            update.replace("counted_years", patent_years(target["patents"], None))
+            recount_years(update)
+            update.note("counted_patents", target.version_of("patents"))
 
     with Scratch(spark) as scratch, target.update() as update:
         moves = materialize(merges.year_moves(target["counted_years"], raw["raw_patent"]))
@@ -161,14 +210,26 @@ WHERE year BETWEEN 1976 AND 2025 GROUP BY year
 
 
 def compact_warehouse(spark: SparkSession, location: str) -> DataFrame:
-    """Rewrite each table that merges have layered as one folder, and list the stored tables.
-
-    No row changes, but queries no longer have to apply the layers, and other tools can read it.
-    """
+    """Gather each table's partitions in one folder for other tools, and list the stored tables."""
     warehouse = Warehouse(spark, location)
-    layered = [name for name, folders in warehouse.folders_in_use().items() if len(folders) > 1]
-    if layered:
+    scattered = [name for name, folders in warehouse.folders_in_use().items() if len(folders) > 1]
+    if scattered:
         with warehouse.update() as update:
-            update.replace_all({name: warehouse[name] for name in layered})
+            update.replace_all({name: warehouse[name] for name in scattered})
     listing = [(name, folder) for name, (folder,) in warehouse.folders_in_use().items()]
     return spark.createDataFrame(listing, "table_name string, folder string")
+
+
+def superseded_folders(spark: SparkSession, location: str) -> DataFrame:
+    """The data folders that earlier runs left behind and that no table uses any more.
+
+    A job removes only what it wrote itself. Delete these when no job is using the warehouse.
+    """
+    warehouse = Warehouse(spark, location)
+    listing = [
+        (table, path)
+        for table, in_use in warehouse.folders_in_use().items()
+        for name in files.matching_names(spark, f"{warehouse.location}/{table}/grantloom-*")
+        if (path := f"{warehouse.location}/{table}/{name}") not in in_use
+    ]
+    return spark.createDataFrame(listing, "table_name string, folder string")

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.operators.joins import skew_join, union_all
-
 
 def dedupe_first(rows: DataFrame, keys: Sequence[str], order: str = "line_no") -> DataFrame:
     """The whole first row of each key, nulls included. ``order`` must not repeat within a key.
@@ -17,20 +15,3 @@ def dedupe_first(rows: DataFrame, keys: Sequence[str], order: str = "line_no") -
     others = [name for name in rows.columns if name not in (*keys, order)]
     firsts = (F.min_by(name, order).alias(name) for name in others)
     return rows.groupBy(*keys).agg(F.min(order).alias(order), *firsts).select(*rows.columns)
-
-
-def newest_per_key(layers: Sequence[DataFrame], key: str) -> DataFrame:
-    """For each key, all its rows in the last layer that has it. Null is a key like any other."""
-    if len(layers) == 1:
-        return layers[0]
-    match = {"_key": F.coalesce(F.col(key).cast("string"), F.lit("")), "_null": F.isnull(key)}
-    first, *later = (
-        layer.withColumns({**match, "_layer": F.lit(index)}) for index, layer in enumerate(layers)
-    )
-    # The first layer is by far the largest, so it is only ever filtered.
-    changes = union_all(later)
-    newest = changes.groupBy(*match).agg(F.max("_layer").alias("_layer"))
-    if len(later) > 1:
-        changes = skew_join(changes, newest, [*match, "_layer"], "left_semi")
-    untouched = skew_join(first, newest, list(match), "left_anti")
-    return untouched.unionByName(changes).select(layers[0].columns)

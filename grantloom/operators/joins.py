@@ -30,6 +30,13 @@ def skew_join(
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def filter_by_key(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` :func:`skew_join` in which null is a key like any other."""
+    match = {"_key": F.coalesce(F.col(key).cast("string"), F.lit("")), "_null": F.isnull(key)}
+    keys = others.withColumns(match).select(*match).distinct()
+    return skew_join(rows.withColumns(match), keys, list(match), how).select(rows.columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames with the same column names."""
     return reduce(lambda earlier, later: earlier.unionByName(later), frames)

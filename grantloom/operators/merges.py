@@ -57,6 +57,33 @@ def delivered_links(stored: DataFrame, bridge: DataFrame) -> DataFrame:
     return number_rows(links, [], "id").withColumn("id", F.col("id") + highest)
 
 
+def class_changes(before: DataFrame, after: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each patent's primary category ``after`` a merge, its ``previous_section`` and ``change``.
+
+    The change is ``kept`` unless a ``delivered`` row names the patent, and otherwise ``inserted``,
+    ``removed``, ``unchanged`` or ``updated``. Null ids count as one patent.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.struct("patent_id").alias("key"), F.struct("*").alias(name))
+
+    change = (
+        F.when(F.isnull("named"), "kept")
+        .when(F.isnull("before"), "inserted")
+        .when(F.isnull("after"), "removed")
+        .when(F.col("before") == F.col("after"), "unchanged")
+        .otherwise("updated")
+    )
+    values = (f"after.{name}" for name in after.columns if name != "patent_id")
+    previous = F.col("before.section").alias("previous_section")
+    return (
+        side(before, "before")
+        .join(side(after, "after"), "key", "full")
+        .join(side(delivered.select("patent_id").distinct(), "named"), "key", "left")
+        .select("key.patent_id", *values, previous, change.alias("change"))
+    )
+
+
 def year_moves(counted: DataFrame, raw_patent: DataFrame) -> DataFrame:
     """``patent_id``, ``year`` and ``old_year`` of the delivered patents that change their year.
 

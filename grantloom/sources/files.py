@@ -34,10 +34,10 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return qualified(spark, path)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of all paths that match a glob pattern, in name order."""
+    system, location = _locate(spark, pattern)
+    return [match.getPath().getName() for match in system.globStatus(location) or ()]
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
@@ -78,8 +78,8 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Make a small UTF-8 file appear whole or not at all. False if the path is taken."""
+def create_text(spark: SparkSession, path: str, text: str) -> "OwnPath | None":
+    """Make a small UTF-8 file appear whole or not at all. None if the path is taken."""
     system, target = _locate(spark, path)
     draft = target.suffix(f".{uuid4().hex}.draft")
     stream = system.create(draft, False)
@@ -87,7 +87,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
         stream.write(text.encode())
     finally:
         stream.close()
-    return not system.exists(target) and system.rename(draft, target)
+    created = not system.exists(target) and system.rename(draft, target)
+    return OwnPath(spark, path) if created else None
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
@@ -102,14 +103,21 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
-class OwnFolder:
-    """A folder made under a new name. It is the only kind of path the library ever removes."""
+class OwnPath:
+    """A file or folder that this run has made. It is the only kind the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/grantloom-{uuid4().hex}"
-        self._system, self._location = _locate(spark, self.path)
-        self._system.mkdirs(self._location)
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._location = _locate(spark, path)
 
     def remove(self) -> None:
-        """Delete the folder and what this run has put into it."""
+        """Delete it, with what this run has put into it."""
         self._system.delete(self._location, True)
+
+
+class OwnFolder(OwnPath):
+    """A folder made under a new name."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/grantloom-{uuid4().hex}")
+        self._system.mkdirs(self._location)

@@ -5,7 +5,9 @@ planner a true size, which is what decides between broadcasting and shuffling it
 """
 
 import tempfile
+from collections.abc import Callable
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +71,17 @@ class Scratch:
         return _store(frame, self._outer)
 
 
+def keeps_only_result(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a query of a session store its result and remove all its intermediate tables."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with Scratch(spark) as scratch:
+            return scratch.keep(query(spark, *arguments, **options))
+
+    return run
+
+
 def _store(frame: DataFrame, block: Scratch | None) -> DataFrame:
     spark = block.spark if block else frame.sparkSession
     path = f"{block.folder.path}/{uuid4().hex}" if block else output_folder(spark)

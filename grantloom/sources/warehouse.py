@@ -1,31 +1,40 @@
 """A folder of named Parquet tables that change together or not at all.
 
-Stored data is never edited. An update writes new folders and then publishes one small manifest
-that names the current ones, so a job that stops halfway leaves the earlier state in force. A
-table that no manifest names is looked for as ``<location>/<name>.parquet``.
+Stored data is never edited. An update writes new partitions and then publishes one small manifest
+that names the current ones, so a job that stops halfway leaves the earlier state in force, and a
+read is always a plain scan. A table that no manifest names is looked for as
+``<location>/<name>.parquet``.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from copy import deepcopy
+from copy import copy, deepcopy
 from typing import Any
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantloom.errors import MissingInputError, WriteConflictError
 from grantloom.model import SCHEMAS, WAREHOUSE_TABLES
-from grantloom.operators.dedupe import newest_per_key
-from grantloom.operators.joins import union_all
+from grantloom.operators.joins import filter_by_key, union_all
 from grantloom.session import run_each
 from grantloom.sources import files
 from grantloom.sources.scratch import output_folder
 
 # Most questions are bounded by year, so patents get one folder per year.
 PARTITION_COLUMNS = {"patents": "year"}
-MAX_LAYERS = 8
+# Other tables that are merged into get a partition for about this many rows. Keys that differ only
+# in their last characters share one, so the consecutive ids of a delivery touch few.
+PARTITION_ROWS = 5_000_000
+_NEIGHBOUR_CHARACTERS = 4
+_PART = "key_part"
+
+# What this process has written, per location. Nothing else is ever removed.
+_OWN_FOLDERS: dict[str, list[files.OwnFolder]] = defaultdict(list)
+_OWN_MANIFESTS: dict[str, list[files.OwnPath]] = defaultdict(list)
 
 
 class Warehouse:
@@ -38,12 +47,7 @@ class Warehouse:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self._base = base
-        latest = files.last_match(spark, f"{self.location}/_manifests/*.json")
-        self._manifest = (
-            json.loads(files.read_text(spark, latest))
-            if latest
-            else {"version": 0, "tables": {}, "notes": {}}
-        )
+        self._manifest = self._latest_manifest()
 
     def __contains__(self, name: str) -> bool:
         return (
@@ -53,8 +57,8 @@ class Warehouse:
         )
 
     def __getitem__(self, name: str) -> DataFrame:
-        if entry := self._manifest["tables"].get(name):
-            return _read_layers(self, entry, entry["layers"])
+        if name in self._manifest["tables"]:
+            return self._scan(name).drop(_PART)
         if files.exists(self.spark, self._plain_path(name)):
             return self.spark.read.load(self._plain_path(name), "parquet", SCHEMAS.get(name))
         if self._base is not None:
@@ -65,10 +69,24 @@ class Warehouse:
         """The named tables, in that order."""
         return [self[name] for name in names]
 
+    def matching(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """The table's rows with a key of ``rows``, from only the partitions that can hold one."""
+        entry = self._manifest["tables"].get(name, {})
+        if entry.get("key") != key:
+            return filter_by_key(self[name], rows, key, "left_semi")
+        near = _is_in(_PART, _distinct_values(rows.select(_key_part(key, entry["parts"]))))
+        return filter_by_key(self._scan(name).where(near).drop(_PART), rows, key, "left_semi")
+
     def note(self, name: str, default: Any = None) -> Any:
         """A value that was published together with the tables."""
         return self._manifest["notes"].get(name, default)
 
+    def version_of(self, name: str) -> str:
+        """A text that changes whenever an update changes the table."""
+        if entry := self._manifest["tables"].get(name):
+            return " ".join(entry["folders"])
+        return self._base.version_of(name) if self._base is not None else self._plain_path(name)
+
     def working_copy(self, location: str | None = None) -> "Warehouse":
         """A warehouse that starts with these tables but keeps its changes at ``location``."""
         return Warehouse(self.spark, output_folder(self.spark, location), base=self)
@@ -79,97 +97,154 @@ class Warehouse:
             self[name].createOrReplaceTempView(name)
 
     def folders_in_use(self) -> dict[str, list[str]]:
-        """Each stored table's data folders, oldest first. A retention job may expire all others."""
+        """The folders that hold each stored table's current partitions, oldest first."""
         return {
-            name: [f"{self.location}/{layer}" for layer in entry["layers"]]
+            name: [f"{self.location}/{folder}" for folder in entry["folders"]]
             for name, entry in self._manifest["tables"].items()
         }
 
     @contextmanager
-    def update(self) -> Iterator["Update"]:
-        """Collect changes, and publish them at once if the block ends without an error."""
-        manifest = deepcopy(self._manifest)
-        manifest["version"] += 1
-        yield Update(self, manifest)
-        path = f"{self.location}/_manifests/{manifest['version']:012d}.json"
-        if not files.create_text(self.spark, path, json.dumps(manifest)):
+    def update(self, keep_previous: bool = True) -> Iterator["Update"]:
+        """Collect changes, and publish them at once if the block ends without an error.
+
+        Superseded folders that this process wrote are then removed. Unless ``keep_previous`` is
+        off, the state just before stays for the queries that are still reading it.
+        """
+        pending = copy(self)
+        pending._manifest = deepcopy(self._manifest) | {"version": self._manifest["version"] + 1}
+        update = Update(pending)
+        try:
+            yield update
+        except Exception:
+            update.discard()
+            raise
+        path = f"{self.location}/_manifests/{pending._manifest['version']:012d}.json"
+        unchanged = self._latest_manifest()["version"] == self._manifest["version"]
+        manifest = unchanged and files.create_text(self.spark, path, json.dumps(pending._manifest))
+        if not manifest:
+            update.discard()
             raise WriteConflictError(f"Another job has changed {self.location}. Run this again.")
-        self._manifest = manifest
+        _OWN_FOLDERS[self.location] += update.written
+        _OWN_MANIFESTS[self.location].append(manifest)
+        self._expire([pending, self] if keep_previous else [pending])
+        self._manifest = pending._manifest
+
+    def _expire(self, kept: list["Warehouse"]) -> None:
+        in_use = set().union(*(paths for state in kept for paths in state.folders_in_use().values()))
+        folders, manifests = _OWN_FOLDERS[self.location], _OWN_MANIFESTS[self.location]
+        for folder in [folder for folder in folders if folder.path not in in_use]:
+            folders.remove(folder)
+            folder.remove()
+        while len(manifests) > 2:
+            manifests.pop(0).remove()
+
+    def _latest_manifest(self) -> dict:
+        if latest := files.last_match(self.spark, f"{self.location}/_manifests/*.json"):
+            return json.loads(files.read_text(self.spark, latest))
+        return {"version": 0, "tables": {}, "notes": {}}
+
+    def _scan(self, name: str) -> DataFrame:
+        entry = self._manifest["tables"][name]
+        schema = StructType.fromJson(entry["schema"])
+
+        def read(folder: str, partitions: list[str]) -> DataFrame:
+            path = f"{self.location}/{folder}"
+            reader = self.spark.read.schema(schema).option("basePath", path)
+            return reader.parquet(*([f"{path}/{partition}" for partition in partitions] or [path]))
+
+        return union_all(read(*item) for item in entry["folders"].items()).select(*schema.names)
 
     def _plain_path(self, name: str) -> str:
         return f"{self.location}/{name}.parquet"
 
 
 class Update:
-    """Changes to a warehouse that are written but not yet visible to its readers."""
+    """Changes to a warehouse that are written but not yet visible to its readers.
 
-    def __init__(self, warehouse: Warehouse, manifest: dict):
-        self._warehouse = warehouse
-        self._tables = manifest["tables"]
-        self._notes = manifest["notes"]
+    Attributes:
+        tables: the warehouse as it will be once the changes so far are published.
+    """
+
+    def __init__(self, tables: Warehouse):
+        self.tables = tables
+        self.written: list[files.OwnFolder] = []
+        self._entries = tables._manifest["tables"]
 
     def note(self, name: str, value: Any) -> None:
         """Publish a small JSON value with the tables, such as the last batch applied."""
-        self._notes[name] = value
+        self.tables._manifest["notes"][name] = value
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
-        layers = [self._write(name, rows)]
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "key": None, "layers": layers}
-        return _read_layers(self._warehouse, self._tables[name], layers)
+        self._entries[name] = self._write(name, rows)
+        return self.tables[name]
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """:meth:`replace` for several tables, written side by side."""
-        spark = self._warehouse.spark
-        return run_each(spark, lambda name: self.replace(name, tables[name]), tables)
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return it."""
-        return self.upsert(name, rows, key=None)
+        return run_each(self.tables.spark, lambda name: self.replace(name, tables[name]), tables)
 
-    def upsert(self, name: str, rows: DataFrame, key: str | None) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Let ``rows`` take the place of all stored rows with their keys; return the table.
 
-        A plain or base table is merged into a copy the first time. After that only ``rows`` are
-        written, as a layer on top, so a change costs what it carries and not what the table holds.
+        Null is a key like any other. Only the partitions that gain or lose a row are rewritten,
+        unless the table is not yet partitioned or has outgrown its partitions. ``rows`` are read
+        more than once, so they should be stored.
         """
-        entry = self._tables.get(name)
-        if entry is None or (len(entry["layers"]) > 1 and entry["key"] != key):
-            stored = [self._warehouse[name]] if name in self._warehouse else []
-            return self.replace(name, _overlay([*stored, rows], key))
-        entry["key"] = key
-        entry["layers"].append(self._write(name, rows))
-        if len(entry["layers"]) > MAX_LAYERS:
-            self._fold_layers(name, entry)
-        return _read_layers(self._warehouse, entry, entry["layers"])
-
-    def _fold_layers(self, name: str, entry: dict) -> None:
-        """Merge the newer layers, sparing each old one that outweighs all above it."""
-        spark, location, layers = self._warehouse.spark, self._warehouse.location, entry["layers"]
-        sizes = [files.total_bytes(spark, f"{location}/{layer}") for layer in layers]
-        spared = 0
-        while spared < len(layers) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
-            spared += 1
-        layers[spared:] = [self._write(name, _read_layers(self._warehouse, entry, layers[spared:]))]
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        layer = f"{name}/{uuid4().hex}"
-        column = PARTITION_COLUMNS.get(name)
-        if column:
-            # Unlike a repartition, a rebalance spreads one very large value over many tasks.
-            rows = rows.hint("rebalance", column)
-        rows.write.parquet(f"{self._warehouse.location}/{layer}", partitionBy=column)
-        return layer
-
-
-def _read_layers(warehouse: Warehouse, entry: dict, layers: Sequence[str]) -> DataFrame:
-    schema = StructType.fromJson(entry["schema"])
-    reader = warehouse.spark.read.schema(schema)
-    frames = [
-        reader.parquet(f"{warehouse.location}/{layer}").select(*schema.names) for layer in layers
-    ]
-    return _overlay(frames, entry["key"])
-
-
-def _overlay(layers: Sequence[DataFrame], key: str | None) -> DataFrame:
-    return newest_per_key(layers, key) if key else union_all(layers)
+        stored = self.tables[name] if name in self.tables else rows.limit(0)
+        entry, layout = self._entries.get(name, {}), {}
+        column = PARTITION_COLUMNS.get(name, _PART)
+        if column == _PART:
+            parts = 1 << (stored.unionByName(rows).count() // PARTITION_ROWS).bit_length()
+            layout = {"key": key, "parts": max(parts, entry.get("parts", 1))}
+            part = _key_part(key, layout["parts"])
+            stored = stored.withColumn(_PART, part)
+            touching = rows = rows.withColumn(_PART, part)
+        else:
+            touching = rows.unionByName(filter_by_key(stored, rows, key, "left_semi"))
+
+        untouched = {}
+        if entry and layout.items() <= entry.items():
+            touched = _distinct_values(touching.select(column))
+            stored = self.tables._scan(name).where(_is_in(column, touched))
+            untouched = _without(entry["folders"], column, touched)
+        merged = self._write(name, filter_by_key(stored, rows, key, "left_anti").unionByName(rows))
+        merged["folders"] = untouched | merged["folders"]
+        self._entries[name] = merged | layout
+        return self.tables[name]
+
+    def discard(self) -> None:
+        """Remove what this update has written."""
+        while self.written:
+            self.written.pop().remove()
+
+    def _write(self, name: str, rows: DataFrame) -> dict:
+        spark, location = self.tables.spark, self.tables.location
+        folder = files.OwnFolder(spark, f"{location}/{name}")
+        self.written.append(folder)
+        column = _PART if _PART in rows.columns else PARTITION_COLUMNS.get(name)
+        # Unlike a repartition, a rebalance spreads one very large value over many tasks.
+        spread = rows.hint("rebalance", column) if column else rows
+        spread.write.parquet(folder.path, "append", partitionBy=column)
+        partitions = files.matching_names(spark, f"{folder.path}/{column}=*") if column else []
+        relative = folder.path.removeprefix(f"{location}/")
+        return {"schema": rows.schema.jsonValue(), "folders": {relative: partitions}}
+
+
+def _key_part(key: str, parts: int) -> Column:
+    text = F.col(key).cast("string")
+    return F.pmod(F.hash(F.left(text, F.length(text) - _NEIGHBOUR_CHARACTERS)), parts)
+
+
+def _is_in(column: str, values: list) -> Column:
+    return F.coalesce(F.col(column).isin(values), F.isnull(column) & F.lit(None in values))
+
+
+def _distinct_values(partitions: DataFrame) -> list:
+    return [value for (value,) in partitions.distinct().collect()]
+
+
+def _without(folders: dict[str, list[str]], column: str, values: list) -> dict[str, list[str]]:
+    """The folders that still hold a partition once those with these values are rewritten."""
+    gone = {f"{column}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values}
+    left = {folder: sorted(set(partitions) - gone) for folder, partitions in folders.items()}
+    return {folder: partitions for folder, partitions in left.items() if partitions}

@@ -1,14 +1,17 @@
 """Merges are repeatable, build on each other, and never leave half a result."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from grantloom import Warehouse
-from grantloom.jobs import merge
+from grantloom.jobs import increment, merge
 from grantloom.jobs.clean import CLEAN_RELATIONSHIPS_SQL
+from grantloom.jobs.ingest import REQUIRED_TABLES
 from grantloom.jobs.load import load_tables
 from grantloom.operators import merges
+from grantloom.plans.technology import category_summary
 from grantloom.plans.trends import yearly_counts
 from tests.support import assert_same_rows, duckdb_rows, numbered, read_rows, tuples, write_tables
 
@@ -37,6 +40,11 @@ def location(tmp_path):
         ),
         raw_location=[],
         raw_assignee=numbered([("p", "c", "UNKNOWN", None, None, None)]),
+        relationships=[(1, "p", "j", "c"), (2, "kept", "j", None)],
+        raw_cpc=numbered(
+            (patent, "A", "A01", "A01B", "inventional")
+            for patent in ("kept", "same", "moved", "gone", None)
+        ),
     )
 
 
@@ -54,14 +62,14 @@ def test_patents_are_replaced_whole_and_only_once(spark, location, tmp_path):
     assert Warehouse(spark, location)["patents"].count() == 3
 
 
-def test_a_later_merge_writes_only_its_changes_until_compaction(spark, location, tmp_path):
+def test_a_later_merge_rewrites_only_the_years_that_it_touches(spark, location, tmp_path):
     merge.upsert_patents(spark, location, location)
     correction = numbered([("kept", None, "2003-1-1", "T"), ("same", None, "2000-1-1", "T")])
     later = write_tables(tmp_path / "later", raw_patent=correction, raw_abstract=[])
     merged = tuples(merge.upsert_patents(spark, location, location, later).drop("change"))
     assert len(merged) == 4 and ("kept", "T", None, date(2003, 1, 1), 2003, None) in merged
-    _, layer = Warehouse(spark, location).folders_in_use()["patents"]
-    assert tuples(spark.read.parquet(layer), "patent_id") == [("kept",)]
+    _, newer = Warehouse(spark, location).folders_in_use()["patents"]
+    assert sorted(tuples(spark.read.parquet(newer), "year")) == [(2000,), (2003,)]
 
     folders = dict(merge.compact_warehouse(spark, location).collect())
     stored = Warehouse(spark, location)["patents"]
@@ -102,11 +110,13 @@ def test_yearly_counts_follow_deliveries_and_count_each_once(spark, location, tm
     corrections = numbered([("new", None, "soon", "T"), ("kept", None, "2003-1-1", "T")])
     later = write_tables(tmp_path / "later", raw_patent=corrections, raw_abstract=[])
     merge.upsert_patents(spark, location, location, later)
-    assert_same_rows(update(later), [(2000, 2, 0, 1, 1), (2002, 2, 0, 1, 1), (2003, 0, 1, 0, 1)])
     recount = tuples(yearly_counts(spark, location))
     assert_same_rows(Warehouse(spark, location)["yearly_counts"], recount)
+    assert_same_rows(update(later), [(2000, 1, 0, 0, 1), (2002, 1, 0, 0, 1), (2003, 1, 0, 0, 1)])
 
     load_tables(spark, f"{tmp_path}/no_clean_files", location)
+    assert tuples(Warehouse(spark, location)["yearly_counts"]) == []
+    assert not list(Path(location, "patents").rglob("*.parquet"))
     assert_same_rows(update(later), [(2003, 0, 1, 0, 1)])
 
 
@@ -126,3 +136,73 @@ def test_links_of_delivered_patents_are_replaced(spark, request, tmp_path, table
     assert_same_rows([link for link in result if link[0] <= highest], surviving)
     again = merge.replace_patent_links(spark, location, tmp_path)
     assert_same_rows(again.drop("id"), [link[1:] for link in result])
+
+
+def test_delivered_classes_replace_only_those_of_their_patents(spark, location, tmp_path):
+    (tmp_path / "classes.tsv").write_text(
+        "patent_id\tcpc_section\tcpc_class\tcpc_subclass\tcpc_type\n"
+        "same\tA\tA01\tA01B\tINVENTIONAL\n"
+        "moved\tA\tA01\t\tinventional\n"
+        "gone\tA\tA01\tA01B\tadditional\n"
+        "new\tG\tG06\tG06F\tinventional\n"
+        "\tG\tG06\tG06F\tinventional\n"
+    )
+
+    def apply():
+        result = merge.replace_patent_classes(spark, location, location, f"{tmp_path}/classes.tsv")
+        return result.select("patent_id", "section", "previous_section", "change")
+
+    changes = [
+        ("kept", "A", "A", "kept"),
+        ("same", "A", "A", "unchanged"),
+        ("moved", "A", "A", "updated"),
+        ("gone", None, "A", "removed"),
+        ("new", "G", None, "inserted"),
+        (None, "G", "A", "updated"),
+    ]
+    assert_same_rows(apply(), changes)
+    stored = tuples(Warehouse(spark, location)["raw_cpc"])
+    assert set(tuples(apply(), "change")) == {("kept",), ("unchanged",)}
+    assert_same_rows(Warehouse(spark, location)["raw_cpc"], stored)
+    summary = category_summary(spark, location)
+    assert tuples(summary, "section", "patent_count") == [("A", 3), ("G", 2)]
+
+
+def test_a_refresh_changes_everything_or_nothing_and_only_once(spark, location, tmp_path):
+    raw = {table: read_rows(location, table) for table in REQUIRED_TABLES}
+    classes = [(1, "new", "G", None, None, "inventional")]
+    delivery = write_tables(tmp_path / "delivery", raw_cpc=classes, **raw)
+
+    def refresh():
+        rows = increment.incremental_refresh(spark, location, location, delivery)
+        moved = rows.where("NOT value_before <=> value_after")
+        return moved.select("panel", "item", "value_before", "value_after")
+
+    def stop(*_):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(merge, "primary_category", stop)
+        refresh()
+    assert Warehouse(spark, location).folders_in_use() == {}
+
+    moves = [
+        ("summary", "total_patents", 3, 4),
+        ("summary", "total_inventors", 2, 3),
+        ("summary", "total_countries", 2, 3),
+        ("summary", "max_year", 2001, 2002),
+        ("years", "2001", 1, None),
+        ("years", "2002", None, 2),
+        ("inventors", "i", None, 1),
+        ("inventors", "k", None, 1),
+        ("countries", "US", None, 1),
+        ("countries", "UNKNOWN", None, 1),
+        ("rows", "relationships", 2, 4),
+        ("rows", "classes", 5, 6),
+        ("sections", "G", None, 1),
+    ]
+    assert_same_rows(refresh(), moves)
+    assert refresh().collect() == []
+    stored = Warehouse(spark, location)
+    assert_same_rows(stored["yearly_counts"], [(2000, 2), (2002, 2)])
+    assert_same_rows(stored["category_summary"], category_summary(spark, location).collect())

@@ -1,5 +1,6 @@
 """Stored tables change together or not at all, and scratch data stays in the shared folder."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from grantloom import Warehouse
 from grantloom.errors import GrantloomError, MissingInputError, WriteConflictError
+from grantloom.jobs.merge import superseded_folders
+from grantloom.plans.people import inventor_careers
 from grantloom.session import run_each
 from grantloom.sources.scratch import Scratch, materialize, materialize_counted, shared_folder
-from grantloom.sources.warehouse import MAX_LAYERS
 from tests.support import assert_same_rows, tuples, write_tables
 
 
@@ -60,19 +62,45 @@ def test_a_working_copy_leaves_its_base_alone(spark, tmp_path):
     assert len(list((tmp_path / "base").iterdir())) == 2
 
 
-def test_small_upserts_are_folded_without_rewriting_the_large_layer(spark, tmp_path):
-    warehouse, expected = Warehouse(spark, tmp_path), {}
-    for step, keys in enumerate([range(20_000), *(range(n, n + 2) for n in range(MAX_LAYERS + 2))]):
-        rows = spark.range(keys.start, keys.stop, 1, 1).withColumn("step", F.lit(step))
+def test_upserts_rewrite_touched_partitions_and_reads_stay_plain(
+    spark, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr("grantloom.sources.warehouse.PARTITION_ROWS", 10)
+    warehouse, expected = Warehouse(spark, tmp_path), []
+    everyone = [f"{n}-000" for n in range(60)]
+    for step, keys in enumerate([[None, ""], everyone, ["7-000", "7-001", "7-001"], [None], []]):
+        rows = spark.createDataFrame([(key, step) for key in keys], "key string, step int")
         with warehouse.update() as update:
-            update.upsert("t", rows, "id")
-        expected |= dict.fromkeys(keys, step)
-        if step == 0:
-            (large_layer,) = warehouse.folders_in_use()["t"]
+            update.upsert("t", materialize(rows), "key")
+        expected = [row for row in expected if row[0] not in keys] + [(key, step) for key in keys]
     reopened = Warehouse(spark, tmp_path)
-    assert_same_rows(reopened["t"], expected.items())
-    assert len(reopened.folders_in_use()["t"]) <= MAX_LAYERS
-    assert reopened.folders_in_use()["t"][0] == large_layer
+    assert_same_rows(reopened["t"], expected)
+    large, *later = reopened.folders_in_use()["t"]
+    assert len(list(Path(large).glob("*=*"))) > 4
+    assert all(len(list(Path(folder).glob("*=*"))) <= 1 for folder in later)
+
+    wanted = reopened.matching("t", spark.sql("SELECT '7-001' AS key"), "key")
+    assert tuples(wanted) == [("7-001", 2)] * 2
+    wanted.explain("formatted")
+    assert re.search("PartitionFilters: .*key_part", capsys.readouterr().out)
+    reopened["t"].explain()
+    assert not re.search("Join|Exchange", capsys.readouterr().out)
+
+
+def test_only_what_this_run_wrote_is_expired(spark, tmp_path):
+    earlier = tmp_path / "t" / "grantloom-of-an-earlier-run"
+    earlier.mkdir(parents=True)
+    stale = Warehouse(spark, tmp_path)
+    for size in range(1, 5):
+        with Warehouse(spark, tmp_path).update() as update:
+            update.replace("t", spark.range(size))
+    assert [len(list(tmp_path.glob(name))) for name in ("t/*", "_manifests/*.json")] == [3, 2]
+    with pytest.raises(WriteConflictError), stale.update() as update:
+        update.replace("t", spark.range(9))
+    with Warehouse(spark, tmp_path).update(keep_previous=False) as update:
+        update.replace("t", spark.range(5))
+    assert spark.read.parquet(f"{tmp_path}/t/*").count() == 5
+    assert tuples(superseded_folders(spark, tmp_path)) == [("t", str(earlier))]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -95,3 +123,10 @@ def test_scratch_removes_only_its_own_folder(spark, configure, tmp_path):
     (left,) = tmp_path.iterdir()
     assert Path(lasting.inputFiles()[0]).parent.name == left.name
     assert lasting.count() == 3
+
+
+def test_a_query_leaves_nothing_but_its_result(spark, configure, awkward, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    configure({"spark.checkpoint.dir": str(tmp_path)})
+    careers = inventor_careers(spark, awkward)
+    assert [path.name for path in tmp_path.iterdir()] == [Path(careers.inputFiles()[0]).parent.name]

@@ -254,12 +254,12 @@ def test_dashboard_answers_from_its_own_datasets(spark, location, tmp_path):
     dashboard.dashboard_refresh(spark, location, str(tmp_path))
 
     def view(name, **filters):
-        return tuples(dashboard.dashboard_view(spark, str(tmp_path), name, **filters))
+        return tuples(dashboard.dashboard_view(spark, str(tmp_path), view=name, **filters))
 
-    assert view("period", years=(2015, 2018)) == [(2015, 1, 1, 2, 0.0, "down")]
-    assert view("companies", n=2) == [(1, "O1", "Acme", 2, 66.7), (2, "O2", "Bø Ng", 1, 33.3)]
-    assert view("country", country="JPN") == [("JPN", 2, "JP", 1, 20.0, 80.0)]
-    assert view("map") == tuples(shares.country_shares(spark, location))
+    assert view("period_stats", years=(2015, 2018)) == [(2015, 1, 1, 2, 0.0, "down")]
+    assert view("company_shares", n=2) == [(1, "O1", "Acme", 2, 66.7), (2, "O2", "Bø Ng", 1, 33.3)]
+    assert view("country_profile", country="JPN") == [(2, "JP", 1, 20.0, 80.0)]
+    assert view("country_shares") == tuples(shares.country_shares(spark, location))
 
 
 def test_documents_are_filed_by_year(spark, location, tmp_path):
