@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 from grantloom.functions.codes import section_category
 from grantloom.functions.dates import valid_date, week_start
 from grantloom.functions.numbers import ratio_half_up
-from grantloom.functions.text import strip
+from grantloom.functions.text import non_empty, strip
 from grantloom.model import UNKNOWN
 from grantloom.operators.categories import primary_classes
 from grantloom.operators.cleaning import with_patent_id
 from grantloom.operators.joins import skew_join
-from grantloom.operators.links import in_countries, party_links
+from grantloom.operators.links import in_countries
 from grantloom.operators.ranking import top, total
 from grantloom.operators.shares import share_of_list
 from grantloom.plans import fragments as sql
 from grantloom.plans.technology import CATEGORY_SUMMARY_SQL
 from grantloom.sources.scratch import materialize
 from grantloom.sources.warehouse import Update
-from grantloom.streaming.feed import BATCH_BYTES, Feed, new_firsts, tally
+from grantloom.streaming.feed import BATCH_BYTES, Feed, first_sightings
 
 
 def _with_stored(feed: Feed, table: str, rows: DataFrame) -> DataFrame:
@@ -30,9 +30,10 @@ def _with_stored(feed: Feed, table: str, rows: DataFrame) -> DataFrame:
     return rows.unionByName(feed.store[table].select(rows.columns)) if table in feed.store else rows
 
 
-def _new_patents(pairs: DataFrame, group: str) -> DataFrame:
+def _new_patents(links: DataFrame, group: str) -> DataFrame:
     """A ``patent_count`` of 1 for each pair of group and patent that no earlier batch had."""
-    return tally(pairs).where("is_new").select(group, F.lit(1).alias("patent_count"))
+    distinct = first_sightings(links.select("id", group, "patent_id"), "id")
+    return distinct.select(group, F.lit(1).alias("patent_count"))
 
 
 def _summed(entries: DataFrame, group: str) -> DataFrame:
@@ -51,29 +52,20 @@ def stream_weekly_grants(
     grants = (
         with_patent_id(feed.stream("raw_patent"))
         .select(
+            "line_no",
             week_start(valid_date("patent_date")).alias("week_start"),
             strip("patent_id").alias("patent_id"),
         )
         .where(F.col("week_start").isNotNull())
     )
-    # Every record also counts under the patent null, which stands for its whole week.
-    whole_week = F.col("patent_id").isNull()
-    tallies = tally(grants.withColumn("patent_id", F.explode(F.array("patent_id", F.lit(None)))))
+    patents = first_sightings(grants, "line_no").select("week_start", F.lit(0), F.lit(1))
+    gains = grants.select("week_start", F.lit(1), F.lit(0)).union(patents)
 
-    def merge(changed: DataFrame, update: Update) -> None:
-        weeks = changed.select(
-            "week_start",
-            F.when(whole_week, F.col("copies")).alias("records"),
-            (F.col("is_new") & ~whole_week).cast("long").alias("patents"),
-        )
-        totals = (
-            _with_stored(feed, "weekly_grants", weeks)
-            .groupBy("week_start")
-            .agg(F.max("records").alias("records"), F.sum("patents").alias("patents"))
-        )
-        update.replace("weekly_grants", totals)
+    def merge(gains: DataFrame, update: Update) -> None:
+        totals = _with_stored(feed, "weekly_grants", gains).groupBy("week_start")
+        update.replace("weekly_grants", totals.sum("records", "patents").toDF(*gains.columns))
 
-    feed.run("weekly_grants", tallies, merge)
+    feed.run("weekly_grants", gains.toDF("week_start", "records", "patents"), merge)
     return feed.store["weekly_grants"]
 
 
@@ -100,12 +92,12 @@ def stream_company_counts(
     """
     feed = Feed(spark, location, output, interval, batch_bytes)
     companies = feed.source["companies"]
-    holdings = party_links(feed.stream("relationships"), "company_id")
+    holdings = feed.stream("relationships").where(non_empty("company_id"))
 
     def merge(gains: DataFrame, update: Update) -> None:
         changed = _summed(gains, "company_id")
         if "company_counts" in feed.store:
-            before = feed.store["company_counts"].join(changed, "company_id", "left_semi")
+            before = feed.store.matching("company_counts", gains, "company_id")
             changed = _summed(changed.unionByName(before.drop("name")), "company_id")
         changed = materialize(companies.join(changed, "company_id"))
         update.upsert("company_counts", changed, "company_id")
@@ -138,7 +130,7 @@ def stream_country_shares(
     """Keep ``country_shares`` current: each country's patents, and its share of all invented."""
     feed = Feed(spark, location, output, interval, batch_bytes)
     countries = in_countries(feed.source["inventors"], [UNKNOWN]).select("inventor_id", "country")
-    links = party_links(feed.stream("relationships"), "inventor_id")
+    links = feed.stream("relationships").where(non_empty("inventor_id")).drop("company_id")
     located = skew_join(links, countries, "inventor_id", "left").drop("inventor_id")
     # Every link also counts under the country null, which stands for the whole world.
     scopes = F.explode(F.array_distinct(F.array("country", F.lit(None))))
@@ -171,15 +163,13 @@ def stream_category_summary(
     section under which it is counted, from which a move has to be taken off.
     """
     feed = Feed(spark, location, output, interval, batch_bytes)
-    classes = new_firsts(feed.stream("raw_cpc").drop("cpc_class", "cpc_subclass"), primary_classes)
+    classes = primary_classes(feed.stream("raw_cpc").drop("cpc_class", "cpc_subclass"))
     sections = classes.select("patent_id", F.col("cpc_section").alias("section"))
 
     def merge(changed: DataFrame, update: Update) -> None:
         entries = changed.select("section", F.lit(1).alias("patent_count"))
         if "patent_sections" in feed.store:
-            counted = feed.store["patent_sections"]
-            same_patent = counted.patent_id.eqNullSafe(changed.patent_id)
-            moved = counted.join(changed, same_patent, "left_semi")
+            moved = feed.store.matching("patent_sections", changed, "patent_id")
             entries = entries.unionByName(moved.select("section", F.lit(-1).alias("patent_count")))
         summary = (
             _summed(_with_stored(feed, "category_summary", entries), "section")

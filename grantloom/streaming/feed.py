@@ -15,6 +15,7 @@ from grantloom.sources.warehouse import Update, Warehouse
 
 # A backlog is worked off in batches of about this size, so a stop loses only so much work.
 BATCH_BYTES = 64 << 30
+_STRETCH_BITS = 20
 
 # Stream state grows with the data, so it has to live on disk instead of the executor heap.
 STATE_SETTINGS = {
@@ -26,24 +27,14 @@ STATE_SETTINGS = {
 }
 
 
-def tally(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a batch, with its ``copies`` so far and whether it ``is_new``.
+def first_sightings(stream: DataFrame, position: str) -> DataFrame:
+    """Each distinct row without its unique ``position``, once, in the batch that first brings it.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate merges them before
-    the shuffle. It keeps the time of a row's first batch, which a replay of that batch repeats.
+    Copies are dropped within each stretch of positions before they meet, so a row with millions
+    of them does not weigh on a single task.
     """
-    is_new = F.min("_arrived") == F.current_timestamp()
-    return (
-        stream.withColumn("_arrived", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg(F.count("*").alias("copies"), is_new.alias("is_new"))
-    )
-
-
-def new_firsts(stream: DataFrame, keep_first: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The first record of each key, in those batches that bring a new or a lower line for it."""
-    firsts = keep_first(stream.withColumn("_arrived", F.current_timestamp()))
-    return firsts.where(F.col("_arrived") == F.current_timestamp()).drop("_arrived")
+    stretches = stream.withColumn(position, F.shiftright(position, _STRETCH_BITS)).dropDuplicates()
+    return stretches.drop(position).dropDuplicates()
 
 
 class Feed:

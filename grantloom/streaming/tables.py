@@ -1,7 +1,7 @@
 """Clean tables kept current from raw records, in any order and any batches.
 
-The arguments are those of :class:`grantloom.streaming.feed.Feed`. A batch writes only the patents
-that it touches.
+The arguments are those of :class:`grantloom.streaming.feed.Feed`. A batch reads and rewrites only
+the stored partitions that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from grantloom.functions.text import strip
 from grantloom.jobs.clean import CLEAN_PATENTS_SQL, CLEAN_RELATIONSHIPS_SQL
 from grantloom.operators import cleaning
-from grantloom.operators.joins import skew_join
+from grantloom.sources.scratch import materialize
 from grantloom.sources.warehouse import Update
-from grantloom.streaming.feed import BATCH_BYTES, Feed, new_firsts
+from grantloom.streaming.feed import BATCH_BYTES, Feed
 
 
 def stream_clean_patents(
@@ -24,18 +24,22 @@ def stream_clean_patents(
 ) -> DataFrame:
     """Keep ``clean_patents`` current. A lower line that arrives later replaces a patent's row.
 
-    The stream's state holds each patent's first record so far. Abstracts are a static table.
+    The stream's state holds each patent's first record so far. Abstracts are a static table,
+    which the first batch files by patent for all later ones.
     """
     feed = Feed(spark, location, output, interval, batch_bytes)
     raw_abstract = feed.source["raw_abstract"]
 
     def merge(records: DataFrame, update: Update) -> None:
+        if "first_abstracts" not in update.tables:
+            abstracts = materialize(cleaning.first_abstracts(raw_abstract))
+            update.upsert("first_abstracts", abstracts, "patent_id")
         wanted = records.select(F.col("delivered_id").alias("patent_id"))
-        texts = cleaning.first_abstracts(skew_join(raw_abstract, wanted, "patent_id", "left_semi"))
-        update.upsert("clean_patents", cleaning.finish_patents(records, texts), "patent_id")
+        texts = update.tables.matching("first_abstracts", wanted, "patent_id")
+        patents = materialize(cleaning.finish_patents(records, texts))
+        update.upsert("clean_patents", patents, "patent_id")
 
-    firsts = new_firsts(feed.stream("raw_patent"), cleaning.first_patent_records)
-    feed.run("clean_patents", firsts, merge)
+    feed.run("clean_patents", cleaning.first_patent_records(feed.stream("raw_patent")), merge)
     return feed.store["clean_patents"]
 
 
@@ -69,16 +73,18 @@ def stream_relationships(
     )
 
     def merge(arrived: DataFrame, update: Update) -> None:
-        touched = arrived.select("patent_id").distinct()
-        mentions = skew_join(update.append("mentions", arrived), touched, "patent_id", "left_semi")
+        mentions = arrived
+        if "mentions" in feed.store:
+            mentions = arrived.unionByName(feed.store.matching("mentions", arrived, "patent_id"))
+        mentions = materialize(mentions.distinct())
+        update.upsert("mentions", mentions, "patent_id")
         sides = (
             mentions.where(F.col("side") == side)
             .select("delivered_id", "party_id")
             .toDF("patent_id", side)
-            .distinct()
             for side in ("inventor_id", "company_id")
         )
-        update.upsert("bridge", cleaning.bridge(*sides).distinct(), "patent_id")
+        update.upsert("bridge", materialize(cleaning.bridge(*sides).distinct()), "patent_id")
 
     feed.run("bridge", inventors.unionByName(owners), merge)
     return feed.store["bridge"]

@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the order and batching, and across stops."""
 
+import re
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -83,15 +84,33 @@ def test_streams_can_take_turns_on_one_output_but_not_lose_their_checkpoint(
         counts.stream_weekly_grants(spark, awkward, restored)
 
 
-def test_only_a_lower_line_rewrites_a_patent(spark, tmp_path):
+def test_only_a_lower_line_replaces_a_patent(spark, tmp_path):
     write_rows(tmp_path / "raw_abstract.parquet", "raw_abstract", [])
     for part, lines in enumerate([{"P1": 5, "P2": 6}, {"P1": 1, "P2": 9}]):
         rows = [(line, patent, None, None, f"line {line}") for patent, line in lines.items()]
         write_rows(tmp_path / "raw_patent.parquet" / f"{part}.parquet", "raw_patent", rows)
         result = tables.stream_clean_patents(spark, tmp_path, tmp_path / "output")
     assert sorted(tuples(result, "patent_id", "title")) == [("P1", "line 1"), ("P2", "line 6")]
-    newest = Warehouse(spark, tmp_path / "output").folders_in_use()["clean_patents"][-1]
-    assert tuples(spark.read.parquet(newest), "patent_id") == [("P1",)]
+
+
+def test_a_repeated_link_counts_once_although_the_clock_steps_back(spark, tmp_path):
+    write_rows(tmp_path / "companies.parquet", "companies", [("c", "C")])
+
+    def deliver_and_run(link_id):
+        path = tmp_path / "relationships.parquet" / f"{link_id}.parquet"
+        write_rows(path, "relationships", [(link_id, "P1", None, "c")])
+        return counts.stream_company_counts(spark, tmp_path, tmp_path / "output")
+
+    deliver_and_run(1)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_at_next_update(patch, published=False)
+        deliver_and_run(1 << 40)
+    # The unfinished batch is made to look as if it had started in 1970.
+    restored = tmp_path / "restored"
+    shutil.copytree(tmp_path / "output", restored, ignore=shutil.ignore_patterns(".*.crc"))
+    offsets = restored / "checkpoints" / "company_counts" / "offsets" / "1"
+    offsets.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "1000", offsets.read_text()))
+    assert tuples(counts.stream_company_counts(spark, tmp_path, restored)) == [("c", "C", 1, 1)]
 
 
 def test_a_one_sided_row_is_withdrawn_when_the_other_side_arrives(spark, tmp_path):
