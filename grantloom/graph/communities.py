@@ -1,51 +1,43 @@
 """Research communities: inventors who keep patenting with each other."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.graph.groups import name_groups
 from grantloom.graph.network import Network
-from grantloom.operators.joins import skew_join
-from grantloom.session import run_each
+from grantloom.operators.joins import broadcast_if_few, skew_join
 from grantloom.sources.scratch import Scratch, materialize
 
-# A node with more edges than this has them spread over several tasks.
-SHARD_EDGES = 10_000
-# An inventor with more patents, or a team with more inventors, says little about closeness.
-DAMPED_ABOVE = 50
+# An inventor with this many patents, or a team of this many inventors, has half its say.
+HALF_SAY = 50
 # Votes are whole numbers, so that their sums do not depend on the order of rows.
 _FULL_VOTE = 1000
-_ITERATIONS_PER_WRITE = 2
 
 
-def research_communities(
-    network: Network, iterations: int = 8, shard_edges: int = SHARD_EDGES
-) -> DataFrame:
+def research_communities(network: Network) -> DataFrame:
     """Each inventor with a ``community_id``, the ``community_size`` and their ``cohesion``.
 
-    Labels spread in turns. A patent takes the label that most of its inventors have, and an
-    inventor takes the label with most such backers over all their patents. Repeated work thus
-    outweighs a chance contact. The votes of hubs and of huge teams are damped, or they would pull
-    a whole network together. Ties go by hash, which makes the result repeatable.
+    Labels spread in turns until none moves. A patent takes the label with most votes among its
+    inventors, and an inventor takes the label with most such backing over all their patents.
+    Repeated work thus outweighs a chance contact. Experienced inventors have more votes, but hubs
+    and huge teams are damped, or they would pull a whole network together.
+
+    Every move raises the patents' total backing or, on a tie, goes to a label that is earlier in
+    one fixed order. So labels cannot oscillate, and the result is repeatable.
 
     Cohesion is the part of an inventor's collaborations that stay within their community. It is
     null for those who always work alone.
     """
     seats = network.seats
-    labels = seats.select("member", "patents", F.col("member").alias("label")).distinct()
     with Scratch(seats.sparkSession) as scratch:
-        to_teams, to_members = run_each(
-            seats.sparkSession,
-            lambda source: _Adjacency(seats, *source, shard_edges),
-            [("member", "patents"), ("team", "size")],
-        ).values()
-        for done in range(1, iterations + 1):
-            ballots = _damped(labels.withColumn("votes", F.lit(_FULL_VOTE)), "patents")
-            ballots = _damped(_elect(to_teams.send(ballots), ["team", "size"], done), "size")
-            labels = _elect(to_members.send(ballots), ["member", "patents"], done).drop("votes")
-            if done % _ITERATIONS_PER_WRITE == 0 and done < iterations:
-                labels = materialize(labels)
-        labels = scratch.keep(labels.drop("patents"))
+        own_votes = _damped(_FULL_VOTE * F.sqrt("patents"), "patents")
+        members = _Side.of(seats, "member", "patents", F.col("member"), own_votes)
+        teams = _Side.of(seats, "team", "size", F.lit(None), _damped(F.col("backing"), "size"))
+        while members.moved_seats and (teams := teams.follow(members, seats)).moved_seats:
+            members = members.follow(teams, seats)
+        labels = scratch.keep(members.nodes.select("member", "label"))
 
     cohesion = network.members.join(_cohesion(seats, labels), "member")
     return (
@@ -55,52 +47,64 @@ def research_communities(
     )
 
 
-class _Adjacency:
-    """The edges that leave each node, stored as lists, so that a step joins nodes and not edges.
-
-    A list has about ``shard_edges`` entries at most. A hub's edges are salted into as many lists
-    as its degree asks for, and its value is sent to each of them.
-    """
-
-    def __init__(self, edges: DataFrame, source: str, degree: str, shard_edges: int):
-        targets = edges.drop(source, degree).columns
-        self._keys = [source, degree]
-        self._shards = F.ceil(F.col(degree) / shard_edges)
-        shard = F.pmod(F.xxhash64(*targets), self._shards).alias("shard")
-        lists = edges.groupBy(source, degree, shard).agg(
-            F.collect_list(F.struct(*targets)).alias("edges")
+@dataclass(frozen=True)
+class _Side:
+    """All members or all teams: their ``label``, its ``backing``, and whether they ``moved``."""
+
+    key: str
+    degree: str
+    votes: Column
+    nodes: DataFrame
+    count: int = 0
+    moved_seats: int = 0
+
+    @classmethod
+    def of(cls, seats: DataFrame, key: str, degree: str, label: Column, votes: Column) -> "_Side":
+        """The side before the first turn."""
+        start = {"label": label.cast("long"), "backing": F.lit(0), "moved": F.lit(True)}
+        nodes = seats.select(key, degree).distinct().withColumns(start)
+        return cls(key, degree, votes, nodes)._stored(nodes)
+
+    def follow(self, other: "_Side", seats: DataFrame) -> "_Side":
+        """Let the neighbours of the other side's moved nodes choose anew. The rest cannot move."""
+        seats = seats.select(self.key, other.key)
+        touched = other.nodes.where("moved")
+        for key in (other.key, self.key):
+            keys = broadcast_if_few(touched.select(key).distinct(), other.moved_seats)
+            touched = skew_join(seats, keys, key, "left_semi")
+        voters = other.nodes.select(other.key, "label", other.votes.alias("votes"))
+        ballots = skew_join(touched, broadcast_if_few(voters, other.count), other.key)
+        chosen = broadcast_if_few(_elect(ballots, self.key), other.moved_seats)
+
+        voice = F.struct("label", self.votes.alias("votes"))
+        return self._stored(
+            self.nodes.withColumn("before", voice)
+            .join(chosen.toDF(self.key, "new_label", "new_backing"), self.key, "left")
+            .withColumns({name: F.coalesce(f"new_{name}", name) for name in ("label", "backing")})
+            .withColumn("moved", voice != F.col("before"))
+            .select(self.nodes.columns)
         )
-        self._lists = materialize(lists)
-        self._has_hubs = not self._lists.where(F.col(degree) > shard_edges).isEmpty()
 
-    def send(self, values: DataFrame) -> DataFrame:
-        """Each row of ``values``, which has a source and its degree, on every edge leaving it."""
-        keys = self._keys
-        # Without hubs, values that were just aggregated by node need no second shuffle.
-        if self._has_hubs:
-            values = values.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
-            keys = [*keys, "shard"]
-        carried = [name for name in values.columns if name not in keys]
-        return values.join(self._lists, keys).select(*carried, F.inline("edges"))
+    def _stored(self, nodes: DataFrame) -> "_Side":
+        nodes = materialize(nodes)
+        moved_seats = F.sum(F.when(F.col("moved"), F.col(self.degree)))
+        count, moved_seats = nodes.agg(F.count("*"), moved_seats).first()
+        return replace(self, nodes=nodes, count=count, moved_seats=moved_seats or 0)
 
 
-def _damped(ballots: DataFrame, degree: str) -> DataFrame:
-    weight = F.least(F.lit(1.0), F.pow(DAMPED_ABOVE / F.col(degree), 2))
-    return ballots.withColumn("votes", F.ceil(F.col("votes") * weight))
+def _damped(votes: Column, degree: str) -> Column:
+    return F.ceil(votes / (1 + F.pow(F.col(degree) / HALF_SAY, 2)))
 
 
-def _elect(ballots: DataFrame, voter: list[str], iteration: int) -> DataFrame:
-    """Per voter, the ``label`` with most ``votes``."""
-    # A fraction below 1 breaks ties. Ranking by a single number keeps this a hash aggregate.
-    tie_break = F.pmod(F.xxhash64(F.lit(iteration), "label"), 1 << 40) / (1 << 40)
+def _elect(ballots: DataFrame, voter: str) -> DataFrame:
+    """Per voter, the label with most votes, and those votes."""
+    # A hash below the votes breaks ties. Ranking by a single number keeps this a hash aggregate.
+    rank = F.expr(f"CAST(votes AS DECIMAL(16)) * {1 << 64}BD + xxhash64(label)")
     return (
-        ballots.groupBy(*voter, "label")
+        ballots.groupBy(voter, "label")
         .agg(F.sum("votes").alias("votes"))
         .groupBy(voter)
-        .agg(
-            F.max_by("label", F.col("votes") + tie_break).alias("label"),
-            F.max("votes").alias("votes"),
-        )
+        .agg(F.max_by("label", rank), F.max("votes"))
     )
 
 

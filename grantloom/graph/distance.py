@@ -1,55 +1,114 @@
-"""Breadth-first search from member to team to member."""
-
-import itertools
+"""Breadth-first search from member to team to member, with plain chains taken in one jump."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantloom.graph.kernels import search_rest
 from grantloom.graph.network import Network
-from grantloom.operators.joins import BROADCAST_ROWS, skew_join, union_all
+from grantloom.operators.joins import BROADCAST_ROWS, broadcast_if_few, skew_join, union_all
 from grantloom.sources.scratch import Scratch, materialize, materialize_counted
 
-LEVELS_PER_TRIM = 12
-LAST_SEATS = 100_000
+LEVELS_PER_TRIM = 4
 
 
-def collaboration_distance(
-    network: Network, broadcast_ids: int = BROADCAST_ROWS, last_seats: int = LAST_SEATS
-) -> DataFrame:
+def collaboration_distance(network: Network, broadcast_ids: int = BROADCAST_ROWS) -> DataFrame:
     """Each inventor's ``distance`` in steps from the most prolific one; null if none leads there.
 
-    The search goes on level by level until nobody new is found. A neighbour is at most one level
-    back, so each step is checked against the last two levels only. A level with at most
-    ``broadcast_ids`` patents is broadcast, which spares the seats a shuffle.
-
-    Networks end in long thin chains. So the seats left behind are dropped from time to time, and
-    once no more than ``last_seats`` remain, one task follows the chains to their ends.
+    Networks end in long thin chains, which would cost the search a level per member. So each
+    chain becomes one link between its ends, and its members are placed afterwards from those.
+    A level with at most ``broadcast_ids`` patents is broadcast, which spares the seats a shuffle.
     """
-    origin = network.members.orderBy(F.desc("patents"), "inventor_id").limit(1)
-    seats, reached = network.seats, origin.select("member", "patents")
-    levels, found = [], []
-    with Scratch(origin.sparkSession) as scratch:
-        for steps in itertools.count():
-            level = materialize(reached)
-            (patents,) = level.agg(F.sum("patents")).first()
-            levels.append(level)
-            found.append(level.select("member", F.lit(steps).alias("distance")))
-            if not patents:
-                break
-            if steps and steps % LEVELS_PER_TRIM == 0:
-                behind = union_all(levels[-LEVELS_PER_TRIM - 1 : -1])
-                seats, left = materialize_counted(skew_join(seats, behind, "member", "left_anti"))
-                if left <= last_seats:
-                    rest = seats.join(found[-1], "member", "left").groupBy()
-                    found.append(rest.applyInArrow(search_rest, "member long, distance int"))
-                    break
-            met = _neighbours(seats, level, small=patents <= broadcast_ids)
-            reached = _unseen(met, union_all(levels[-2:]))
-        distances = scratch.keep(union_all(found))
+    first = network.members.orderBy(F.desc("patents"), "inventor_id").limit(1)
+    with Scratch(first.sparkSession) as scratch:
+        origin = materialize(first.select("member", "patents", F.lit(0).alias("distance")))
+        chained = _chain_ends(network.seats, origin)
+        seats = skew_join(network.seats, chained.select("member"), "member", "left_anti")
+        jumps = _jumps(chained).join(network.members.select("member", "patents"), "member")
+        found = materialize(_search(materialize(seats), materialize(jumps), origin, broadcast_ids))
+        along_chains = (
+            skew_join(chained, found.toDF("end", "distance"), "end")
+            .groupBy("member")
+            .agg(F.min(F.col("distance") + F.col("steps")).alias("distance"))
+        )
+        distances = scratch.keep(found.unionByName(along_chains))
     return network.members.join(distances, "member", "left").select("inventor_id", "distance")
 
 
+def _chain_ends(seats: DataFrame, origin: DataFrame) -> DataFrame:
+    """For each ``member`` inside a chain, both ways: the ``end`` beyond it and the ``steps`` there.
+
+    Inside a chain is whoever works only in pairs and with exactly two partners, but the origin.
+    Each pointer takes over that of its target, so the stretch that it spans doubles.
+    """
+    pairs = seats.where("size = 2").groupBy("team").agg(F.min("member"), F.max("member"))
+    partner = F.when(F.col("member") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    inner = (
+        skew_join(seats, pairs.toDF("team", "low", "high"), "team", "left")
+        .select("member", partner.alias("partner"))
+        .distinct()
+        .groupBy("member")
+        .agg(F.count("*"), F.count("partner"), F.array(F.min("partner"), F.max("partner")))
+        .toDF("member", "kinds", "partners", "ends")
+        .where("kinds = 2 AND partners = 2")
+        .join(origin, "member", "left_anti")
+    )
+    # A pointer leaves its member towards ``first``, and reaches its ``end`` from ``last``.
+    one_step = {"end": F.col("first"), "last": F.col("member"), "steps": F.lit(1)}
+    both_ways = inner.select("member", F.explode("ends").alias("first"))
+    pointers, total = materialize_counted(both_ways.withColumns(one_step))
+    moving, before = total, None
+    # On a chain some pointers arrive in every step. Those that never do circle a closed ring.
+    while moving and moving != before:
+        onward = pointers.select(F.struct("member", "first", "end", "last", "steps").alias("on"))
+        goes_on = (F.col("end") == F.col("on.member")) & (F.col("last") != F.col("on.first"))
+        doubled = {
+            "end": F.coalesce("on.end", "end"),
+            "last": F.coalesce("on.last", "last"),
+            "steps": F.col("steps") + F.coalesce("on.steps", F.lit(0)),
+            "moved": F.col("on").isNotNull(),
+        }
+        joined = pointers.join(broadcast_if_few(onward, total), goes_on, "left")
+        pointers = materialize(joined.withColumns(doubled).drop("on"))
+        moving, before = pointers.where("moved").count(), moving
+    return pointers.select("member", "end", "steps")
+
+
+def _jumps(chained: DataFrame) -> DataFrame:
+    """The shortest chain from each ``start`` to each ``member`` at its other end, in ``steps``."""
+    ends = F.array(F.min("end"), F.max("end")).alias("ends")
+    return (
+        chained.groupBy("member")
+        .agg(ends, F.sum("steps").cast("int").alias("steps"))
+        .select(F.inline(F.arrays_zip("ends", F.reverse("ends"))).alias("start", "member"), "steps")
+        .groupBy("start", "member")
+        .agg(F.min("steps").alias("steps"))
+    )
+
+
+def _search(seats: DataFrame, jumps: DataFrame, origin: DataFrame, broadcast_ids: int) -> DataFrame:
+    """``member`` and ``distance`` of all who are reached. Each level settles the nearest."""
+    waiting, settled, recent = origin, [origin.limit(0)], []
+    while level_size := waiting.groupBy("distance").sum("patents").orderBy("distance").first():
+        steps, patents = level_size
+        level, small = waiting.where(F.col("distance") == steps), patents <= broadcast_ids
+        starts = level.select(F.col("member").alias("start"))
+        jumped = jumps.join(F.broadcast(starts) if small else starts, "start", "left_semi")
+        offers = [
+            _neighbours(seats, level, small).withColumn("distance", F.lit(steps + 1)),
+            jumped.select("member", "patents", (F.col("steps") + steps).alias("distance")),
+        ]
+        known = union_all([waiting, *offers, *recent]).groupBy("member", "patents")
+        shortest = known.agg(F.min("distance").alias("distance"))
+        waiting = materialize(shortest.where(F.col("distance") > steps))
+        settled.append(level)
+        recent.append(level)
+        # Members without seats are never met again, so they need not be remembered.
+        if len(recent) == LEVELS_PER_TRIM:
+            behind, recent = union_all(recent).select("member"), []
+            seats = materialize(skew_join(seats, behind, "member", "left_anti"))
+            jumps = materialize(skew_join(jumps, behind, "member", "left_anti"))
+    return union_all(settled).select("member", "distance")
+
+
 def _neighbours(seats: DataFrame, level: DataFrame, small: bool) -> DataFrame:
     """Everyone who sits on a team with a member of the level, once for each such seat."""
     for key in ("member", "team"):
@@ -58,9 +117,3 @@ def _neighbours(seats: DataFrame, level: DataFrame, small: bool) -> DataFrame:
         else:
             level = skew_join(seats, level.select(key).distinct(), key, "left_semi")
     return level.select("member", "patents")
-
-
-def _unseen(met: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct rows of ``met`` that ``seen`` lacks, found in a single shuffle."""
-    both = met.withColumn("new", F.lit(True)).unionByName(seen.withColumn("new", F.lit(False)))
-    return both.groupBy(met.columns).agg(F.every("new").alias("new")).where("new").drop("new")

@@ -1,7 +1,6 @@
 """The Python steps that run inside tasks, each on one piece of a graph of bounded size."""
 
 import sys
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -78,26 +77,6 @@ def send_pools(layout: pa.Table, inbox: pa.Table) -> pa.Table:
     return pa.concat_tables([memo, _scatter(layout, block, _gather(block, shares))])
 
 
-def search_rest(seats: pa.Table) -> pa.Table:
-    """``member`` and ``distance`` of all whom the seats with a ``distance`` still lead to."""
-    teams, rosters, distances = defaultdict(list), defaultdict(list), {}
-    for seat in seats.to_pylist():
-        teams[seat["member"]].append(seat["team"])
-        rosters[seat["team"]].append(seat["member"])
-        if seat["distance"] is not None:
-            distances[seat["member"]] = seat["distance"]
-    queue, starts = list(distances), len(distances)
-    for member in queue:
-        for team in teams[member]:
-            for other in rosters.pop(team, ()):
-                if other not in distances:
-                    distances[other] = distances[member] + 1
-                    queue.append(other)
-    schema = pa.schema({"member": pa.int64(), "distance": pa.int32()})
-    columns = {"member": queue, "distance": list(distances.values())}
-    return pa.table(columns, schema=schema)[starts:]
-
-
 def _unpack(layout: pa.Table) -> dict[str, np.ndarray]:
     return {
         name: np.frombuffer(layout[name][0].as_buffer(), kind) for name, kind in _ARRAYS.items()

@@ -35,9 +35,9 @@ def collaboration_distance(spark: SparkSession, location: str) -> DataFrame:
     return _on_co_inventors(spark, location, distance.collaboration_distance)
 
 
-def research_communities(spark: SparkSession, location: str, iterations: int = 8) -> DataFrame:
+def research_communities(spark: SparkSession, location: str) -> DataFrame:
     """The co-inventor networks split into closely collaborating research teams."""
-    return _on_co_inventors(spark, location, communities.research_communities, iterations)
+    return _on_co_inventors(spark, location, communities.research_communities)
 
 
 def company_groups(spark: SparkSession, location: str) -> DataFrame:

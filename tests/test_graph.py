@@ -1,13 +1,14 @@
 """Network analysis, against brute-force versions that pair up everyone."""
 
+import math
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, permutations
+from itertools import combinations, pairwise, permutations
 
 import pytest
 
 from grantloom import Warehouse
-from grantloom.graph import communities, distance, groups, influence
+from grantloom.graph import distance, groups, influence
 from grantloom.graph.components import connected_components
 from grantloom.graph.network import Network
 from grantloom.graph.overlap import partner_counts
@@ -175,12 +176,17 @@ def test_distances_follow_a_chain_to_its_end(spark, tmp_path):
     assert_same_rows(result, [(f"m{n}", n) for n in range(5001)])
 
 
-@pytest.mark.parametrize("last_seats", [0, distance.LAST_SEATS])
-def test_distances_are_the_same_when_seats_are_trimmed(spark, generated, monkeypatch, last_seats):
+def test_distances_are_exact_over_chains_loops_and_rings(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(distance, "LEVELS_PER_TRIM", 2)
-    network = inventor_network(spark, generated)
-    result = distance.collaboration_distance(network, last_seats=last_seats)
-    assert_same_rows(result, brute_force_distances(generated))
+    rng = random.Random(6)
+    teams = [["j0"]] * 20 + [["j1", "j2", "j3"], ["r1", "r2"], ["r2", "r3"], ["r3", "r1"]]
+    for chain in range(16):
+        inner = (f"c{chain}-{n}" for n in range(rng.choice([0, 1, 2, 3, 40])))
+        path = [f"j{rng.randrange(8)}", *inner, f"j{rng.randrange(8)}"]
+        teams += [list(pair) for pair in pairwise(path) for _ in range(rng.randint(1, 2))]
+    location = write_teams(tmp_path, teams)
+    result = networks.collaboration_distance(spark, location)
+    assert_same_rows(result, brute_force_distances(location))
 
 
 def test_a_lone_origin_reaches_nobody(spark, tmp_path):
@@ -246,11 +252,30 @@ def test_communities_recover_labs_despite_a_hub_a_huge_team_and_chance_contacts(
         found[row.community_id].add(row.inventor_id)
     without_hub = [sorted(group - {"hub"}) for group in found.values() if group != {"hub"}]
     assert sorted(without_hub) == sorted([*labs, ["loner"]])
-    sharded = communities.research_communities(inventor_network(spark, location), shard_edges=3)
-    assert_same_rows(sharded, result)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("grantloom.operators.joins.BROADCAST_ROWS", 0)
+        assert_same_rows(networks.research_communities(spark, location), result)
 
 
-def test_communities_are_cohesive_and_far_smaller_than_networks(spark, generated):
+def assert_settled(patents, label):
+    """No inventor has a label with more backing than their own, however the patents' ties fall."""
+    ballots, sizes = defaultdict(Counter), Counter()
+    for member, owned in patents.items():
+        sizes.update(owned)
+        for patent in owned:
+            votes = 1000 * math.sqrt(len(owned)) / (1 + (len(owned) / 50) ** 2)
+            ballots[patent][label[member]] += math.ceil(votes)
+    for member, owned in patents.items():
+        backing = Counter()
+        for patent in (patent for patent in owned if sizes[patent] > 1):
+            most = max(ballots[patent].values())
+            leaders = [name for name, votes in ballots[patent].items() if votes == most]
+            for name in leaders if len(leaders) == 1 else set(leaders) & {label[member]}:
+                backing[name] += math.ceil(most / (1 + (sizes[patent] / 50) ** 2))
+        assert backing[label[member]] == max(backing.values(), default=0)
+
+
+def test_communities_are_settled_cohesive_and_far_smaller_than_networks(spark, generated):
     weights = shared_patents(portfolios(generated))
     result = networks.research_communities(spark, generated).collect()
     label = {row.inventor_id: row.community_id for row in result}
@@ -264,7 +289,8 @@ def test_communities_are_cohesive_and_far_smaller_than_networks(spark, generated
         volume[community] += weights[member].total()
         inside += own
     modularity = inside / volume.total() - sum((v / volume.total()) ** 2 for v in volume.values())
-    assert modularity > 0.7
+    assert modularity > 0.8
+    assert_settled(portfolios(generated), label)
     assert max(sizes.values()) * 10 < max(map(len, components(weights)))
 
 

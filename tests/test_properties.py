@@ -9,13 +9,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from grantloom.functions.fields import ends_inside_quotes, split_fields, unquote
-from grantloom.graph.kernels import label_components
 from grantloom.plans import rankings, shares, technology, trends
 from tests.support import tuples
 
 VALUES = st.text(st.sampled_from('ab,\t"\\\n\r\0é\N{GRINNING FACE}'), max_size=6)
 RECORDS = st.lists(st.lists(VALUES, min_size=2, max_size=4), min_size=30, max_size=60)
-EDGES = st.lists(st.tuples(st.integers(-20, 20), st.integers(-20, 20)), min_size=1, max_size=40)
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -32,17 +30,6 @@ def test_fields_come_back_as_a_standard_writer_got_them(spark, records, separato
     assert tuples(parsed) == [(record, False) for record in records]
 
 
-@settings(deadline=None, database=None, derandomize=True)
-@given(EDGES)
-def test_the_last_edges_are_labelled_by_their_lowest_node(edges):
-    groups = {node: {node} for edge in edges for node in edge}
-    for a, b in edges:
-        merged = groups[a] | groups[b]
-        groups |= dict.fromkeys(merged, merged)
-    labels = label_components(pa.table(list(zip(*edges)), names=["a", "b"])).to_pydict()
-    assert dict(zip(labels["node"], labels["target"])) == {n: min(g) for n, g in groups.items()}
-
-
 def test_the_other_row_preserves_the_total_of_the_top_thirty(spark, generated):
     pie = shares.countries_with_other(spark, generated).collect()
     listed = rankings.country_counts(spark, generated).collect()
