@@ -5,6 +5,7 @@ import json
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from grantloom.errors import GrantloomError
 from grantloom.functions.codes import SECTIONS
 from grantloom.operators.portfolios import portfolio_counts
 from grantloom.sources.scratch import materialize
@@ -39,8 +40,8 @@ def company_segments(
     """Each company's ``segment`` from 0 to 8, by k-means.
 
     It starts from grouping companies by their largest section, which needs no seed and can only
-    be improved on. It stops once at most ``tolerance`` of them would change segment. An
-    iteration is one aggregate, and only its nine centres leave the cluster.
+    be improved on. It stops once at most ``tolerance`` of them would change segment, and
+    fails if they do not. An iteration is one aggregate, and only nine centres leave the cluster.
     """
     mixes = materialize(section_mixes(companies, relationships, categories, min_patents))
     mean_mix = F.array(*(F.avg(F.col("mix")[index]) for index in range(len(SECTIONS))))
@@ -63,9 +64,9 @@ def company_segments(
         improved = _nearest(segments)
         segments = segments_of(improved, segment)
         if sum(s.moved for s in segments) <= tolerance * sum(s.companies for s in segments):
-            break
+            return mixes.select("company_id", "patents", segment.alias("segment"))
         segment = improved
-    return mixes.select("company_id", "patents", segment.alias("segment"))
+    raise GrantloomError(f"The segments have not settled after {max_iterations} iterations.")
 
 
 def _nearest(segments: list[Row]) -> Column:

@@ -1,92 +1,109 @@
-"""Discover themes in titles and abstracts, without looking at the official classes."""
+"""Discover themes in titles and abstracts, without looking at the official classes.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+Each patent is a vector of hashed words, in which a word weighs less the more patents have it.
+Non-negative matrix factorization writes all these vectors as mixes of a few topics. Every pass
+reads every patent, and only sums of the size of the topics leave the cluster.
+"""
+
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.numbers import percent
-from grantloom.model import REPORT_YEARS, Years
+from grantloom.models import factorization
 from grantloom.models.words import over_all_cores, with_words
 from grantloom.operators.ranking import total
-from grantloom.sources.scratch import Scratch, materialize
+from grantloom.sources.scratch import Scratch, materialize, materialize_counted
 
-VOCABULARY_SIZE = 50_000
-# A word in more than this part of all patents is boilerplate and tells no theme from another.
-BOILERPLATE_SHARE = 0.12
-# The training batches add up to one pass over a large corpus, and to several over a small one.
-MIN_BATCH = 2000
-
-_COLUMNS = "topic int, top_terms string, year int, patents bigint, share_pct double"
+# Words are hashed into this many features, which bounds the model but leaves no word out.
+FEATURES = 1 << 18
+_POWER_STEPS = 5
 
 
 def topic_trends(
-    patents: DataFrame,
-    topics: int = 12,
-    terms: int = 8,
-    years: Years = REPORT_YEARS,
-    iterations: int = 20,
-    seed: int = 0,
+    patents: DataFrame, topics: int = 12, terms: int = 8, tolerance: float = 1e-3, seed: int = 0
 ) -> DataFrame:
     """Per ``topic`` and ``year``: its ``top_terms``, the ``patents`` it leads, its ``share_pct``.
 
-    Online latent Dirichlet allocation learns the topics, and then every patent is split among
-    them. A year's shares are the mean of those splits and sum to 100. Patents without any word
-    of the vocabulary say nothing about themes and are not counted.
+    Every patent is split among the topics, and a year's shares are the mean of those splits. So
+    they sum to 100, and ``patents`` sum to all patents. Those without a year stand under the year
+    null, and those without words, or with none that a topic has, under the topic null.
+    Training ends when a pass improves the fit by less than ``tolerance``.
     """
-    dated = patents.where(F.col("year").between(*years)).select("year", "title", "abstract")
-    texts = with_words(over_all_cores(dated))
-    count = dated.count()
-    vocabulary = _vocabulary(texts, count)
-    if not vocabulary:
-        return patents.sparkSession.createDataFrame([], _COLUMNS)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    texts = with_words(over_all_cores(patents.select("year", "title", "abstract")))
     with Scratch(patents.sparkSession) as scratch:
-        documents = materialize(counter.transform(texts).drop("words"))
-        model = LDA(
-            k=topics,
-            maxIter=iterations,
-            subsamplingRate=min(1.0, max(1 / iterations, MIN_BATCH / count)),
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-            seed=seed,
-        ).fit(documents)
-        described = sorted(model.describeTopics(terms).collect())
-        names = [", ".join(vocabulary[index] for index in row.termIndices) for row in described]
-        weight, strongest = F.col("weight"), F.col("strongest")
+        texts, patent_count = materialize_counted(texts)
+        features = materialize(_describe_features(texts))
+        used, holders = map(np.asarray, features.drop("word").toArrow().sort_by("feature").columns)
+        rarity = np.log((patent_count + 1) / np.minimum(holders, patent_count))
+        hashed = texts.select("year", F.transform("words", _feature).alias("features"))
+        weigh = partial(factorization.weigh, used=used, rarity=rarity)
+        vectors = materialize(hashed.mapInArrow(weigh, factorization.VECTOR_SCHEMA))
+
+        noise = np.random.default_rng(seed).normal(size=(topics, len(used)))
+        model = _fit(vectors, _first_model(vectors, noise), tolerance)
+        names = F.lit(_names(features, used, model, terms))
+        split = partial(factorization.split, model=model)
         yearly = (
-            model.transform(documents)
-            .select("year", vector_to_array("topicDistribution").alias("mix"))
-            .withColumn("strongest", F.array_position("mix", F.array_max("mix")) - 1)
-            .select("year", "strongest", F.posexplode_outer("mix").alias("topic", "weight"))
-            .where(weight > 0)
+            vectors.mapInArrow(split, factorization.SPLIT_SCHEMA)
             .groupBy("topic", "year")
-            .agg(
-                F.count_if(F.col("topic") == strongest).alias("patents"),
-                F.sum(weight).alias("weight"),
-            )
-        )
-        return scratch.keep(
-            yearly.select(
-                "topic",
-                F.get(F.lit(names), F.col("topic")).alias("top_terms"),
-                "year",
-                "patents",
-                percent(weight, total(weight, "year")).alias("share_pct"),
-            )
+            .agg(F.count_if("leads").alias("patents"), F.sum("weight").alias("weight"))
+            .withColumn("top_terms", F.get(names, F.col("topic")))
+            .withColumn("share_pct", percent("weight", total("weight", "year")))
         )
+        return scratch.keep(yearly.select("topic", "top_terms", "year", "patents", "share_pct"))
+
 
+def _feature(word: Column) -> Column:
+    return F.pmod(F.hash(word), FEATURES)
 
-def _vocabulary(texts: DataFrame, patents: int) -> list[str]:
-    """The most widespread words that are neither stop words, numbers, one-offs nor boilerplate."""
-    word = F.col("word")
-    telling = (
-        texts.select(F.explode_outer(F.array_distinct("words")).alias("word"))
+
+def _describe_features(texts: DataFrame) -> DataFrame:
+    """Per ``feature``: the ``holders`` of its words, and the commonest ``word``."""
+    return (
+        texts.select(F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
         .count()
-        .where(F.col("count").between(2, max(2, patents * BOILERPLATE_SHARE)))
-        .where(word.rlike(r"\p{L}") & ~word.isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .groupBy(_feature(F.col("word")).alias("feature"))
+        .agg(F.sum("count"), F.max(F.struct("count", "word"))["word"])
+        .toDF("feature", "holders", "word")
     )
-    return [row.word for row in telling.orderBy(F.desc("count"), word).take(VOCABULARY_SIZE)]
+
+
+def _pass(vectors: DataFrame, model: np.ndarray, amounts: Callable) -> list[np.ndarray]:
+    """The two matrices of :func:`grantloom.models.factorization.sums`, over all vectors."""
+    add_up = partial(factorization.sums, model=model, amounts=amounts)
+    totals = vectors.mapInArrow(add_up, "cell long, sum double").groupBy("cell").sum("sum")
+    topics, width = model.shape
+    found = np.zeros((topics, width + topics))
+    found.put(*map(np.asarray, totals.toArrow().columns))
+    return np.hsplit(found, [width])
+
+
+def _first_model(vectors: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """Topics along the main directions of the texts. Random ones would share the largest theme."""
+    for _ in range(_POWER_STEPS):
+        basis = factorization.directions(_pass(vectors, basis, factorization.projections)[0])
+    return factorization.anchor(basis)
+
+
+def _fit(vectors: DataFrame, model: np.ndarray, tolerance: float) -> np.ndarray:
+    """Improve the topics until the part of the vectors that they explain has stopped growing."""
+    best = 0.0
+    while True:
+        sums = _pass(vectors, model, factorization.mixes)
+        improved, explained = factorization.improve(model, *sums)
+        if explained <= best * (1 + tolerance):
+            return model
+        model, best = improved, explained
+
+
+def _names(features: DataFrame, used: np.ndarray, model: np.ndarray, terms: int) -> list[str]:
+    """Each topic's heaviest features, as words."""
+    heaviest = [used[row > 0][np.argsort(-row[row > 0])[:terms]].tolist() for row in model]
+    named = features.where(F.col("feature").isin(sum(heaviest, [])))
+    words = dict(named.select("feature", "word").collect())
+    return [", ".join(words[feature] for feature in row) for row in heaviest]

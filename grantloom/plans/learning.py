@@ -8,18 +8,23 @@ from grantloom.model import Years
 from grantloom.models import forecast, recommend, sections, segments, topics
 from grantloom.plans import fragments as sql
 from grantloom.plans.technology import classified
-from grantloom.sources.scratch import Scratch
+from grantloom.sources.exports import export_csv
+from grantloom.sources.scratch import Scratch, keeps_only_result, output_folder
 from grantloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def predict_section(spark: SparkSession, location: str) -> DataFrame:
-    """A technology section for unclassified patents, from their text. Logs held-out accuracy."""
+def predict_section(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """A technology section for unclassified patents, from their text.
+
+    The held-out accuracy is logged, and saved as ``section_accuracy.csv`` in ``output``.
+    """
     tables = Warehouse(spark, location)
     with Scratch(spark) as scratch:
         predictions = scratch.keep(sections.predict_sections(tables["patents"], classified(tables)))
-    held_out, correct, accuracy = sections.section_accuracy(predictions).first()
+    report = f"{output_folder(spark, output)}/section_accuracy.csv"
+    held_out, correct, accuracy = export_csv(sections.section_accuracy(predictions), report).first()
     if held_out:
         log.info("Held-out accuracy is %.4f: %d of %d patents.", accuracy, correct, held_out)
     else:
@@ -65,6 +70,7 @@ def _histories(tables: Warehouse, years: Years) -> DataFrame:
     )
 
 
+@keeps_only_result
 def recommend_subclasses(
     spark: SparkSession, location: str, years: Years = recommend.HISTORY_YEARS, n: int = 5
 ) -> DataFrame:
@@ -72,6 +78,7 @@ def recommend_subclasses(
     return recommend.recommend_subclasses(_histories(Warehouse(spark, location), years), n)
 
 
+@keeps_only_result
 def recommendation_backtest(
     spark: SparkSession,
     location: str,

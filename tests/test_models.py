@@ -10,10 +10,22 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from grantloom import Warehouse
+from grantloom.errors import GrantloomError
 from grantloom.functions.codes import SECTIONS
+from grantloom.models import segments, topics
 from grantloom.plans import fragments as sql
 from grantloom.plans import learning
-from tests.support import assert_same_rows, data_folder, duckdb_rows, numbered, tuples, write_tables
+from grantloom.plans.technology import classified
+from tests.support import (
+    assert_same_rows,
+    csv_rows,
+    data_folder,
+    duckdb_rows,
+    numbered,
+    tuples,
+    write_tables,
+)
 
 
 def labelled_patents(location):
@@ -33,11 +45,13 @@ def write_texts(folder, rows):
     )
 
 
-def test_sections_are_predicted_far_better_than_by_the_commonest_label(spark, generated, caplog):
+def test_sections_are_predicted_far_better_than_by_the_commonest_label(
+    spark, generated, caplog, tmp_path
+):
     caplog.set_level(logging.INFO, "grantloom")
     labels = labelled_patents(generated)
     training = {p: s for p, s in labels.items() if s and not p.endswith(("0", "5"))}
-    result = tuples(learning.predict_section(spark, generated))
+    result = tuples(learning.predict_section(spark, generated, tmp_path))
     assert_same_rows([row[:2] for row in result], labels.items() - training.items())
 
     commonest = Counter(training.values()).most_common(1)[0][0]
@@ -45,6 +59,7 @@ def test_sections_are_predicted_far_better_than_by_the_commonest_label(spark, ge
     accuracy = np.mean([actual == predicted for actual, predicted in held_out])
     assert accuracy >= np.mean([actual == commonest for actual, _ in held_out]) + 0.4
     assert f"{accuracy:.4f}" in caplog.text
+    assert float(csv_rows(tmp_path / "section_accuracy.csv")[1][-1]) == pytest.approx(accuracy)
 
 
 def test_held_out_labels_never_reach_the_model(spark, tmp_path):
@@ -158,6 +173,28 @@ def test_topics_separate_themes_and_follow_their_years(spark, tmp_path):
         assert sum(row.share_pct for row in rows) == pytest.approx(100)
         assert leading.share_pct > 90 and leading.patents == 300
         assert set(leading.top_terms.split(", ")) <= set(words)
+    assert sum(row.patents for row in result) == len(patents)
+    assert [(row.year, row.patents) for row in result if row.topic is None] == [(2000, 1)]
+
+
+def test_a_large_theme_keeps_its_share_whatever_the_partitioning(spark, tmp_path):
+    rng = random.Random(3)
+    themes = ["cell"] * 300 + [name for name in "abcdefg" for _ in range(100)]
+    texts = (" ".join(f"{theme}{n}" for n in rng.sample(range(12), 8)) for theme in themes)
+    rows = [(str(n), "A device", text, None, 1950, None) for n, text in enumerate(texts)]
+    patents = Warehouse(spark, write_tables(tmp_path, patents=rows))["patents"]
+    result = topics.topic_trends(patents, topics=8).collect()
+    largest = max(result, key=lambda row: row.share_pct)
+    assert largest.top_terms.count("cell") == 8 and largest.patents == 300
+    assert largest.share_pct == pytest.approx(30, abs=2)
+    assert_same_rows(topics.topic_trends(patents.repartition(11), topics=8), result)
+
+
+def test_segments_that_do_not_settle_are_refused(spark, generated):
+    tables = Warehouse(spark, generated)
+    inputs = (*tables.tables("companies", "relationships"), classified(tables))
+    with pytest.raises(GrantloomError, match="not settled"):
+        segments.company_segments(*inputs, tolerance=-1, max_iterations=2)
 
 
 @pytest.mark.parametrize(
