@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from grantloom.model import RAW_COLUMNS
 from grantloom.operators import categories
 from grantloom.operators.joins import union_all
+from grantloom.plans import fragments as sql
 from grantloom.plans import technology
 from grantloom.session import run_each
 from grantloom.sources import files
@@ -22,11 +23,12 @@ log = logging.getLogger(__name__)
 def classify(tables: Warehouse, classes: str | None = None) -> DataFrame:
     """One category per patent, from the class input if there is one, or else from patent types.
 
-    The class input is the tab-separated file ``classes``, or by default the table ``raw_cpc``.
+    The class input is the tab-separated file ``classes``, or by default the table ``raw_cpc``. With
+    ``''`` there is none.
     """
     if classes and files.exists(tables.spark, classes):
         return categories.primary_category(read_tsv(tables.spark, classes, RAW_COLUMNS["raw_cpc"]))
-    if not classes and "raw_cpc" in tables:
+    if classes is None and "raw_cpc" in tables:
         return technology.classified(tables)
     log.warning("There is no class input, so patents are categorised by their type.")
     return categories.type_category(tables["patents"])
@@ -90,3 +92,15 @@ SELECT 'growth', category, unnest(['early', 'recent']), unnest([early_2010_2016,
        growth_pct
 FROM ({technology.CATEGORY_GROWTH_SQL})
 """
+
+
+def type_category_analysis(
+    spark: SparkSession, location: str, output: str | None = None
+) -> DataFrame:
+    """The category analysis without a class input, in which patent types are the categories."""
+    return category_analysis(spark, location, output, classes="")
+
+
+TYPE_CATEGORY_ANALYSIS_SQL = CATEGORY_ANALYSIS_SQL.replace(
+    sql.PRIMARY_CLASSES, f"({technology.TYPE_CATEGORY_SQL})"
+)
