@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from grantloom.functions.numbers import ratio_half_up
 from grantloom.functions.text import non_empty
 from grantloom.model import UNKNOWN, UNNAMED_COUNTRIES
-from grantloom.operators.joins import skew_join
+from grantloom.operators.joins import broadcast_if_few, skew_join
 from grantloom.operators.links import country_links, in_countries, party_links, patent_counts
 from grantloom.operators.numbering import number_rows, tile
 from grantloom.operators.ranking import count_ranks, first_of_table, top, total
@@ -168,7 +168,7 @@ def inventor_ranks(
     worldwide = count_ranks(lined_up, [], "patent_count").select(
         "patent_count", F.col("dense_rank").alias("global_rank"), total("holders").alias("ranked")
     )
-    ranks = national.join(worldwide, "patent_count")
+    ranks = broadcast_if_few(*materialize_counted(national.join(worldwide, "patent_count")))
     return skew_join(lined_up, ranks, ["country", "patent_count"]).select(
         "inventor_id",
         "country",

@@ -9,11 +9,11 @@ from grantloom.functions.dates import decade
 from grantloom.functions.numbers import growth_percent, percent
 from grantloom.functions.text import mentioned_terms
 from grantloom.model import REPORT_YEARS, Years
-from grantloom.operators.joins import skew_join
+from grantloom.operators.joins import broadcast_if_few, skew_join
 from grantloom.operators.links import country_links, party_links, patent_years
 from grantloom.operators.ranking import count_ranks, top, total
 from grantloom.operators.series import yearly_counts
-from grantloom.sources.scratch import materialize
+from grantloom.sources.scratch import materialize, materialize_counted
 
 TRACKED_TERMS = ("battery", "wireless", "neural", "drone", "sensor")
 
@@ -91,7 +91,7 @@ def company_yearly_ranks(
     )
     counts = materialize(per_year.join(companies.select("company_id"), "company_id"))
     ranks = count_ranks(counts, ["year"], "patents").select("year", "patents", "rank")
-    ranked = skew_join(counts, ranks, ["year", "patents"])
+    ranked = skew_join(counts, broadcast_if_few(*materialize_counted(ranks)), ["year", "patents"])
     earlier = ranked.select(
         (F.col("year") + 1).alias("year"), "company_id", F.col("rank").alias("previous_rank")
     )

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from grantloom.model import WAREHOUSE_TABLES
 from grantloom.operators import careers
 from grantloom.plans import fragments as sql
+from grantloom.sources.scratch import keeps_only_result
 from grantloom.sources.warehouse import Warehouse
 
 
+@keeps_only_result
 def inventor_careers(spark: SparkSession, location: str) -> DataFrame:
     """Each inventor's output, active years, longest streak and number of collaborators."""
     tables = Warehouse(spark, location).tables("patents", "inventors", "relationships")

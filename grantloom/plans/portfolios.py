@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantloom.operators import cooccurrence, portfolios
 from grantloom.plans import fragments as sql
 from grantloom.plans.technology import classified
+from grantloom.sources.scratch import keeps_only_result
 from grantloom.sources.warehouse import Warehouse
 
 
@@ -95,6 +96,7 @@ FROM shares GROUP BY ALL
 """
 
 
+@keeps_only_result
 def nearest_competitors(
     spark: SparkSession, location: str, largest: int = 100, n: int = 5
 ) -> DataFrame:

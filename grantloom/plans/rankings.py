@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from grantloom.model import WAREHOUSE_TABLES
 from grantloom.operators import leaders
 from grantloom.plans import fragments as sql
+from grantloom.sources.scratch import keeps_only_result
 from grantloom.sources.warehouse import Warehouse
 
 
@@ -77,6 +78,7 @@ def country_counts(spark: SparkSession, location: str, n: int = 30) -> DataFrame
 COUNTRY_COUNTS_SQL = f"SELECT * FROM {sql.leading_countries(30)}"
 
 
+@keeps_only_result
 def newest_patent_details(spark: SparkSession, location: str, n: int = 100) -> DataFrame:
     """The newest combinations of patent, inventor and company, with their names."""
     return leaders.patent_details(*Warehouse(spark, location).tables(*WAREHOUSE_TABLES), n)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantloom.model import Years
 from grantloom.operators import categories, cooccurrence
 from grantloom.plans import fragments as sql
+from grantloom.sources.scratch import keeps_only_result
 from grantloom.sources.warehouse import Warehouse
 
 
@@ -165,6 +166,7 @@ FROM dated GROUP BY cpc_subclass
 """
 
 
+@keeps_only_result
 def subclass_cooccurrence(spark: SparkSession, location: str) -> DataFrame:
     """Converging technologies: subclasses on the same patents, compared with chance."""
     return cooccurrence.subclass_cooccurrence(Warehouse(spark, location)["raw_cpc"])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantloom.model import DASHBOARD_YEARS, REPORT_YEARS, Years
 from grantloom.operators import series, trends
 from grantloom.plans import fragments as sql
+from grantloom.sources.scratch import keeps_only_result
 from grantloom.sources.warehouse import Warehouse
 
 
@@ -120,6 +121,7 @@ LEFT JOIN counts earlier ON earlier.country = this.country AND earlier.year = th
 """
 
 
+@keeps_only_result
 def company_yearly_ranks(
     spark: SparkSession, location: str, n: int = 10, years: Years = REPORT_YEARS
 ) -> DataFrame:

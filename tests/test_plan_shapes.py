@@ -1,5 +1,6 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
+import inspect
 import re
 
 import pytest
@@ -14,7 +15,7 @@ from tests.support import assert_matches_sql, numbered, write_tables
 
 ITERATIVE = ("grantloom.plans.networks", "grantloom.plans.learning")
 DECLARATIVE = {
-    name: function
+    name: inspect.unwrap(function)
     for name, function in commands().items()
     if function.__module__.startswith("grantloom.plans") and function.__module__ not in ITERATIVE
 }
@@ -69,7 +70,7 @@ def test_a_year_range_skips_the_folders_of_other_years(spark, awkward, tmp_path,
 
 
 def test_top_lists_per_group_are_cut_before_the_shuffle(spark, awkward, plan):
-    for query in (technology.top_companies_by_category, portfolios.nearest_competitors):
+    for query in (technology.top_companies_by_category, portfolios.nearest_competitors.__wrapped__):
         assert re.search("WindowGroupLimit .* Partial", plan(query(spark, awkward)))
 
 
