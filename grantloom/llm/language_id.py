@@ -45,6 +45,7 @@ LANGUAGE_SUFFIXES = {
 
 _BUCKET_BITS = 18
 _PSEUDOCOUNT = 0.01
+_SLICE_ROWS = 50
 # Trigrams overlap and repeat, so a text counts as a third of them, and as this many at most.
 _INDEPENDENT_TRIGRAMS = 30
 # Each level of the prior, and the belief that tags are right this often, weigh as so many pages.
@@ -94,14 +95,16 @@ def train_text_model(labelled: DataFrame, per_language: int = 5000) -> TextModel
     languages = [*(lang for lang, _ in sizes), UNDETERMINED]
     size = F.lit([size for _, size in sizes]).cast("array<long>")[F.col("language")]
     lot = corpus.part_of(1 << 30, "text") / (1 << 30)
-    drawn = F.row_number().over(Window.partitionBy("language").orderBy(lot, "text"))
+    # Each language's quota is filled in slices, so that many tasks count its trigrams.
+    slices = max(1, per_language // _SLICE_ROWS)
+    in_slice = Window.partitionBy("language", corpus.part_of(slices, "text")).orderBy(lot, "text")
     sample = (
-        rows.select((F.array_position(F.lit(languages), F.col("lang")) - 1), "text")
+        rows.select(F.array_position(F.lit(languages), F.col("lang")) - 1, "text")
         .toDF("language", "text")
         .where(lot * size < per_language)
         .distinct()
-        .withColumn("drawn", drawn)
-        .where(F.col("drawn") <= per_language)
+        .withColumn("drawn", F.row_number().over(in_slice))
+        .where(F.col("drawn") <= per_language // slices)
     )
     seen = sample.mapInArrow(_count_trigrams, "cell long, count long").groupBy("cell").sum("count")
     cells, totals = (column.to_numpy() for column in seen.toArrow().columns)
