@@ -10,7 +10,8 @@ import json
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -22,6 +23,8 @@ from grantloom.model import Years
 from grantloom.session import build_session
 from grantloom.sources.delimited import write_csv
 
+Commands = Mapping[str, Callable[..., DataFrame]]
+
 _OPTION_KINDS = {
     str: {},
     str | None: {},
@@ -35,13 +38,17 @@ _OPTION_KINDS = {
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that take a session and a location and return a DataFrame."""
-    modules = (
+def commands() -> Commands:
+    """All jobs, queries and streams on patents."""
+    return commands_of(
         importlib.import_module(found.name)
         for package in (jobs, plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
+
+
+def commands_of(modules: Iterable[ModuleType]) -> Commands:
+    """The public functions that take a session and a location and return a DataFrame."""
     return {
         name: function
         for module in modules
@@ -53,12 +60,12 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one sub-command per function of :func:`commands`."""
-    parser = argparse.ArgumentParser(prog="grantloom", description="Patent analytics on Spark.")
+def build_parser(offered: Commands | None = None) -> argparse.ArgumentParser:
+    """A parser with one sub-command per offered function, by default those of :func:`commands`."""
+    parser = argparse.ArgumentParser(prog="grantloom", description="Run one command on Spark.")
     parser.add_argument("--spark-log", default="ERROR", metavar="LEVEL", help="default: ERROR")
     choices = parser.add_subparsers(required=True, metavar="command")
-    for name, function in sorted(commands().items()):
+    for name, function in sorted((offered or commands()).items()):
         about = inspect.getdoc(function)
         command = choices.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(function=function)
@@ -78,9 +85,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, offered: Commands | None = None) -> int:
     """Run one command, and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     function, spark_log, rows, to_csv, to_parquet = (
         options.pop(name) for name in ("function", "spark_log", "show", "to_csv", "to_parquet")
     )
