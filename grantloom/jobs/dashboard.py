@@ -102,7 +102,8 @@ def views(store: Warehouse, years: Years, n: int, country: str = "") -> dict[str
     yearly = yearly.where(F.col("year").between(*years))
     inventors, companies = (rows.where(F.col("rank") <= n) for rows in (inventors, companies))
     countries = shares.country_shares(countries)
-    measured = {"pct_of_leader": F.when(F.col("rank") <= MEASURED_INVENTORS, F.col("pct_of_leader"))}
+    is_measured = F.col("rank") <= MEASURED_INVENTORS
+    measured = {"pct_of_leader": F.when(is_measured, F.col("pct_of_leader"))}
     active = {"active_countries": summary.select("total_countries").scalar()}
     return {
         "warehouse_summary": summary,

@@ -79,15 +79,16 @@ def broken_links(tables: Tables) -> DataFrame:
 def column_profile(table: str, rows: DataFrame) -> DataFrame:
     """One row per column with the table's rows and the column's nulls and distinct values."""
     # Each column is read on its own. Several distinct counts at once would multiply every row.
+    texts = {name: short_form(name) for name, kind in rows.dtypes if kind == "string"}
     return union_all(
         rows.agg(
             F.lit(table).alias("table_name"),
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.count_distinct(short_form(name) if kind == "string" else name).alias("distinct_count"),
+            F.count_distinct(texts.get(name, name)).alias("distinct_count"),
         )
-        for name, kind in rows.dtypes
+        for name in rows.columns
     )
 
 

@@ -130,7 +130,7 @@ class Warehouse:
         self._manifest = pending._manifest
 
     def _expire(self, kept: list["Warehouse"]) -> None:
-        in_use = set().union(*(paths for state in kept for paths in state.folders_in_use().values()))
+        in_use = set().union(*(used for state in kept for used in state.folders_in_use().values()))
         folders, manifests = _OWN_FOLDERS[self.location], _OWN_MANIFESTS[self.location]
         for folder in [folder for folder in folders if folder.path not in in_use]:
             folders.remove(folder)
