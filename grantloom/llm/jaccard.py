@@ -3,10 +3,10 @@
 With one row per text and one column per shingle, the product of the incidence matrix with its
 transpose holds all overlaps. Only the parts of it that can reach the threshold are computed:
 
-1. Equal texts become one weighted row.
-2. Columns with a single entry add to no overlap and go. A row that is then shorter than
+1. Columns with a single entry add to no overlap and go. A row that is then shorter than
    ``threshold`` times its size cannot link, and goes as well.
-3. The other rows are clustered into blocks of bounded size.
+2. Equal texts, and equal rows such as those of one filled-in template, become one weighted row.
+3. The rows are clustered into blocks of bounded size.
 4. With columns ordered from rare to frequent, two linked rows share one of their first columns
    (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008). Two
    blocks are multiplied only if they share such a column and their sizes allow a link.
@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.numbers import quotient
-from grantloom.graph.components import connected_components
+from grantloom.graph.components import connected_components, star_edges
 from grantloom.llm import corpus, incidence
 from grantloom.llm.batches import BATCH_BYTES
-from grantloom.operators.joins import skew_join
+from grantloom.operators.joins import skew_join, union_all
 from grantloom.sources.scratch import materialize
 
 # A row counts as at least this many entries of a block, which bounds the size of a product.
@@ -36,6 +36,7 @@ def similarity_classes(
     docs: DataFrame,
     words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     block_entries: int = 1 << 17,
     chunk_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
@@ -45,6 +46,10 @@ def similarity_classes(
     lead to, its own included) and ``n_links`` (the other documents that it links with directly).
     A task holds ``chunk_bytes`` of text or two blocks of about ``block_entries`` at a time.
 
+    Counting the links in a family of many different near copies takes all its pairs of blocks.
+    Without ``count_links`` there is no ``n_links``, and rows that are already known to be
+    connected are not compared. The classes are the same.
+
     A set holds the distinct runs of ``words`` words in the whole text, however long, with A to Z
     in lower case. A shorter text is one shingle. A null, empty or blank text has none and links
     with nothing. A similarity exactly at the threshold links. Rows without an id are left out, a
@@ -56,37 +61,45 @@ def similarity_classes(
         raise ValueError("A shingle needs a word, and the threshold lies above 0 and up to 1.")
     docs = corpus.distinct_documents(corpus.ids_and_texts(docs))
     with corpus.workspace(docs.sparkSession) as scratch:
-        members = materialize(_equal_texts(docs))
-        rows = materialize(_matrix_rows(docs, members, words, least, chunk_bytes))
-        placed = materialize(_place_in_blocks(rows, members, block_entries))
-        links = materialize(_multiply(placed, _needed_products(placed, least), least))
-        return scratch.keep(_per_document(members, rows, links))
+        texts = materialize(_equal_texts(docs))
+        rows = materialize(_matrix_rows(docs, texts, words, least, chunk_bytes))
+        members = materialize(_equal_rows(texts, rows, least))
+        weights = members.where("doc_id = row").select("row", "weight")
+        rows = rows.where(F.col("cluster").isNotNull()).join(weights, "row")
+        placed = _place_in_blocks(rows.withColumn("family", F.expr("bigint(NULL)")), block_entries)
+        found = []
+        if not count_links and placed.where("split").count():
+            found.append(_multiply(placed, _first_products(placed, least), least))
+            placed = _place_in_blocks(_by_family(placed, found[0]), block_entries)
+        found.append(_multiply(placed, _needed_products(placed, least), least))
+        classes = _per_document(members, union_all(found))
+        return scratch.keep(classes if count_links else classes.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The whole row of the lowest ``doc_id`` in each class of :func:`similarity_classes`."""
-    classes = similarity_classes(docs, words, threshold)
+    classes = similarity_classes(docs, words, threshold, count_links=False)
     later = classes.where("doc_id != component_id").select("doc_id")
     return corpus.distinct_documents(docs).join(later, "doc_id", "left_anti")
 
 
 def _equal_texts(docs: DataFrame) -> DataFrame:
-    """Each document's ``row``, the lowest id with its text, and that text's ``weight``."""
+    """Each document's ``original``, the lowest id with its text, and that text's ``copies``."""
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     digests = materialize(docs.select("doc_id", digest, F.octet_length("text").alias("bytes")))
     texts = digests.groupBy("digest").agg(F.min("doc_id"), F.count("*"))
-    return skew_join(digests, texts.toDF("digest", "row", "weight"), "digest").drop("digest")
+    return skew_join(digests, texts.toDF("digest", "original", "copies"), "digest").drop("digest")
 
 
 def _matrix_rows(
-    docs: DataFrame, members: DataFrame, words: int, least: Fraction, chunk_bytes: int
+    docs: DataFrame, texts: DataFrame, words: int, least: Fraction, chunk_bytes: int
 ) -> DataFrame:
     """Chunks of texts ask the shards how frequent their shingles are, and build their rows."""
-    size = members.agg(F.sum("bytes")).first()[0] or 0
+    size = texts.agg(F.sum("bytes")).first()[0] or 0
     parts = corpus.parts_for(docs.sparkSession, size, chunk_bytes)
     # An id that comes a second time, without a text, strikes a copy from its chunk. This spares
     # the texts a join, and both passes over the chunks read the same shuffle.
-    copies = members.where("doc_id != row").select("doc_id")
+    copies = texts.where("doc_id != original").select("doc_id")
     chunks = (
         docs.unionByName(copies, allowMissingColumns=True)
         .withColumn("chunk", corpus.part_of(parts, "doc_id"))
@@ -107,24 +120,47 @@ def _matrix_rows(
     return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(build, incidence.ROW_SCHEMA)
 
 
-def _place_in_blocks(rows: DataFrame, members: DataFrame, block_entries: int) -> DataFrame:
-    """The rows that may link, each with its ``block``. A large cluster is split over many."""
-    weights = members.where("doc_id = row").select("row", "weight")
-    rows = rows.where(F.col("cluster").isNotNull())
+def _equal_rows(texts: DataFrame, rows: DataFrame, least: Fraction) -> DataFrame:
+    """Each document's ``row``, the documents that it stands for, and whether those all link."""
+    shared = F.size("columns").cast("long")
+    mutual = shared * least.denominator >= (2 * F.col("size") - shared) * least.numerator
+    content = F.when(shared > 0, F.xxhash64("columns")).otherwise(F.col("row"))
+    shapes = rows.select("row", "size", mutual, F.struct("cluster", "size", content))
+    shaped = skew_join(texts, shapes.toDF("original", "size", "mutual", "shape"), "original")
+    merged = shaped.groupBy("shape").agg(F.min("doc_id").alias("row"), F.count("*").alias("weight"))
+    return skew_join(shaped, merged, "shape").drop("shape", "bytes")
+
+
+def _place_in_blocks(rows: DataFrame, block_entries: int) -> DataFrame:
+    """Store the rows, each with its ``block``. A large cluster is ``split`` over many."""
     load = F.sum(F.greatest("size", F.lit(_LEAST_ENTRIES))).alias("load")
     part = corpus.part_of(F.ceil(F.col("load") / block_entries), "row")
     # Block numbers start with the magnitude of the load, so the lower of two is the lighter.
     magnitude = F.shiftleft(F.floor(F.log2("load")), 56)
     block = magnitude + F.shiftrightunsigned(F.xxhash64("cluster", part), 8)
-    return (
-        skew_join(rows.join(weights, "row"), rows.groupBy("cluster").agg(load), "cluster")
-        .withColumn("block", block)
-        .drop("cluster", "load")
+    return materialize(
+        skew_join(rows, rows.groupBy("cluster").agg(load), "cluster")
+        .withColumns({"block": block, "split": F.col("load") > block_entries})
+        .drop("load")
     )
 
 
+def _first_products(placed: DataFrame, least: Fraction) -> DataFrame:
+    """Few products that connect most of a large family: one block of each cluster stands for it."""
+    blocks = placed.where("split").select("cluster", "block").distinct()
+    spokes = materialize(star_edges(blocks, "cluster", "block").where("block != other"))
+    return spokes.union(_needed_products(placed.join(spokes, "block", "left_anti"), least))
+
+
+def _by_family(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """Give rows that these links connect one ``family``, and a cluster of their own."""
+    families = connected_components(links.select("row", "root")).toDF("row", "family")
+    cluster = F.when(F.isnull("family"), F.col("cluster")).otherwise(F.xxhash64("family"))
+    return placed.drop("family").join(families, "row", "left").withColumn("cluster", cluster)
+
+
 def _needed_products(placed: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs ``block`` <= ``other`` whose product can hold a link.
+    """The pairs ``block`` <= ``other`` whose product can hold a link outside of a family.
 
     If a column is the first that two rows share, their overlap is at most what either has from
     there on. That bounds the size of a row's partners by its ``reach``.
@@ -132,18 +168,19 @@ def _needed_products(placed: DataFrame, least: Fraction) -> DataFrame:
     rest = (F.size("columns") - F.col("place")).cast("long")
     largest_sum = quotient(rest * (least.numerator + least.denominator), F.lit(least.numerator))
     leading = F.posexplode(F.slice("columns", 1, F.col("leading"))).alias("place", "column")
-    pattern = (
+    pattern = materialize(
         placed.select("*", leading)
-        .groupBy("column", "block")
+        .groupBy("column", F.struct("family"), "block")
         .agg(F.count("*"), F.min("size"), F.max(largest_sum - F.col("size")))
+        .toDF("column", "kin", "block", "rows", "smallest", "reach")
     )
+    right = pattern.toDF("column", "other_kin", "other", "_", "other_smallest", "other_reach")
+    # A block first picks the families that it has to meet, so those of one family never pair up.
+    meetings = skew_join(pattern, right.select("column", "other_kin").distinct(), "column")
+    meetings = meetings.where("kin != other_kin OR kin.family IS NULL")
     return (
-        skew_join(
-            pattern.toDF("column", "block", "rows", "smallest", "reach"),
-            pattern.toDF("column", "other", "other_rows", "other_smallest", "other_reach"),
-            "column",
-        )
-        .where("block < other OR (block = other AND rows + other_rows > 2)")
+        skew_join(meetings, right, ["column", "other_kin"])
+        .where("block < other OR (block = other AND (rows > 1 OR kin != other_kin))")
         .where("smallest <= other_reach AND other_smallest <= reach")
         .select("block", "other")
         .distinct()
@@ -160,22 +197,20 @@ def _multiply(placed: DataFrame, products: DataFrame, least: Fraction) -> DataFr
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (incidence.link_blocks(batch, least) for batch in batches)
 
-    return factors.mapInArrow(multiply, incidence.LINK_SCHEMA)
+    return materialize(factors.mapInArrow(multiply, incidence.LINK_SCHEMA))
 
 
-def _per_document(members: DataFrame, rows: DataFrame, links: DataFrame) -> DataFrame:
+def _per_document(members: DataFrame, links: DataFrame) -> DataFrame:
     labels = connected_components(links.select("row", "root")).toDF("row", "component")
     lowest = labels.groupBy("component").agg(F.min("row").alias("lowest"))
-    per_row = (
-        rows.select("row", "size")
-        .join(skew_join(labels, lowest, "component"), "row", "left")
-        .join(links.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
-    )
-    blank = F.col("size") == 0
-    partners = F.col("weight") - 1 + F.coalesce("links", F.lit(0))
-    return skew_join(members, per_row, "row").select(
+    linked = links.groupBy("row").agg(F.sum("links").alias("links"))
+    linked = linked.join(skew_join(labels, lowest, "component"), "row")
+    blank, mutual = F.col("size") == 0, F.col("mutual")
+    component = F.coalesce("lowest", F.when(mutual, F.col("row")), "original")
+    alike = F.when(mutual, F.col("weight")).otherwise(F.col("copies"))
+    return skew_join(members, linked, "row", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.when(blank, F.col("doc_id")).otherwise(F.coalesce("lowest", "row")).alias("component_id"),
-        F.when(blank, 0).otherwise(partners).alias("n_links"),
+        F.when(blank, F.col("doc_id")).otherwise(component).alias("component_id"),
+        F.when(blank, 0).otherwise(alike - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )

@@ -2,9 +2,11 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
+from grantloom.llm import jaccard
 from grantloom.llm.jaccard import drop_near_duplicates, similarity_classes
 from tests.llm.samples import by_id, documents, odd_documents, prose, words_of
 from tests.support import assert_same_rows, tuples
@@ -29,7 +31,7 @@ def brute_force(rows, size, threshold):
 
 
 def families(seed):
-    """Edited copies in families from two to many, often around the threshold, with boilerplate."""
+    """Edited copies and filled-in forms, often around the threshold, some with boilerplate."""
     draw, texts = random.Random(seed), []
     for family, copies in enumerate([150, 30, 9, *[3, 2, 1] * 12]):
         texts.append(prose(family, draw.choice([4, 30, 90]), draw.choice([6, 5000])).split())
@@ -40,6 +42,9 @@ def families(seed):
                 at = draw.randrange(len(words) + 1)
                 words[at : at + draw.randrange(2)] = prose(draw.random(), draw.randrange(2)).split()
             texts.append(words)
+    for length in (12, 25, 45, 70):
+        form = prose(-length, length).split()
+        texts += [form] * (length % 2) + [[*form, f"blank{length}-{n}"] for n in (0, 0, 1, 2, 3, 4)]
     draw.shuffle(texts)
     endings = ["", " ALL rights are reserved"]
     return [(n, " ".join(words) + draw.choice(endings)) for n, words in enumerate(texts)]
@@ -51,10 +56,35 @@ def families(seed):
 )
 def test_classes_and_link_counts_are_exact(spark, words, threshold, block_entries):
     rows = families(words) + odd_documents()
-    found = similarity_classes(documents(spark, rows), words, threshold, block_entries, 30_000)
+    options = {"block_entries": block_entries, "chunk_bytes": 30_000}
+    found = similarity_classes(documents(spark, rows), words, threshold, **options)
     assert_same_rows(found, brute_force(rows, words, threshold))
 
 
+@pytest.mark.parametrize(("words", "threshold"), [(3, 0.9), (2, 0.7)])
+def test_classes_are_the_same_without_link_counts(spark, words, threshold):
+    rows = families(words)
+    found = similarity_classes(documents(spark, rows), words, threshold, False, 3000)
+    assert_same_rows(found, [row[:3] for row in brute_force(rows, words, threshold)])
+
+
+def test_products_grow_only_linearly_with_a_large_family(spark, monkeypatch):
+    words, products, multiply = [f"w{n}" for n in range(200)], [], jaccard._multiply
+    edits = combinations(range(0, 200, 5), 2)
+    texts = (" ".join(word for n, word in enumerate(words) if n not in gone) for gone in edits)
+
+    def counting(placed, pairs, least):
+        products.append(pairs.count())
+        return multiply(placed, pairs, least)
+
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    docs = documents(spark, enumerate(texts))
+    found = similarity_classes(docs, count_links=False, block_entries=10 * 512)
+    assert tuples(found, "component_id") == [(0,)] * 780
+    # There are about 78 blocks, which make over 3000 pairs.
+    assert sum(products) < 2 * 78
+
+
 def test_a_chain_exactly_at_the_threshold_leaves_its_first_whole_row(spark):
     words = [f"w{n}" for n in range(40)]
     chain = [(20 - n, " ".join(words[n : n + 13])) for n in range(12)]
