@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from grantloom.llm import corpus
 from grantloom.llm.arrays import (
@@ -42,6 +41,7 @@ class Vocabulary:
     """A byte-level vocabulary as arrays, a few megabytes in all."""
 
     byte_ids: np.ndarray
+    joinable_bytes: np.ndarray
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
@@ -66,8 +66,12 @@ class Vocabulary:
         # A last key above all others ends every search.
         keys = np.array([*(ids[left] << 32 | ids[right] for left, right in pairs), sys.maxsize])
         ranks = np.argsort(keys, kind="stable").astype(np.int32)
+        joinable = np.zeros((256, 256), bool)
+        for left, right in pairs:
+            joinable[byte_of[left[-1]], byte_of[right[0]]] = True
         return cls(
             byte_ids=np.array([ids[character] for character in sorted(byte_of, key=byte_of.get)]),
+            joinable_bytes=joinable,
             pair_keys=keys[ranks],
             pair_ranks=ranks,
             merged_ids=np.array([ids[left + right] for left, right in pairs], np.int64),
@@ -76,7 +80,27 @@ class Vocabulary:
         )
 
     def merge(self, data: np.ndarray, offsets: np.ndarray) -> Ragged:
-        """The ids of each word, given as non-empty rows of bytes."""
+        """The ids of each word, given as non-empty rows of bytes.
+
+        A word needs a pass for each distinct merge in it. So it is first cut between bytes that
+        no merge joins, which changes no id and keeps very long words cheap.
+        """
+        cuts = np.ones(len(data) + 1, bool)
+        cuts[1:-1] = ~self.joinable_bytes[data[:-1], data[1:]]
+        cuts[offsets] = True
+        bounds = np.flatnonzero(cuts)
+        ids, id_offsets = self._merge_rounds(data, bounds)
+        return ids, id_offsets[np.searchsorted(bounds, offsets)]
+
+    def decode(self, rows: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        ids = rows.flatten()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.spellings)))
+        data, offsets = from_binary(self.spellings.take(pc.if_else(known, ids, None)))
+        texts = to_binary(data, offsets[offsets_of(rows.value_lengths().fill_null(0).to_numpy())])
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+    def _merge_rounds(self, data: np.ndarray, offsets: np.ndarray) -> Ragged:
         symbols, words = self.byte_ids[data], row_numbers(offsets)
         ranks = self._ranks(symbols, words, np.arange(len(symbols)))
         done_symbols, done_words = [symbols[:0]], [words[:0]]
@@ -99,14 +123,6 @@ class Vocabulary:
         ids = np.concatenate(done_symbols)[np.argsort(words, kind="stable")]
         return ids, offsets_of(np.bincount(words, minlength=len(offsets) - 1))
 
-    def decode(self, rows: pa.Array) -> pa.Array:
-        """The text of each list of ids."""
-        ids = rows.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.spellings)))
-        data, offsets = from_binary(self.spellings.take(pc.if_else(known, ids, None)))
-        texts = to_binary(data, offsets[offsets_of(rows.value_lengths().fill_null(0).to_numpy())])
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
-
     def _ranks(self, symbols: np.ndarray, words: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The merge rank of the pair that starts at each place."""
         after = np.minimum(places + 1, len(symbols) - 1)

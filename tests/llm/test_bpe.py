@@ -1,5 +1,8 @@
 """Byte-level BPE against the ``tokenizers`` library."""
 
+import random
+import string
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -41,6 +44,7 @@ def test_any_ids_decode_as_in_the_library(vocabulary, rows):
 
 def test_odd_rows_make_the_round_trip(spark, vocabulary):
     long_words = ["a" * 100_001, "=" * 777, " " * 500 + "x", prose(1, 2000).replace(" ", "")]
+    long_words.append("".join(random.Random(0).choices(string.ascii_lowercase, k=1_000_000)))
     rows = [*odd_documents(), *enumerate(long_words)]
     found = bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary)
     assert_same_rows(
