@@ -19,6 +19,7 @@ tasks can begin on their own, and no task ever gathers the continuations of a fr
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -172,7 +173,8 @@ def _distribute(spark: SparkSession, model: KneserNeyModel) -> None:
     """Files on a mounted file system are mapped in place. Spark copies others to each executor."""
     if not mounted_path(model.folder):
         for level in model.levels:
-            spark.sparkContext.addFile(f"{model.folder}/{level.name}", recursive=True)
+            address = quote(f"{model.folder}/{level.name}", safe=":/@")
+            spark.sparkContext.addFile(address, recursive=True)
 
 
 def _sum_by_key(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -19,7 +19,8 @@ ENGLISH, GERMAN = "the quick way with taxi " * 20, "der große zug nach taxi " *
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [("en", ENGLISH), ("de", GERMAN), ("de", GERMAN), ("de", None), (None, "ohne")]
-    return language_id.train_text_model(with_clashes(table(spark, rows, "lang string, text string")))
+    labelled = with_clashes(table(spark, rows, "lang string, text string"))
+    return language_id.train_text_model(labelled)
 
 
 def judge(spark, model, rows):
@@ -79,7 +80,7 @@ def test_prose_and_tag_are_taken_from_markup(spark):
         '<html><p lang="fr">plain',
         None,
     ]
-    rows = table(spark, [(1, None, html) for html in pages], "page_id long, url string, html string")
+    rows = table(spark, [(1, None, html) for html in pages], "page_id int, url string, html string")
     found = tuples(language_id.page_evidence(rows), "text", "declared")
     expected = [(["ein", "zug"], "de"), (["way"], "en"), (["plain"], None), (None, None)]
     assert [(text and text.split(), tag) for text, tag in found] == expected

@@ -77,7 +77,7 @@ def test_an_empty_table_gives_a_model_of_the_unknown_token(spark):
 
 
 def test_a_stored_model_is_loaded_but_never_overwritten(spark, tmp_path, monkeypatch):
-    docs, folder = documents(spark, [(1, "a b a")]), f"{tmp_path}/model"
+    docs, folder = documents(spark, [(1, "a b a")]), f"{tmp_path}/my model"
     model = language_model.train(docs, 2, folder)
     assert language_model.load(spark, folder) == model
     with pytest.raises(GrantloomError, match="not empty"):
