@@ -4,9 +4,12 @@ Each stage takes a session, the documents that the stage before it kept, and the
 tables. All but the last return documents with their own columns.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantloom.cli import main
 from grantloom.llm import corpus, language_id
 from grantloom.llm.jaccard import drop_near_duplicates
 from grantloom.llm.packing import pack_documents
@@ -83,3 +86,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir))
         return scratch.keep(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    sys.exit(main(offered={"run": run}))
