@@ -23,14 +23,17 @@ from grantloom.llm.words import find_words, hash_words
 
 # An anchor was picked by the windows that start from ``nearest`` to ``farthest`` words before it.
 ANCHOR_SCHEMA = "anchor long, doc_id long, position int, nearest int, farthest int"
-# A stretch of words that repeats or, with its hash in ``unmatched``, a window that still may.
-MATCH_SCHEMA = "doc_id long, start long, end long, unmatched long"
+# A chunk's stretches that repeat, or its occurrences of the ``unmatched`` window that still may.
+MATCH_SCHEMA = "chunk int, unmatched long, first_doc long, last_doc long, stretches binary"
+REPEAT_SCHEMA = "doc_id long, starts array<long>, ends array<long>"
 CUT_SCHEMA = "text string, n_words long, n_removed long, repeats array<struct<start:long,end:long>>"
 
 PAGE_WORDS = 256
 # The page number of a text that is there in full.
 WHOLE_TEXT = -1
 
+_STRETCH = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")])
+
 
 def anchor_words(window: int) -> int:
     """The length of an anchor: long enough to rarely meet by chance, short enough to be sparse."""
@@ -66,7 +69,7 @@ def extend(passages: pa.Table, seeds: pa.Table, window: int) -> pa.Table:
     """
     seed = {name: seeds[name].to_numpy().astype(np.int64) for name in seeds.column_names}
     involved = pa.array(np.concatenate([seed["doc_id"], seed["source"]]))
-    passages = passages.filter(pc.is_in(passages["doc_id"], involved))
+    chunk, passages = passages["chunk"][0], passages.filter(pc.is_in(passages["doc_id"], involved))
     words, offsets = hash_words(passages["text"], lower=False)
     own = _find_passages(passages, seed["doc_id"], WHOLE_TEXT)
     page = _find_passages(passages, seed["source"], seed["page"])
@@ -86,28 +89,36 @@ def extend(passages: pa.Table, seeds: pa.Table, window: int) -> pa.Table:
     unmatched = (here[of_seed] - distances)[beyond]
     hashes = _slide(words, window, hash_pairs)[unmatched].view(np.int64)
 
-    doc = np.concatenate([doc, own[of_seed[beyond]]])
-    return pa.table(
-        {
-            "doc_id": passages["doc_id"].to_numpy()[doc],
-            "start": np.concatenate([starts, unmatched]) - offsets[doc],
-            "end": np.concatenate([ends, unmatched + window]) - offsets[doc],
-            "unmatched": pa.concat_arrays([pa.nulls(len(starts), pa.int64()), pa.array(hashes)]),
-        }
-    )
+    def stretches(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        doc_ids, before = passages["doc_id"].to_numpy()[rows], offsets[rows]
+        return np.rec.fromarrays([doc_ids, starts - before, ends - before], _STRETCH)
+
+    matches = pa.table({"stretches": [stretches(doc, starts, ends).tobytes()]})
+    edges = _by_window(hashes, stretches(own[of_seed[beyond]], unmatched, unmatched + window))
+    found = pa.concat_tables([edges, matches], promote_options="default")
+    return found.add_column(0, "chunk", pa.repeat(chunk, len(found)))
+
+
+def maximal_repeats(found: pa.Table) -> pa.Table:
+    """Chain a chunk's stretches per document, but for those of a window's ``first_doc``."""
+    stretches, bounds = from_binary(found["stretches"], _STRETCH)
+    first = pc.equal(found["first_doc"].take(row_numbers(bounds)), stretches["doc_id"].copy())
+    stretches = stretches[~np.asarray(first.fill_null(False), bool)]
+    doc_ids, doc = np.unique(stretches["doc_id"], return_inverse=True)
+    doc, *ends = _chain(doc, (doc << 32) + stretches["start"], (doc << 32) + stretches["end"])
+    starts, ends = (to_list(places - (doc << 32), runs(doc)) for places in ends)
+    return pa.table({"doc_id": doc_ids, "starts": starts, "ends": ends})
 
 
-def cut_matches(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    """Each text without the words in its stretches, which may overlap and come in any order."""
+def cut_repeats(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    """Each text without the words of its maximal repeats."""
     data, byte_offsets = from_binary(texts)
     word_starts, _, offsets = find_words(data, byte_offsets)
     (starts, bounds), (ends, _) = from_list(starts), from_list(ends)
     doc = row_numbers(bounds)
-    doc, starts, ends = _chain(doc, offsets[doc] + starts, offsets[doc] + ends)
-    bounds = np.searchsorted(doc, np.arange(len(offsets)))
-
-    cut_from = word_starts[starts]
-    cut_to = np.minimum(np.append(word_starts, len(data))[ends], byte_offsets[doc + 1])
+    word_starts = np.append(word_starts, len(data))
+    cut_from = word_starts[offsets[doc] + starts]
+    cut_to = np.minimum(word_starts[offsets[doc] + ends], byte_offsets[doc + 1])
     stretches = np.diff(np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(data))
     kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     shortened = to_binary(data[kept], byte_offsets - offsets_of(cut_to - cut_from)[bounds])
@@ -116,7 +127,22 @@ def cut_matches(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         text=shortened.view(pa.string()).take(present),
         n_words=np.diff(offsets),
         n_removed=row_sums(ends - starts, bounds, np.int64),
-        repeats=to_list(to_struct(start=starts - offsets[doc], end=ends - offsets[doc]), bounds),
+        repeats=to_list(to_struct(start=starts, end=ends), bounds),
+    )
+
+
+def _by_window(hashes: np.ndarray, stretches: np.ndarray) -> pa.Table:
+    """One row per distinct window, so that a frequent one costs a chunk no more than any other."""
+    order = np.lexsort((stretches["doc_id"], hashes))
+    hashes, stretches = hashes[order], stretches[order]
+    bounds = runs(hashes)
+    return pa.table(
+        {
+            "unmatched": hashes[bounds[:-1]],
+            "first_doc": stretches["doc_id"][bounds[:-1]],
+            "last_doc": stretches["doc_id"][bounds[1:] - 1],
+            "stretches": to_binary(stretches, bounds),
+        }
     )
 
 

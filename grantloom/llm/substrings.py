@@ -6,7 +6,7 @@
    in a million documents gives a million seeds.
 3. A seed's document receives the page of words around that occurrence. The seed is extended word
    by word in both directions, and the matches that span a window are chained into repeats.
-4. A window that differs from the first occurrence may still equal a later one. These few windows
+4. A window that differs from the first occurrence may still equal a later one. These windows
    at the edges of repeats are compared with each other, which makes the result exact.
 """
 
@@ -42,11 +42,11 @@ def remove_repeats(docs: DataFrame, window: int = 50, chunk_bytes: int = BATCH_B
     texts, spare = corpus.ids_and_texts(docs), corpus.spare_name(docs)
     with corpus.workspace(docs.sparkSession) as scratch:
         found = _extend(texts, _find_seeds(texts, window), window, chunk_bytes)
-        listed = F.collect_list(F.struct("start", "end")).alias(spare)
-        matches = scratch.keep(_settle_edges(found).groupBy("doc_id").agg(listed))
-    cut = batch_function(seeds.cut_matches, seeds.CUT_SCHEMA)
-    result = cut("text", F.col(spare)["start"], F.col(spare)["end"])
-    return corpus.with_fields(docs.join(matches, "doc_id", "left"), result).drop(spare)
+        repeats = scratch.keep(_maximal_repeats(found))
+    repeats = repeats.select("doc_id", F.struct("starts", "ends").alias(spare))
+    cut = batch_function(seeds.cut_repeats, seeds.CUT_SCHEMA)
+    result = cut("text", F.col(spare)["starts"], F.col(spare)["ends"])
+    return corpus.with_fields(docs.join(repeats, "doc_id", "left"), result).drop(spare)
 
 
 def _find_seeds(texts: DataFrame, window: int) -> DataFrame:
@@ -107,9 +107,14 @@ def _cut_pages(texts: DataFrame, needs: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _settle_edges(found: DataFrame) -> DataFrame:
-    """The matches, and those unmatched windows that an earlier document has as well."""
+def _maximal_repeats(found: DataFrame) -> DataFrame:
+    """Chain the matches, and those unmatched windows that an earlier document has as well."""
     unmatched = found.where(F.col("unmatched").isNotNull())
-    firsts = unmatched.groupBy("unmatched").agg(F.min("doc_id").alias("first"))
-    later = skew_join(unmatched, firsts, "unmatched").where(F.col("doc_id") > F.col("first"))
-    return found.where(F.col("unmatched").isNull()).unionByName(later.drop("first"))
+    firsts = unmatched.groupBy("unmatched").agg(F.min("first_doc").alias("first_doc"))
+    shared = skew_join(unmatched.drop("first_doc"), firsts, "unmatched")
+    return (
+        shared.where("first_doc < last_doc")
+        .unionByName(found.where(F.col("unmatched").isNull()))
+        .groupBy("chunk")
+        .applyInArrow(seeds.maximal_repeats, seeds.REPEAT_SCHEMA)
+    )
