@@ -16,6 +16,7 @@ from grantloom.llm.packing import pack_documents
 from grantloom.llm.queries import END_ID, WORD_VOCABULARY
 from grantloom.llm.substrings import remove_repeats
 from grantloom.llm.tokens import vocabulary_file
+from grantloom.operators.joins import broadcast_if_few
 from grantloom.sources.scratch import materialize
 
 
@@ -31,6 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     judged = language_id.identify_languages(language_id.document_evidence(docs), model)
     found = corpus.spare_name(docs)
     accepted = judged.where("accepted").select("id", "language").toDF("doc_id", found)
+    accepted = broadcast_if_few(accepted, accepted.count())
     return docs.join(accepted, "doc_id").withColumn("lang", F.col(found)).drop(found)
 
 

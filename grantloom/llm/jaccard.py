@@ -25,7 +25,7 @@ from grantloom.functions.numbers import quotient
 from grantloom.graph.components import connected_components, star_edges
 from grantloom.llm import corpus, incidence
 from grantloom.llm.batches import BATCH_BYTES
-from grantloom.operators.joins import skew_join, union_all
+from grantloom.operators.joins import broadcast_if_few, skew_join, union_all
 from grantloom.sources.scratch import materialize
 
 # A row counts as at least this many entries of a block, which bounds the size of a product.
@@ -80,6 +80,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     """The whole row of the lowest ``doc_id`` in each class of :func:`similarity_classes`."""
     classes = similarity_classes(docs, words, threshold, count_links=False)
     later = classes.where("doc_id != component_id").select("doc_id")
+    later = broadcast_if_few(later, later.count())
     return corpus.distinct_documents(docs).join(later, "doc_id", "left_anti")
 
 

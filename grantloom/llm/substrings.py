@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from grantloom.llm import corpus, seeds
 from grantloom.llm.batches import BATCH_BYTES, MB, batch_function, text_batches
 from grantloom.llm.words import WORD_PATTERN
-from grantloom.operators.joins import skew_join
-from grantloom.sources.scratch import materialize
+from grantloom.operators.joins import broadcast_if_few, skew_join
+from grantloom.sources.scratch import materialize, materialize_counted
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, chunk_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -43,7 +43,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, chunk_bytes: int = BATCH_B
     with corpus.workspace(docs.sparkSession) as scratch:
         found = _extend(texts, _find_seeds(texts, window), window, chunk_bytes)
         repeats = scratch.keep(_maximal_repeats(found))
-    repeats = repeats.select("doc_id", F.struct("starts", "ends").alias(spare))
+    (count,) = repeats.agg(F.coalesce(F.sum(F.size("starts")), F.lit(0))).first()
+    listed = F.struct("starts", "ends").alias(spare)
+    repeats = broadcast_if_few(repeats.select("doc_id", listed), count)
     cut = batch_function(seeds.cut_repeats, seeds.CUT_SCHEMA)
     result = cut("text", F.col(spare)["starts"], F.col(spare)["ends"])
     return corpus.with_fields(docs.join(repeats, "doc_id", "left"), result).drop(spare)
@@ -78,7 +80,10 @@ def _extend(texts: DataFrame, found: DataFrame, window: int, chunk_bytes: int) -
     chunk = corpus.part_of(chunks, "doc_id")
     found = found.withColumn("chunk", chunk)
     needs = found.select("chunk", F.col("source").alias("doc_id"), "page").distinct()
-    pages = materialize(skew_join(needs, _cut_pages(texts, needs, window), ["doc_id", "page"]))
+    needs, count = materialize_counted(needs)
+    wanted = needs.groupBy("doc_id").agg(F.collect_set("page").alias("pages"))
+    pages = _cut_pages(texts.join(broadcast_if_few(wanted, count), "doc_id"), window)
+    pages = materialize(skew_join(needs, pages, ["doc_id", "page"]))
     whole = {"chunk": chunk, "page": F.lit(seeds.WHOLE_TEXT), "first_word": F.lit(0)}
 
     def extend(passages: pa.Table, own_seeds: pa.Table) -> pa.Table:
@@ -93,15 +98,13 @@ def _extend(texts: DataFrame, found: DataFrame, window: int, chunk_bytes: int) -
     )
 
 
-def _cut_pages(texts: DataFrame, needs: DataFrame, window: int) -> DataFrame:
-    """Each needed page once, with margins that hold all windows of the anchors on it."""
-    wanted = needs.groupBy("doc_id").agg(F.collect_set("page").alias("pages"))
+def _cut_pages(sources: DataFrame, window: int) -> DataFrame:
+    """Each of a text's ``pages``, with margins that hold all windows of the anchors on it."""
     start = F.col("page") * seeds.PAGE_WORDS
     first = F.greatest(start - (window - seeds.anchor_words(window)), F.lit(0))
     words = F.slice("words", first + 1, start + seeds.PAGE_WORDS + window - first)
     return (
-        texts.join(wanted, "doc_id")
-        .withColumn("words", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0))
+        sources.withColumn("words", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0))
         .withColumn("page", F.explode("pages"))
         .select("doc_id", "page", first.alias("first_word"), F.concat_ws(" ", words).alias("text"))
     )
