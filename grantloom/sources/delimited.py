@@ -49,8 +49,9 @@ def read_delimited(
     if refused or not count:
         name, missing = refused or ("its data", required)
         raise MissingColumnError(f"At {path}, the header of {name} lacks: {', '.join(missing)}.")
-    headers = broadcast_if_few(headers, count)
-    return select_fields(records, headers, columns, separator, markers).drop("file_name")
+    rows = select_fields(records, broadcast_if_few(headers, count), columns, separator, markers)
+    # The first header is not counted, so that the first record is number 1.
+    return rows.withColumn("line_no", F.col("line_no") - 1).drop("file_name")
 
 
 def write_csv(rows: DataFrame, path: str, separator: str = ",", mode: str = "overwrite") -> None:

@@ -37,23 +37,25 @@ def read_records(spark: SparkSession, path: str, separator: str = "\t") -> DataF
     if unclosed:
         raise GrantloomError(f"A quote in {unclosed} is not closed within {LONGEST_RECORD} bytes.")
 
+    # Only the lines of a record that spans several have its number.
+    record = F.col("records_before") + _true_state()["ended"]
+    line_in_file = F.col("row_id") - F.col("first_row_id") + F.col("lines_before")
     numbered = lines.join(broadcast_if_few(splits, count), _SPLIT).select(
-        (F.col("row_id") + F.col("line_offset")).alias("line_no"),
+        (F.col("first_line") + line_in_file).alias("line_no"),
         "file_name",
-        "first_filled",
+        (F.coalesce(record, line_in_file) == F.col("empty_lines_on_top")).alias("is_first"),
         "text",
-        (F.col("records_before") + _true_state()["ended"]).alias("record"),
+        record.alias("record"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
     rejoined = (
         numbered.where(F.col("record").isNotNull())
-        .groupBy("file_name", "first_filled", "record")
+        .groupBy("file_name", "is_first", "record")
         .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["text"], "\n").alias("text"))
     )
     content = _without_carriage_return(F.col("text")).alias("content")
-    is_first = (F.col("line_no") == F.col("first_filled")).alias("is_first")
     whole = numbered.where(F.col("record").isNull())
-    return whole.unionByName(rejoined).select("line_no", "file_name", content, is_first)
+    return whole.unionByName(rejoined).select("line_no", "file_name", content, "is_first")
 
 
 def _read_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
@@ -98,10 +100,12 @@ def _summarize_splits(lines: DataFrame) -> DataFrame:
     in_file = file.orderBy("split_start")
     outside, inside, flipped = F.col("if_outside.open"), F.col("if_inside.open"), F.col("flipped")
     settled = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(in_file)
-    line_offset = sum_before("lines", Window.orderBy(*_SPLIT)) - F.col("first_row_id") + 1
+    first_line = sum_before("lines", Window.orderBy(*_SPLIT)) - F.col("lines_before") + 1
+    first_filled = F.col("first_filled") - F.col("first_row_id") + F.col("lines_before")
     record_start = F.min("split_start").over(Window.partitionBy("file_name", "records_before"))
     return (
-        splits.withColumn("line_offset", line_offset)
+        splits.repartition(1)
+        .withColumn("lines_before", sum_before("lines", in_file))
         .withColumn("flipped", F.count_if(outside & ~inside).over(in_file) % 2 == 1)
         .withColumn("ends_inside", F.coalesce(settled, F.lit(False)) != flipped)
         .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_file))
@@ -110,8 +114,10 @@ def _summarize_splits(lines: DataFrame) -> DataFrame:
             *_SPLIT,
             "starts_inside",
             "records_before",
-            "line_offset",
-            F.min(F.col("first_filled") + F.col("line_offset")).over(file).alias("first_filled"),
+            "lines_before",
+            "first_row_id",
+            first_line.alias("first_line"),
+            F.min(first_filled).over(file).alias("empty_lines_on_top"),
             (F.col("split_start") - record_start).alias("open_bytes"),
         )
     )

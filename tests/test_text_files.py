@@ -145,7 +145,8 @@ def test_very_long_values_are_read_whole(read, tmp_path):
 
 def test_random_records_keep_their_order_across_splits_and_parts(read, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "257", "spark.sql.files.openCostInBytes": "1"})
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    configure({"spark.sql.files.maxPartitionNum": "8"})
     rng = random.Random(3)
     pieces = ["a", "é", " ", "\t", '"', "\n", "\n", "\r\n", "\\", "\0"]
 
@@ -177,8 +178,8 @@ def test_clean_csv_is_typed_tolerantly(spark, tmp_path):
         "year,patent_id,title,abstract,filing_date\n2018.0,1,None, a ,2018-03-01\njunk,2,t,,soon\n"
     )
     assert tuples(read_clean_csv(spark, str(tmp_path / "p.csv"), "patents")) == [
-        (2, "1", None, " a ", date(2018, 3, 1), 2018, None),
-        (3, "2", "t", None, None, None, None),
+        (1, "1", None, " a ", date(2018, 3, 1), 2018, None),
+        (2, "2", "t", None, None, None, None),
     ]
 
 
