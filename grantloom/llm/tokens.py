@@ -1,6 +1,8 @@
 """Token ids of whole documents from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -13,15 +15,15 @@ from tokenizers import Tokenizer
 from grantloom.errors import MissingInputError
 from grantloom.llm.arrays import Ragged, from_binary, offsets_of, to_binary
 from grantloom.llm.batches import MB
-from grantloom.llm.words import WordCache, find_words
+from grantloom.llm.words import WordCache, find_words, lower_ascii
 
 # A task should encode about this much text, so that most words are already in its cache.
 TASK_BYTES = 96 * MB
 ENCODE_BYTES = 2 * MB
 # A call to the library costs about as much as a word, so new words go there in groups.
 _WORDS_PER_CALL = 48
-# Tells tokenizers that ignore white space from those that encode it or merge across it.
-_PROBE = " Of the  in\tthe\nit 's 1 2\r\n. , e \N{COMBINING ACUTE ACCENT} \x0b\x0c日 本 "
+# Tells tokenizers that cut at white space and punctuation from those that keep or cross them.
+_PROBE = " Of the,  in\tthe.\nit 's it's, 1 2\r\n. , e \N{COMBINING ACUTE ACCENT} \x0b\x0c日 本 "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -41,7 +43,8 @@ class DocumentEncoder:
     """Encodes whole texts without truncation, padding or special tokens, and ends each with an id.
 
     If the tokenizer drops white space, a text's ids are those of its words in turn. Each distinct
-    word then goes to the library only once, which is several times faster.
+    word then goes to the library only once, which is several times faster. If it also cuts before
+    a closing comma or full stop, a word is the same with and without one.
     """
 
     def __init__(self, vocabulary: str, end_id: int):
@@ -51,20 +54,26 @@ class DocumentEncoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._words = WordCache(self._encode_words)
-        probe = from_binary(pa.array([_PROBE]))
-        alike = np.array_equal(self._encode_by_word(*probe)[0], self._encode_whole(*probe)[0])
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._by_word = alike and all(token.content.split() == [token.content] for token in added)
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        may_cut = not any(re.search(r"[\s,.]", content) for content in added)
+        finders = [_find_bare_words, find_words] if may_cut else []
+        self._find = next(filter(self._changes_no_id, finders), None)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, as little-endian unsigned 32-bit numbers. Null is empty text."""
-        encode = self._encode_by_word if self._by_word else self._encode_whole
-        ids, offsets = encode(*from_binary(texts))
+        if self._find:
+            ids, offsets = self._encode_by_word(self._find, *from_binary(texts))
+        else:
+            ids, offsets = self._encode_whole(*from_binary(texts))
         ended = np.insert(ids, offsets[1:], self._end_id).astype("<u4")
         return ended, offsets + np.arange(len(offsets))
 
-    def _encode_by_word(self, data: np.ndarray, offsets: np.ndarray) -> Ragged:
-        starts, ends, word_offsets = find_words(data, offsets)
+    def _changes_no_id(self, find: Callable) -> bool:
+        probe = from_binary(pa.array([_PROBE]))
+        return np.array_equal(self._encode_by_word(find, *probe)[0], self._encode_whole(*probe)[0])
+
+    def _encode_by_word(self, find: Callable, data: np.ndarray, offsets: np.ndarray) -> Ragged:
+        starts, ends, word_offsets = find(data, offsets)
         ids, id_offsets = self._words.encode(data, starts, ends)
         return ids, id_offsets[word_offsets]
 
@@ -85,5 +94,15 @@ class DocumentEncoder:
         return np.fromiter(chain.from_iterable(rows), np.int32), offsets_of(list(map(len, rows)))
 
 
+def _find_bare_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """As ``find_words``, but a closing comma or full stop after A to Z is a word of its own."""
+    starts, ends, _ = find_words(data, offsets)
+    last = data[ends - 1]
+    closed = np.flatnonzero(((last == ord(",")) | (last == ord("."))) & (ends - starts > 1))
+    closed = closed[lower_ascii(data[ends[closed] - 2]) - np.uint8(ord("a")) < 26]
+    starts = np.insert(starts, closed + 1, ends[closed] - 1)
+    return starts, np.insert(ends, closed, ends[closed] - 1), np.searchsorted(starts, offsets)
+
+
 def _strings(data: np.ndarray, offsets: np.ndarray) -> list[str]:
     return to_binary(data, offsets).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()

@@ -5,9 +5,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from grantloom.errors import MissingInputError
 from grantloom.llm import hash_arrays
+from grantloom.llm.arrays import to_list
 from grantloom.llm.batches import cut_by_bytes
 from grantloom.llm.corpus import distinct_documents
 from grantloom.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
@@ -17,6 +20,7 @@ from tests.llm import samples
 from tests.support import tuples
 
 PIECES = st.sampled_from([*"aAbé \t\n\0\x85", "abcdefg", "z" * 31])
+FRAGMENTS = st.sampled_from([*"aSs'.,1 \n\xa0İΣ", "\N{COMBINING DIAERESIS}", "<|endoftext|>"])
 TEXTS = st.lists(st.none() | st.lists(PIECES, max_size=12).map("".join), max_size=8)
 
 
@@ -46,6 +50,22 @@ def test_a_crowded_word_cache_changes_no_id(monkeypatch, name):
         assert found == [[*samples.library_ids(name, text), 7] for text in texts]
 
 
+@pytest.fixture(scope="module", params=["as given", "white space only"])
+def tokenizer_and_encoder(request):
+    tokenizer = Tokenizer.from_file(vocabulary_file(WORD_VOCABULARY))
+    if request.param == "white space only":
+        tokenizer.pre_tokenizer = WhitespaceSplit()
+    return tokenizer, DocumentEncoder(tokenizer.to_str(), end_id=7)
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text() | st.lists(FRAGMENTS, max_size=14).map("".join), max_size=6))
+def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer_and_encoder, texts):
+    tokenizer, encoder = tokenizer_and_encoder
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
+    assert to_list(*encoder.encode(pa.array(texts, pa.string()))).to_pylist() == expected
+
+
 def test_a_vocabulary_needs_a_folder(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(MissingInputError, match="TOKENIZER_DIR"):
