@@ -3,6 +3,7 @@
 import os
 import re
 from collections.abc import Callable
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -53,7 +54,7 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._words = WordCache(self._encode_words)
+        self._words = WordCache(partial(_encode_words, self._tokenizer))
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         may_cut = not any(re.search(r"[\s,.]", content) for content in added)
         finders = [_find_bare_words, find_words] if may_cut else []
@@ -77,23 +78,24 @@ class DocumentEncoder:
         ids, id_offsets = self._words.encode(data, starts, ends)
         return ids, id_offsets[word_offsets]
 
-    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> Ragged:
-        words, ids, token_starts, before = _strings(data, offsets), [], [], 0
-        for at in range(0, len(words), _WORDS_PER_CALL):
-            group = " ".join(words[at : at + _WORDS_PER_CALL])
-            encoding = self._tokenizer.encode(group, add_special_tokens=False)
-            ids += encoding.ids
-            token_starts += [before + start for start, _ in encoding.offsets]
-            before += len(group) + 1
-        word_starts = offsets_of([len(word) + 1 for word in words])
-        return np.array(ids, np.int32), np.searchsorted(token_starts, word_starts)
-
     def _encode_whole(self, data: np.ndarray, offsets: np.ndarray) -> Ragged:
         texts = _strings(data, offsets)
         rows = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         return np.fromiter(chain.from_iterable(rows), np.int32), offsets_of(list(map(len, rows)))
 
 
+def _encode_words(tokenizer: Tokenizer, data: np.ndarray, offsets: np.ndarray) -> Ragged:
+    words, ids, token_starts, before = _strings(data, offsets), [], [], 0
+    for at in range(0, len(words), _WORDS_PER_CALL):
+        group = " ".join(words[at : at + _WORDS_PER_CALL])
+        encoding = tokenizer.encode(group, add_special_tokens=False)
+        ids += encoding.ids
+        token_starts += [before + start for start, _ in encoding.offsets]
+        before += len(group) + 1
+    word_starts = offsets_of([len(word) + 1 for word in words])
+    return np.array(ids, np.int32), np.searchsorted(token_starts, word_starts)
+
+
 def _find_bare_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """As ``find_words``, but a closing comma or full stop after A to Z is a word of its own."""
     starts, ends, _ = find_words(data, offsets)
