@@ -20,14 +20,6 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 END_ID = 1
 
-
-def read_spread(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """A Parquet table of the location, spread over all cores if it comes in too few pieces."""
-    rows = spark.read.parquet(f"{location}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
 NEAREST_EMBEDDINGS_SQL = """
     WITH usable AS (
         SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
@@ -58,7 +50,7 @@ def near_duplicate_classes(spark: SparkSession, location: str) -> DataFrame:
 
 def perplexity_scores(spark: SparkSession, location: str) -> DataFrame:
     """Every document under a trigram model of the corpus, from which a tenth is held out."""
-    docs = read_spread(spark, location, "documents").select(
+    docs = _read_spread(spark, location, "documents").select(
         "doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 10 == 0).alias("held_out")
     )
     model = language_model.train(docs.where("NOT held_out"), order=3)
@@ -70,7 +62,7 @@ def perplexity_scores(spark: SparkSession, location: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, location: str, vocabularies: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the windows of 2048 tokens."""
-    docs = read_spread(spark, location, "documents")
+    docs = _read_spread(spark, location, "documents")
     pieces = pack_documents(docs, vocabulary_file(WORD_VOCABULARY, vocabularies), END_ID, 2048)
     return pieces.select(
         "doc_id", "start", "length", _checksum(), "doc_tokens", "sequence_id", "offset"
@@ -114,7 +106,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Every document encoded with the byte-level vocabulary and decoded again."""
     vocabulary = bpe.Vocabulary.from_file(vocabulary_file(BYTE_VOCABULARY, vocabularies))
-    encoded = bpe.encode(read_spread(spark, location, "documents"), vocabulary)
+    encoded = bpe.encode(_read_spread(spark, location, "documents"), vocabulary)
     return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -128,9 +120,9 @@ def corpus_languages(spark: SparkSession, location: str) -> DataFrame:
 
     A row has either a ``page_id`` or a ``doc_id``.
     """
-    docs = read_spread(spark, location, "documents")
+    docs = _read_spread(spark, location, "documents")
     plain = language_id.document_evidence(docs)
-    pages = language_id.page_evidence(read_spread(spark, location, "pages"))
+    pages = language_id.page_evidence(_read_spread(spark, location, "pages"))
     rows = plain.withColumn("id", F.struct(F.col("id").alias("doc_id"))).unionByName(
         pages.withColumn("id", F.struct(F.col("id").alias("page_id"))), allowMissingColumns=True
     )
@@ -148,5 +140,12 @@ def token_shard_contents(
     return shards.documents().select("doc_id", "start", "n_tokens", _checksum())
 
 
+def _read_spread(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A Parquet table of the location, spread over all cores if it comes in too few pieces."""
+    rows = spark.read.parquet(f"{location}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def _checksum() -> Column:
     return F.crc32("ids").alias("ids_crc32")
