@@ -319,6 +319,25 @@ def test_a_negative_forecast_is_zero_and_later_years_do_not_count(ask):
     assert_same_rows(result, [("G06F", year, -0.025, 0.0) for year in (2025, 2026, 2027)])
 
 
+def test_coverage_counts_neither_blank_abstracts_nor_orphans(ask):
+    result = ask(
+        "yearly_coverage",
+        patents=[("a", None, "Text", None, 2000), ("b", None, " ", None, 2000), ("undated",)],
+        inventors=living(i=None),
+        companies=firms("x"),
+        raw_cpc=[*classed(a="G06F"), ("b", "G", None, None, "additional")],
+        relationships=[("a", "i", "x"), ("a", "i", "x"), ("b", "orphan", "x")],
+    )
+    assert_same_rows(result, [(2000, 2, 1, 1, 1, 2), (None, 1, 0, 0, 0, 0)])
+
+
+def test_name_variants_ignore_legal_forms_and_count_a_shared_patent_once(ask):
+    names = {"x": "Acme, Inc.", "y": "ACME Co. Ltd", "z": "Acme, Inc.", "w": "Acme Tools"}
+    companies = [*names.items(), ("u", "Unknown"), ("v", "Unknown")]
+    result = ask("company_name_variants", companies=companies, relationships=owned(a="xy", b="yw"))
+    assert_same_rows(result, [("acme", 3, 2, 2)])
+
+
 def test_search_weighs_rare_words_and_short_texts_and_folds_only_ascii(ask):
     titles = {"a": "Valve valve", "b": "valve", "c": "valve", "d": "É pump pump pump", "e": None}
     searches = ["VALVE valve", "é", "?"]
