@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grantloom.graph.groups import name_groups
 from grantloom.graph.network import Network
-from grantloom.operators.joins import broadcast_if_few, skew_join
+from grantloom.operators.joins import sized_join, skew_join
 from grantloom.sources.scratch import Scratch, materialize
 
 # An inventor with this many patents, or a team of this many inventors, has half its say.
@@ -70,16 +70,15 @@ class _Side:
         seats = seats.select(self.key, other.key)
         touched = other.nodes.where("moved")
         for key in (other.key, self.key):
-            keys = broadcast_if_few(touched.select(key).distinct(), other.moved_seats)
-            touched = skew_join(seats, keys, key, "left_semi")
+            touched = sized_join(seats, touched.select(key), other.moved_seats, key, "left_semi")
         voters = other.nodes.select(other.key, "label", other.votes.alias("votes"))
-        ballots = skew_join(touched, broadcast_if_few(voters, other.count), other.key)
-        chosen = broadcast_if_few(_elect(ballots, self.key), other.moved_seats)
+        ballots = sized_join(touched, voters, other.count, other.key, "inner")
+        chosen = _elect(ballots, self.key).toDF(self.key, "new_label", "new_backing")
 
         voice = F.struct("label", self.votes.alias("votes"))
+        nodes = self.nodes.withColumn("before", voice)
         return self._stored(
-            self.nodes.withColumn("before", voice)
-            .join(chosen.toDF(self.key, "new_label", "new_backing"), self.key, "left")
+            sized_join(nodes, chosen, other.moved_seats, self.key, "left")
             .withColumns({name: F.coalesce(f"new_{name}", name) for name in ("label", "backing")})
             .withColumn("moved", voice != F.col("before"))
             .select(self.nodes.columns)

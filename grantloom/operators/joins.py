@@ -30,6 +30,13 @@ def skew_join(
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def sized_join(left: DataFrame, right: DataFrame, at_most: int, on: str, how: str) -> DataFrame:
+    """Broadcast ``right`` if a measured bound on its short rows allows, else :func:`skew_join`."""
+    if at_most <= BROADCAST_ROWS:
+        return left.join(F.broadcast(right), on, how)
+    return skew_join(left, right.distinct() if how == "left_semi" else right, on, how)
+
+
 def filter_by_key(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
     """A ``left_semi`` or ``left_anti`` :func:`skew_join` in which null is a key like any other."""
     match = {"_key": F.coalesce(F.col(key).cast("string"), F.lit("")), "_null": F.isnull(key)}
