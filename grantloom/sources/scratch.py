@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from grantloom.errors import GrantloomError
 from grantloom.sources.files import OwnFolder
 
+# Only the job that wrote a table here reads it, so nobody waits for this file.
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _innermost: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
 
 
@@ -85,5 +88,5 @@ def keeps_only_result(query: Callable[..., DataFrame]) -> Callable[..., DataFram
 def _store(frame: DataFrame, block: Scratch | None) -> DataFrame:
     spark = block.spark if block else frame.sparkSession
     path = f"{block.folder.path}/{uuid4().hex}" if block else output_folder(spark)
-    frame.write.parquet(path)
+    frame.write.option(_SUCCESS_MARKER, False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
