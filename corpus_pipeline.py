@@ -4,6 +4,7 @@ Each stage takes a session, the documents that the stage before it kept, and the
 tables. All but the last return documents with their own columns.
 """
 
+import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +17,23 @@ from grantloom.llm.packing import pack_documents
 from grantloom.llm.queries import END_ID, WORD_VOCABULARY
 from grantloom.llm.substrings import remove_repeats
 from grantloom.llm.tokens import vocabulary_file
-from grantloom.operators.joins import broadcast_if_few
 from grantloom.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language is identified, and set ``lang`` to it.
 
     The languages are learnt from the labels that the documents bring. Texts that are null, have
-    no letters, fit no language or stay in doubt go; without any label, that is all of them. Rows
-    without an id go too, and a repeated id stays once, with its greatest text.
+    no letters, fit no language or stay in doubt go. Without any label nothing can be judged, and
+    all texts stay. Rows without an id go, and a repeated id stays once, with its greatest text.
     """
-    docs = corpus.distinct_documents(docs)
     model = language_id.train_text_model(docs)
-    judged = language_id.identify_languages(language_id.document_evidence(docs), model)
-    found = corpus.spare_name(docs)
-    accepted = judged.where("accepted").select("id", "language").toDF("doc_id", found)
-    accepted = broadcast_if_few(accepted, accepted.count())
-    return docs.join(accepted, "doc_id").withColumn("lang", F.col(found)).drop(found)
+    if model.languages == (language_id.UNDETERMINED,):
+        log.warning("No document has a language label to learn from, so none is rejected.")
+        return corpus.distinct_documents(docs)
+    return language_id.keep_identified(docs, model)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

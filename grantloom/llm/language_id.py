@@ -20,7 +20,7 @@ from grantloom.llm import corpus
 from grantloom.llm.arrays import Ragged, from_binary, row_sums, to_list, to_struct
 from grantloom.llm.batches import MB, text_batches, text_function
 from grantloom.llm.words import lower_ascii
-from grantloom.operators.joins import skew_join
+from grantloom.operators.joins import broadcast_if_few, skew_join
 from grantloom.sources.scratch import materialize
 
 # The verdict for text that fits no known language better than random trigrams do.
@@ -170,6 +170,28 @@ def identify_languages(
         )
 
 
+def keep_identified(docs: DataFrame, model: TextModel, least_confidence: float = 0.5) -> DataFrame:
+    """The documents that :func:`identify_languages` accepts, with ``lang`` set to its verdict.
+
+    All other columns stay. Rows without an id are left out, and a repeated id counts once with
+    its greatest text.
+    """
+    docs = corpus.distinct_documents(docs)
+    labelled = docs.withColumn("doc_id", F.struct("doc_id", "lang"))
+    judged = identify_languages(document_evidence(labelled), model, least_confidence)
+    spare = corpus.spare_name(docs)
+    # Most documents stay as they are. The other verdicts are often few enough to broadcast.
+    changes = judged.where("NOT (accepted AND language <=> id.lang)").select(
+        "id.doc_id", F.struct("accepted", "language").alias(spare)
+    )
+    return (
+        docs.join(broadcast_if_few(changes, changes.count()), "doc_id", "left")
+        .where(F.coalesce(F.col(spare)["accepted"], F.lit(True)))
+        .withColumn("lang", F.coalesce(F.col(spare)["language"], "lang"))
+        .drop(spare)
+    )
+
+
 def document_evidence(docs: DataFrame) -> DataFrame:
     """Plain documents as input for :func:`identify_languages`, with ``source`` as their host."""
     no_markup = F.lit(None).cast("string").alias("declared")

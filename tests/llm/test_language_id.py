@@ -66,6 +66,16 @@ def test_odd_rows_all_get_a_verdict(spark, model):
     assert {row.text_language for row in found if not row.accepted} == {"und"}
 
 
+def test_wrong_and_missing_labels_are_mended_and_rejected_documents_go(spark, model):
+    rows = [(1, ENGLISH, "en"), (2, GERMAN, "en"), (3, GERMAN, None), (4, "12 34", "en")]
+    docs = table(spark, rows, "doc_id long, text string, lang string")
+    docs = docs.withColumns({"source": F.lit("a"), "accepted": F.lit("extra")})
+    kept = language_id.keep_identified(docs, model)
+    assert kept.columns == docs.columns
+    expected = [(1, "en", "extra"), (2, "de", "extra"), (3, "de", "extra")]
+    assert sorted(tuples(kept, "doc_id", "lang", "accepted")) == expected
+
+
 def test_empty_tables(spark, model):
     assert judge(spark, model, []).collect() == []
     unlearnt = language_id.train_text_model(table(spark, [], "lang string, text string"))

@@ -33,6 +33,12 @@ def test_each_stage_acts_and_keeps_the_columns(spark):
     assert_same_rows(docs.select("doc_id", "lang", "n_chars"), expected)
 
 
+def test_a_corpus_without_labels_is_not_thrown_away(spark):
+    rows = [(1, FIRST, None, "a", 0), (2, SECOND, "", "a", 0), (3, None, "und", None, None)]
+    docs = table(spark, [*rows, rows[0], (None, PASSAGE, None, "a", 0)], COLUMNS)
+    assert_same_rows(corpus_pipeline.keep_known_languages(spark, docs, "unused"), rows)
+
+
 def test_later_stages_keep_texts_without_words(spark):
     docs = table(spark, [(1, None, None, None, None)] * 2 + [(2, "", None, None, 0)], COLUMNS)
     for _, stage in corpus_pipeline.STAGES[1:]:
