@@ -2,6 +2,7 @@
 
 import os
 import re
+import string
 from collections.abc import Callable
 from functools import partial
 from itertools import chain
@@ -23,8 +24,16 @@ TASK_BYTES = 96 * MB
 ENCODE_BYTES = 2 * MB
 # A call to the library costs about as much as a word, so new words go there in groups.
 _WORDS_PER_CALL = 48
-# Tells tokenizers that cut at white space and punctuation from those that keep or cross them.
-_PROBE = " Of the,  in\tthe.\nit 's it's, 1 2\r\n. , e \N{COMBINING ACUTE ACCENT} \x0b\x0c日 本 "
+# The punctuation between the space and the digits in ASCII.
+_MARKS = bytes(range(ord("!"), ord("0"))).decode()
+# In UTF-8, no combining accent starts with a lower byte.
+_ACCENTS = 0xCC
+# Tells tokenizers that cut at white space and punctuation, or ignore case, from those that do not.
+_PROBE = (
+    " Of the,  in\tthe.\nit 's it's, 1 2\r\n. , e \N{COMBINING ACUTE ACCENT} \x0b\x0c日 本 "
+    + "".join(f"It{mark}s on{mark}{mark} " for mark in _MARKS)
+    + string.ascii_uppercase
+)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -45,7 +54,7 @@ class DocumentEncoder:
 
     If the tokenizer drops white space, a text's ids are those of its words in turn. Each distinct
     word then goes to the library only once, which is several times faster. If it also cuts before
-    a closing comma or full stop, a word is the same with and without one.
+    punctuation or ignores case, all forms of a word that differ in these count as that one word.
     """
 
     def __init__(self, vocabulary: str, end_id: int):
@@ -55,8 +64,10 @@ class DocumentEncoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._words = WordCache(partial(_encode_words, self._tokenizer))
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        may_cut = not any(re.search(r"[\s,.]", content) for content in added)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = [content.encode().lower() for content in added]
+        self._ignores_case = self._ids_of(_PROBE) == self._ids_of(_PROBE.lower())
+        may_cut = not any(re.search(rf"[\s{re.escape(_MARKS)}]", content) for content in added)
         finders = [_find_bare_words, find_words] if may_cut else []
         self._find = next(filter(self._changes_no_id, finders), None)
 
@@ -70,19 +81,32 @@ class DocumentEncoder:
         return ended, offsets + np.arange(len(offsets))
 
     def _changes_no_id(self, find: Callable) -> bool:
-        probe = from_binary(pa.array([_PROBE]))
-        return np.array_equal(self._encode_by_word(find, *probe)[0], self._encode_whole(*probe)[0])
+        ids, _ = self._encode_by_word(find, *from_binary(pa.array([_PROBE])))
+        return ids.tolist() == self._ids_of(_PROBE)
+
+    def _fold_case(self, data: np.ndarray) -> np.ndarray:
+        """The text with A to Z in lower case wherever that changes no id."""
+        lowered = bytearray(data).lower()
+        # Added tokens are matched with their case.
+        if not self._ignores_case or any(token in lowered for token in self._added):
+            return data
+        # Some accents compose with a letter in only one of its cases.
+        folded, accented = np.frombuffer(lowered, np.uint8), np.flatnonzero(data[1:] >= _ACCENTS)
+        folded[accented] = data[accented]
+        return folded
 
     def _encode_by_word(self, find: Callable, data: np.ndarray, offsets: np.ndarray) -> Ragged:
         starts, ends, word_offsets = find(data, offsets)
-        ids, id_offsets = self._words.encode(data, starts, ends)
+        ids, id_offsets = self._words.encode(self._fold_case(data), starts, ends)
         return ids, id_offsets[word_offsets]
 
     def _encode_whole(self, data: np.ndarray, offsets: np.ndarray) -> Ragged:
-        texts = _strings(data, offsets)
-        rows = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        rows = list(map(self._ids_of, _strings(data, offsets)))
         return np.fromiter(chain.from_iterable(rows), np.int32), offsets_of(list(map(len, rows)))
 
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
 
 def _encode_words(tokenizer: Tokenizer, data: np.ndarray, offsets: np.ndarray) -> Ragged:
     words, ids, token_starts, before = _strings(data, offsets), [], [], 0
@@ -97,13 +121,11 @@ def _encode_words(tokenizer: Tokenizer, data: np.ndarray, offsets: np.ndarray) -
 
 
 def _find_bare_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """As ``find_words``, but a closing comma or full stop after A to Z is a word of its own."""
-    starts, ends, _ = find_words(data, offsets)
-    last = data[ends - 1]
-    closed = np.flatnonzero(((last == ord(",")) | (last == ord("."))) & (ends - starts > 1))
-    closed = closed[lower_ascii(data[ends[closed] - 2]) - np.uint8(ord("a")) < 26]
-    starts = np.insert(starts, closed + 1, ends[closed] - 1)
-    return starts, np.insert(ends, closed, ends[closed] - 1), np.searchsorted(starts, offsets)
+    """As ``find_words``, but a mark after A to Z starts a new word."""
+    before_mark = np.flatnonzero(data[1:] - np.uint8(ord(_MARKS[0])) < len(_MARKS))
+    is_letter = lower_ascii(data[before_mark]) - np.uint8(ord("a")) < 26
+    starts, ends, _ = find_words(data, np.concatenate([offsets, before_mark[is_letter] + 1]))
+    return starts, ends, np.searchsorted(starts, offsets)
 
 
 def _strings(data: np.ndarray, offsets: np.ndarray) -> list[str]:

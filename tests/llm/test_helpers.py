@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.normalizers import NFC
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from grantloom.errors import MissingInputError
@@ -20,7 +21,8 @@ from tests.llm import samples
 from tests.support import tuples
 
 PIECES = st.sampled_from([*"aAbé \t\n\0\x85", "abcdefg", "z" * 31])
-FRAGMENTS = st.sampled_from([*"aSs'.,1 \n\xa0İΣ", "\N{COMBINING DIAERESIS}", "<|endoftext|>"])
+ACCENTS = "\N{COMBINING DIAERESIS}\N{COMBINING CARON}\N{COMBINING DOT ABOVE}"
+FRAGMENTS = st.sampled_from([*"aSsIJT'.,!-1 \n\xa0İΣ", *ACCENTS, "<|endoftext|>", "<|EndOfText|>"])
 TEXTS = st.lists(st.none() | st.lists(PIECES, max_size=12).map("".join), max_size=8)
 
 
@@ -50,11 +52,13 @@ def test_a_crowded_word_cache_changes_no_id(monkeypatch, name):
         assert found == [[*samples.library_ids(name, text), 7] for text in texts]
 
 
-@pytest.fixture(scope="module", params=["as given", "white space only"])
+@pytest.fixture(scope="module", params=["as given", "white space only", "keeps case"])
 def tokenizer_and_encoder(request):
     tokenizer = Tokenizer.from_file(vocabulary_file(WORD_VOCABULARY))
     if request.param == "white space only":
         tokenizer.pre_tokenizer = WhitespaceSplit()
+    if request.param == "keeps case":
+        tokenizer.normalizer = NFC()
     return tokenizer, DocumentEncoder(tokenizer.to_str(), end_id=7)
 
 
