@@ -12,7 +12,8 @@ from grantloom.operators.categories import primary_category
 from grantloom.operators.joins import union_all
 from grantloom.session import run_each
 from grantloom.sources import files
-from grantloom.sources.delimited import read_clean_csv, read_tsv, write_csv
+from grantloom.sources.delimited import read_tsv, write_csv
+from grantloom.sources.records import count_records
 from grantloom.sources.scratch import Scratch, materialize_counted, output_folder
 from grantloom.sources.warehouse import Warehouse
 
@@ -63,10 +64,9 @@ def ingest_delivery(spark: SparkSession, raw_folder: str, output: str | None = N
     read_counts = write_clean_files(spark, raw_folder, folder)
 
     def count_saved(table: str) -> int:
-        return read_clean_csv(spark, clean_file(folder, table), table).count()
+        return count_records(spark, clean_file(folder, table), ",")
 
-    with Scratch(spark):
-        counts = {"read": read_counts, "saved": run_each(spark, count_saved, WAREHOUSE_TABLES)}
+    counts = {"read": read_counts, "saved": run_each(spark, count_saved, WAREHOUSE_TABLES)}
     lines = [(stage, *line) for stage, tables in counts.items() for line in tables.items()]
     return spark.createDataFrame(lines, "stage string, dataset string, row_count long")
 

@@ -58,6 +58,15 @@ def read_records(spark: SparkSession, path: str, separator: str = "\t") -> DataF
     return whole.unionByName(rejoined).select("line_no", "file_name", content, "is_first")
 
 
+def count_records(spark: SparkSession, path: str, separator: str = "\t") -> int:
+    """How many records follow the headers, less empty ones. One pass, in which no text is kept."""
+    files.require(spark, path)
+    splits = _summarize_splits(_read_lines(spark, path, separator))
+    left_open = F.max_by("ends_inside", "split_start").cast("long")
+    per_file = splits.groupBy("file_name").agg((F.sum("filled") + left_open).alias("records"))
+    return per_file.where("records > 0").agg(F.sum(F.col("records") - 1)).first()[0] or 0
+
+
 def _read_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
     text = F.col("text")
     unquoted = ~text.contains('"')
@@ -92,6 +101,7 @@ def _summarize_splits(lines: DataFrame) -> DataFrame:
             F.struct(
                 F.max_by(f"{start}.open", "row_id").alias("open"),
                 F.count_if(~F.col(f"{start}.open")).alias("ended"),
+                F.count_if(~F.col(f"{start}.open") & ~F.col("empty")).alias("filled"),
             ).alias(start)
             for start in ("if_outside", "if_inside")
         ),
@@ -113,6 +123,8 @@ def _summarize_splits(lines: DataFrame) -> DataFrame:
         .select(
             *_SPLIT,
             "starts_inside",
+            "ends_inside",
+            _true_state()["filled"].alias("filled"),
             "records_before",
             "lines_before",
             "first_row_id",

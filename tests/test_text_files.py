@@ -19,7 +19,7 @@ from grantloom.jobs.clean import patents_csv_round_trip
 from grantloom.jobs.load import load_tables
 from grantloom.jobs.validate import PATENT_COLUMNS, patent_file_audit, read_patent_files
 from grantloom.sources.delimited import read_clean_csv, read_tsv
-from grantloom.sources.records import read_records
+from grantloom.sources.records import count_records, read_records
 from tests.support import assert_same_rows, csv_rows, read_rows, tuples
 
 
@@ -105,6 +105,16 @@ def test_a_quote_that_is_never_closed_is_refused(read, configure, monkeypatch, t
         read(tmp_path / "f.tsv", "a")
 
 
+def test_counting_finds_as_many_records_as_reading(spark, read, configure, tmp_path):
+    (tmp_path / "1.tsv").write_bytes(b'\n\r\na\tb\r\n1\t"x\n\n\ny"\n\n\t\r\n\r\n3/4"\tz')
+    (tmp_path / "2.tsv").write_bytes(b'a\n"""\n"""\n"never\nclosed\n\n')
+    (tmp_path / "3.tsv").write_bytes(b"a\n")
+    assert count_records(spark, str(tmp_path)) == len(read(tmp_path, "a")) == 5
+    assert count_records(spark, f"{tmp_path}/3.tsv") == 0
+    configure({"spark.sql.files.maxPartitionBytes": "7"})
+    assert count_records(spark, str(tmp_path)) == 5
+
+
 def test_compressed_file(read, tmp_path):
     (tmp_path / "f.tsv.gz").write_bytes(gzip.compress(b'a\tb\n1\t"2\n2"\n'))
     assert read(tmp_path / "f.tsv.gz", "b") == [("2\n2",)]
