@@ -14,6 +14,8 @@ from grantloom.sources.scratch import Scratch, materialize
 HALF_SAY = 50
 # Votes are whole numbers, so that their sums do not depend on the order of rows.
 _FULL_VOTE = 1000
+# Once this share of the seats has moved, finding their neighbours costs more than it spares.
+_MANY_MOVES = 0.1
 
 
 def research_communities(network: Network) -> DataFrame:
@@ -56,6 +58,7 @@ class _Side:
     votes: Column
     nodes: DataFrame
     count: int = 0
+    all_seats: int = 0
     moved_seats: int = 0
 
     @classmethod
@@ -67,10 +70,11 @@ class _Side:
 
     def follow(self, other: "_Side", seats: DataFrame) -> "_Side":
         """Let the neighbours of the other side's moved nodes choose anew. The rest cannot move."""
-        seats = seats.select(self.key, other.key)
-        touched = other.nodes.where("moved")
-        for key in (other.key, self.key):
-            touched = sized_join(seats, touched.select(key), other.moved_seats, key, "left_semi")
+        touched = seats = seats.select(self.key, other.key)
+        if other.moved_seats < _MANY_MOVES * other.all_seats:
+            touched = other.nodes.where("moved")
+            for on in (other.key, self.key):
+                touched = sized_join(seats, touched.select(on), other.moved_seats, on, "left_semi")
         voters = other.nodes.select(other.key, "label", other.votes.alias("votes"))
         ballots = sized_join(touched, voters, other.count, other.key, "inner")
         chosen = _elect(ballots, self.key).toDF(self.key, "new_label", "new_backing")
@@ -86,9 +90,9 @@ class _Side:
 
     def _stored(self, nodes: DataFrame) -> "_Side":
         nodes = materialize(nodes)
-        moved_seats = F.sum(F.when(F.col("moved"), F.col(self.degree)))
-        count, moved_seats = nodes.agg(F.count("*"), moved_seats).first()
-        return replace(self, nodes=nodes, count=count, moved_seats=moved_seats or 0)
+        moving = F.sum(F.when(F.col("moved"), F.col(self.degree)))
+        count, seats, moved = nodes.agg(F.count("*"), F.sum(self.degree), moving).first()
+        return replace(self, nodes=nodes, count=count, all_seats=seats or 0, moved_seats=moved or 0)
 
 
 def _damped(votes: Column, degree: str) -> Column:
