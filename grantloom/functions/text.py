@@ -82,11 +82,15 @@ def full_name(first: Column | str, last: Column | str) -> Column:
     return null_if_empty(F.trim(F.concat_ws(" ", strip(first), strip(last))))
 
 
+def name_key(name: Column | str) -> Column:
+    """The name without its case and punctuation."""
+    dotless = F.replace(F.lower(name), F.lit("."))
+    return F.trim(F.regexp_replace(dotless, f"[^{WORD_CHARACTERS}]+", " "))
+
+
 def company_name_key(name: Column | str) -> Column:
     """The name without its case, punctuation and closing legal forms."""
-    dotless = F.replace(F.lower(name), F.lit("."))
-    words = F.trim(F.regexp_replace(dotless, f"[^{WORD_CHARACTERS}]+", " "))
-    return F.regexp_replace(words, rf"(?: (?:{'|'.join(LEGAL_FORMS)})\b)++\z", "")
+    return F.regexp_replace(name_key(name), rf"(?: (?:{'|'.join(LEGAL_FORMS)})\b)++\z", "")
 
 
 def title_case(text: Column | str) -> Column:

@@ -128,8 +128,9 @@ def top_companies_by_category(
     )
 
 
-def _period_counts(dated: DataFrame, group: str, split: int) -> DataFrame:
-    return dated.groupBy(group).agg(
+def period_counts(dated: DataFrame, split: int, *group: str) -> DataFrame:
+    """Each group's ``early`` rows, up to the year ``split``, and its ``recent`` ones."""
+    return dated.groupBy(*group).agg(
         F.count_if(F.col("year") <= split).alias("early"),
         F.count_if(F.col("year") > split).alias("recent"),
     )
@@ -143,7 +144,7 @@ def category_growth(
 ) -> DataFrame:
     """Each category's patents up to and after the year ``split``, and the growth between them."""
     dated = categories.join(patent_years(patents, years), "patent_id")
-    return _period_counts(dated, "category", split).select(
+    return period_counts(dated, split, "category").select(
         "category",
         F.col("early").alias(f"early_{years[0]}_{split}"),
         F.col("recent").alias(f"recent_{split + 1}_{years[1]}"),
@@ -168,7 +169,7 @@ def emerging_subclasses(
         .agg(F.count_if(F.col("entered") > split).alias("new_companies"))
     )
     return (
-        _period_counts(dated, "cpc_subclass", split)
+        period_counts(dated, split, "cpc_subclass")
         .withColumn("growth_pct", growth_percent("early", "recent"))
         .join(entrants, "cpc_subclass", "left")
         .fillna(0, "new_companies")

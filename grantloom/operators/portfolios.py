@@ -1,13 +1,18 @@
 """What companies and countries patent, and how their technology mixes compare."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.functions.dates import decade
 from grantloom.functions.numbers import percent
 from grantloom.functions.text import non_empty
 from grantloom.model import REPORT_YEARS, Years
-from grantloom.operators.categories import patent_subclasses
+from grantloom.operators.categories import (
+    GROWTH_YEARS,
+    LAST_EARLY_YEAR,
+    patent_subclasses,
+    period_counts,
+)
 from grantloom.operators.joins import broadcast_if_few, skew_join
 from grantloom.operators.links import country_links, party_links, patent_years
 from grantloom.operators.ranking import count_ranks, top_per_group, total
@@ -157,3 +162,42 @@ def nearest_competitors(
     return top_per_group(similar, ["company_id"], n, *order).select(
         "company_id", "rank", "competitor_id", "similarity"
     )
+
+
+def portfolio_shifts(
+    patents: DataFrame,
+    companies: DataFrame,
+    relationships: DataFrame,
+    categories: DataFrame,
+    years: Years = GROWTH_YEARS,
+    split: int = LAST_EARLY_YEAR,
+) -> DataFrame:
+    """How each company's mix of subclasses changed after the year ``split``.
+
+    ``shift_pct`` is the part of its portfolio that moved: 0 for the same mix, and 100 if the two
+    periods share no subclass. ``towards`` and ``away_from`` are the subclasses whose shares rose
+    and fell most, the lowest code on a tie. A company needs classified patents in both periods.
+    """
+    dated = patent_subclasses(categories).join(patent_years(patents, years), "patent_id")
+    holdings = skew_join(party_links(relationships, "company_id").distinct(), dated, "patent_id")
+    sizes = {f"{period}_patents": total(period, "company_id") for period in ("early", "recent")}
+    # Over a common denominator the shares are whole numbers, so equal changes tie exactly.
+    early, recent = (F.col(size).cast("decimal(17)") for size in sizes)
+    gain = F.col("recent") * early - F.col("early") * recent
+    moved = F.sum(F.abs(gain)).cast("double") / 2
+
+    def leader(change: Column) -> Column:
+        return F.min(F.when(change > 0, F.struct(-change, "cpc_subclass")))["cpc_subclass"]
+
+    shifts = (
+        period_counts(holdings, split, "company_id", "cpc_subclass")
+        .withColumns(sizes)
+        .where("early_patents > 0 AND recent_patents > 0")
+        .groupBy("company_id", *sizes)
+        .agg(
+            percent(moved, (early * recent).cast("double")).alias("shift_pct"),
+            leader(gain).alias("towards"),
+            leader(-gain).alias("away_from"),
+        )
+    )
+    return companies.join(shifts, "company_id")

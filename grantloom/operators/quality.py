@@ -1,11 +1,18 @@
 """Checks on deliveries and on the warehouse. They report problems and change nothing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantloom.functions.dates import valid_date
-from grantloom.functions.text import company_name_key, is_blank, non_empty, short_form, strip
-from grantloom.model import FOREIGN_KEYS, PRIMARY_KEYS, UNKNOWN, Tables
+from grantloom.functions.dates import valid_date, week_start
+from grantloom.functions.text import (
+    company_name_key,
+    is_blank,
+    name_key,
+    non_empty,
+    short_form,
+    strip,
+)
+from grantloom.model import FOREIGN_KEYS, PRIMARY_KEYS, REPORT_YEARS, UNKNOWN, Tables, Years
 from grantloom.operators.cleaning import clean_locations, first_patent_records
 from grantloom.operators.joins import skew_join, union_all
 from grantloom.operators.links import only_known, party_links
@@ -148,6 +155,49 @@ def yearly_coverage(tables: Tables, categories: DataFrame) -> DataFrame:
     return patents.groupBy("year").agg(F.count("*").alias("patents"), *counts)
 
 
+def grant_gaps(patents: DataFrame, years: Years = REPORT_YEARS, context: int = 13) -> DataFrame:
+    """Each run of ``empty_weeks`` between two weeks with grants, from Monday to Sunday.
+
+    ``expected_patents`` is what it would hold at the mean of the ``context`` weeks with grants on
+    either side. Only one row per week reaches the window.
+    """
+    dated = patents.where(F.col("year").between(*years) & F.col("filing_date").isNotNull())
+    in_order = Window.orderBy("monday")
+    usual = F.avg("count").over(in_order.rowsBetween(-context, context - 1))
+    return (
+        dated.groupBy(week_start("filing_date").alias("monday"))
+        .count()
+        .withColumn("first_day", F.date_add(F.lag("monday").over(in_order), 7))
+        .withColumn("last_day", F.date_sub("monday", 1))
+        .withColumn("empty_weeks", (F.datediff("monday", "first_day") / 7).cast("int"))
+        .withColumn("expected_patents", F.col("empty_weeks") * usual)
+        .where("empty_weeks > 0")
+        .drop("monday", "count")
+    )
+
+
+def inventor_namesakes(
+    inventors: DataFrame, companies: DataFrame, relationships: DataFrame
+) -> DataFrame:
+    """Per name and known owner with several ``inventors`` of that name: their ``patents`` there.
+
+    Names are compared without case and punctuation. ``joint_patents`` name two or more of the
+    ids at once, which shows that those are different people.
+    """
+    named = inventors.where(non_empty("inventor_id")).withColumn("name_key", name_key("name"))
+    named = named.where(~F.col("name_key").isin("", UNKNOWN.lower()))
+    links = skew_join(relationships.where(non_empty("company_id")), named, "inventor_id")
+    group = ["name_key", "company_id"]
+    shared = links.groupBy(group).agg(F.count_distinct("inventor_id").alias("inventors"))
+    held = (
+        links.groupBy(*group, "patent_id")
+        .agg((F.count_distinct("inventor_id") > 1).alias("joint"))
+        .groupBy(group)
+        .agg(F.count("*").alias("patents"), F.count_if("joint").alias("joint_patents"))
+    )
+    return only_known(shared.where("inventors > 1"), companies, "company_id").join(held, group)
+
+
 def company_name_variants(companies: DataFrame, relationships: DataFrame) -> DataFrame:
     """Names that several ids share up to case, punctuation and legal form, with their patents."""
     key = company_name_key("name")

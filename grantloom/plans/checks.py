@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantloom.functions.text import LEGAL_FORMS
-from grantloom.model import FOREIGN_KEYS, RAW_COLUMNS
+from grantloom.model import FOREIGN_KEYS, RAW_COLUMNS, REPORT_YEARS, Years
 from grantloom.operators import merges, quality
 from grantloom.operators.numbering import number_rows
 from grantloom.plans import fragments as sql
@@ -101,6 +101,49 @@ FROM patents GROUP BY year
 """
 
 
+def grant_gaps(spark: SparkSession, location: str, years: Years = REPORT_YEARS) -> DataFrame:
+    """Weeks without any grant, and about how many patents they lack.
+
+    Patents are granted every week, so a gap names the deliveries that have to be fetched again.
+    """
+    return quality.grant_gaps(Warehouse(spark, location)["patents"], years)
+
+
+GRANT_GAPS_SQL = """
+WITH weekly AS (
+    SELECT date_trunc('week', filing_date)::DATE AS monday, count(*) AS n FROM patents
+    WHERE year BETWEEN 1976 AND 2025 AND filing_date IS NOT NULL GROUP BY ALL)
+SELECT lag(monday) OVER (ORDER BY monday) + 7 AS first_day, monday - 1 AS last_day,
+       ((monday - first_day) // 7)::INT AS empty_weeks,
+       empty_weeks * avg(n) OVER (ORDER BY monday ROWS BETWEEN 13 PRECEDING AND 12 FOLLOWING)
+           AS expected_patents
+FROM weekly QUALIFY empty_weeks > 0
+"""
+
+
+def inventor_namesakes(spark: SparkSession, location: str) -> DataFrame:
+    """Inventor ids that may be one person, because they share a name and an owner."""
+    tables = Warehouse(spark, location).tables("inventors", "companies", "relationships")
+    return quality.inventor_namesakes(*tables)
+
+
+INVENTOR_NAMESAKES_SQL = r"""
+WITH named AS (
+    SELECT inventor_id,
+           array_to_string(regexp_extract_all(replace(lower(name), '.', ''), '[\pL\p{Nd}]+'), ' ')
+               AS name_key
+    FROM inventors WHERE inventor_id <> ''),
+links AS (
+    SELECT *, count(DISTINCT inventor_id) OVER (PARTITION BY name_key, company_id, patent_id) AS ids
+    FROM relationships JOIN named USING (inventor_id) JOIN companies USING (company_id)
+    WHERE company_id <> '' AND name_key NOT IN ('', 'unknown'))
+SELECT name_key, company_id, count(DISTINCT inventor_id) AS inventors,
+       count(DISTINCT patent_id) AS patents,
+       count(DISTINCT patent_id) FILTER (ids > 1) AS joint_patents
+FROM links GROUP BY ALL HAVING inventors > 1
+"""
+
+
 def company_name_variants(spark: SparkSession, location: str) -> DataFrame:
     """Owners whose patents the rankings split over several ids or spellings of one name."""
     tables = Warehouse(spark, location)

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantloom.model import Years
 from grantloom.operators import cooccurrence, portfolios
+from grantloom.operators.categories import GROWTH_YEARS, LAST_EARLY_YEAR
 from grantloom.plans import fragments as sql
 from grantloom.plans.technology import classified
 from grantloom.sources.scratch import keeps_only_result
@@ -127,3 +129,34 @@ SELECT company_id,
        competitor_id, similarity
 FROM compared QUALIFY rank <= 5
 """
+
+
+def portfolio_shifts(
+    spark: SparkSession, location: str, years: Years = GROWTH_YEARS, split: int = LAST_EARLY_YEAR
+) -> DataFrame:
+    """How far each company has changed its technology between two periods, and which way."""
+    tables = Warehouse(spark, location)
+    return portfolios.portfolio_shifts(
+        *tables.tables("patents", "companies", "relationships"), classified(tables), years, split
+    )
+
+
+PORTFOLIO_SHIFTS_SQL = f"""
+WITH cells AS (
+    SELECT company_id, name, cpc_subclass,
+           count(*) FILTER (year <= 2016) AS early, count(*) FILTER (year > 2016) AS recent
+    FROM {sql.COMPANY_PATENTS} JOIN {sql.PRIMARY_CLASSES} USING (patent_id)
+    JOIN patents USING (patent_id)
+    WHERE year BETWEEN 2010 AND 2025 AND cpc_subclass IS NOT NULL GROUP BY ALL),
+gains AS (
+    SELECT *, (sum(early) OVER own)::BIGINT AS early_patents,
+           (sum(recent) OVER own)::BIGINT AS recent_patents,
+           recent * early_patents - early * recent_patents AS gain
+    FROM cells WINDOW own AS (PARTITION BY company_id))
+SELECT company_id, name, early_patents, recent_patents,
+       sum(greatest(gain, 0)) / (early_patents * recent_patents) * 100 AS shift_pct,
+       first(cpc_subclass ORDER BY gain DESC, cpc_subclass) FILTER (gain > 0) AS towards,
+       first(cpc_subclass ORDER BY gain, cpc_subclass) FILTER (gain < 0) AS away_from
+FROM gains WHERE early_patents > 0 AND recent_patents > 0
+GROUP BY company_id, name, early_patents, recent_patents
+"""

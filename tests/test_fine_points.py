@@ -346,6 +346,42 @@ def test_search_weighs_rare_words_and_short_texts_and_folds_only_ascii(ask):
     assert sorted(found) == [(1, "a", 0.6924, 3), (2, "b", 0.6367, 3)]
 
 
+def test_a_gap_is_made_of_whole_weeks_between_two_grants(ask):
+    # From a Monday to the Sunday of the next week, no week is empty.
+    days = [date(2019, 12, 9), *[date(2019, 12, 22)] * 2, *[date(2020, 1, 7)] * 3, date(2091, 1, 2)]
+    patents = [(str(n), None, None, day, day.year) for n, day in enumerate(days)]
+    gaps = ask("grant_gaps", patents=[*patents, ("undated",)])
+    assert_same_rows(gaps, [(date(2019, 12, 23), date(2020, 1, 5), 2, 4.0)])
+
+
+def test_namesakes_need_the_same_owner_and_a_joint_patent_tells_them_apart(ask):
+    names = dict(a="J. Doe", b="j  doe", c="J Doe", d="Unknown", e="Unknown", f="Li", g="LI")
+    links = ["1ax", "1ax", "2bx", "3cy", "4dx", "5ex", "6fy", "6gy", "7gy", "8az", "9bz"]
+    found = ask(
+        "inventor_namesakes",
+        inventors=names.items(),
+        companies=firms("x", "y"),
+        relationships=map(tuple, links),
+    )
+    assert_same_rows(found, [("j doe", "x", 2, 2, 0), ("li", "y", 2, 2, 1)])
+
+
+def test_a_shift_compares_shares_and_needs_both_periods(ask):
+    shifts = ask(
+        "portfolio_shifts",
+        patents=granted(a=2010, b=2016, c=2017, d=2025, e=2020, f=2020, g=2009),
+        raw_cpc=classed(a="A01B", b="B01C", c="A01B", d="A01B", e="H04L", f="G06F", g="H04L"),
+        companies=firms("w", "x", "y", "z"),
+        relationships=owned(a="wwx", b="wy", c="wx", d="wx", e="wyz", f="w", g="z"),
+    )
+    expected = [
+        ("w", "w", 2, 4, 50.0, "G06F", "B01C"),
+        ("x", "x", 1, 2, 0.0, None, None),
+        ("y", "y", 1, 1, 100.0, "H04L", "B01C"),
+    ]
+    assert_same_rows(shifts, expected)
+
+
 def test_every_dashboard_view_answers_every_preset(ask):
     cells = ask(
         "dashboard_presets",
