@@ -1,24 +1,24 @@
 """Research communities: inventors who keep patenting with each other."""
 
-from dataclasses import dataclass, replace
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantloom.graph import kernels
+from grantloom.graph.blocks import BLOCK_SEATS, deliver, lay_out
 from grantloom.graph.groups import name_groups
 from grantloom.graph.network import Network
-from grantloom.operators.joins import sized_join, skew_join
+from grantloom.graph.overlap import CROWD
+from grantloom.operators.joins import skew_join
 from grantloom.sources.scratch import Scratch, materialize
 
 # An inventor with this many patents, or a team of this many inventors, has half its say.
 HALF_SAY = 50
 # Votes are whole numbers, so that their sums do not depend on the order of rows.
 _FULL_VOTE = 1000
-# Once this share of the seats has moved, finding their neighbours costs more than it spares.
-_MANY_MOVES = 0.1
+_TURNS_PER_WRITE = 4
 
 
-def research_communities(network: Network) -> DataFrame:
+def research_communities(network: Network, block_seats: int = BLOCK_SEATS) -> DataFrame:
     """Each inventor with a ``community_id``, the ``community_size`` and their ``cohesion``.
 
     Labels spread in turns until none moves. A patent takes the label with most votes among its
@@ -32,91 +32,45 @@ def research_communities(network: Network) -> DataFrame:
     Cohesion is the part of an inventor's collaborations that stay within their community. It is
     null for those who always work alone.
     """
-    seats = network.seats
-    with Scratch(seats.sparkSession) as scratch:
-        own_votes = _damped(_FULL_VOTE * F.sqrt("patents"), "patents")
-        members = _Side.of(seats, "member", "patents", F.col("member"), own_votes)
-        teams = _Side.of(seats, "team", "size", F.lit(None), _damped(F.col("backing"), "size"))
-        while members.moved_seats and (teams := teams.follow(members, seats)).moved_seats:
-            members = members.follow(teams, seats)
-        labels = scratch.keep(members.nodes.select("member", "label"))
-
-    cohesion = network.members.join(_cohesion(seats, labels), "member")
-    return (
-        name_groups(network.members, labels, "inventor_id")
-        .toDF("inventor_id", "community_id", "community_size")
-        .join(cohesion.select("inventor_id", "cohesion"), "inventor_id", "left")
+    labels = _settled_labels(network, block_seats)
+    members = network.members.join(_cohesion(network.seats, labels), "member", "left")
+    return name_groups(members, labels, "inventor_id", "cohesion").toDF(
+        "inventor_id", "community_id", "community_size", "cohesion"
     )
 
 
-@dataclass(frozen=True)
-class _Side:
-    """All members or all teams: their ``label``, its ``backing``, and whether they ``moved``."""
-
-    key: str
-    degree: str
-    votes: Column
-    nodes: DataFrame
-    count: int = 0
-    all_seats: int = 0
-    moved_seats: int = 0
-
-    @classmethod
-    def of(cls, seats: DataFrame, key: str, degree: str, label: Column, votes: Column) -> "_Side":
-        """The side before the first turn."""
-        start = {"label": label.cast("long"), "backing": F.lit(0), "moved": F.lit(True)}
-        nodes = seats.select(key, degree).distinct().withColumns(start)
-        return cls(key, degree, votes, nodes)._stored(nodes)
-
-    def follow(self, other: "_Side", seats: DataFrame) -> "_Side":
-        """Let the neighbours of the other side's moved nodes choose anew. The rest cannot move."""
-        touched = seats = seats.select(self.key, other.key)
-        if other.moved_seats < _MANY_MOVES * other.all_seats:
-            touched = other.nodes.where("moved")
-            for on in (other.key, self.key):
-                touched = sized_join(seats, touched.select(on), other.moved_seats, on, "left_semi")
-        voters = other.nodes.select(other.key, "label", other.votes.alias("votes"))
-        ballots = sized_join(touched, voters, other.count, other.key, "inner")
-        chosen = _elect(ballots, self.key).toDF(self.key, "new_label", "new_backing")
+def _settled_labels(network: Network, block_seats: int) -> DataFrame:
+    """Each seated ``member`` with their last ``label``. Turns after settling change nothing."""
+    spark = network.seats.sparkSession
 
-        voice = F.struct("label", self.votes.alias("votes"))
-        nodes = self.nodes.withColumn("before", voice)
-        return self._stored(
-            sized_join(nodes, chosen, other.moved_seats, self.key, "left")
-            .withColumns({name: F.coalesce(f"new_{name}", name) for name in ("label", "backing")})
-            .withColumn("moved", voice != F.col("before"))
-            .select(self.nodes.columns)
-        )
+    def send_votes(layout, inbox):
+        return kernels.send_votes(layout, inbox, _FULL_VOTE, HALF_SAY)
 
-    def _stored(self, nodes: DataFrame) -> "_Side":
-        nodes = materialize(nodes)
-        moving = F.sum(F.when(F.col("moved"), F.col(self.degree)))
-        count, seats, moved = nodes.agg(F.count("*"), F.sum(self.degree), moving).first()
-        return replace(self, nodes=nodes, count=count, all_seats=seats or 0, moved_seats=moved or 0)
+    def send_backing(layout, inbox):
+        return kernels.send_backing(layout, inbox, HALF_SAY)
 
-
-def _damped(votes: Column, degree: str) -> Column:
-    return F.ceil(votes / (1 + F.pow(F.col(degree) / HALF_SAY, 2)))
-
-
-def _elect(ballots: DataFrame, voter: str) -> DataFrame:
-    """Per voter, the label with most votes, and those votes."""
-    # A hash below the votes breaks ties. Ranking by a single number keeps this a hash aggregate.
-    rank = F.expr(f"CAST(votes AS DECIMAL(16)) * {1 << 64}BD + xxhash64(label)")
-    return (
-        ballots.groupBy(voter, "label")
-        .agg(F.sum("votes").alias("votes"))
-        .groupBy(voter)
-        .agg(F.max_by("label", rank), F.max("votes"))
-    )
+    with Scratch(spark) as scratch:
+        members, teams = lay_out(network, block_seats)
+        inbox = spark.createDataFrame([], kernels.MESSAGE_SCHEMA).limit(0)
+        settled = False
+        while not settled:
+            for _ in range(_TURNS_PER_WRITE):
+                inbox = deliver(deliver(inbox, members, send_votes), teams, send_backing)
+            inbox = materialize(inbox)
+            settled = inbox.where(F.col("sender") == kernels.MOVED).isEmpty()
+        labels = deliver(inbox, members, kernels.member_labels, "member long, label long")
+        return scratch.keep(labels)
 
 
 def _cohesion(seats: DataFrame, labels: DataFrame) -> DataFrame:
-    labelled = skew_join(seats, labels, "member")
-    factions = labelled.groupBy("team", "label").agg(F.count("*").alias("faction"))
+    is_crowded, faction = F.col("size") > CROWD, ["team", "label"]
+    small = skew_join(seats.where(~is_crowded), labels, "member")
+    crowded = skew_join(seats.where(is_crowded), labels, "member")
+    factions = crowded.groupBy(faction).agg(F.count("*").alias("faction"))
     inside = F.sum(F.col("faction") - 1) / F.sum(F.col("size") - 1)
     return (
-        skew_join(labelled, factions, ["team", "label"])
+        small.withColumn("faction", F.count("*").over(Window.partitionBy(faction)))
+        .unionByName(skew_join(crowded, factions, faction))
         .groupBy("member")
         .agg(inside.alias("cohesion"))
     )

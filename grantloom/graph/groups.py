@@ -12,19 +12,20 @@ from grantloom.operators.joins import skew_join
 from grantloom.sources.scratch import materialize
 
 
-def name_groups(parties: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+def name_groups(parties: DataFrame, labels: DataFrame, key: str, *carried: str) -> DataFrame:
     """``key``, ``group_id`` and ``group_size``, where a group's id is its smallest ``key``.
 
     ``parties`` has ``key`` and ``member``. ``labels`` has a member and its group's label, which
-    is the number of a labelled member. Parties without a label are groups of one.
+    is the number of a labelled member. Parties without a label are groups of one. The ``carried``
+    columns of ``parties`` come last.
     """
     labelled = parties.join(labels.toDF("member", "label"), "member", "left").select(
-        key, F.coalesce("label", "member").alias("label")
+        key, *carried, F.coalesce("label", "member").alias("label")
     )
     groups = labelled.groupBy("label").agg(
         F.min(key).alias("group_id"), F.count("*").alias("group_size")
     )
-    return skew_join(labelled, groups, "label").drop("label")
+    return skew_join(labelled, groups, "label").select(key, "group_id", "group_size", *carried)
 
 
 def inventor_networks(network: Network) -> DataFrame:

@@ -70,6 +70,7 @@ def _pack(seats: DataFrame, own: str, other: str, blocks: int) -> DataFrame:
         per_member.alias("per_member"),
         F.when(per_member, F.col("member")).otherwise(F.col("team")).alias("wire"),
         F.col(own).alias("node"),
+        F.col("patents" if own == "member" else "size").alias("degree"),
     ).agg(F.count("*").alias("seats"), F.sum(F.col("size") - 1).alias("strength"))
     return ends.groupBy("block").applyInArrow(kernels.pack_block, kernels.BLOCK_SCHEMA)
 

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantloom.operators.joins import skew_join
-from grantloom.operators.links import only_known
+from grantloom.functions.text import non_empty
+from grantloom.operators.joins import hot_keys, union_all
 from grantloom.sources.scratch import materialize
 
+# A member with more patents leads no team, which bounds the teams that have one lead.
+_LEAD_PATENTS = 1000
+
 
 class Network:
     """Known parties as *members*, and each patent that several of them share as a *team*.
@@ -20,6 +23,7 @@ class Network:
         pairs: one row per party and patent, with its lowest ``link`` id and ``patent_columns``.
         members: the party id, its number ``member`` and its count of ``patents``.
         seats: ``member``, its ``patents``, ``team`` and the team's ``size``.
+        led_seats: the seats with the team's ``lead``, its busiest member short of a hub, or null.
     """
 
     def __init__(
@@ -29,17 +33,52 @@ class Network:
         key: str,
         patent_columns: Sequence[str] = (),
     ):
-        self.pairs = materialize(
-            only_known(relationships, parties, key)
-            .groupBy("patent_id", key, *patent_columns)
-            .agg(F.min("id").alias("link"))
-        )
-        numbers = [F.min("link").alias("member"), F.count("*").alias("patents")]
-        self.members = materialize(self.pairs.groupBy(key).agg(*numbers))
-        teams = (
-            self.pairs.groupBy("patent_id")
-            .agg(F.min("link").alias("team"), F.count("*").alias("size"))
+        links = relationships.where(non_empty(key)).select("id", "patent_id", key, *patent_columns)
+        hot = hot_keys(links, key, "patent_id")
+        pair = ["patent_id", key, *patent_columns]
+
+        def known_pairs(rows: DataFrame, known: DataFrame) -> DataFrame:
+            return rows.join(known, key, "left_semi").groupBy(pair).agg(F.min("id").alias("link"))
+
+        # One shuffle by party serves the join, the grouping and the window.
+        usual, hubs = _split(links, key, hot[key])
+        usual = known_pairs(usual.repartition(key), parties.select(key))
+        if hubs is not None:
+            hubs = known_pairs(hubs, F.broadcast(_split(parties.select(key), key, hot[key])[1]))
+        numbers = {
+            "member": F.min("link"),
+            "patents": F.count("*"),
+            "first": F.min(F.struct("link", "patent_id", *patent_columns)),
+        }
+        is_first = F.col("first") == F.struct("link", "patent_id", *patent_columns)
+        numbered = materialize(_add_totals(usual, hubs, key, numbers).withColumn("first", is_first))
+        self.pairs = numbered.select(*pair, "link")
+        self.members = numbered.where("first").select(key, "member", "patents")
+
+        may_lead = F.when(F.col("patents") <= _LEAD_PATENTS, F.struct("patents", "member"))
+        teams = {"team": F.min("link"), "size": F.count("*"), "lead": F.max(may_lead)}
+        parts = _split(numbered.dropna(subset="patent_id"), "patent_id", hot["patent_id"])
+        self.led_seats = materialize(
+            _add_totals(*parts, "patent_id", teams)
             .where(F.col("size") > 1)
+            .select("member", "patents", "team", "size", F.col("lead.member").alias("lead"))
         )
-        seated = skew_join(skew_join(self.pairs, teams, "patent_id"), self.members, key)
-        self.seats = materialize(seated.select("member", "patents", "team", "size"))
+        self.seats = self.led_seats.drop("lead")
+
+
+def _split(rows: DataFrame, key: str, hot: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows without a hot key, and those with one, or None if no key is hot."""
+    is_hot = F.col(key).cast("string").isin(hot)
+    return (rows.where(~is_hot), rows.where(is_hot)) if hot else (rows, None)
+
+
+def _add_totals(
+    usual: DataFrame, hot: DataFrame | None, key: str, totals: dict[str, Column]
+) -> DataFrame:
+    """All rows with the aggregates of their key. Rows of a hot key never meet in one task."""
+    window = Window.partitionBy(key)
+    parts = [usual.withColumns({name: total.over(window) for name, total in totals.items()})]
+    if hot is not None:
+        summed = hot.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+        parts.append(hot.join(F.broadcast(summed), key))
+    return union_all(parts)

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
+# About this many rows of one key are too many to gather in a task.
+HOT_ROWS = 200_000
+_HOT_SAMPLE_ROWS = 50
+_MOST_HOT_KEYS = 2000
 
 
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
@@ -14,6 +18,26 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows
 
 
+def hot_keys(rows: DataFrame, *columns: str) -> dict[str, list[str]]:
+    """Per column, its most frequent values among those with about ``HOT_ROWS`` rows or more.
+
+    They are judged from a sample, so they may decide how rows travel but never what is computed.
+    """
+    fraction = min(1.0, _HOT_SAMPLE_ROWS / HOT_ROWS)
+    found = (
+        rows.select(*(F.col(name).cast("string") for name in columns))
+        .sample(fraction, seed=0)
+        .unpivot([], None, "name", "value")
+        .dropna()
+        .groupBy("name", "value")
+        .count()
+        .where(F.col("count") >= HOT_ROWS * fraction)
+        .orderBy(F.desc("count"))
+        .take(_MOST_HOT_KEYS)
+    )
+    return {name: [row.value for row in found if row.name == name] for name in columns}
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -30,13 +54,6 @@ def skew_join(
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
-def sized_join(left: DataFrame, right: DataFrame, at_most: int, on: str, how: str) -> DataFrame:
-    """Broadcast ``right`` if a measured bound on its short rows allows, else :func:`skew_join`."""
-    if at_most <= BROADCAST_ROWS:
-        return left.join(F.broadcast(right), on, how)
-    return skew_join(left, right.distinct() if how == "left_semi" else right, on, how)
-
-
 def filter_by_key(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
     """A ``left_semi`` or ``left_anti`` :func:`skew_join` in which null is a key like any other."""
     match = {"_key": F.coalesce(F.col(key).cast("string"), F.lit("")), "_null": F.isnull(key)}

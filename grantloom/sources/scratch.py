@@ -17,6 +17,8 @@ from grantloom.sources.files import OwnFolder
 
 # Only the job that wrote a table here reads it, so nobody waits for this file.
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Spark's default codec leaves random text ids at their full length. This one about halves them.
+COMPRESSION = "zstd"
 
 _innermost: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
 
@@ -88,5 +90,5 @@ def keeps_only_result(query: Callable[..., DataFrame]) -> Callable[..., DataFram
 def _store(frame: DataFrame, block: Scratch | None) -> DataFrame:
     spark = block.spark if block else frame.sparkSession
     path = f"{block.folder.path}/{uuid4().hex}" if block else output_folder(spark)
-    frame.write.option(_SUCCESS_MARKER, False).parquet(path)
+    frame.write.option(_SUCCESS_MARKER, False).parquet(path, compression=COMPRESSION)
     return spark.read.schema(frame.schema).parquet(path)
