@@ -11,6 +11,7 @@ BROADCAST_ROWS = 1_000_000
 HOT_ROWS = 200_000
 _HOT_SAMPLE_ROWS = 50
 _MOST_HOT_KEYS = 2000
+_SIEVE_WORDS = 1 << 19
 
 
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
@@ -54,11 +55,33 @@ def skew_join(
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def sift(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in ``others`` and those whose key is not, neither shuffled.
+
+    A Bloom filter of bounded size is broadcast as a table of 64-bit words. The more keys it
+    holds, the more rows it leaves in doubt, but it never misses one. Null is a key like any other.
+    """
+    code = F.xxhash64(F.col(key).cast("string"))
+    word = F.pmod(code, _SIEVE_WORDS)
+    places = (F.pmod(F.shiftright(code, shift), 64) for shift in (32, 40, 48))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda earlier, later: earlier.bitwiseOR(later), bits)
+    sieve = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    in_doubt = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(in_doubt).select(rows.columns), probed.where(~in_doubt).select(rows.columns)
+
+
 def filter_by_key(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
-    """A ``left_semi`` or ``left_anti`` :func:`skew_join` in which null is a key like any other."""
+    """A ``left_semi`` or ``left_anti`` :func:`skew_join` in which null is a key like any other.
+
+    Only the rows that :func:`sift` leaves in doubt are shuffled.
+    """
     match = {"_key": F.coalesce(F.col(key).cast("string"), F.lit("")), "_null": F.isnull(key)}
     keys = others.withColumns(match).select(*match).distinct()
-    return skew_join(rows.withColumns(match), keys, list(match), how).select(rows.columns)
+    doubtful, unmatched = sift(rows, others, key)
+    found = skew_join(doubtful.withColumns(match), keys, list(match), how).select(rows.columns)
+    return found.unionByName(unmatched) if how == "left_anti" else found
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -18,6 +18,9 @@ from grantloom.operators.numbering import number_rows, tile
 from grantloom.operators.ranking import count_ranks, first_of_table, top, total
 from grantloom.sources.scratch import materialize, materialize_counted
 
+_BOUND_BUCKETS = 1 << 18
+_DIGEST_BYTES = 16
+
 
 def row_count(rows: DataFrame) -> Column:
     """The number of rows, as a scalar subquery."""
@@ -48,14 +51,35 @@ def summary(patents: DataFrame, inventors: DataFrame, companies: DataFrame) -> D
 
 def top_inventors(inventors: DataFrame, relationships: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` inventors with most patents. Namesakes stay apart."""
-    counts = patent_counts(inventors, relationships, "inventor_id")
-    return top(counts, n, F.desc("patent_count"), "inventor_id")
+    return _top_parties(inventors, relationships, "inventor_id", n)
 
 
 def top_companies(companies: DataFrame, relationships: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` company ids with most patents. A joint patent counts for each owner."""
-    counts = patent_counts(companies, relationships, "company_id")
-    return top(counts, n, F.desc("patent_count"), "company_id")
+    return _top_parties(companies, relationships, "company_id", n)
+
+
+def _top_parties(parties: DataFrame, relationships: DataFrame, key: str, n: int) -> DataFrame:
+    """The exact top list, from the links of only those parties that can reach it.
+
+    No party has more patents than its hash bucket has links. The parties of the fullest buckets
+    set a bar, their nth count, and then all buckets that reach the bar are counted. If they are
+    fewer than ``n`` there is no bar, and everyone is counted.
+    """
+    links = party_links(relationships, key)
+    bucket = F.pmod(F.xxhash64(F.col(key).cast("string")), _BOUND_BUCKETS)
+    bounds = links.groupBy(bucket.alias("_bucket")).count()
+    order = [F.desc("patent_count"), key]
+
+    def counts_in(buckets: DataFrame) -> DataFrame:
+        chosen, on = F.broadcast(buckets.select("_bucket")), bucket == F.col("_bucket")
+        narrowed = (rows.join(chosen, on, "left_semi") for rows in (parties, links))
+        return patent_counts(*narrowed, key)
+
+    fullest = bounds.orderBy(F.desc("count"), "_bucket").limit(min(10 * n, _BOUND_BUCKETS))
+    nth = F.when(F.count("*") == n, F.min("patent_count")).otherwise(0)
+    bar = counts_in(fullest).orderBy(*order).limit(n).agg(nth).scalar()
+    return top(counts_in(bounds.where(F.col("count") >= bar)), n, *order)
 
 
 def top_companies_by_name(companies: DataFrame, relationships: DataFrame, n: int = 5) -> DataFrame:
@@ -75,14 +99,23 @@ def country_counts(
     excluded: Sequence[str] = UNNAMED_COUNTRIES,
 ) -> DataFrame:
     """The ``n`` inventor countries with most patents. A patent counts for each of its countries."""
+    short_id = _shortened("inventor_id")
+    sides = (rows.withColumn("inventor_id", short_id) for rows in (inventors, relationships))
     counts = (
-        country_links(inventors, relationships, excluded)
+        country_links(*sides, excluded)
         .groupBy("country")
         .agg(F.count_distinct("patent_id").alias("patents"))
     )
     return top(counts, n, F.desc("patents"), "country")
 
 
+def _shortened(key: str) -> Column:
+    """An id that is only joined on: itself if it is shorter than 128 bits of its SHA-256."""
+    raw = F.col(key).cast("string").cast("binary")
+    digest = F.unhex(F.substring(F.sha2(raw, 256), 1, 2 * _DIGEST_BYTES))
+    return F.when(F.length(raw) >= _DIGEST_BYTES, digest).otherwise(raw)
+
+
 def top_countries(
     inventors: DataFrame,
     relationships: DataFrame,

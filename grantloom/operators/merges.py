@@ -9,7 +9,7 @@ from grantloom.functions.dates import valid_date
 from grantloom.functions.text import non_empty, null_if_empty, strip
 from grantloom.model import REPORT_YEARS, Years
 from grantloom.operators.cleaning import first_patent_records
-from grantloom.operators.joins import skew_join, union_all
+from grantloom.operators.joins import sift, skew_join, union_all
 from grantloom.operators.links import party_links
 from grantloom.operators.numbering import number_rows
 from grantloom.sources.scratch import materialize
@@ -30,7 +30,7 @@ def compare_delivery(
     """
     values = [name for name in stored.columns if name != key]
     # Narrowing the table first means that a small delivery never causes it to be shuffled.
-    matches = stored.join(delivered.select(key), key, "left_semi")
+    matches, _ = sift(stored, delivered, key)
     before = F.col("before")
 
     def winner(name: str) -> Column:

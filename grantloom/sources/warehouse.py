@@ -22,7 +22,7 @@ from grantloom.model import SCHEMAS, WAREHOUSE_TABLES
 from grantloom.operators.joins import filter_by_key, union_all
 from grantloom.session import run_each
 from grantloom.sources import files
-from grantloom.sources.scratch import output_folder
+from grantloom.sources.scratch import COMPRESSION, output_folder
 
 # Most questions are bounded by year, so patents get one folder per year.
 PARTITION_COLUMNS = {"patents": "year"}
@@ -31,6 +31,9 @@ PARTITION_COLUMNS = {"patents": "year"}
 PARTITION_ROWS = 5_000_000
 _NEIGHBOUR_CHARACTERS = 4
 _PART = "key_part"
+# When a table is first cut into at most this many, every task writes its own file to each, which
+# spares a shuffle of the whole table. Later merges gather the files of the partitions they touch.
+_UNGATHERED_PARTS = 64
 
 # What this process has written, per location. Nothing else is ever removed.
 _OWN_FOLDERS: dict[str, list[files.OwnFolder]] = defaultdict(list)
@@ -202,12 +205,13 @@ class Update:
         else:
             touching = rows.unionByName(filter_by_key(stored, rows, key, "left_semi"))
 
-        untouched = {}
+        untouched, gather = {}, column != _PART or layout["parts"] > _UNGATHERED_PARTS
         if entry and layout.items() <= entry.items():
             touched = _distinct_values(touching.select(column))
             stored = self.tables._scan(name).where(_is_in(column, touched))
-            untouched = _without(entry["folders"], column, touched)
-        merged = self._write(name, filter_by_key(stored, rows, key, "left_anti").unionByName(rows))
+            untouched, gather = _without(entry["folders"], column, touched), True
+        kept = filter_by_key(stored, rows, key, "left_anti")
+        merged = self._write(name, kept.unionByName(rows), gather)
         merged["folders"] = untouched | merged["folders"]
         self._entries[name] = merged | layout
         return self.tables[name]
@@ -217,14 +221,14 @@ class Update:
         while self.written:
             self.written.pop().remove()
 
-    def _write(self, name: str, rows: DataFrame) -> dict:
+    def _write(self, name: str, rows: DataFrame, gather: bool = True) -> dict:
         spark, location = self.tables.spark, self.tables.location
         folder = files.OwnFolder(spark, f"{location}/{name}")
         self.written.append(folder)
         column = _PART if _PART in rows.columns else PARTITION_COLUMNS.get(name)
         # Unlike a repartition, a rebalance spreads one very large value over many tasks.
-        spread = rows.hint("rebalance", column) if column else rows
-        spread.write.parquet(folder.path, "append", partitionBy=column)
+        spread = rows.hint("rebalance", column) if column and gather else rows
+        spread.write.parquet(folder.path, "append", partitionBy=column, compression=COMPRESSION)
         partitions = files.matching_names(spark, f"{folder.path}/{column}=*") if column else []
         relative = folder.path.removeprefix(f"{location}/")
         return {"schema": rows.schema.jsonValue(), "folders": {relative: partitions}}

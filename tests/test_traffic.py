@@ -11,10 +11,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from grantloom import Warehouse
 from grantloom.graph import communities, kernels
 from grantloom.graph.network import Network
-from grantloom.operators import joins
-from tests.support import assert_same_rows, numbered
+from grantloom.operators import joins, leaders, merges
+from tests.support import assert_same_rows, numbered, tuples
 from tests.test_graph import inventor_network, random_teams, write_teams
 
 
@@ -94,3 +95,44 @@ def test_labels_tie_by_the_sql_hash(spark):
     numbers = spark.range(-50, 50).select((F.col("id") * 123_456_789_012_345).alias("n"))
     labels, hashes = zip(*numbers.select("n", F.xxhash64("n")).collect())
     assert tuple(kernels._xxhash64(np.array(labels))) == hashes
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_it_keeps(spark, tmp_path, shuffled):
+    stored = spark.range(50_000).selectExpr("string(id) AS key", "md5(string(id)) AS text")
+    stored.write.parquet(f"{tmp_path}/t.parquet")
+    delivered = spark.range(49_990, 50_010).selectExpr("string(id) AS key", "'new' AS text")
+    assert shuffled(merges.compare_delivery(stored, delivered, "key").collect) < 50_000
+    with Warehouse(spark, tmp_path).update() as update:
+        assert shuffled(lambda: update.upsert("t", delivered, "key")) < 50_000
+    expected = [(str(n), made_up_id(n) if n < 49_990 else "new") for n in range(50_010)]
+    assert_same_rows(Warehouse(spark, tmp_path)["t"], expected)
+
+
+@pytest.mark.parametrize("words", [1, 8, 1 << 19])
+@pytest.mark.parametrize("odd_key", [None, ""])
+def test_key_filters_are_exact_however_full_the_sieve(spark, monkeypatch, words, odd_key):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    keys = [(key,) for key in [None, "", *map(str, range(300))] * 2]
+    wanted = [(key,) for key in [odd_key, *map(str, range(200, 400))] * 2]
+    rows, others = (spark.createDataFrame(side, "key string") for side in (keys, wanted))
+    for how, is_wanted in (("left_semi", True), ("left_anti", False)):
+        expected = [key for key in keys if (key in wanted) == is_wanted]
+        assert_same_rows(joins.filter_by_key(rows, others, "key", how), expected)
+
+
+def test_a_top_list_shuffles_only_the_links_of_contenders(spark, shuffled):
+    owner = "md5(string(if(id < 1000, id % 3, id % 20000))) AS company_id"
+    links = spark.range(0, 100_000, 1, 2).selectExpr("string(id) AS patent_id", owner)
+    companies = spark.range(20_000).selectExpr("md5(string(id)) AS company_id")
+    best = leaders.top_companies(companies, links, 3)
+    assert shuffled(best.collect) < 15 * 100_000
+    assert tuples(best, "patent_count") == [(338,), (337,), (337,)]
+
+
+@pytest.mark.parametrize("decoys_known", [False, True])
+def test_a_leader_is_found_behind_many_repeated_links(spark, decoys_known):
+    decoys = [f"decoy{n}" for n in range(15)]
+    links = [(patent, decoy) for decoy in decoys for patent in "pq" * 3] + [("p", "a"), ("q", "a")]
+    links = spark.createDataFrame(links, "patent_id string, company_id string")
+    companies = spark.createDataFrame(zip(["a", *decoys * decoys_known]), "company_id string")
+    assert tuples(leaders.top_companies(companies, links, 1)) == [(1, "a", 2)]
