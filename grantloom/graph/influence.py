@@ -3,24 +3,18 @@
 What a member receives from their neighbours equals what all their teams collect, less their own
 contribution. So an iteration is linear in the seats, however large the teams are.
 
-Members and teams are hashed into blocks once. A *wire* between a member block and a team block
-stands for all seats that one node has between the two, and always belongs to the busier end of
-a seat. A hub or a huge team therefore needs one wire per block, and no block grows with it. An
-iteration shuffles one packed array of doubles per pair of blocks instead of one row per seat.
+The shares travel between the blocks of :mod:`grantloom.graph.blocks`, as one double per wire.
 """
 
-from math import ceil
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantloom.graph import kernels
+from grantloom.graph.blocks import BLOCK_SEATS, deliver, lay_out
 from grantloom.graph.network import Network
 from grantloom.graph.overlap import partner_counts
-from grantloom.session import run_each
 from grantloom.sources.scratch import Scratch, materialize
 
-BLOCK_SEATS = 2_000_000
 _ITERATIONS_PER_WRITE = 5
 
 
@@ -28,7 +22,7 @@ def inventor_influence(
     network: Network, iterations: int = 20, damping: float = 0.85, block_seats: int = BLOCK_SEATS
 ) -> DataFrame:
     """Each inventor's number of ``neighbours``, and their ``influence``, starting from 1."""
-    scores = _scores(network.seats, iterations, damping, block_seats)
+    scores = _scores(network, iterations, damping, block_seats)
     alone = round(1 - damping, 12) if iterations else 1.0
     connected = scores.join(partner_counts(network.seats), "member")
     return network.members.join(connected, "member", "left").select(
@@ -38,9 +32,8 @@ def inventor_influence(
     )
 
 
-def _scores(seats: DataFrame, iterations: int, damping: float, block_seats: int) -> DataFrame:
-    spark = seats.sparkSession
-    blocks = max(spark.sparkContext.defaultParallelism, ceil(seats.count() / block_seats))
+def _scores(network: Network, iterations: int, damping: float, block_seats: int) -> DataFrame:
+    spark = network.seats.sparkSession
 
     def send_shares(layout, inbox):
         return kernels.send_shares(layout, inbox, damping)
@@ -49,32 +42,10 @@ def _scores(seats: DataFrame, iterations: int, damping: float, block_seats: int)
         return kernels.member_scores(layout, inbox, damping)
 
     with Scratch(spark) as scratch:
-        sides = [("member", "team"), ("team", "member")]
-        packed = run_each(spark, lambda side: materialize(_pack(seats, *side, blocks)), sides)
-        members, teams = packed.values()
+        members, teams = lay_out(network, block_seats)
         inbox = spark.createDataFrame([], kernels.MESSAGE_SCHEMA).limit(0)
         for done in range(1, iterations + 1):
-            shares = _deliver(inbox, members, send_shares, kernels.MESSAGE_SCHEMA)
-            inbox = _deliver(shares, teams, kernels.send_pools, kernels.MESSAGE_SCHEMA)
+            inbox = deliver(deliver(inbox, members, send_shares), teams, kernels.send_pools)
             if done % _ITERATIONS_PER_WRITE == 0 and done < iterations:
                 inbox = materialize(inbox)
-        return scratch.keep(_deliver(inbox, members, member_scores, "member long, score double"))
-
-
-def _pack(seats: DataFrame, own: str, other: str, blocks: int) -> DataFrame:
-    """One row per block of the ``own`` side, with the wire ends of its nodes as arrays."""
-    per_member = F.col("patents") >= F.col("size")
-    ends = seats.groupBy(
-        F.pmod(F.xxhash64(own), blocks).cast("int").alias("block"),
-        F.pmod(F.xxhash64(other), blocks).cast("int").alias("peer"),
-        per_member.alias("per_member"),
-        F.when(per_member, F.col("member")).otherwise(F.col("team")).alias("wire"),
-        F.col(own).alias("node"),
-        F.col("patents" if own == "member" else "size").alias("degree"),
-    ).agg(F.count("*").alias("seats"), F.sum(F.col("size") - 1).alias("strength"))
-    return ends.groupBy("block").applyInArrow(kernels.pack_block, kernels.BLOCK_SCHEMA)
-
-
-def _deliver(messages: DataFrame, blocks: DataFrame, kernel, schema: str) -> DataFrame:
-    """Run the kernel on each block together with the messages addressed to it."""
-    return blocks.groupBy("block").cogroup(messages.groupBy("block")).applyInArrow(kernel, schema)
+        return scratch.keep(deliver(inbox, members, member_scores, "member long, score double"))

@@ -12,11 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantloom import Warehouse
-from grantloom.graph import communities, kernels
+from grantloom.graph import communities, influence, kernels
 from grantloom.graph.network import Network
 from grantloom.operators import joins, leaders, merges
 from tests.support import assert_same_rows, numbered, tuples
-from tests.test_graph import inventor_network, random_teams, write_teams
+from tests.test_graph import brute_force_influence, inventor_network, random_teams, write_teams
 
 
 def made_up_id(value) -> str:
@@ -136,3 +136,15 @@ def test_a_leader_is_found_behind_many_repeated_links(spark, decoys_known):
     links = spark.createDataFrame(links, "patent_id string, company_id string")
     companies = spark.createDataFrame(zip(["a", *decoys * decoys_known]), "company_id string")
     assert tuples(leaders.top_companies(companies, links, 1)) == [(1, "a", 2)]
+
+
+def test_influence_rounds_send_less_than_a_number_per_seat(spark, labs, shuffled):
+    network = inventor_network(spark, labs)
+    assert shuffled(lambda: influence.inventor_influence(network).collect()) < 40 * 8 * 200_000
+
+
+def test_influence_is_the_same_when_crowds_have_wires_of_their_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("grantloom.graph.blocks.CROWD", 2)
+    location = write_teams(tmp_path, random_teams(3))
+    result = influence.inventor_influence(inventor_network(spark, location), block_seats=5)
+    assert_same_rows(result, brute_force_influence(location))
