@@ -63,11 +63,13 @@ def _top_parties(parties: DataFrame, relationships: DataFrame, key: str, n: int)
     """The exact top list, from the links of only those parties that can reach it.
 
     No party has more patents than its hash bucket has links. The parties of the fullest buckets
-    set a bar, their nth count, and then all buckets that reach the bar are counted. If they are
-    fewer than ``n`` there is no bar, and everyone is counted.
+    set a bar, their nth count, and then the other buckets that reach the bar are counted too. If
+    none does, adaptive execution skips that pass. Fewer than ``n`` parties set no bar, and everyone
+    is counted.
     """
     links = party_links(relationships, key)
-    bucket = F.pmod(F.xxhash64(F.col(key).cast("string")), _BOUND_BUCKETS)
+    # A remainder could be null. Spark would filter some uses of the bounds and not share them.
+    bucket = F.xxhash64(F.col(key).cast("string")).bitwiseAND(_BOUND_BUCKETS - 1)
     bounds = links.groupBy(bucket.alias("_bucket")).count()
     order = [F.desc("patent_count"), key]
 
@@ -76,10 +78,14 @@ def _top_parties(parties: DataFrame, relationships: DataFrame, key: str, n: int)
         narrowed = (rows.join(chosen, on, "left_semi") for rows in (parties, links))
         return patent_counts(*narrowed, key)
 
-    fullest = bounds.orderBy(F.desc("count"), "_bucket").limit(min(10 * n, _BOUND_BUCKETS))
+    fullness = F.struct("count", "_bucket")
+    fullest = bounds.orderBy(F.desc("count"), F.desc("_bucket")).limit(min(10 * n, _BOUND_BUCKETS))
+    favourites = counts_in(fullest)
     nth = F.when(F.count("*") == n, F.min("patent_count")).otherwise(0)
-    bar = counts_in(fullest).orderBy(*order).limit(n).agg(nth).scalar()
-    return top(counts_in(bounds.where(F.col("count") >= bar)), n, *order)
+    bar = favourites.orderBy(*order).limit(n).agg(nth).scalar()
+    uncounted = bounds.where(fullness < fullest.agg(F.min(fullness)).scalar())
+    challengers = counts_in(uncounted.where(F.col("count") >= bar))
+    return top(favourites.unionByName(challengers), n, *order)
 
 
 def top_companies_by_name(companies: DataFrame, relationships: DataFrame, n: int = 5) -> DataFrame:

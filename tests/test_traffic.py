@@ -1,10 +1,11 @@
-"""How much data the heavy jobs shuffle, and that sparing it leaves their results alone.
+"""How much data the heavy jobs read and shuffle, and that sparing it leaves their results alone.
 
 All ids are made up for the tests. They are digests, which compress as badly as real ids do.
 """
 
 import random
 import re
+from functools import partial
 from hashlib import md5
 
 import numpy as np
@@ -15,7 +16,7 @@ from grantloom import Warehouse
 from grantloom.graph import communities, influence, kernels
 from grantloom.graph.network import Network
 from grantloom.operators import joins, leaders, merges
-from tests.support import assert_same_rows, numbered, tuples
+from tests.support import assert_same_rows, numbered, tuples, write_tables
 from tests.test_graph import brute_force_influence, inventor_network, random_teams, write_teams
 
 
@@ -24,15 +25,15 @@ def made_up_id(value) -> str:
 
 
 @pytest.fixture
-def shuffled(spark, configure, tmp_path_factory):
-    """The bytes that an action shuffles when nothing is broadcast unasked, from its event log."""
+def task_total(spark, configure, tmp_path_factory):
+    """A metric summed over an action's event log, when nothing is broadcast unasked."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
     settings = context.getConf()
     for name in ("compress", "rolling.enabled"):
         settings.set(f"spark.eventLog.{name}", "false")
 
-    def measure(action) -> int:
+    def measure(metric: bytes, action) -> int:
         folder = tmp_path_factory.mktemp("events")
         log = jvm.org.apache.spark.scheduler.EventLoggingListener(
             "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
@@ -45,13 +46,25 @@ def shuffled(spark, configure, tmp_path_factory):
         finally:
             context.removeSparkListener(log)
             log.stop()
-        written = re.findall(rb'"Shuffle Bytes Written":(\d+)', (folder / "log").read_bytes())
-        assert written
-        return sum(map(int, written))
+        values = re.findall(rb'"%b":(\d+)' % metric, (folder / "log").read_bytes())
+        assert values
+        return sum(map(int, values))
 
     return measure
 
 
+@pytest.fixture
+def shuffled(task_total):
+    """The bytes that an action shuffles."""
+    return partial(task_total, b"Shuffle Bytes Written")
+
+
+@pytest.fixture
+def rows_read(task_total):
+    """The rows that an action reads from files."""
+    return partial(task_total, b"Records Read")
+
+
 @pytest.fixture(scope="module")
 def labs(tmp_path_factory):
     """10,000 labs of six, each with five patents by four of them: 200,000 seats."""
@@ -138,6 +151,30 @@ def test_a_leader_is_found_behind_many_repeated_links(spark, decoys_known):
     assert tuples(leaders.top_companies(companies, links, 1)) == [(1, "a", 2)]
 
 
+def test_a_top_list_with_clear_leaders_reads_the_links_twice(spark, tmp_path, rows_read):
+    links = numbered((str(n), None, str(n % 3 if n < 900 else n % 500)) for n in range(10_000))
+    companies = [(str(n), None) for n in range(500)]
+    tables = Warehouse(spark, write_tables(tmp_path, companies=companies, relationships=links))
+    best = leaders.top_companies(tables["companies"], tables["relationships"], 3)
+    assert rows_read(best.collect) <= 2 * (len(links) + len(companies))
+    assert tuples(best, "company_id", "patent_count") == [("0", 318), ("1", 318), ("2", 318)]
+
+
+@pytest.mark.parametrize("buckets", [1, 64, 1 << 18])
+def test_a_top_list_keeps_ties_repeats_and_nulls_across_buckets(spark, monkeypatch, buckets):
+    monkeypatch.setattr(leaders, "_BOUND_BUCKETS", buckets)
+    tied = [f"c{n:03d}" for n in range(200)]
+    links = [(patent, company) for company in tied for patent in "pq"] + [(None, "idle")] * 9
+    links += [(patent, company) for company in (None, "", "orphan", "twice") for patent in "pqrr"]
+    links = spark.createDataFrame(links, "patent_id string, company_id string")
+    known = [*tied, None, "", "idle", "twice", "twice"]
+    companies = spark.createDataFrame(zip(known), "company_id string")
+    everyone = numbered([("twice", 3)] * 2 + [(company, 2) for company in tied] + [("idle", 0)])
+    for n in (5, 300):
+        assert tuples(leaders.top_companies(companies, links, n)) == everyone[:n]
+    assert tuples(leaders.top_companies(companies, links.where("patent_id = 'absent'"))) == []
+
+
 def test_influence_rounds_send_less_than_a_number_per_seat(spark, labs, shuffled):
     network = inventor_network(spark, labs)
     assert shuffled(lambda: influence.inventor_influence(network).collect()) < 40 * 8 * 200_000
