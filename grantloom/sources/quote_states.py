Find headers and multi-line records without rereading every line

Symptom: full_refresh went through every line of its nine text inputs six times before it had their rows.
Evidence: The filters for headers and for records of several lines depended on a join, so they never reached the Parquet scan; finding the headers alone took two full scans of each input.
Fix: Mark the first line of each split and filter on stored columns whenever the split summary shows that this is exact, so that Parquet skips the other pages. Files with unusual headers or a split inside quotes take the general path.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1780 -> 1603 s, shuffle 2.60 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 4.06 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4871 -> 4864 s, shuffle 15.14 -> 15.05 GB, spill 0.00 -> 0.00 GB, read 34.33 -> 23.73 GB, longest task 44 -> 55 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1525 -> 1616 s, shuffle 2.55 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 4.02 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -13,24 +13,29 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Whether a line leaves a quote open, and how many records of its split have ended before it. That
 # count is null if the line is a whole record.
 _STATE = "struct<open:boolean,ended:long>"
-STATES = f"if_outside {_STATE}, if_inside {_STATE}"
+STATES = f"if_outside {_STATE}, if_inside {_STATE}, on_top boolean"
 
 
 def follow_splits(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """The state of each line if its split starts outside a quoted value, and if inside.
 
     The lines come in order. Each has a number for its split, and tells whether it leaves a quote
-    open when it starts outside one, and when it starts inside.
+    open when it starts outside one, and when it starts inside. ``on_top`` marks the first line of
+    each split.
     """
     split, followers = None, []
     for batch in batches:
         splits, *outcomes = (column.to_numpy(zero_copy_only=False) for column in batch)
         starts = np.flatnonzero(splits[1:] != splits[:-1]) + 1
         for lines in np.split(np.arange(len(splits)), starts):
+            on_top = np.zeros(len(lines), bool)
             if splits[lines[0]] != split:
                 split, followers = splits[lines[0]], [_Follower(False), _Follower(True)]
+                on_top[0] = True
             states = [each.follow(*(flags[lines] for flags in outcomes)) for each in followers]
-            yield pa.StructArray.from_arrays(states, ["if_outside", "if_inside"])
+            yield pa.StructArray.from_arrays(
+                [*states, pa.array(on_top)], ["if_outside", "if_inside", "on_top"]
+            )
 
 
 class _Follower:

@@ -33,17 +33,22 @@ def read_records(spark: SparkSession, path: str, separator: str = "\t") -> DataF
     lines = materialize(_read_lines(spark, path, separator))
     splits = materialize(_summarize_splits(lines))
     overlong = F.when(F.col("open_bytes") > LONGEST_RECORD, F.col("file_name"))
-    count, unclosed = splits.agg(F.count("*"), F.min(overlong)).first()
+    count, unclosed, any_inside, headers_on_top = splits.agg(
+        F.count("*"), F.min(overlong), F.some("starts_inside"), F.every("header_on_top")
+    ).first()
     if unclosed:
         raise GrantloomError(f"A quote in {unclosed} is not closed within {LONGEST_RECORD} bytes.")
 
+    # Filters on a stored column reach the Parquet scan, which skips the pages without a match.
+    state = _true_state() if any_inside else F.col("if_outside")
     # Only the lines of a record that spans several have its number.
-    record = F.col("records_before") + _true_state()["ended"]
+    record = F.col("records_before") + state["ended"]
     line_in_file = F.col("row_id") - F.col("first_row_id") + F.col("lines_before")
     numbered = lines.join(broadcast_if_few(splits, count), _SPLIT).select(
         (F.col("first_line") + line_in_file).alias("line_no"),
         "file_name",
         (F.coalesce(record, line_in_file) == F.col("empty_lines_on_top")).alias("is_first"),
+        "on_top",
         "text",
         record.alias("record"),
     )
@@ -55,7 +60,12 @@ def read_records(spark: SparkSession, path: str, separator: str = "\t") -> DataF
     )
     content = _without_carriage_return(F.col("text")).alias("content")
     whole = numbered.where(F.col("record").isNull())
-    return whole.unionByName(rejoined).select("line_no", "file_name", content, "is_first")
+    if headers_on_top:
+        # The values stay the same, but a search for headers reads only each split's first page.
+        whole = whole.withColumn("is_first", F.col("is_first") & F.col("on_top"))
+        rejoined = rejoined.withColumn("is_first", F.lit(False))
+    records = whole.drop("on_top").unionByName(rejoined)
+    return records.select("line_no", "file_name", content, "is_first")
 
 
 def count_records(spark: SparkSession, path: str, separator: str = "\t") -> int:
@@ -91,12 +101,14 @@ def _summarize_splits(lines: DataFrame) -> DataFrame:
     """Per split: whether it starts inside quotes, and how many lines and records precede it.
 
     A split keeps the state, flips it, or settles it whatever it was. So the state is the one last
-    settled, or else outside, flipped once for each flipping split since.
+    settled, or else outside, flipped once for each flipping split since. The first split of a file
+    has ``header_on_top``, which says whether the first line is the whole header.
     """
     splits = lines.groupBy(_SPLIT).agg(
         F.min("row_id").alias("first_row_id"),
         F.min(F.when(~F.col("empty"), F.col("row_id"))).alias("first_filled"),
         F.count("*").alias("lines"),
+        F.some(F.col("on_top") & ~F.col("empty") & ~F.col("if_outside.open")).alias("whole_top"),
         *(
             F.struct(
                 F.max_by(f"{start}.open", "row_id").alias("open"),
@@ -130,6 +142,7 @@ def _summarize_splits(lines: DataFrame) -> DataFrame:
             "first_row_id",
             first_line.alias("first_line"),
             F.min(first_filled).over(file).alias("empty_lines_on_top"),
+            F.when(F.col("lines_before") == 0, F.col("whole_top")).alias("header_on_top"),
             (F.col("split_start") - record_start).alias("open_bytes"),
         )
     )

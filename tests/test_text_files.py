@@ -82,6 +82,19 @@ def test_each_part_is_read_by_its_own_header(read, tmp_path):
     assert read(tmp_path, "a", "b") == [("1", "2"), ("3", "4")]
 
 
+@pytest.mark.parametrize("split_bytes", ["5", "1m"])
+@pytest.mark.parametrize("header", [b"a\tb", b"\n\r\n\n\n\n\na\tb", b'a\tb\t"c\n\nd"'])
+def test_odd_records_are_kept_wherever_a_header_lies(
+    read, configure, tmp_path, header, split_bytes
+):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    records = b'\n1\tx\n1\tx\n\n\t\nNA\t"y\n\na\tb\nz"\na\tb\n'
+    for name, content in (("1", b"a\tb" + records), ("2", b""), ("3", header + records)):
+        (tmp_path / f"{name}.tsv").write_bytes(content)
+    expected = [("1", "x"), ("1", "x"), (None, None), (None, "y\n\na\tb\nz"), ("a", "b")]
+    assert read(tmp_path, "a", "b") == expected * 2
+
+
 def test_line_breaks_from_a_standard_writer_survive_a_load(spark, tmp_path):
     with (tmp_path / "clean_companies.csv").open("w", newline="") as file:
         csv.writer(file).writerows([("company_id", "name"), ("c", "x\r\ny")])

@@ -16,6 +16,7 @@ from grantloom import Warehouse
 from grantloom.graph import communities, influence, kernels
 from grantloom.graph.network import Network
 from grantloom.operators import joins, leaders, merges
+from grantloom.sources.delimited import read_tsv
 from tests.support import assert_same_rows, numbered, tuples, write_tables
 from tests.test_graph import brute_force_influence, inventor_network, random_teams, write_teams
 
@@ -175,6 +176,17 @@ def test_a_top_list_keeps_ties_repeats_and_nulls_across_buckets(spark, monkeypat
     assert tuples(leaders.top_companies(companies, links.where("patent_id = 'absent'"))) == []
 
 
+@pytest.mark.parametrize("last", ["one line", "two\nlines"])
+def test_headers_and_rare_line_breaks_cost_no_pass_over_a_file(spark, tmp_path, rows_read, last):
+    (tmp_path / "f.tsv").write_text("a\n" + "x\n" * 200_000 + f'"{last}"\n')
+
+    def read():
+        counts = read_tsv(spark, str(tmp_path), ["a"]).groupBy("a").count()
+        assert_same_rows(counts, [("x", 200_000), (last, 1)])
+
+    assert rows_read(read) < 3.5 * 200_000
+
+
 def test_influence_rounds_send_less_than_a_number_per_seat(spark, labs, shuffled):
     network = inventor_network(spark, labs)
     assert shuffled(lambda: influence.inventor_influence(network).collect()) < 40 * 8 * 200_000
