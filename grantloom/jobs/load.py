@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantloom.errors import DuplicateKeyError
 from grantloom.jobs.clean import clean_file
 from grantloom.jobs.merge import recount_years
-from grantloom.model import WAREHOUSE_TABLES
+from grantloom.model import PRIMARY_KEYS, WAREHOUSE_TABLES
 from grantloom.operators.joins import union_all
 from grantloom.operators.numbering import number_rows, row_cap
 from grantloom.operators.quality import column_profile, repeated_primary_keys
@@ -59,4 +59,10 @@ def load_warehouse(
 ) -> DataFrame:
     """Replace the warehouse tables from clean CSV files, and profile each stored column."""
     warehouse = load_tables(spark, clean_folder, output_folder(spark, output), cap)
-    return union_all(column_profile(table, warehouse[table]) for table in WAREHOUSE_TABLES)
+
+    def profile(table: str) -> DataFrame:
+        # The load has searched the stored keys for repeats, except the ids that it made itself.
+        unique = [] if table == "relationships" else [PRIMARY_KEYS[table]]
+        return column_profile(table, warehouse[table], unique)
+
+    return union_all(map(profile, WAREHOUSE_TABLES))

@@ -1,5 +1,7 @@
 """Checks on deliveries and on the warehouse. They report problems and change nothing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ DELIVERY_KEYS = {
     "raw_location": "location_id",
     "raw_assignee": "assignee_id",
 }
+# A task holds the distinct values of all columns that it profiles. The bulkiest are scanned alone.
+_PROFILED_APART = {"patents": ("abstract",), "relationships": ("id", "inventor_id")}
 
 
 def duplicate_keys(delivery: Tables) -> DataFrame:
@@ -83,20 +87,49 @@ def broken_links(tables: Tables) -> DataFrame:
     return links.where(broken).select(*tables["relationships"].columns)
 
 
-def column_profile(table: str, rows: DataFrame) -> DataFrame:
-    """One row per column with the table's rows and the column's nulls and distinct values."""
-    # Each column is read on its own. Several distinct counts at once would multiply every row.
+def column_profile(table: str, rows: DataFrame, unique: Sequence[str] = ()) -> DataFrame:
+    """One row per column with the table's rows and the column's nulls and distinct values.
+
+    The caller has found no repeats in the ``unique`` columns, so their values are only counted.
+    """
     texts = {name: short_form(name) for name, kind in rows.dtypes if kind == "string"}
-    return union_all(
-        rows.agg(
-            F.lit(table).alias("table_name"),
+    values = rows.withColumns(texts)
+    apart = [name for name in rows.columns if name in _PROFILED_APART.get(table, ())]
+    profiles = [
+        values.agg(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.count_distinct(texts.get(name, name)).alias("distinct_count"),
+            F.count_distinct(name).alias("distinct_count"),
         )
-        for name in rows.columns
-    )
+        for name in apart
+    ]
+    if apart != rows.columns:
+        profiles.append(_profile_in_one_scan(values.drop(*apart), unique))
+    return union_all(profiles).select(F.lit(table).alias("table_name"), "*")
+
+
+def _profile_in_one_scan(rows: DataFrame, unique: Sequence[str]) -> DataFrame:
+    texts = {name: F.col(name).cast("string") for name in rows.columns}
+    texts |= {name: F.when(F.col(name).isNotNull(), "") for name in texts if name in unique}
+    cells = rows.withColumns(texts).unpivot([], None, "name", "value")
+
+    def cells_with(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    def line(name: str) -> Column:
+        own, is_null = F.col("name") == name, F.col("value").isNull()
+        distinct = cells_with(own & ~is_null) if name in unique else F.count_if(own & ~is_null)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            cells_with(own).alias("row_count"),
+            cells_with(own & is_null).alias("null_count"),
+            distinct.alias("distinct_count"),
+        )
+
+    # The last aggregate has no grouping, so that an empty table gets its lines too.
+    lines = F.array(*map(line, rows.columns)).alias("lines")
+    return cells.groupBy("name", "value").count().agg(lines).select(F.inline("lines"))
 
 
 def flagged_lines(delivery: Tables) -> DataFrame:

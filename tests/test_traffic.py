@@ -5,6 +5,7 @@ All ids are made up for the tests. They are digests, which compress as badly as
 
 import random
 import re
+from datetime import date
 from functools import partial
 from hashlib import md5
 
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 from grantloom import Warehouse
 from grantloom.graph import communities, influence, kernels
 from grantloom.graph.network import Network
-from grantloom.operators import joins, leaders, merges
+from grantloom.jobs.load import load_warehouse
+from grantloom.model import SCHEMAS
+from grantloom.operators import joins, leaders, merges, quality
 from grantloom.sources.delimited import read_tsv
 from tests.support import assert_same_rows, numbered, tuples, write_tables
 from tests.test_graph import brute_force_influence, inventor_network, random_teams, write_teams
@@ -187,6 +190,35 @@ def test_headers_and_rare_line_breaks_cost_no_pass_over_a_file(spark, tmp_path,
     assert rows_read(read) < 3.5 * 200_000
 
 
+def test_a_load_profile_shares_scans_and_shuffles_no_keys(spark, tmp_path, rows_read, shuffled):
+    records = "".join(f"{made_up_id(n)},Name {n % 7},US\n" for n in range(10_000))
+    (tmp_path / "clean_inventors.csv").write_text(f"inventor_id,name,country\n{records},,\n,,JP\n")
+    profile = load_warehouse(spark, str(tmp_path), f"{tmp_path}/warehouse")
+    assert rows_read(lambda: profile.select("*").collect()) == 10_002
+    assert shuffled(lambda: profile.select("*").collect()) < 10_000
+    assert_same_rows(
+        profile.where("row_count > 0").drop("table_name", "row_count"),
+        [("inventor_id", 2, 10_000), ("name", 2, 7), ("country", 1, 2)],
+    )
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_a_profile_keeps_nulls_repeats_and_equal_values_of_columns_apart(spark, copies):
+    text = "long " * 20
+    patents = [
+        ("2001", "2001", f"{text}a", date(2001, 1, 1), 2001, "2001"),
+        ("2001", f"{text}a", f"{text}b", date(2001, 1, 2), 2001, ""),
+        ("", f"{text}b", "", None, -1, "null"),
+        (None,) * 6,
+    ] * copies
+    expected = []
+    for place, name in enumerate(SCHEMAS["patents"].names):
+        cells = [patent[place] for patent in patents]
+        expected.append(("patents", name, len(cells), cells.count(None), len(set(cells) - {None})))
+    rows = spark.createDataFrame(patents, SCHEMAS["patents"])
+    assert_same_rows(quality.column_profile("patents", rows), expected)
+
+
 def test_influence_rounds_send_less_than_a_number_per_seat(spark, labs, shuffled):
     network = inventor_network(spark, labs)
     assert shuffled(lambda: influence.inventor_influence(network).collect()) < 40 * 8 * 200_000
