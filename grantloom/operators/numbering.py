@@ -28,7 +28,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     shift = sum_before("_n", Window.orderBy("_range")) - F.col("_low") + 1
     shifts = broadcast_if_few(ranges.withColumn("_shift", shift), len(stamped.inputFiles()))
     number = F.col("_stamp") + F.col("_shift")
-    return stamped.join(shifts, "_range").select(number.alias(name), *rows.columns)
+    # Every range has a shift. Spark drops an outer join for readers that do not use the number.
+    return stamped.join(shifts, "_range", "left").select(number.alias(name), *rows.columns)
 
 
 def number_within(

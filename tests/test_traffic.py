@@ -19,6 +19,7 @@ from grantloom.graph.network import Network
 from grantloom.jobs.load import load_warehouse
 from grantloom.model import SCHEMAS
 from grantloom.operators import joins, leaders, merges, quality
+from grantloom.operators.numbering import number_rows
 from grantloom.sources.delimited import read_tsv
 from tests.support import assert_same_rows, numbered, tuples, write_tables
 from tests.test_graph import brute_force_influence, inventor_network, random_teams, write_teams
@@ -125,6 +126,15 @@ def test_a_merge_does_not_shuffle_the_rows_that_it_keeps(spark, tmp_path, shuffl
     assert_same_rows(Warehouse(spark, tmp_path)["t"], expected)
 
 
+@pytest.mark.parametrize("copies", [0, 25])
+def test_numbered_rows_are_read_once_where_the_number_is_unused(spark, rows_read, copies):
+    keys = [(None,), ("",), ("p",), ("p",)] * copies
+    rows = number_rows(spark.createDataFrame(keys, "key string"), [], "id")
+    assert rows_read(rows.count) == rows_read(rows.select("key").distinct().collect) == len(keys)
+    assert_same_rows(rows.select("key"), keys)
+    assert_same_rows(rows.select("id"), zip(range(1, len(keys) + 1)))
+
+
 @pytest.mark.parametrize("words", [1, 8, 1 << 19])
 @pytest.mark.parametrize("odd_key", [None, ""])
 def test_key_filters_are_exact_however_full_the_sieve(spark, monkeypatch, words, odd_key):
