Skip the raw record counts that a full refresh never reports

Symptom: full_refresh counted the records of all five raw files and threw the counts away.
Evidence: Five count jobs went over the staged raw tables again, 810,000 rows at ten times sf0.1; only ingest_delivery reports these numbers.
Fix: Let write_clean_files be told which files to count. It counts all by default, and a full refresh asks for none.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1780 -> 1603 s, shuffle 2.60 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 4.06 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4871 -> 4864 s, shuffle 15.14 -> 15.05 GB, spill 0.00 -> 0.00 GB, read 34.33 -> 23.73 GB, longest task 44 -> 55 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1525 -> 1616 s, shuffle 2.55 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 4.02 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,7 +1,7 @@
 """Ingestion: from the tab-separated files of a delivery to clean CSV, or to raw tables."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from grantloom.session import run_each
 from grantloom.sources import files
 from grantloom.sources.delimited import read_tsv, write_csv
 from grantloom.sources.records import count_records
-from grantloom.sources.scratch import Scratch, materialize_counted, output_folder
+from grantloom.sources.scratch import Scratch, materialize, materialize_counted, output_folder
 from grantloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,12 +42,22 @@ def read_delivery(
     return run_each(spark, read, tables)
 
 
-def write_clean_files(spark: SparkSession, raw_folder: str, clean_folder: str) -> dict[str, int]:
-    """Overwrite the four clean CSV outputs, and return the number of records in each raw file."""
+def write_clean_files(
+    spark: SparkSession,
+    raw_folder: str,
+    clean_folder: str,
+    counted: Sequence[str] = REQUIRED_TABLES,
+) -> dict[str, int]:
+    """Overwrite the four clean CSV outputs, and return the records in each ``counted`` raw file."""
     with Scratch(spark):
         raw = read_delivery(spark, raw_folder)
+
+        def stage(table: str) -> tuple[DataFrame, int | None]:
+            rows = raw[table]
+            return materialize_counted(rows) if table in counted else (materialize(rows), None)
+
         # Each file is parsed once. Cleaning then reads only the columns that it needs.
-        staged = run_each(spark, lambda table: materialize_counted(raw[table]), raw)
+        staged = run_each(spark, stage, raw)
         delivery = {table: rows for table, (rows, _) in staged.items()}
 
         def save(table: str) -> None:
@@ -55,7 +65,7 @@ def write_clean_files(spark: SparkSession, raw_folder: str, clean_folder: str) -
 
         run_each(spark, save, WAREHOUSE_TABLES)
     log.info("Saved the clean files in %s.", clean_folder)
-    return {table: count for table, (_, count) in staged.items()}
+    return {table: count for table, (_, count) in staged.items() if table in counted}
 
 
 def ingest_delivery(spark: SparkSession, raw_folder: str, output: str | None = None) -> DataFrame:

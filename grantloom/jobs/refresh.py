@@ -25,7 +25,8 @@ def full_refresh(spark: SparkSession, raw_folder: str, output: str | None = None
     folder = output_folder(spark, output)
     clean, warehouse = f"{folder}/clean", f"{folder}/warehouse"
     stages = {
-        "ingest": lambda: write_clean_files(spark, raw_folder, clean),
+        # The report says nothing about raw records, so none are counted.
+        "ingest": lambda: write_clean_files(spark, raw_folder, clean, ()),
         "load": lambda: load_tables(spark, clean, warehouse),
         "report": lambda: patent_report(spark, warehouse, folder),
     }

@@ -94,6 +94,16 @@ def test_refresh_resumes_at_the_first_unfinished_stage(spark, tmp_path, monkeypa
     assert calls[4:] == stages
 
 
+def test_refresh_counts_no_raw_records_and_keeps_odd_ones_out(spark, tmp_path, monkeypatch):
+    def count(_):
+        raise AssertionError("A raw file was counted.")
+
+    monkeypatch.setattr("grantloom.jobs.ingest.materialize_counted", count)
+    patents = [*DELIVERY["raw_patent"] * 2, "|||", ""]
+    raw = write_delivery(tmp_path / "raw", raw_patent=patents, raw_abstract=[])
+    assert refresh.full_refresh(spark, raw, f"{tmp_path}/out").first().total_patents == 5
+
+
 def test_status_reports_success_or_the_error(spark, empty, tmp_path, caplog):
     caplog.set_level(logging.INFO, "grantloom")
     status_report(spark, empty)
